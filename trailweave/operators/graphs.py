@@ -1,0 +1,192 @@
+"""Graph algorithms for road networks, whose paths are far too long for one shuffle per hop.
+
+Edges are cut into blocks of neighbours, a task solves its block exactly, and only what crosses
+block borders is left for the next pass. Nodes are structs of numbers, named ``source`` and
+``target`` on an edge.
+"""
+
+import math
+from functools import partial, reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailweave.functions.sql import INFINITY, named
+from trailweave.functions.tiling import z_order
+from trailweave.kernels.graphs import label_connected, label_cycles, relax
+from trailweave.operators.changes import drop_keys, keep_keys
+from trailweave.operators.skew import count_blocks, in_blocks, lookup
+from trailweave.session import concurrently
+from trailweave.sources.scratch import Snapshot, snapshot, spill
+
+# Where nodes are points, this order keeps nearby edges, and those of one source, together.
+_BY_SOURCE = (z_order("source.x", "source.y"), "source", "target")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node on an edge; the label is the least node of its component.
+
+    Edges need a ``place``, a number that is similar for edges which are likely to touch.
+    """
+    node = edges.schema["source"].dataType.simpleString()
+    remaining, levels = snapshot(edges), []
+    for number in count():
+        blocks = count_blocks(edges, remaining.rows, use_all_cores=number == 0)
+        labelled = in_blocks(remaining.frame, blocks, "place", "source", "target").mapInArrow(
+            label_connected, f"node {node}, label {node}, place bigint"
+        )
+        if blocks == 1:
+            levels.append(labelled.select("node", "label"))
+            break
+        # A node has at most one label per block.
+        labels = named(labels="sort_array(collect_set(struct(label, place)))")
+        gathered = snapshot(labelled.groupBy("node").agg(*labels)).frame
+        levels.append(gathered.selectExpr("node", "labels[0].label AS label"))
+        remaining = snapshot(_edges_between_labels(gathered, number))
+
+    def descend(coarse: DataFrame, fine: DataFrame) -> DataFrame:
+        joined = fine.join(coarse.toDF("label", "root"), "label", "left")
+        return joined.selectExpr("node", "coalesce(root, label) AS label")
+
+    return reduce(descend, reversed(levels))
+
+
+def shortest_distances(edges: DataFrame, goals: DataFrame) -> DataFrame:
+    """``node, distance`` for every point that can reach a goal along edges with a ``cost``.
+
+    ``goals`` has one row per ``node``, with the ``distance`` still to go from there.
+    """
+    unknown = f"{INFINITY} AS source_distance", f"{INFINITY} AS target_distance"
+    remaining = _with_distances(edges.selectExpr("source", "target", "cost", *unknown), goals)
+    found = [goals]
+    while (floor := remaining.measures["next_distance"]) is not None:
+        blocks = count_blocks(edges, remaining.rows, use_all_cores=len(found) == 1)
+        ordered = in_blocks(remaining.frame, blocks, *_BY_SOURCE)
+        relaxed = ordered.sortWithinPartitions(*map(F.expr, _BY_SOURCE)).mapInArrow(
+            partial(relax, floor=floor if blocks > 1 else math.inf), ordered.schema
+        )
+        relaxed = spill(relaxed).frame if blocks > 1 else relaxed
+        closer = relaxed.where("target IS NULL").groupBy("source").min("source_distance")
+        found.append(closer.toDF("node", "distance"))
+        if blocks == 1:
+            break
+        remaining = _with_distances(relaxed.where("target IS NOT NULL"), found[-1])
+    return reduce(DataFrame.union, found).groupBy("node").agg(*named(distance="min(distance)"))
+
+
+def condense(edges: DataFrame) -> DataFrame:
+    """Shrink each strongly connected set of points to its least point.
+
+    Returns the distinct edges ``source, target`` between the sets, and for each set an edge to
+    itself whose ``points`` is its size. Cycles are contracted block by block. When that stops
+    paying and the rest still exceeds a block, reachability from pivots splits the graph further.
+    """
+    with_loops = "stack(3, source, target, source, source, target, target) AS (source, target)"
+    counted = ("*", "bigint(source = target) AS points", "source != target AS is_open")
+    graph = _spill_graph(edges.selectExpr(with_loops).distinct().selectExpr(*counted))
+    node = edges.schema["source"].dataType.simpleString()
+    for number in count():
+        before = graph.measures["open_edges"]
+        blocks = count_blocks(edges, before, use_all_cores=number == 0)
+        open_edges = graph.frame.where("is_open").select("source", "target")
+        labels = in_blocks(open_edges, blocks, *_BY_SOURCE).mapInArrow(
+            label_cycles, f"node {node}, label {node}"
+        )
+        labels = labels.groupBy("node").agg(*named(label="min(label)", zone="NULL"))
+        if blocks == 1:
+            return _contract(graph.frame, labels).drop("is_open")
+        graph = _spill_graph(_contract(graph.frame, labels))
+        after = graph.measures["open_edges"]
+        if 2 * after > before and count_blocks(edges, after, use_all_cores=False) > 1:
+            graph = _spill_graph(_contract(graph.frame, _split_at_pivots(graph.frame, number)))
+
+
+def reachable_pairs(links: DataFrame) -> DataFrame:
+    """``source, target, depth`` for every pair joined by links; depth is the fewest needed.
+
+    Each pass extends the pairs at the greatest depth so far by all known pairs, which doubles
+    the depth covered.
+    """
+    depth = 1
+    known = spill(links.distinct().selectExpr("*", "1 AS depth"), deepest="count(1)")
+    while known.measures["deepest"]:
+        longest = known.frame.where(f"depth = {depth}").selectExpr("source", "target AS via")
+        extended = (
+            longest.join(known.frame.withColumnRenamed("source", "via"), "via")
+            .groupBy("source", "target")
+            .agg(*named(depth=f"min(depth) + {depth}"))
+        )
+        depth *= 2
+        new = drop_keys(extended, known.frame.select("source", "target"))
+        known = spill(known.frame.union(new), deepest=f"count_if(depth = {depth})")
+    return known.frame
+
+
+def _edges_between_labels(gathered: DataFrame, seed: int) -> DataFrame:
+    """Tie together the labels of each node.
+
+    An edge is placed with one of its ends, picked by hash. That gathers stars in single blocks,
+    so the graph shrinks even if its places say nothing.
+    """
+    is_first = f"xxhash64(one.label, {seed}) < xxhash64(other.label, {seed})"
+    return (
+        gathered.selectExpr("labels[0] AS one", "explode(labels) AS other")
+        .where("one.label != other.label")
+        .selectExpr(f"IF({is_first}, array(one, other), array(other, one)) AS ends")
+        .groupBy(*named(source="ends[0].label", target="ends[1].label"))
+        .agg(*named(place="min(ends[0].place)"))
+    )
+
+
+def _with_distances(edges: DataFrame, distances: DataFrame) -> Snapshot:
+    """Enter distances at both ends of the edges, and measure the least one still to be found."""
+    columns = edges.columns
+    for end in ("source", "target"):
+        edges = lookup(edges, distances.toDF(end, "distance"), [end], "left")
+        edges = edges.withColumn(f"{end}_distance", F.least(f"{end}_distance", "distance"))
+        edges = edges.selectExpr(*columns)
+    offer = "target_distance + cost"
+    return spill(edges, next_distance=f"min(IF({offer} < source_distance, {offer}, NULL))")
+
+
+def _spill_graph(graph: DataFrame) -> Snapshot:
+    return spill(graph, open_edges="count_if(is_open)")
+
+
+def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rename nodes to their labels. An edge stays open while it may still lie on a cycle."""
+    for end in ("source", "target"):
+        graph = lookup(graph, labels.toDF(end, f"{end}_label", f"{end}_zone"), [end], "left")
+    renamed = named(
+        source="coalesce(source_label, source)", target="coalesce(target_label, target)"
+    )
+    merged = graph.groupBy(*renamed).agg(
+        *named(points="sum(points)", is_open="bool_and(is_open AND source_zone <=> target_zone)")
+    )
+    return merged.withColumn("is_open", F.expr("is_open AND source != target"))
+
+
+def _split_at_pivots(graph: DataFrame, seed: int) -> DataFrame:
+    """Label the strong components of some pivots, and put all nodes in zones that no cycle leaves.
+
+    Nodes are ranked, the largest first and then at random. A node's zone is the best rank that it
+    reaches together with the best rank that reaches it. Where both are the same, it is strongly
+    connected to that pivot.
+    """
+    edges = graph.where("is_open").selectExpr("source", "target", "0D AS cost")
+    ends = edges.selectExpr("explode(array(source, target)) AS source").distinct()
+    ranks = spill(
+        keep_keys(graph.where("source = target"), ends)
+        .orderBy(F.desc("points"), F.xxhash64("source", F.lit(seed)), "source")
+        .selectExpr("source AS node", "double(monotonically_increasing_id()) AS distance")
+    ).frame
+    reaches, reached_by = concurrently(
+        graph.sparkSession,
+        partial(shortest_distances, edges, ranks),
+        partial(shortest_distances, edges.toDF("target", "source", "cost"), ranks),
+    )
+    zones = reaches.toDF("node", "down").join(reached_by.toDF("node", "up"), "node")
+    zones = spill(zones.selectExpr("node", "struct(down, up) AS zone")).frame
+    roots = zones.where("zone.down = zone.up").groupBy("zone").agg(*named(label="min(node)"))
+    return lookup(zones, roots, ["zone"], "left").select("node", "label", "zone")

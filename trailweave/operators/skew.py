@@ -1,0 +1,106 @@
+"""Joins, windows and partitioning that stay balanced when one key holds much of the data."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailweave.functions.sql import named, struct
+from trailweave.settings import BLOCK_ROWS, PAIRS_PER_KEY
+from trailweave.sources.scratch import snapshot
+
+# Below this many rows a block is not worth a task of its own.
+_SMALLEST_BLOCK = 4_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with one row per key, such as their own aggregate. Null keys match.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
+    Joining on the keys packed into a struct gives an aggregated side that shuffle.
+    """
+    packed = f"{struct(*keys)} AS packed_key"
+    values = table.selectExpr(packed, *(column for column in table.columns if column not in keys))
+    return rows.selectExpr("*", packed).join(values, "packed_key", how).drop("packed_key")
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str = "true"
+) -> DataFrame:
+    """A many-to-many join that salts the keys which would give one task too many pairs.
+
+    The work of such a key is quadratic in its rows, so it swamps a task long before adaptive
+    execution finds its bytes skewed. Its pairs are cut into a grid of parts instead: a row stays
+    in one part of its own side and is copied to every part of the other. Both inputs are read
+    twice, first to count.
+    """
+    spark = left.sparkSession
+    limit = PAIRS_PER_KEY.of(spark)
+    digest = f"xxhash64({', '.join(keys)}) AS key_digest"
+    hot = snapshot(
+        left.selectExpr(digest, "true AS is_left")
+        .union(right.selectExpr(digest, "false"))
+        .groupBy("key_digest")
+        .agg(*named(lefts="count_if(is_left)", rights="count_if(NOT is_left)"))
+        .where(f"greatest(lefts, 1D) * greatest(rights, 1D) > {limit}")
+        .selectExpr(
+            "key_digest",
+            f"ceil(lefts / {math.isqrt(limit)}) AS left_parts",
+            f"ceil(rights / {math.isqrt(limit)}) AS right_parts",
+        )
+    )
+    if not hot.rows:
+        return left.join(right.hint("merge"), list(keys)).where(condition)
+
+    salted_keys = [*keys, "left_salt", "right_salt"]
+    # A fixed count stops adaptive execution from merging the parts again for being small.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.selectExpr("*", digest)
+            .join(hot.keys("key_digest", "left_parts", "right_parts"), "key_digest", "left")
+            .where(f"NOT {other}_parts <=> 0")
+            .selectExpr(
+                *rows.columns,
+                f"pmod(xxhash64(*), coalesce({own}_parts, 1)) AS {own}_salt",
+                f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_salt",
+            )
+            .repartition(tasks, *salted_keys)
+        )
+
+    pairs = salted(left, "left", "right").join(
+        salted(right, "right", "left").hint("merge"), salted_keys
+    )
+    return pairs.drop("left_salt", "right_salt").where(condition)
+
+
+def with_previous(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
+    """Add ``previous``, the lag of a value per key, without sending a whole key to one task.
+
+    The rows are cut into even ranges of key and order. Each range gets a copy of the last row of
+    the range before, which is all that its window needs from outside.
+    """
+    ranged = rows.repartitionByRange(key, order).selectExpr("*", "spark_partition_id() AS part")
+    ranged = snapshot(ranged).frame
+    handed_on = (
+        ranged.groupBy("part")
+        .agg(*named(last=f"max_by({struct(*rows.columns)}, {struct(key, order)})"))
+        .selectExpr("last.*", "part + 1", "true")
+    )
+    lagged = f"lag({value}) OVER (PARTITION BY part, {key} ORDER BY {order}) AS previous"
+    both = ranged.selectExpr("*", "false AS is_copy").union(handed_on)
+    return both.selectExpr("*", lagged).where("NOT is_copy").drop("part", "is_copy")
+
+
+def count_blocks(rows: DataFrame, size: int, use_all_cores: bool) -> int:
+    """Into how many blocks ``size`` rows must be cut so that each fits a task's memory."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism if use_all_cores else 1
+    return max(1, math.ceil(size / BLOCK_ROWS.of(spark)), min(cores, size // _SMALLEST_BLOCK))
+
+
+def in_blocks(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """Cut rows into equally large ranges of an order, so dense places get small blocks."""
+    return rows.coalesce(1) if count == 1 else rows.repartitionByRange(count, *map(F.expr, order))

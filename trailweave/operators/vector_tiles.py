@@ -1,0 +1,65 @@
+"""Cutting features at tile borders: lengths per tile, and encoded vector tiles."""
+
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+
+from trailweave.functions import tiling
+from trailweave.functions.geometry import distance, steps
+from trailweave.functions.sql import literal, named, struct
+from trailweave.kernels.vector_tile import EXTENT, encode_tiles
+from trailweave.layers import Layer
+from trailweave.operators.grid import cover_segments, explode_segments
+from trailweave.operators.tiles import TILE, select_zoom
+
+
+def length_per_tile(lines: DataFrame, zoom: int) -> DataFrame:
+    """``total_length`` of sound lines inside each tile, grouped by their other columns."""
+    groups = [column for column in lines.columns if column != "geometry"]
+    inside = f"greatest(leaves - enters, 0) * {distance('segment.a', 'segment.b')}"
+    pieces = cover_segments(explode_segments(lines), zoom)
+    return pieces.groupBy("tile_x", "tile_y", *groups).agg(*named(total_length=f"sum({inside})"))
+
+
+def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
+    """Per tile and feature the ``strokes`` inside the buffered tile, in whole tile units.
+
+    Lines are cut segment by segment, so a long line is never copied whole and reaches only the
+    tiles that it enters. The fields are in a struct named after the layer.
+    """
+
+    def end_of_stroke(share: str) -> list[str]:
+        x, y = (f"segment.a.{axis} * (1 - {share}) + segment.b.{axis} * {share}" for axis in "xy")
+        west, north = tiling.west_edge("tile_x", "zoom"), tiling.north_edge("tile_y", "zoom")
+        offsets, size = (f"({x}) - {west}", f"{north} - ({y})"), tiling.tile_size("zoom")
+        return [f"int(rint(({offset}) / {size} * {EXTENT}))" for offset in offsets]
+
+    segments = select_zoom(layer, features, zooms).selectExpr(
+        "zoom",
+        f"{layer.feature_id} AS feature",
+        "xxhash64(geometry) AS piece",
+        f"{struct(*layer.field_names)} AS {layer.name}",
+        "geometry",
+    )
+    segments = segments.selectExpr("*", f"posexplode({steps('geometry')}) AS (position, segment)")
+    ends = zip(("x0", "y0", "x1", "y1"), end_of_stroke("enters") + end_of_stroke("leaves"))
+    return (
+        cover_segments(segments, "zoom", tiling.pixels(layer.buffer_pixels, "zoom"))
+        .where("enters < leaves")
+        .selectExpr("*", f"{struct('position', **dict(ends))} AS stroke")
+        .where("stroke.x0 != stroke.x1 OR stroke.y0 != stroke.y1")
+        .groupBy(*TILE, "feature", "piece", layer.name)
+        .agg(*named(layer=literal(layer.name), strokes="sort_array(collect_list(stroke))"))
+    )
+
+
+def vector_tiles(layers: Mapping[Layer, DataFrame], zooms: Iterable[int]) -> DataFrame:
+    """One gzipped vector tile with all these layers per non-empty tile, neighbours together."""
+    clipped = [clip_to_tiles(layer, features, zooms) for layer, features in layers.items()]
+    features = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), clipped)
+    ordered = features.repartitionByRange(*TILE).sortWithinPartitions(
+        *TILE, "layer", "feature", "piece", *(layer.name for layer in layers)
+    )
+    schema = "zoom int, tile_x int, tile_y int, feature_count bigint, tile_data binary"
+    return ordered.mapInArrow(encode_tiles, schema)
