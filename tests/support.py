@@ -1,19 +1,86 @@
 """Comparing results, and building small inputs."""
 
 import math
+from datetime import datetime
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from trailweave.sources.schemas import SCHEMAS
+from trailweave import duckdb_sql
+from trailweave.sources.schemas import HIGHWAY_TAGS, SCHEMAS, ddl
+
+NOON = datetime(2024, 3, 4, 12)
+
+
+def line(*points: tuple[float, float]) -> list[dict]:
+    return [{"x": float(x), "y": float(y)} for x, y in points]
+
+
+def points(geometry: list) -> list[tuple[float, float]]:
+    return [(point["x"], point["y"]) for point in geometry]
+
+
+def member(relation_id: int, osm_id: int, geometry: list | None, **columns: Any) -> dict:
+    """A way on the main line of an unnamed local bicycle route, unless the columns differ."""
+    key = {"relation_id": relation_id, "osm_id": osm_id, "role": "", "member_type": 1}
+    tags = {"route": "bicycle", "geometry": geometry, "ref": "", "network": "lcn", "name": ""}
+    return key | tags | columns
+
+
+def highway(osm_id: int, geometry: list | None = None, **tags: str) -> dict:
+    """A residential street without further tags, unless they are given."""
+    untagged = dict.fromkeys(HIGHWAY_TAGS, "") | {"highway": "residential"}
+    return {"osm_id": osm_id, "geometry": geometry} | untagged | tags
+
+
+def edit(seq: int, before: dict | None, after: dict | None, **columns: Any) -> dict:
+    """A feed event that turns one member or highway row into another."""
+    op = "UPDATE" if before and after else "DELETE" if before else "INSERT"
+    event = {"seq": seq, "batch_id": 1, "changed_at": NOON, "received_at": NOON, "op": op}
+    return (before or after) | event | {"before": before, "after": after} | columns
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows as the input table of this name."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _arrow_schema(name)), ddl(SCHEMAS[name]))
+
+
+def write_file(path: Path, name: str, rows: list[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(name)), path)
+
+
+def write_source(folder: Path, **tables: list[dict]) -> str:
+    """A source folder with these input tables."""
+    for name, rows in tables.items():
+        write_file(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def assert_matches_sql(result: DataFrame | pa.Table, name: str, source: str) -> None:
+    """Compare a result with what the DuckDB SQL of this name gives on a source folder."""
+    with duckdb_over(source) as connection:
+        expected = connection.sql(duckdb_sql.statement(name)).to_arrow_table()
+    assert_same_rows(result.toArrow() if isinstance(result, DataFrame) else result, expected)
 
 
 def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the input tables of a source folder as views."""
+    """An in-process DuckDB with the input tables of a source folder.
+
+    They are loaded through Arrow, because DuckDB trusts Parquet statistics, which leave out NaN.
+    """
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        path = Path(source, f"{name}.parquet")
+        if path.exists():
+            connection.from_arrow(pq.read_table(path)).create(name)
     return connection
 
 
@@ -26,6 +93,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert len(ours) == len(theirs)
 
 
+@cache
+def _arrow_schema(name: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl(SCHEMAS[name])))
+
+
 def _order(value: Any) -> tuple:
     if isinstance(value, dict):
         value = list(value.values())

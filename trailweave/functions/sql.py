@@ -34,8 +34,7 @@ def one_of(value: str, choices: Iterable[Value]) -> str:
 
 def translate(value: str, table: Mapping[Value, Value]) -> str:
     """The table's entry for the value, or null."""
-    branches = " ".join(f"WHEN {literal(k)} THEN {literal(v)}" for k, v in table.items())
-    return f"CASE {value} {branches} END"
+    return f"map({', '.join(map(literals, table.items()))})[{value}]"
 
 
 def struct(*columns: str, **fields: str) -> str:
@@ -44,6 +43,15 @@ def struct(*columns: str, **fields: str) -> str:
     return f"struct({', '.join(entries)})"
 
 
+def computed_once(**expressions: str) -> str:
+    """Columns for ``selectExpr`` that later filters use as they are.
+
+    Spark pushes a filter through a plain projection by copying the expressions into it, which for
+    large ones doubles the work and bloats the generated code. It cannot do so through a generator.
+    """
+    return f"inline(array({struct(**expressions)}))"
+
+
 def labels_where(**conditions: str) -> str:
     """An array with each keyword whose condition holds, and null in place of the others."""
     labels = (f"IF({condition}, '{label}', NULL)" for label, condition in conditions.items())

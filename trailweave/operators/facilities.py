@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trailweave.functions.geometry import box, is_sound
-from trailweave.functions.sql import named, one_of, struct
+from trailweave.functions.sql import computed_once, named, one_of, struct
 from trailweave.functions.tags import (
     AGAINST,
     ALONG,
@@ -123,13 +123,13 @@ def pivot_sides(sides: DataFrame) -> DataFrame:
 def with_side_columns(highways: DataFrame) -> DataFrame:
     """Add the four resolved side columns to each way. They are null on dedicated cycleways."""
 
-    def strongest(side: str, column: str) -> str:
+    def strongest(column: str, side: str) -> str:
         verdicts = sorted(rule(side) for rule in _RULES)
         offers = [_only_if(verdict.applies, getattr(verdict, column)) for verdict in verdicts]
-        return f"IF({IS_CYCLEWAY}, NULL, coalesce({', '.join(offers)})) AS {column}_{side}"
+        return f"IF({IS_CYCLEWAY}, NULL, coalesce({', '.join(offers)}))"
 
-    columns = [strongest(side, column) for side in SIDES for column in ("facility", "access")]
-    return highways.selectExpr("*", *columns)
+    resolved = {field: strongest(*field.split("_")) for field in SIDE_FIELDS}
+    return highways.selectExpr("*", computed_once(**resolved))
 
 
 def keep_with_facility(ways: DataFrame) -> DataFrame:

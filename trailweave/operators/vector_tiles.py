@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from trailweave.functions import tiling
 from trailweave.functions.geometry import distance, steps
-from trailweave.functions.sql import literal, named, struct
+from trailweave.functions.sql import computed_once, literal, named, struct
 from trailweave.kernels.vector_tile import EXTENT, encode_tiles
 from trailweave.layers import Layer
 from trailweave.operators.grid import cover_segments, explode_segments
 from trailweave.operators.tiles import TILE, select_zoom
+from trailweave.sources.scratch import snapshot
 
 
 def length_per_tile(lines: DataFrame, zoom: int) -> DataFrame:
@@ -43,14 +44,14 @@ def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
         "geometry",
     )
     segments = segments.selectExpr("*", f"posexplode({steps('geometry')}) AS (position, segment)")
-    ends = zip(("x0", "y0", "x1", "y1"), end_of_stroke("enters") + end_of_stroke("leaves"))
+    ends = dict(zip(("x0", "y0", "x1", "y1"), end_of_stroke("enters") + end_of_stroke("leaves")))
+    strokes = f"sort_array(collect_list({struct('position', *ends)}))"
     return (
         cover_segments(segments, "zoom", tiling.pixels(layer.buffer_pixels, "zoom"))
-        .where("enters < leaves")
-        .selectExpr("*", f"{struct('position', **dict(ends))} AS stroke")
-        .where("stroke.x0 != stroke.x1 OR stroke.y0 != stroke.y1")
+        .selectExpr("*", computed_once(is_inside="enters < leaves", **ends))
+        .where("is_inside AND (x0 != x1 OR y0 != y1)")
         .groupBy(*TILE, "feature", "piece", layer.name)
-        .agg(*named(layer=literal(layer.name), strokes="sort_array(collect_list(stroke))"))
+        .agg(*named(layer=literal(layer.name), strokes=strokes))
     )
 
 
@@ -58,7 +59,7 @@ def vector_tiles(layers: Mapping[Layer, DataFrame], zooms: Iterable[int]) -> Dat
     """One gzipped vector tile with all these layers per non-empty tile, neighbours together."""
     clipped = [clip_to_tiles(layer, features, zooms) for layer, features in layers.items()]
     features = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), clipped)
-    ordered = features.repartitionByRange(*TILE).sortWithinPartitions(
+    ordered = snapshot(features).frame.repartitionByRange(*TILE).sortWithinPartitions(
         *TILE, "layer", "feature", "piece", *(layer.name for layer in layers)
     )
     schema = "zoom int, tile_x int, tile_y int, feature_count bigint, tile_data binary"

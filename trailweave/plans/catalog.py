@@ -1,5 +1,6 @@
 """Every table that the jobs publish, with its key and layout."""
 
+from trailweave.functions.sql import struct
 from trailweave.functions.tiling import z_order
 from trailweave.layers import FACILITY, ROUTE
 from trailweave.operators.changes import Feed
@@ -7,12 +8,18 @@ from trailweave.operators.tiles import TILE
 from trailweave.sources.releases import Table
 from trailweave.sources.schemas import MEMBER_KEY
 
-# Sorted like this, Parquet's statistics on the box let a window skip all other row groups.
-_BY_PLACE = (z_order("(bbox.xmin + bbox.xmax) / 2", "(bbox.ymin + bbox.ymax) / 2"),)
+
+def _by_place(name: str, key: str, *partition_by: str) -> Table:
+    """Sorted like this, Parquet's statistics on the box let a window skip all other row groups.
+
+    The key comes last in the order, so that features in one spot can still be split among tasks.
+    """
+    place = z_order("(bbox.xmin + bbox.xmax) / 2", "(bbox.ymin + bbox.ymax) / 2")
+    return Table(name, (key,), partition_by, sort_by=struct(place, key))
 
 
 def _by_tile(name: str) -> Table:
-    return Table(name, key=TILE, partition_by=("zoom",), sort_by=("tile_x", "tile_y"))
+    return Table(name, TILE, partition_by=("zoom",), sort_by=struct("tile_x", "tile_y"))
 
 
 NODES = Table("osm_nodes", key=("id",))
@@ -21,12 +28,12 @@ RELATIONS = Table("osm_relations", key=("id",))
 
 HIGHWAYS = Table("highways", key=("osm_id",))
 FACILITIES = Table("facilities", key=("osm_id",))
-FACILITY_LAYER = Table("facility_layer", key=("osm_id",), sort_by=_BY_PLACE)
+FACILITY_LAYER = _by_place("facility_layer", "osm_id")
 CYCLING_EDGES = Table("cycling_edges")
 
 MEMBERS = Table("route_members", key=MEMBER_KEY)
-ROUTE_LINES = Table("route_lines", key=("line_id",), sort_by=_BY_PLACE)
-ROUTE_LAYER = Table("route_layer", key=("line_id",), partition_by=("zoom",), sort_by=_BY_PLACE)
+ROUTE_LINES = _by_place("route_lines", "line_id")
+ROUTE_LAYER = _by_place("route_layer", "line_id", "zoom")
 ROUTE_GEOJSON = Table("route_geojson", file_format="json", options={"ignoreNullFields": "false"})
 
 LAYER_TABLES = {ROUTE: ROUTE_LAYER, FACILITY: FACILITY_LAYER}

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trailweave.settings import BROADCAST_BYTES
 from trailweave.sources import files
@@ -34,7 +33,7 @@ class Table:
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
+    sort_by: str | None = None
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict, hash=False)
 
@@ -114,9 +113,10 @@ class Draft(Release):
         path = self._new_path(table.name)
         options = dict(table.options)
         if table.sort_by:
-            order = [F.expr(term) for term in table.partition_by + table.sort_by]
+            order = [*table.partition_by, "sort_key"]
+            rows = rows.selectExpr("*", f"{table.sort_by} AS sort_key")
             rows = rows if clustered else rows.repartitionByRange(*order)
-            rows = rows.sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*order).drop("sort_key")
             options["parquet.block.size"] = str(_SORTED_ROW_GROUP_BYTES)
         writer = rows.write.partitionBy(*table.partition_by)
         writer.save(f"{self.folder}/{path}", table.file_format, **options)
