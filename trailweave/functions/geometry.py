@@ -3,22 +3,17 @@
 from collections.abc import Callable
 
 from trailweave.functions.mercator import HALF_WORLD
-from trailweave.functions.sql import INFINITY, literal, struct
+from trailweave.functions.sql import literal, struct
 
 
 def is_sound(line: str) -> str:
     """Whether a line can be drawn: two different vertices or more, all inside the world."""
-    xs, ys = f"{line}.x", f"{line}.y"
-    # array_contains is null if an entry is null, and NaN sorts above every number.
-    return f"""coalesce(
-        NOT array_contains({xs}, {INFINITY}) AND NOT array_contains({ys}, {INFINITY})
-        AND least(array_min({xs}), array_min({ys})) >= {literal(-HALF_WORLD)}
-        AND greatest(array_max({xs}), array_max({ys})) <= {literal(HALF_WORLD)}
-        AND (array_min({xs}) < array_max({xs}) OR array_min({ys}) < array_max({ys})),
-        false)"""
+    inside = f"forall({line}, vertex -> {in_world('vertex')})"
+    return f"coalesce(exists({line}, vertex -> vertex != {line}[0]) AND {inside}, false)"
 
 
 def in_world(point: str) -> str:
+    """False too for a null or NaN coordinate, since NaN sorts above every number."""
     edge = literal(HALF_WORLD)
     return f"coalesce(abs({point}.x) <= {edge} AND abs({point}.y) <= {edge}, false)"
 
@@ -41,15 +36,14 @@ def without_repeats(items: str) -> str:
 
 
 def distance(a: str, b: str) -> str:
-    dx, dy = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)"
-    return f"sqrt({dx} * {dx} + {dy} * {dy})"
+    return f"sqrt(pow({b}.x - {a}.x, 2) + pow({b}.y - {a}.y, 2))"
 
 
 def length(line: str, measure: Callable[[str, str], str] = distance) -> str:
-    """The sum of ``measure`` over consecutive vertices; 0 for a line with fewer than two."""
-    step = measure(f"{line}[at - 1]", f"{line}[at]")
-    total = f"aggregate(sequence(1, size({line}) - 1), 0D, (total, at) -> total + {step})"
-    return f"IF(size({line}) > 1, {total}, 0D)"
+    """The sum of ``measure`` over consecutive vertices."""
+    step = f"(here, next) -> IF(next IS NULL, 0D, {measure('here', 'next')})"
+    parts = f"zip_with({line}, slice({line}, 2, size({line})), {step})"
+    return f"aggregate({parts}, 0D, (total, step) -> total + step)"
 
 
 def steps(line: str) -> str:
@@ -105,7 +99,7 @@ def boxes_meet(one: str, other: str) -> str:
 def point_box_distance(point: str, bbox: str) -> str:
     dx = f"greatest({bbox}.xmin - {point}.x, {point}.x - {bbox}.xmax, 0D)"
     dy = f"greatest({bbox}.ymin - {point}.y, {point}.y - {bbox}.ymax, 0D)"
-    return f"sqrt({dx} * {dx} + {dy} * {dy})"
+    return f"sqrt(pow({dx}, 2) + pow({dy}, 2))"
 
 
 def _dot(origin: str, a: str, b: str) -> str:

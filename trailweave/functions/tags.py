@@ -1,6 +1,6 @@
 """The OpenStreetMap vocabulary that the two layers understand."""
 
-from trailweave.functions.sql import one_of, translate
+from trailweave.functions.sql import literal, one_of, struct, translate
 
 # Codes for the kind of an element or relation member.
 NODE, WAY, RELATION = 0, 1, 2
@@ -48,13 +48,13 @@ def network_level(network: str) -> str:
     return translate(network, NETWORK_LEVELS)
 
 
-def facility_class(value: str) -> str:
-    return translate(value, {tag: kind for tag, (kind, _) in CYCLEWAY_VALUES.items()})
-
-
-def flow(value: str) -> str:
-    """``ALONG`` for a with-flow cycleway value, ``AGAINST`` for a contraflow one, else null."""
-    return translate(value, {tag: direction for tag, (_, direction) in CYCLEWAY_VALUES.items()})
+def cycleway_meaning(value: str) -> str:
+    """A known cycleway value as ``struct<facility, flow>``, any other as null."""
+    entries = (
+        f"{literal(tag)}, {struct(facility=literal(facility), flow=literal(flow))}"
+        for tag, (facility, flow) in CYCLEWAY_VALUES.items()
+    )
+    return f"map({', '.join(entries)})[{value}]"
 
 
 def is_claimed(value: str) -> str:

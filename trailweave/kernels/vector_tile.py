@@ -1,7 +1,9 @@
 """Writing clipped line features as vector tiles (MVT 2.1), a protocol buffer format."""
 
 import gzip
+import json
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -21,6 +23,7 @@ _VALUE_STRING, _VALUE_SIGNED = 1, 6
 _VERSION, _LINESTRING, _MOVE_TO, _LINE_TO = 2, 2, 1, 2
 
 _TILES_PER_BATCH = 256
+_BYTES = [bytes([value]) for value in range(256)]
 
 
 def encode_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,11 +37,11 @@ def encode_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        tiles = zip(*(batch[name].to_pylist() for name in ("zoom", "tile_x", "tile_y")))
-        layers = batch["layer"].to_pylist()
-        fields = {layer: batch[layer].to_pylist() for layer in set(layers)}
-        properties = (fields[layer][row] for row, layer in enumerate(layers))
-        yield from zip(tiles, layers, properties, _geometries(batch["strokes"]))
+        *tile, layer, fields = (
+            batch[name].to_numpy(zero_copy_only=False).tolist()
+            for name in ("zoom", "tile_x", "tile_y", "layer", "fields")
+        )
+        yield from zip(zip(*tile), layer, fields, _geometries(batch["strokes"]))
 
 
 def _tile(features: Iterable[tuple]) -> tuple[int, bytes]:
@@ -50,15 +53,18 @@ def _tile(features: Iterable[tuple]) -> tuple[int, bytes]:
 
 def _layer(name: str, features: Iterable[tuple]) -> bytes:
     keys, values = {}, {}
-    parts = [_field(_LAYER_VERSION, _VERSION), _field(_LAYER_NAME, name.encode())]
-    for _, _, properties, geometry in features:
+
+    @cache
+    def header(fields: str) -> bytes:
         tags = b"".join(
             _varint(keys.setdefault(key, len(keys))) + _varint(values.setdefault(it, len(values)))
-            for key, it in properties.items()
-            if it is not None
+            for key, it in json.loads(fields).items()
         )
-        feature = _field(_FEATURE_TAGS, tags) + _field(_FEATURE_TYPE, _LINESTRING)
-        parts.append(_field(_LAYER_FEATURE, feature + _field(_FEATURE_GEOMETRY, geometry)))
+        return _field(_FEATURE_TAGS, tags) + _field(_FEATURE_TYPE, _LINESTRING)
+
+    parts = [_field(_LAYER_VERSION, _VERSION), _field(_LAYER_NAME, name.encode())]
+    for _, _, fields, geometry in features:
+        parts.append(_field(_LAYER_FEATURE, header(fields) + _field(_FEATURE_GEOMETRY, geometry)))
     parts += [_field(_LAYER_KEY, key.encode()) for key in keys]
     parts += [_field(_LAYER_VALUE, _value(value)) for value in values]
     return b"".join([*parts, _field(_LAYER_EXTENT, EXTENT)])
@@ -79,12 +85,12 @@ def _geometries(strokes: pa.ListArray) -> list[bytes]:
         + [line_to, _zigzag(x1 - x0), _zigzag(y1 - y0)]
     )
 
-    rest = numbers[:, :, None] >> np.arange(0, 35, 7)
-    written = rest > 0
-    written[:, :, 0] = True
-    written[~moves, :4] = False
-    data = ((rest & 0x7F) | (rest > 0x7F) << 7)[written].astype(np.uint8).tobytes()
-    cuts = offsets_of(written.sum(axis=(1, 2)))[bounds].tolist()
+    is_due = moves[:, None] | (np.arange(6) >= 4)
+    rest = numbers[is_due].astype(np.uint32)[:, None] >> np.arange(0, 35, 7, dtype=np.uint32)
+    is_written = (rest > 0) | (np.arange(5) == 0)
+    septets = rest[is_written]
+    data = ((septets & 0x7F) | (septets > 0x7F) << 7).astype(np.uint8).tobytes()
+    cuts = offsets_of(is_written.sum(axis=1))[offsets_of(is_due.sum(axis=1))[bounds]].tolist()
     return [data[start:end] for start, end in zip(cuts, cuts[1:])]
 
 
@@ -102,8 +108,8 @@ def _field(number: int, content: int | bytes) -> bytes:
 
 def _varint(number: int) -> bytes:
     if number <= 0x7F:
-        return bytes([number])
-    return bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
+        return _BYTES[number]
+    return _BYTES[number & 0x7F | 0x80] + _varint(number >> 7)
 
 
 def _zigzag(number: int | np.ndarray) -> int | np.ndarray:

@@ -18,8 +18,7 @@ from trailweave.functions.tags import (
     CLOSED,
     FOOT_CLASSES,
     PERMISSIONS,
-    facility_class,
-    flow,
+    cycleway_meaning,
     is_claimed,
 )
 from trailweave.layers import FACILITY_FIELDS, SIDE_FIELDS
@@ -32,11 +31,24 @@ IS_CYCLEWAY = "highway = 'cycleway'"
 HAS_FACILITY = "coalesce(facility_left, facility_right) IS NOT NULL"
 
 _IS_SIGNED_ONE_WAY = "(oneway = 'yes' OR junction = 'roundabout')"
-_IS_FOOT_WAY = one_of("highway", FOOT_CLASSES)
+_WHOLE_ROAD_VALUE = "IF(cycleway_both = '', cycleway, cycleway_both)"
+
+# What the rules need to know about a way, worked out once per row.
+_FACTS = {
+    "left_tag": cycleway_meaning("cycleway_left"),
+    "right_tag": cycleway_meaning("cycleway_right"),
+    "road_tag": cycleway_meaning(_WHOLE_ROAD_VALUE),
+    "left_is_open": f"NOT {_IS_SIGNED_ONE_WAY} OR oneway_bicycle = 'no'",
+    "right_is_open": "true",
+    "is_foot_way": one_of("highway", FOOT_CLASSES),
+    "admits_bicycles": f"""CASE
+        WHEN {one_of("highway", FOOT_CLASSES)} THEN {one_of("bicycle", PERMISSIONS)}
+        WHEN highway = 'steps' THEN ramp_bicycle = 'yes' ELSE true END""",
+}
 
 
 class Verdict(NamedTuple):
-    """What one rule says about one side. The lowest priority that says something wins."""
+    """What one rule says about one side; nulls where it does not apply. Low priorities win."""
 
     priority: int
     applies: str
@@ -44,31 +56,22 @@ class Verdict(NamedTuple):
     access: str
 
 
-def _is_rideable(side: str) -> str:
-    """Whether cyclists ride on this side by default. A one-way street closes its left."""
-    return "true" if side == "right" else f"(NOT {_IS_SIGNED_ONE_WAY} OR oneway_bicycle = 'no')"
-
-
 def _own_tag(side: str) -> Verdict:
-    value = f"cycleway_{side}"
-    return Verdict(0, is_claimed(value), facility_class(value), flow(value))
+    return Verdict(0, is_claimed(f"cycleway_{side}"), f"{side}_tag.facility", f"{side}_tag.flow")
 
 
 def _whole_road_tag(side: str) -> Verdict:
-    value = "IF(cycleway_both = '', cycleway, cycleway_both)"
-    # A with-flow facility lies on every rideable side, a contraflow one on the left.
-    lies_here = f"""CASE {flow(value)}
-        WHEN {ALONG} THEN {_is_rideable(side)} WHEN {AGAINST} THEN {side == "left"} END"""
-    facility, access = _only_if(lies_here, facility_class(value)), _only_if(lies_here, SIDES[side])
-    return Verdict(3, is_claimed(value), facility, access)
+    # A with-flow facility lies on every side that is open to cyclists, a contraflow one on the left.
+    lies_here = f"""CASE road_tag.flow
+        WHEN {ALONG} THEN {side}_is_open WHEN {AGAINST} THEN {side == "left"} END"""
+    facility, access = _only_if(lies_here, "road_tag.facility"), _only_if(lies_here, SIDES[side])
+    return Verdict(3, is_claimed(_WHOLE_ROAD_VALUE), facility, access)
 
 
 def _road_default(side: str) -> Verdict:
-    admits_bicycles = f"""CASE WHEN {_IS_FOOT_WAY} THEN {one_of("bicycle", PERMISSIONS)}
-        WHEN highway = 'steps' THEN ramp_bicycle = 'yes' ELSE true END"""
-    facility = _only_if(f"{_IS_FOOT_WAY} AND {_is_rideable(side)}", "'pedestrian'")
-    access = f"IF({_is_rideable(side)}, {SIDES[side]}, {CLOSED})"
-    return Verdict(4, admits_bicycles, facility, access)
+    facility = _only_if(f"admits_bicycles AND is_foot_way AND {side}_is_open", "'pedestrian'")
+    access = _only_if("admits_bicycles", f"IF({side}_is_open, {SIDES[side]}, {CLOSED})")
+    return Verdict(4, "admits_bicycles", facility, access)
 
 
 _RULES = (_own_tag, _whole_road_tag, _road_default)
@@ -97,7 +100,7 @@ def side_candidates(highways: DataFrame) -> DataFrame:
 def fan_out_sides(highways: DataFrame, rows_of: Callable[[str], list[dict[str, str]]]) -> DataFrame:
     """Repeat each road for its two sides, with ``side`` and the expressions given for that side."""
     rows = [struct(side=f"'{side}'", **fields) for side in SIDES for fields in rows_of(side)]
-    roads = highways.where(f"NOT {IS_CYCLEWAY}")
+    roads = highways.where(f"NOT {IS_CYCLEWAY}").selectExpr("*", computed_once(**_FACTS))
     return roads.selectExpr("osm_id", "highway", f"inline(array({', '.join(rows)}))")
 
 
@@ -124,12 +127,12 @@ def with_side_columns(highways: DataFrame) -> DataFrame:
     """Add the four resolved side columns to each way. They are null on dedicated cycleways."""
 
     def strongest(column: str, side: str) -> str:
-        verdicts = sorted(rule(side) for rule in _RULES)
-        offers = [_only_if(verdict.applies, getattr(verdict, column)) for verdict in verdicts]
+        offers = [getattr(verdict, column) for verdict in sorted(rule(side) for rule in _RULES)]
         return f"IF({IS_CYCLEWAY}, NULL, coalesce({', '.join(offers)}))"
 
     resolved = {field: strongest(*field.split("_")) for field in SIDE_FIELDS}
-    return highways.selectExpr("*", computed_once(**resolved))
+    known = highways.selectExpr("*", computed_once(**_FACTS))
+    return known.selectExpr(*highways.columns, computed_once(**resolved))
 
 
 def keep_with_facility(ways: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from trailweave.functions.geometry import box, end_points, is_sound, length
 from trailweave.functions.sql import named
-from trailweave.functions.tags import CYCLEWAY_COLUMNS, NETWORK_LEVELS, WAY, facility_class
+from trailweave.functions.tags import CYCLEWAY_COLUMNS, NETWORK_LEVELS, WAY, cycleway_meaning
 from trailweave.operators.facilities import IS_CYCLEWAY
 from trailweave.operators.routes import with_network_level
 from trailweave.operators.skew import lookup
@@ -47,7 +47,7 @@ def score_facilities(highways: DataFrame) -> DataFrame:
     continue them, since a facility rarely stops where a way happens to be cut. Training is one
     aggregation, whose result grows with the tag vocabulary and not with the map.
     """
-    classes = ", ".join(map(facility_class, CYCLEWAY_COLUMNS))
+    classes = ", ".join(f"{cycleway_meaning(tag)}.facility" for tag in CYCLEWAY_COLUMNS)
     roads = highways.where(f"NOT {IS_CYCLEWAY}").selectExpr(
         "osm_id",
         *_ROAD_TAGS,

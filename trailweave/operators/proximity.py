@@ -21,9 +21,9 @@ _CELL = ("tile_x", "tile_y")
 # Added to every search radius, so that rounding cannot lose a pair at a cell border.
 _SLACK = 1e-3
 
-# The search tree for nearest ways: each cell has up to 32 by 32 children.
-_TREE_STEP = 5
-_TREE_ZOOMS = (5, 10, 15)
+# The search tree for nearest ways: each cell has up to 16 by 16 children.
+_TREE_STEP = 4
+_TREE_ZOOMS = (4, 8, 12, 16)
 
 
 def gaps_between(lines: DataFrame, by: Sequence[str], max_distance: float) -> DataFrame:

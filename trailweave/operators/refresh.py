@@ -7,12 +7,12 @@ only scanned and filtered by the keys of the batch, not shuffled, while those ke
 from pyspark.sql import DataFrame
 
 from trailweave.functions.geometry import end_points
+from trailweave.functions.sql import named
 from trailweave.functions.tags import NODE, RELATION, WAY
 from trailweave.layers import ROUTE_FIELDS
 from trailweave.operators.changes import as_images, drop_noop_changes, keep_keys, new_rows, upsert
 from trailweave.operators.importing import extract_highways, locate_members, route_entries
 from trailweave.operators.routes import drawn_route_ways, merge_routes
-from trailweave.operators.skew import lookup
 from trailweave.sources.schemas import MEMBER_KEY
 from trailweave.sources.scratch import Snapshot, key_bytes, key_set, snapshot
 
@@ -26,7 +26,7 @@ def refresh_routes(lines: DataFrame, members: DataFrame, edits: Snapshot) -> Dat
     images: their keys leave the member table and the new ones among them enter it.
     """
     changed = snapshot(_changed_route_ways(members, edits))
-    touched = changed.frame.selectExpr(*ROUTE_FIELDS, f"explode({end_points('geometry')}) AS point")
+    touched = _line_ends(changed.frame)
     affected = snapshot(
         _lines_through(lines, touched, 2 * changed.rows), ways="coalesce(sum(size(way_ids)), 0)"
     )
@@ -37,17 +37,15 @@ def refresh_routes(lines: DataFrame, members: DataFrame, edits: Snapshot) -> Dat
     current = upsert(members, edits.keys(*MEMBER_KEY), edits.frame)
     # A line may end at a junction whose other arms are not being merged again. Unless an edit
     # touched that point, it has to stay an end.
-    ends = affected.frame.where("NOT is_ring").selectExpr(
-        *ROUTE_FIELDS, f"explode({end_points('geometry')}) AS point"
-    )
-    stops = lookup(ends, touched.distinct(), _PLACE, "left_anti")
+    ends = as_images(_line_ends(affected.frame.where("NOT is_ring")), touched)
+    stops = ends.groupBy(*_PLACE).agg(*named(is_untouched="bool_and(is_old)")).where("is_untouched")
     merged = merge_routes(drawn_route_ways(keep_keys(current, way_ids)), stops)
     return drop_noop_changes(as_images(affected.frame, merged), ["line_id"])
 
 
 def reached_elements(ways: DataFrame, edits: Snapshot) -> Snapshot:
     """``element_type, id`` of the edited elements and of the ways through an edited node."""
-    edited_nodes = edits.keys("id AS node_id", where=f"element_type = {NODE}")
+    edited_nodes = edits.where(f"element_type = {NODE}").keys("id AS node_id")
     uses = ways.selectExpr(f"{WAY} AS element_type", "id", "explode(node_ids) AS node_id")
     moved = keep_keys(uses, edited_nodes).drop("node_id")
     return snapshot(moved.union(edits.frame.select("element_type", "id")).distinct())
@@ -57,9 +55,9 @@ def reimport_highways(
     highways: DataFrame, ways: DataFrame, nodes: DataFrame, reached: Snapshot
 ) -> DataFrame:
     """Images of the stored highways that differ from an import of the edited extract."""
-    is_way = f"element_type = {WAY}"
-    ways, nodes = _with_their_nodes(keep_keys(ways, reached.keys("id", where=is_way)), nodes)
-    before = keep_keys(highways, reached.keys("id AS osm_id", where=is_way))
+    reached = reached.where(f"element_type = {WAY}")
+    ways, nodes = _with_their_nodes(keep_keys(ways, reached.keys("id")), nodes)
+    before = keep_keys(highways, reached.keys("id AS osm_id"))
     return drop_noop_changes(as_images(before, extract_highways(ways, nodes)), ["osm_id"])
 
 
@@ -70,19 +68,18 @@ def reimport_members(
 
     An edited relation is imported whole. Of any other, only the entries that were reached are.
     """
+    rewritten = reached.where(f"element_type = {RELATION}")
+    whole = rewritten.keys("id AS relation_id", "true AS is_rewritten")
+    single = reached.keys("element_type AS member_type", "id AS osm_id", "true AS is_reached")
 
     def reached_only(rows: DataFrame) -> DataFrame:
-        whole = reached.keys(
-            "id AS relation_id", "true AS is_rewritten", where=f"element_type = {RELATION}"
-        )
-        single = reached.keys("element_type AS member_type", "id AS osm_id", "true AS is_reached")
         flagged = rows.join(whole, "relation_id", "left")
         flagged = flagged.join(single, ["member_type", "osm_id"], "left")
         chosen = flagged.where("is_rewritten OR is_reached").selectExpr(*rows.columns)
         return chosen.dropDuplicates(list(MEMBER_KEY))
 
     entries = snapshot(reached_only(route_entries(relations)))
-    ways = keep_keys(ways, entries.keys("osm_id AS id", where=f"member_type = {WAY}"))
+    ways = keep_keys(ways, entries.where(f"member_type = {WAY}").keys("osm_id AS id"))
     ways, nodes = _with_their_nodes(ways.drop("tags"), nodes, entries)
     after = locate_members(entries.frame, ways, nodes)
     return drop_noop_changes(as_images(reached_only(members), after), MEMBER_KEY)
@@ -92,7 +89,7 @@ def _changed_route_ways(members: DataFrame, edits: Snapshot) -> DataFrame:
     """Images of the ways whose winning routes or geometry the edits change."""
     versions = "explode(IF(is_edited, array(true), array(true, false))) AS is_old"
     stored = (
-        keep_keys(members, edits.keys("osm_id", where=f"member_type = {WAY}"))
+        keep_keys(members, edits.where(f"member_type = {WAY}").keys("osm_id"))
         .join(edits.keys(*MEMBER_KEY, "true AS is_edited"), list(MEMBER_KEY), "left")
         .selectExpr(*members.columns, versions)
     )
@@ -100,6 +97,10 @@ def _changed_route_ways(members: DataFrame, edits: Snapshot) -> DataFrame:
     return drop_noop_changes(drawn_route_ways(images, per=("osm_id", "is_old")), ["osm_id"])
 
 
+def _line_ends(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*ROUTE_FIELDS, f"explode({end_points('geometry')}) AS point")
+
+
 def _lines_through(lines: DataFrame, places: DataFrame, place_count: int) -> DataFrame:
     """The lines with a vertex at a place that has their fields, which may join or split there.
 

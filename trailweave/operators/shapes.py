@@ -87,7 +87,7 @@ def _shapes_inside(shapes: DataFrame, lines: DataFrame) -> DataFrame:
     if not unsure_segments:
         return certain
 
-    unsure = verdicts.keys("shape", "rarest", "segment_count", where="NOT is_certain")
+    unsure = verdicts.where("NOT is_certain").keys("shape", "rarest", "segment_count")
     needed = snapshot(needed.join(unsure, "shape")).frame
     digest = "xxhash64(segment) AS digest"
     wanted = key_set(needed.selectExpr(digest), key_bytes(unsure_segments))

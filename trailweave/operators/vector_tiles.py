@@ -1,7 +1,7 @@
 """Cutting features at tile borders: lengths per tile, and encoded vector tiles."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +27,7 @@ def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
     """Per tile and feature the ``strokes`` inside the buffered tile, in whole tile units.
 
     Lines are cut segment by segment, so a long line is never copied whole and reaches only the
-    tiles that it enters. The fields are in a struct named after the layer.
+    tiles that it enters. ``fields`` holds the non-null fields as JSON.
     """
 
     def end_of_stroke(share: str) -> list[str]:
@@ -40,7 +40,7 @@ def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
         "zoom",
         f"{layer.feature_id} AS feature",
         "xxhash64(geometry) AS piece",
-        f"{struct(*layer.field_names)} AS {layer.name}",
+        f"to_json({struct(*layer.field_names)}, map('ignoreNullFields', 'true')) AS fields",
         "geometry",
     )
     segments = segments.selectExpr("*", f"posexplode({steps('geometry')}) AS (position, segment)")
@@ -50,7 +50,7 @@ def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
         cover_segments(segments, "zoom", tiling.pixels(layer.buffer_pixels, "zoom"))
         .selectExpr("*", computed_once(is_inside="enters < leaves", **ends))
         .where("is_inside AND (x0 != x1 OR y0 != y1)")
-        .groupBy(*TILE, "feature", "piece", layer.name)
+        .groupBy(*TILE, "feature", "piece", "fields")
         .agg(*named(layer=literal(layer.name), strokes=strokes))
     )
 
@@ -58,9 +58,7 @@ def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
 def vector_tiles(layers: Mapping[Layer, DataFrame], zooms: Iterable[int]) -> DataFrame:
     """One gzipped vector tile with all these layers per non-empty tile, neighbours together."""
     clipped = [clip_to_tiles(layer, features, zooms) for layer, features in layers.items()]
-    features = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), clipped)
-    ordered = snapshot(features).frame.repartitionByRange(*TILE).sortWithinPartitions(
-        *TILE, "layer", "feature", "piece", *(layer.name for layer in layers)
-    )
+    features = snapshot(reduce(DataFrame.union, clipped)).frame.repartitionByRange(*TILE)
+    ordered = features.sortWithinPartitions(*TILE, "layer", "feature", "piece", "fields")
     schema = "zoom int, tile_x int, tile_y int, feature_count bigint, tile_data binary"
     return ordered.mapInArrow(encode_tiles, schema)

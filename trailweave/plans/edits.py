@@ -28,13 +28,21 @@ def apply_batch(
     images = feed.last_images(events)
     if ledger in draft:
         images = newer_than(images, draft.read(ledger), feed.key)
-    edits, rejected = snapshot(images), feed.rejected(events)
-    result, *_ = concurrently(
-        draft.spark,
-        lambda: merge(draft, edits),
-        lambda: draft.replace(ledger, edits.keys(*feed.key), edits.frame.select(*feed.key, "seq")),
-        lambda: draft.replace(catalog.rejected_edits(feed), rejected, rejected),
-    )
+
+    def merge_and_record() -> Result:
+        edits = snapshot(images)
+        result, _ = concurrently(
+            draft.spark,
+            lambda: merge(draft, edits),
+            lambda: draft.replace(ledger, edits, edits.frame.select(*feed.key, "seq")),
+        )
+        return result
+
+    def quarantine() -> None:
+        rejected = snapshot(feed.rejected(events))
+        draft.replace(catalog.rejected_edits(feed), rejected, rejected.frame)
+
+    result, _ = concurrently(draft.spark, merge_and_record, quarantine)
     return result
 
 
@@ -48,10 +56,9 @@ def replace_derived(
     rows = images.frame.where("NOT is_old")
 
     def swap(table: Table) -> None:
-        draft.replace(table, images.keys(*table.key), derive[table](rows))
+        draft.replace(table, images, derive[table](rows))
 
-    if images.rows:
-        concurrently(draft.spark, *(partial(swap, table) for table in derive if table in draft))
+    concurrently(draft.spark, *(partial(swap, table) for table in derive if table in draft))
 
 
 def unchanged(rows: DataFrame) -> DataFrame:

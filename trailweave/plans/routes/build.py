@@ -13,7 +13,6 @@ from trailweave.plans import catalog
 from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input
 from trailweave.sources.releases import Draft, publish
-from trailweave.sources.scratch import Snapshot
 
 LINE_COLUMNS = ("line_id", "way_ids", "geometry", *ROUTE_FIELDS)
 
@@ -94,7 +93,7 @@ def _merge(draft: Draft, members: DataFrame) -> DataFrame:
     )
     lines, _ = concurrently(
         draft.spark,
-        lambda: routes.merge_routes(Snapshot(ways.frame.where("is_sound"), ways.measures)),
+        lambda: routes.merge_routes(ways.where("is_sound")),
         lambda: draft.ensure(catalog.UNDRAWN_ROUTE_WAYS, lambda: undrawn),
     )
     return lines

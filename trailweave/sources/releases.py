@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailweave.settings import BROADCAST_BYTES
 from trailweave.sources import files
 from trailweave.sources.schemas import ddl
-from trailweave.sources.scratch import key_set, new_folder, spill
+from trailweave.sources.scratch import Snapshot, key_set, new_folder, spill
 
 # Sorted tables get small row groups, so that a window or tile skips most of a file.
 _SORTED_ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -132,18 +132,20 @@ class Draft(Release):
         if table not in self:
             self.write(table, compute(), clustered)
 
-    def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows with these keys, then insert ``rows``, which must have only such keys."""
+    def replace(self, table: Table, changed: Snapshot, rows: DataFrame) -> None:
+        """Delete the rows whose key is in ``changed``, then insert ``rows``, which have such keys."""
         if table not in self:
             self.write(table, rows)
             return
+        if not changed.rows:
+            return
         entry = self._entries[table.name]
-        keys = keys.selectExpr(*table.key)
-        patch = rows.selectExpr(*entry["columns"], "false AS is_replaced_key").unionByName(
-            keys.selectExpr("*", "true AS is_replaced_key"), allowMissingColumns=True
-        )
+        keys = changed.frame.selectExpr(*table.key, "true AS is_replaced_key")
+        patch = rows.selectExpr(*entry["columns"], "false AS is_replaced_key")
+        patch = patch.unionByName(keys, allowMissingColumns=True)
         if "patch" in entry:
-            patch = patch.unionByName(self._patch(entry).join(keys, list(table.key), "left_anti"))
+            older = self._patch(entry).join(changed.keys(*table.key), list(table.key), "left_anti")
+            patch = patch.unionByName(older)
         path = self._new_path(f"{table.name}-patch")
         size = spill(patch.hint("rebalance"), f"{self.folder}/{path}").size_of(table.key)
         self._entries[table.name] = {**entry, "patch": path, "patch_key_bytes": size}

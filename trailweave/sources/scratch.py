@@ -62,9 +62,13 @@ class Snapshot:
         text = [self.measures.get(f"bytes_of_{column}") or 0 for column in columns]
         return key_bytes(self.rows, len(text), sum(text))
 
-    def keys(self, *columns: str, where: str = "true") -> DataFrame:
+    def where(self, condition: str) -> "Snapshot":
+        """Some of the rows. The measures stay as they are, and are now upper bounds."""
+        return Snapshot(self.frame.where(condition), self.measures)
+
+    def keys(self, *columns: str) -> DataFrame:
         """Scalar columns to join on, broadcast if they are small enough."""
-        return key_set(self.frame.where(where).selectExpr(*columns), self.size_of(columns))
+        return key_set(self.frame.selectExpr(*columns), self.size_of(columns))
 
 
 def snapshot(frame: DataFrame, **measures: str) -> Snapshot:

@@ -66,7 +66,7 @@ def upserts_into(stream: DataFrame, output: str, table: Table) -> DataStreamWrit
 
     def replace_rows(draft: Draft, batch: DataFrame) -> None:
         changed = snapshot(batch)
-        draft.replace(table, changed.keys(*table.key), changed.frame)
+        draft.replace(table, changed, changed.frame)
 
     return each_batch(stream, output, table.name, replace_rows).outputMode("update")
 

@@ -93,7 +93,7 @@ def _match_arrivals(draft: Draft, batch: DataFrame) -> None:
     def publish_matches() -> None:
         for requests, edits in pairings:
             matches = snapshot(stale_answers(requests, edits))
-            draft.replace(catalog.STALE_REQUESTS, matches.keys("request_id", "seq"), matches.frame)
+            draft.replace(catalog.STALE_REQUESTS, matches, matches.frame)
 
     appends = [partial(new[kind].write.parquet, logs[kind], "append", "day") for kind in new]
     concurrently(draft.spark, publish_matches, *appends)

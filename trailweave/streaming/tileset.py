@@ -13,8 +13,8 @@ from trailweave.operators.facilities import highway_features
 from trailweave.operators.generalize import build_pyramid
 from trailweave.operators.tiles import TILE
 from trailweave.plans import catalog
-from trailweave.plans.edits import apply_batch
-from trailweave.plans.extract.diffs import ELEMENT_TABLES, edited_extract, edits_of_type
+from trailweave.plans.edits import apply_batch, replace_derived, unchanged
+from trailweave.plans.extract.diffs import ELEMENT_TABLES, edited_extract
 from trailweave.plans.facilities.refresh import refresh_facilities
 from trailweave.plans.routes.refresh import merge_member_changes
 from trailweave.plans.tiles import tileset
@@ -67,14 +67,13 @@ def _merge_element_changes(draft: Draft, edits: Snapshot) -> None:
 
     def update_extract() -> None:
         for element_type, table in ELEMENT_TABLES.items():
-            ids, images = edits_of_type(edits, element_type)
-            draft.replace(table, ids, images.where("NOT is_old"))
+            replace_derived(draft, edits.where(f"element_type = {element_type}"), {table: unchanged})
 
     routes, facilities, _ = concurrently(
         draft.spark, update_routes, update_facilities, update_extract
     )
-    sizes = routes.union(facilities)
-    draft.replace(catalog.MANIFEST, sizes, sizes.where("feature_count > 0"))
+    sizes = snapshot(routes.union(facilities))
+    draft.replace(catalog.MANIFEST, sizes, sizes.frame.where("feature_count > 0"))
 
 
 def _redraw(draft: Draft, layer: Layer, changed: DataFrame) -> DataFrame:
@@ -88,6 +87,6 @@ def _redraw(draft: Draft, layer: Layer, changed: DataFrame) -> DataFrame:
     features = draft.read(catalog.LAYER_TABLES[layer])
     contents = tiles.features_in_tiles(layer, features, zooms, expired.keys(*TILE))
     contents = snapshot(tileset.tile_contents(layer, contents)).frame
-    draft.replace(catalog.TILE_TABLES[layer], expired.keys(*TILE), contents)
+    draft.replace(catalog.TILE_TABLES[layer], expired, contents)
     listed = expired.frame.selectExpr(f"{literal(layer.name)} AS layer", *TILE)
     return listed.join(tileset.manifest_of(layer, contents), listed.columns, "left")
