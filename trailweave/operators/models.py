@@ -27,6 +27,7 @@ _ROAD_TAGS = [tag for tag in HIGHWAY_TAGS if tag not in CYCLEWAY_COLUMNS]
 _PEER_GROUPS = ([], ["highway"], ["highway", "neighbours"], [*_ROAD_TAGS, "neighbours"])
 _PRIOR_WEIGHT = 20
 
+_LOCAL_LEVEL = max(NETWORK_LEVELS.values())
 _ROUTE_FEATURES = {
     "way_count": "count(1)",
     "length": "sum(length)",
@@ -88,22 +89,21 @@ def suggest_levels(members: DataFrame) -> DataFrame:
         .distinct()
         .groupBy("relation_id")
         .agg(*named(level="min(level)", **_ROUTE_FEATURES))
-        .selectExpr("*", _fold_of("relation_id")),
+        .selectExpr("*", "double(level - 1) AS label", _fold_of("relation_id")),
         labelled_folds="collect_set(nvl2(level, fold, NULL))",
     )
     assembler = VectorAssembler(inputCols=list(_ROUTE_FEATURES), outputCol="features")
-    described = assembler.transform(routes.frame)
+    classes = {"ml_attr": {"type": "nominal", "num_vals": _LOCAL_LEVEL}}
+    described = assembler.transform(routes.frame).withMetadata("label", classes)
 
     def predict(fold: int) -> DataFrame:
         held_out = described.where(f"fold = {fold}")
         if set(routes.measures["labelled_folds"]) <= {fold}:
             # With nothing to learn from, a route is most likely a local one.
-            return held_out.selectExpr("relation_id", "level", str(max(NETWORK_LEVELS.values())))
-        forest = RandomForestClassifier(labelCol="level", maxDepth=5, minInstancesPerNode=5, seed=1)
+            return held_out.selectExpr("relation_id", "level", str(_LOCAL_LEVEL))
+        forest = RandomForestClassifier(maxDepth=5, minInstancesPerNode=5, seed=1)
         model = forest.fit(described.where(f"level IS NOT NULL AND fold != {fold}"))
-        # On very few routes every tree may draw an empty sample, and the forest then answers 0.
-        suggestion = "greatest(int(prediction), 1)"
-        return model.transform(held_out).selectExpr("relation_id", "level", suggestion)
+        return model.transform(held_out).selectExpr("relation_id", "level", "int(prediction) + 1")
 
     folds = concurrently(members.sparkSession, *(partial(predict, fold) for fold in FOLDS))
     return reduce(DataFrame.union, folds).toDF("relation_id", "level", "suggested_level")

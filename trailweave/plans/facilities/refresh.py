@@ -7,8 +7,9 @@ from trailweave.operators.changes import HIGHWAY_FEED
 from trailweave.operators.facilities import facility_table, highway_features
 from trailweave.plans import catalog
 from trailweave.plans.edits import apply_batch, publish_upserted, replace_derived, unchanged
-from trailweave.sources.inputs import read_inputs
-from trailweave.sources.releases import Draft, amend
+from trailweave.plans.facilities.build import store_highway_facilities
+from trailweave.sources.inputs import read_input, read_inputs
+from trailweave.sources.releases import Draft, Release, amend, publish
 from trailweave.sources.scratch import Snapshot
 
 
@@ -45,6 +46,19 @@ def highway_feed_audit(spark: SparkSession, source: str) -> DataFrame:
     return history.misfit_events(*read_inputs(spark, source, "highways", HIGHWAY_FEED.name))
 
 
+def seed_facilities(spark: SparkSession, source: str, output: str | None) -> str:
+    """Publish whichever tables following the feed needs and the output lacks. Returns the folder.
+
+    A release without highways of its own cannot be carried on, and is replaced.
+    """
+    highways = read_input(spark, source, "highways")
+    carries_on = output is not None and catalog.HIGHWAYS in Release(spark, output)
+    with amend(spark, output) if carries_on else publish(spark, output) as draft:
+        draft.ensure(catalog.HIGHWAYS, lambda: highways.dropDuplicates(["osm_id"]))
+        store_highway_facilities(draft)
+    return draft.folder
+
+
 def apply_highway_edits(draft: Draft, events: DataFrame) -> None:
     """Apply one batch of highway events to whichever of the dependent tables a draft has."""
     apply_batch(draft, HIGHWAY_FEED, events, refresh_facilities)
@@ -53,11 +67,10 @@ def apply_highway_edits(draft: Draft, events: DataFrame) -> None:
 def refresh_facilities(draft: Draft, edits: Snapshot) -> None:
     """Merge highway images into a draft: its highways, facility rows and features.
 
-    All three depend on nothing but a way's own row, so no stored table is read.
+    All three depend on nothing but a way's own row, so no stored table is read. A layer without
+    highways beside it was drawn on the base map's roads, which the images say nothing about.
     """
-    tables = {
-        catalog.HIGHWAYS: unchanged,
-        catalog.FACILITIES: facility_table,
-        catalog.FACILITY_LAYER: highway_features,
-    }
+    tables = {catalog.FACILITIES: facility_table}
+    if catalog.HIGHWAYS in draft:
+        tables |= {catalog.HIGHWAYS: unchanged, catalog.FACILITY_LAYER: highway_features}
     replace_derived(draft, edits, tables)

@@ -47,6 +47,11 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"another writer has already created {path}")
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest that changes when one of the files or folders is replaced or grows."""
     facts = []

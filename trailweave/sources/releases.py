@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailweave.settings import BROADCAST_BYTES
 from trailweave.sources import files
 from trailweave.sources.schemas import ddl
-from trailweave.sources.scratch import Snapshot, key_set, new_folder, spill
+from trailweave.sources.scratch import Snapshot, key_set, new_folder, write_measured
 
 # Sorted tables get small row groups, so that a window or tile skips most of a file.
 _SORTED_ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -71,6 +71,17 @@ class Release:
     def document(self, name: str) -> dict:
         return files.read_json(self.spark, self.path(name))
 
+    def superseded_paths(self) -> list[str]:
+        """Data of earlier releases that this one no longer uses, for a retention job to remove."""
+        in_use = {entry.get(part) for entry in self._entries.values() for part in ("path", "patch")}
+        paths = (
+            f"data/{number}/{name}"
+            for number in files.list_names(self.spark, f"{self.folder}/data")
+            if int(number) <= self.number
+            for name in files.list_names(self.spark, f"{self.folder}/data/{number}")
+        )
+        return [f"{self.folder}/{path}" for path in paths if path not in in_use]
+
     def _patch(self, entry: dict) -> DataFrame:
         schema = ddl({**entry["columns"], "is_replaced_key": "boolean"})
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{entry['patch']}")
@@ -147,7 +158,7 @@ class Draft(Release):
             older = self._patch(entry).join(changed.keys(*table.key), list(table.key), "left_anti")
             patch = patch.unionByName(older)
         path = self._new_path(f"{table.name}-patch")
-        size = spill(patch.hint("rebalance"), f"{self.folder}/{path}").size_of(table.key)
+        size = write_measured(patch.hint("rebalance"), f"{self.folder}/{path}").size_of(table.key)
         self._entries[table.name] = {**entry, "patch": path, "patch_key_bytes": size}
         if size > BROADCAST_BYTES.of(self.spark):
             self.write(table, self.read(table))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from trailweave.functions.sql import named
 from trailweave.settings import BROADCAST_BYTES
+from trailweave.sources import files
 
 _BYTES_PER_VALUE = 16
 
@@ -78,17 +79,23 @@ def snapshot(frame: DataFrame, **measures: str) -> Snapshot:
     return Snapshot(observed.checkpoint(), observation.get)
 
 
-def spill(frame: DataFrame, path: str | None = None, **measures: str) -> Snapshot:
-    """Like ``snapshot``, but through a Parquet table.
+def spill(frame: DataFrame, **measures: str) -> Snapshot:
+    """Like ``snapshot``, but through a new Parquet table that is deleted when Spark exits.
 
     Loops of joins need this. A checkpoint inherits the size estimate of its plan, which grows
     without bound from pass to pass, while a table reports its true size.
     """
-    spark = frame.sparkSession
-    path = path or new_folder(spark, "spill")
+    path = new_folder(frame.sparkSession, "spill")
+    written = write_measured(frame, path, **measures)
+    files.delete_on_exit(frame.sparkSession, path)
+    return written
+
+
+def write_measured(frame: DataFrame, path: str, **measures: str) -> Snapshot:
+    """Write a new Parquet table, taking the same figures as ``snapshot``."""
     observed, observation = _observe(frame, measures)
     observed.write.parquet(path)
-    return Snapshot(spark.read.schema(frame.schema).parquet(path), observation.get)
+    return Snapshot(frame.sparkSession.read.schema(frame.schema).parquet(path), observation.get)
 
 
 def _observe(frame: DataFrame, measures: dict[str, str]) -> tuple[DataFrame, Observation]:

@@ -1,6 +1,7 @@
 """Reading input tables as streams, and running queries on them until they are drained."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -75,7 +77,7 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run queries side by side until each has processed all that has arrived."""
     queries = []
     try:
-        with _defaults(spark, _STATE_DEFAULTS):
+        with _STARTING, _defaults(spark, _STATE_DEFAULTS):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

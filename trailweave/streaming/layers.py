@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.operators.changes import HIGHWAY_FEED, MEMBER_FEED, Feed
 from trailweave.plans import catalog
-from trailweave.plans.facilities.build import store_highway_facilities
-from trailweave.plans.facilities.refresh import apply_highway_edits
+from trailweave.plans.facilities.refresh import apply_highway_edits, seed_facilities
 from trailweave.plans.routes.refresh import apply_member_edits, seed_routes
 from trailweave.session import concurrently
-from trailweave.sources.inputs import read_input
-from trailweave.sources.releases import Draft, Release, amend
+from trailweave.sources.releases import Draft, Release
 from trailweave.streaming.feeds import drain, each_batch, read_in_batches
 
 DEFAULT_BATCHES = 3
@@ -37,11 +35,8 @@ def facility_layer_stream(
 
     The base map's roads have no feed, so features are drawn on the highways' own geometry.
     """
-    highways = read_input(spark, source, "highways")
-    with amend(spark, output) as draft:
-        draft.ensure(catalog.HIGHWAYS, lambda: highways.dropDuplicates(["osm_id"]))
-        store_highway_facilities(draft)
-    release = follow(spark, source, draft.folder, HIGHWAY_FEED, batches, apply_highway_edits)
+    output = seed_facilities(spark, source, output)
+    release = follow(spark, source, output, HIGHWAY_FEED, batches, apply_highway_edits)
     return release.read(catalog.FACILITY_LAYER).drop("bbox")
 
 
