@@ -15,8 +15,11 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """The SQL of this name, with all files that it builds on filled in."""
-    text = _files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$(\w+)", lambda use: f"(\n{statement(use[1])})", text)
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    return re.sub(r"\$(\w+)", lambda use: f"(\n{statement(use[1])})", sql)
 
 
 @cache
