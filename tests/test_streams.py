@@ -9,10 +9,9 @@ from pyspark.errors import StreamingQueryException
 from tests.rough_map import RoughMap
 from tests.support import assert_matches_sql, edit, highway, line, member, write_file, write_source
 from trailweave.jobs import all_jobs
-from trailweave.layers import LAYERS
 from trailweave.operators.changes import HIGHWAY_FEED
+from trailweave.operators.tiles import manifest_of
 from trailweave.plans import catalog
-from trailweave.plans.tiles.tileset import manifest_of
 from trailweave.sources.releases import Draft, Release
 from trailweave.streaming import layers
 
@@ -60,7 +59,8 @@ def test_a_resumed_stream_equals_one_batch_over_everything(resumed, name):
 def test_updated_tiles_agree_with_their_manifest(spark, resumed):
     source, output, _ = resumed["tileset_update_stream"].result()
     release = Release(spark, output)
-    routes, facilities = (manifest_of(it, release.read(catalog.TILE_TABLES[it])) for it in LAYERS)
+    stored = catalog.TILESET_TABLES.items()
+    routes, facilities = (manifest_of(layer, release.read(table)) for layer, table in stored)
     assert_matches_sql(routes.union(facilities), "tileset_update_stream", source)
 
 

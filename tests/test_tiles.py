@@ -9,9 +9,11 @@ from tests.support import assert_matches_sql, frame, highway, line, member, poin
 from trailweave.functions.mercator import HALF_WORLD
 from trailweave.functions.tiling import ZOOM_0_SCALE
 from trailweave.layers import FACILITY, ROUTE
-from trailweave.operators import tiles
+from trailweave.operators import tiles, windows
 from trailweave.operators.facilities import highway_features
-from trailweave.operators.tiles import Window
+from trailweave.operators.requests import answer_requests
+from trailweave.operators.tiles import Tile
+from trailweave.operators.windows import Window
 from trailweave.plans import catalog
 from trailweave.plans.tiles import serving, tileset
 from trailweave.sources.inputs import SchemaMismatch
@@ -48,7 +50,7 @@ def published(spark, tmp_path_factory):
     ],
 )
 def test_route_windows_from_python_and_sql(spark, published, window, zoom, expected):
-    shown = tiles.route_layer(published.read(catalog.ROUTE_LAYER), window, zoom).collect()
+    shown = windows.route_layer(published.read(catalog.ROUTE_LAYER), window, zoom).collect()
     assert [points(row.geometry) for row in shown] == expected
     serving.register_layer_functions(spark, published.folder)
     assert spark.sql(f"SELECT * FROM route_layer{(*window, zoom)}").collect() == shown
@@ -57,7 +59,7 @@ def test_route_windows_from_python_and_sql(spark, published, window, zoom, expec
 @pytest.mark.parametrize(("zoom", "count"), [(10, 0), (11, 1), (22, 1)])
 def test_facility_windows_from_python_and_sql(spark, published, zoom, count):
     window = Window(-5, -5, 0, 0)
-    shown = tiles.facility_layer(published.read(catalog.FACILITY_LAYER), window, zoom).collect()
+    shown = windows.facility_layer(published.read(catalog.FACILITY_LAYER), window, zoom).collect()
     assert len(shown) == count
     serving.register_layer_functions(spark, published.folder)
     assert spark.sql(f"SELECT * FROM facility_layer{(*window, zoom)}").collect() == shown
@@ -66,7 +68,7 @@ def test_facility_windows_from_python_and_sql(spark, published, zoom, count):
 def test_a_window_is_one_pruned_scan(spark, published, capsys):
     serving.register_layer_functions(spark, published.folder)
     for query in (
-        tiles.route_layer(published.read(catalog.ROUTE_LAYER), Window(1, 2, 3, 4), 9),
+        windows.route_layer(published.read(catalog.ROUTE_LAYER), Window(1, 2, 3, 4), 9),
         spark.sql("SELECT * FROM route_layer(1, 2, 3, 4, 9)"),
     ):
         query.explain("formatted")
@@ -76,47 +78,59 @@ def test_a_window_is_one_pruned_scan(spark, published, capsys):
         assert "Exchange" not in plan
 
 
-def test_one_route_tile_is_fetched_with_its_geometry(spark, published):
-    (row,) = tileset.fetch_route_tile(spark, published.folder, 14, 8193, 8191).collect()
+def test_one_route_tile_is_fetched_with_its_geometry(published):
+    (row,) = serving.fetch_route_tile(published, Tile(14, 8193, 8191)).collect()
     assert points(row.geometry) == DIAGONAL
-    assert tileset.fetch_route_tile(spark, published.folder, 14, 8195, 8191).isEmpty()
+    assert serving.fetch_route_tile(published, Tile(14, 8195, 8191)).isEmpty()
 
 
 def test_tiles_agree_with_requests_for_features_that_just_touch(spark):
-    asked = [(14, 8200, 5000), (12, 1234, 77), (11, 0, 0), (11, 2047, 2047)]
+    asked = [Tile(14, 8200, 5000), Tile(12, 1234, 77), Tile(11, 0, 0), Tile(11, 2047, 2047)]
     shapes = [line((-HALF_WORLD, HALF_WORLD), (9 - HALF_WORLD, HALF_WORLD))]
     shapes.append(line((HALF_WORLD, -HALF_WORLD), (HALF_WORLD, 9 - HALF_WORLD)))
     for tile in asked[:2]:
-        west, south, east, north = tiles.tile_window(FACILITY, *tile)
+        west, south, east, north = tile.window(FACILITY.buffer_pixels)
         for gap in (0, 1e-6):
             shapes.append(line((west - gap, south - gap), (west - 9, south - 9)))
             shapes.append(line((east + gap, north + gap), (east + 9, north + 9)))
     ways = [highway(i, shape, highway="cycleway") for i, shape in enumerate(shapes)]
     features = highway_features(frame(spark, "highways", ways))
 
-    def request(number, zoom, x, y):
-        size = 2 * HALF_WORLD / 2**zoom
-        edges = [x * size, -(y + 1) * size, (x + 1) * size, -y * size]
-        bbox = Window(*(edge + HALF_WORLD * sign for edge, sign in zip(edges, [-1, 1, -1, 1])))
-        row = {"request_id": number, "layer": "facility", "bbox": bbox._asdict()}
-        return row | {"scale_denominator": ZOOM_0_SCALE / 2**zoom}
+    def request(number, tile):
+        row = {"request_id": number, "layer": "facility", "bbox": tile.window()._asdict()}
+        return row | {"scale_denominator": ZOOM_0_SCALE / 2**tile.zoom}
 
-    requests = frame(spark, "tile_requests", [request(i, *tile) for i, tile in enumerate(asked)])
+    requests = frame(spark, "tile_requests", [request(i, tile) for i, tile in enumerate(asked)])
     found = "sort_array(collect_list(osm_id))"
-    answers = tiles.answer_requests(FACILITY, features, requests, ids=found).orderBy("request_id")
+    answers = answer_requests(FACILITY, features, requests, ids=found).orderBy("request_id")
     tiled = tiles.tile_features(FACILITY, features, range(15)).orderBy("osm_id").collect()
     expected = [[2, 3], [6, 7], [0], [1]]
     assert [row.ids for row in answers.collect()] == expected
     assert [[row.osm_id for row in tiled if row[:3] == tile] for tile in asked] == expected
 
 
+def test_a_long_line_is_stored_once_but_fetched_whole(spark, tmp_path, output):
+    count = tiles.MAX_INLINE_VERTICES + 1
+    nodes = [{"id": i, "lon": 0.01 + i / 1e3, "lat": -0.01 - i / 2e3} for i in range(count)]
+    tags = {"highway": "cycleway"}
+    ways = [{"id": size, "node_ids": list(range(size)), "tags": tags} for size in (2, count)]
+    source = write_source(tmp_path, osm_nodes=nodes, osm_ways=ways, osm_relations=[])
+
+    manifest = tileset.extract_to_tileset(spark, source, output)
+    assert_matches_sql(manifest, "extract_to_tileset", source)
+    release = Release(spark, output)
+    assert release.read(catalog.TILESET_TABLES[FACILITY]).where("size(geometry) > 2").isEmpty()
+    fetched = serving.fetch_tile(release, FACILITY, Tile(14, 8192, 8192)).collect()
+    assert sorted(len(row.geometry) for row in fetched) == [2, count]
+
+
 def test_a_stopped_tileset_build_resumes_where_it_was(spark, tmp_path, output, monkeypatch):
     source = write_source(tmp_path, **RoughMap(4).tables())
     write, written = Draft.write, []
 
     def fail_once_on_route_tiles(draft, table, *rest):
         written.append(table.name)
-        if written.count("route_tiles") == 1 and table.name == "route_tiles":
+        if written.count("route_tileset") == 1 and table.name == "route_tileset":
             raise OSError("made-up failure")
         write(draft, table, *rest)
 
@@ -127,7 +141,7 @@ def test_a_stopped_tileset_build_resumes_where_it_was(spark, tmp_path, output, m
     before = len(written)
 
     manifest = tileset.extract_to_tileset(spark, source, output)
-    assert written[before:] == ["route_tiles", "manifest"]
+    assert written[before:] == ["route_tileset", "manifest"]
     assert_matches_sql(manifest, "extract_to_tileset", source)
     described = Release(spark, output).document(tileset.TILESET_DOCUMENT)["layers"]
     assert [(it["name"], it["buffer_pixels"], len(it["fields"])) for it in described] == [

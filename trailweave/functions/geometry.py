@@ -35,6 +35,11 @@ def without_repeats(items: str) -> str:
     return f"filter({items}, (item, at) -> NOT item <=> get({items}, at - 1))"
 
 
+def shape_digest(line: str) -> str:
+    """128 bits that stand for a line's exact vertices."""
+    return struct(high=f"xxhash64({line})", low=f"xxhash64(1, {line})")
+
+
 def distance(a: str, b: str) -> str:
     return f"sqrt(pow({b}.x - {a}.x, 2) + pow({b}.y - {a}.y, 2))"
 

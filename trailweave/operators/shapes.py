@@ -6,25 +6,24 @@ segments are among the other's, and two are equal if they have the same segments
 
 from pyspark.sql import DataFrame
 
-from trailweave.functions.geometry import is_sound, steps, undirected, without_repeats
-from trailweave.functions.sql import named, struct
+from trailweave.functions.geometry import is_sound, shape_digest, steps, undirected, without_repeats
+from trailweave.functions.sql import named
 from trailweave.operators.changes import keep_keys
 from trailweave.operators.grid import explode_segments
 from trailweave.operators.skew import lookup
 from trailweave.sources.scratch import key_bytes, key_set, snapshot
 
-# A 128-bit digest of the geometry, under which all copies of a line are worked on once.
-_SHAPE = struct(high="xxhash64(geometry)", low="xxhash64(1, geometry)")
+_SHAPE = f"{shape_digest('geometry')} AS shape"
 
 
 def distinct_shapes(lines: DataFrame) -> DataFrame:
-    """``shape, geometry`` once per distinct geometry."""
-    return lines.selectExpr(f"{_SHAPE} AS shape", "geometry").dropDuplicates(["shape"])
+    """``shape, geometry`` once per distinct geometry, so that copies are worked on only once."""
+    return lines.selectExpr(_SHAPE, "geometry").dropDuplicates(["shape"])
 
 
 def shape_owners(lines: DataFrame, *columns: str) -> DataFrame:
     """``shape`` and some columns of the lines, to hand results per shape back to them."""
-    return lines.selectExpr(f"{_SHAPE} AS shape", *columns)
+    return lines.selectExpr(_SHAPE, *columns)
 
 
 def ways_within(ways: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Serving a stored layer: by map window, by logged request, or cut into all its tiles at once.
-
-Features match by their boxes, ``bbox``, and are returned whole.
-"""
+"""Cutting a layer into tiles. A tile shows the features whose box meets the tile plus its buffer."""
 
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -9,94 +6,34 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trailweave.functions import tiling
-from trailweave.functions.geometry import boxes_meet, widen
+from trailweave.functions.geometry import shape_digest
 from trailweave.functions.mercator import HALF_WORLD
-from trailweave.functions.sql import INFINITY, literal, literals, named, one_of, struct
-from trailweave.layers import FACILITY, LAYERS, ROUTE, Layer
+from trailweave.functions.sql import computed_once, literal, named
+from trailweave.layers import Layer
 from trailweave.operators.changes import keep_keys
-from trailweave.operators.grid import join_boxes, locate_points
-from trailweave.operators.skew import lookup
-from trailweave.sources.scratch import snapshot
+from trailweave.operators.shapes import distinct_shapes
+from trailweave.operators.windows import Window, filter_bbox, select_zoom
 
 TILE = ("zoom", "tile_x", "tile_y")
 
-# The columns that a window query returns for each layer.
-_SERVED = {
-    ROUTE.name: ("geometry", *ROUTE.field_names),
-    FACILITY.name: ("osm_id", "geometry", *FACILITY.field_names),
-}
-
-
-class Window(NamedTuple):
-    """A part of the map, in Mercator units."""
-
-    xmin: float
-    ymin: float
-    xmax: float
-    ymax: float
-
-
-def tile_window(layer: Layer, zoom: int, x: int, y: int) -> Window:
-    """A tile plus the layer's buffer."""
-    size = tiling.TILE_PIXELS * tiling.pixel_size(zoom)
-    buffer = layer.buffer_pixels * tiling.pixel_size(zoom)
-    west, east = (column * size - HALF_WORLD for column in (x, x + 1))
-    north, south = (HALF_WORLD - row * size for row in (y, y + 1))
-    return Window(west - buffer, south - buffer, east + buffer, north + buffer)
+# A line with more vertices than this is named in its tiles instead of being copied into each.
+MAX_INLINE_VERTICES = 256
 
 
-def filter_bbox(features: DataFrame, window: Window) -> DataFrame:
-    """The features whose box overlaps or touches the window."""
-    edges = {name: literal(float(edge)) for name, edge in zip(Window._fields, window)}
-    return features.where(boxes_meet("bbox", struct(**edges)))
+class Tile(NamedTuple):
+    zoom: int
+    x: int
+    y: int
 
+    def condition(self) -> str:
+        return " AND ".join(f"{column} = {value:d}" for column, value in zip(TILE, self))
 
-def select_zoom(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
-    """The layer's features once for each of these zooms that shows them, in one scan."""
-    shown = [zoom for zoom in zooms if zoom >= layer.min_zoom]
-    asked = f"CAST(array({literals(shown)}) AS array<int>)"
-    if layer.detail_zoom is not None:
-        stored = sorted({min(zoom, layer.detail_zoom) for zoom in shown})
-        detailed = literals(zoom for zoom in shown if zoom >= layer.detail_zoom)
-        asked = f"IF(zoom < {layer.detail_zoom}, array(zoom), array({detailed}))"
-        features = features.where(one_of("zoom", stored))
-    others = (column for column in features.columns if column != "zoom")
-    return features.selectExpr(f"explode({asked}) AS zoom", *others)
-
-
-def window_features(
-    layer: Layer, features: DataFrame, window: Window, zooms: Iterable[int]
-) -> DataFrame:
-    """What a map window shows at each of some zooms."""
-    shown = select_zoom(layer, filter_bbox(features, window), zooms)
-    return shown.select("zoom", *_SERVED[layer.name])
-
-
-def route_layer(pyramid: DataFrame, window: Window, zoom: int) -> DataFrame:
-    """The route lines in a map window at a zoom."""
-    return window_features(ROUTE, pyramid, window, [zoom]).drop("zoom")
-
-
-def facility_layer(features: DataFrame, window: Window, zoom: int) -> DataFrame:
-    """The facility features in a map window at a zoom."""
-    return window_features(FACILITY, features, window, [zoom]).drop("zoom")
-
-
-def register_layer_function(layer: Layer, features: DataFrame) -> None:
-    """Offer a stored layer to SQL as ``<layer name>_layer(xmin, ymin, xmax, ymax, zoom)``."""
-    function, view = f"{layer.name}_layer", f"{layer.name}_layer_features"
-    window = struct(**{edge: f"{function}.{edge}" for edge in Window._fields})
-    conditions = [boxes_meet("bbox", window), f"{function}.zoom >= {layer.min_zoom}"]
-    if layer.detail_zoom is not None:
-        conditions.append(f"{view}.zoom = least({function}.zoom, {layer.detail_zoom})")
-    features.createOrReplaceTempView(view)
-    features.sparkSession.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(
-            xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE, zoom INT)
-        RETURNS TABLE
-        RETURN SELECT {", ".join(_SERVED[layer.name])} FROM {view}
-        WHERE {" AND ".join(conditions)}"""
-    )
+    def window(self, buffer_pixels: int = 0) -> Window:
+        pixel = tiling.pixel_size(self.zoom)
+        size, buffer = tiling.TILE_PIXELS * pixel, buffer_pixels * pixel
+        west, east = (column * size - HALF_WORLD for column in (self.x, self.x + 1))
+        north, south = (HALF_WORLD - row * size for row in (self.y, self.y + 1))
+        return Window(west - buffer, south - buffer, east + buffer, north + buffer)
 
 
 def tile_features(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
@@ -114,13 +51,6 @@ def tiles_of(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFra
     return _tile_rows(_tile_columns(layer, features, zooms))
 
 
-def features_in_tiles(
-    layer: Layer, features: DataFrame, zooms: Iterable[int], tiles: DataFrame
-) -> DataFrame:
-    """The rows of ``tile_features`` for the listed tiles only."""
-    return keep_keys(tiles_of(layer, features, zooms), tiles)
-
-
 def sum_per_tile(
     layer: Layer, features: DataFrame, zooms: Iterable[int], **amounts: str
 ) -> DataFrame:
@@ -134,67 +64,52 @@ def sum_per_tile(
     return _tile_rows(per_strip).groupBy(*TILE).agg(*totals)
 
 
-def tile_manifest(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
+def tile_sizes(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
     """The number of features, and of their vertices, in each of a layer's non-empty tiles."""
     sizes = sum_per_tile(layer, features, zooms, feature_count="1", vertex_count="size(geometry)")
     return sizes.selectExpr(f"{literal(layer.name)} AS layer", "*")
 
 
-def check_requests(requests: DataFrame) -> DataFrame:
-    """Add each request's ``zoom`` and, if it cannot be answered, the ``reason``."""
-    finite = " AND ".join(f"abs(bbox.{edge}) < {INFINITY}" for edge in Window._fields)
-    reason = f"""CASE
-        WHEN {one_of("layer", (layer.name for layer in LAYERS))} IS NOT TRUE THEN 'unknown_layer'
-        WHEN ({finite}) IS NOT TRUE THEN 'incomplete_window'
-        WHEN bbox.xmin > bbox.xmax OR bbox.ymin > bbox.ymax THEN 'flipped_window'
-        WHEN zoom IS NULL THEN 'bad_scale' END"""
-    zoomed = requests.selectExpr("*", f"{tiling.zoom_of_scale('scale_denominator')} AS zoom")
-    return zoomed.selectExpr("*", f"{reason} AS reason")
-
-
-def valid_requests(requests: DataFrame) -> DataFrame:
-    return check_requests(requests).where("reason IS NULL").drop("reason")
-
-
-def invalid_requests(requests: DataFrame) -> DataFrame:
-    return check_requests(requests).where("reason IS NOT NULL").dropDuplicates(["request_id"])
+def tile_contents(
+    layer: Layer, features: DataFrame, zooms: Iterable[int], only: DataFrame | None = None
+) -> DataFrame:
+    """What each tile, or each one listed in ``only``, stores: geometry and fields, but no ids.
 
+    Copying a long line into every tile of its box would take its vertices times its area. Such a
+    line has a ``shape`` digest in place of its geometry, which ``with_whole_geometry`` resolves.
+    """
+    is_long = f"size(geometry) > {MAX_INLINE_VERTICES}"
+    stored_form = computed_once(
+        inline_geometry=f"IF({is_long}, NULL, geometry)",
+        shape=f"IF({is_long}, {shape_digest('geometry')}, NULL)",
+        vertex_count="size(geometry)",
+    )
+    features = features.selectExpr("* EXCEPT (geometry)", stored_form)
+    if only is None:
+        tiled = tile_features(layer, features, zooms)
+    else:
+        tiled = keep_keys(tiles_of(layer, features, zooms), only)
+    content = ("inline_geometry AS geometry", *layer.field_names, "shape", "vertex_count")
+    return tiled.selectExpr(*TILE, *content)
 
-def with_request_tile(valid: DataFrame) -> DataFrame:
-    """Add the tile that holds the centre of each valid request's window."""
-    centre = struct(x="bbox.xmin / 2 + bbox.xmax / 2", y="bbox.ymin / 2 + bbox.ymax / 2")
-    return locate_points(valid.selectExpr("*", f"{centre} AS point"), "zoom").drop("point")
 
+def manifest_of(layer: Layer, contents: DataFrame) -> DataFrame:
+    """Count the features and vertices in stored tiles."""
+    per_tile = contents.groupBy(*named(layer=literal(layer.name)), *TILE)
+    return per_tile.agg(*named(feature_count="count(1)", vertex_count="sum(vertex_count)"))
 
-def layer_requests(layer: Layer, requests: DataFrame) -> DataFrame:
-    """The valid requests for a layer, with ``area``: their window plus the layer's buffer."""
-    area = widen("bbox", tiling.pixels(layer.buffer_pixels, "zoom"))
-    asked = valid_requests(requests).where(f"layer = {literal(layer.name)}")
-    return asked.selectExpr("request_id", "requested_at", "zoom", f"{area} AS area")
 
+def features_near(layer: Layer, features: DataFrame, tile: Tile) -> DataFrame:
+    """The features that one tile shows, straight from the layer."""
+    return select_zoom(layer, filter_bbox(features, tile.window(layer.buffer_pixels)), [tile.zoom])
 
-def answer_requests(
-    layer: Layer, features: DataFrame, requests: DataFrame, **summary: str
-) -> DataFrame:
-    """``request_id, zoom`` and aggregates over the features found, or nulls if there are none.
 
-    Most requests are for a few popular tiles, so each distinct window is answered only once.
-    ``features`` should hold just the columns that the aggregates need, besides box and zoom.
-    """
-    asked = layer_requests(layer, requests).drop("requested_at")
-    windows = asked.where(f"zoom >= {layer.min_zoom}").select("zoom", "area").distinct()
-    windows = snapshot(windows).frame
-    if layer.detail_zoom is None:
-        found = join_boxes(windows, features)
-    else:
-        found = join_boxes(
-            windows.selectExpr("*", f"least(zoom, {layer.detail_zoom}) AS stored_zoom"),
-            features.withColumnRenamed("zoom", "stored_zoom"),
-            on=["stored_zoom"],
-            scale="stored_zoom",
-        )
-    answers = found.groupBy("zoom", "area").agg(*named(**summary))
-    return lookup(asked.distinct(), answers, ["zoom", "area"], "left").drop("area")
+def with_whole_geometry(contents: DataFrame, features: DataFrame) -> DataFrame:
+    """Fill in the geometry of the long lines in stored tiles from their layer's features."""
+    long_lines = distinct_shapes(features.where(f"size(geometry) > {MAX_INLINE_VERTICES}"))
+    joined = contents.join(long_lines.toDF("shape", "long_line"), "shape", "left")
+    whole = "coalesce(geometry, long_line) AS geometry"
+    return joined.selectExpr("* EXCEPT (shape, geometry, long_line)", whole)
 
 
 def _tile_columns(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:

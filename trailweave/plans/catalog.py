@@ -37,7 +37,8 @@ ROUTE_LAYER = _by_place("route_layer", "line_id", "zoom")
 ROUTE_GEOJSON = Table("route_geojson", file_format="json", options={"ignoreNullFields": "false"})
 
 LAYER_TABLES = {ROUTE: ROUTE_LAYER, FACILITY: FACILITY_LAYER}
-TILE_TABLES = {ROUTE: _by_tile("route_tiles"), FACILITY: _by_tile("facility_tiles")}
+TILESET_TABLES = {ROUTE: _by_tile("route_tileset"), FACILITY: _by_tile("facility_tileset")}
+FACILITY_TILES = _by_tile("facility_tiles")
 ROUTE_TILE_INDEX = _by_tile("route_tile_index")
 VECTOR_TILES = _by_tile("vector_tiles")
 MANIFEST = Table("manifest", key=("layer", *TILE))

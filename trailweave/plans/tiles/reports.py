@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.sql import literal, named, one_of, struct
 from trailweave.layers import TILE_ZOOMS, Layer
-from trailweave.operators.tiles import tile_manifest
+from trailweave.operators.tiles import tile_sizes
 from trailweave.plans.tiles.tileset import build_layers
 
 
 def heaviest_tiles(spark: SparkSession, source: str, per_zoom: int = 20) -> DataFrame:
     """Rank the tiles with the most vertices in each layer and zoom: the slowest to draw."""
     layers = build_layers(spark, source).items()
-    sizes = [tile_manifest(layer, features, TILE_ZOOMS) for layer, features in layers]
+    sizes = [tile_sizes(layer, features, TILE_ZOOMS) for layer, features in layers]
     # Spark applies a limit on row_number before the shuffle, so no task ranks a whole zoom.
     rank = """row_number() OVER (
         PARTITION BY layer, zoom ORDER BY vertex_count DESC, tile_x, tile_y) AS tile_rank"""

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from trailweave.functions.sql import named
 from trailweave.layers import FACILITY, ROUTE, Layer
 from trailweave.operators import tiles
-from trailweave.operators.tiles import TILE, Window
+from trailweave.operators.requests import (
+    answer_requests,
+    invalid_requests,
+    valid_requests,
+    with_request_tile,
+)
+from trailweave.operators.tiles import TILE, Tile
+from trailweave.operators.windows import Window, register_layer_function, window_features
 from trailweave.plans import catalog
 from trailweave.plans.facilities.build import store_facility_layer
 from trailweave.plans.routes.build import store_route_layer
@@ -34,7 +41,7 @@ def route_layer_window(
     """Return the route lines that a map window shows at each of some zooms."""
     with amend(spark, output) as draft:
         pyramid = _stored_layer(draft, ROUTE, source)
-    return tiles.window_features(ROUTE, pyramid, Window(*window), zooms)
+    return window_features(ROUTE, pyramid, Window(*window), zooms)
 
 
 def facility_layer_window(
@@ -47,13 +54,13 @@ def facility_layer_window(
     """Return the facility features that a map window shows at each of some zooms."""
     with amend(spark, output) as draft:
         features = _stored_layer(draft, FACILITY, source)
-    return tiles.window_features(FACILITY, features, Window(*window), zooms)
+    return window_features(FACILITY, features, Window(*window), zooms)
 
 
 def route_layer_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer a whole log of route requests, and report the size of each answer."""
     pyramid, requests = _layer_and_requests(spark, source, output, ROUTE)
-    answers = tiles.answer_requests(
+    answers = answer_requests(
         ROUTE,
         pyramid.selectExpr("zoom", "bbox", "line_id", "size(geometry) AS vertices"),
         requests,
@@ -70,7 +77,7 @@ def facility_layer_requests(
 ) -> DataFrame:
     """Answer a whole log of facility requests, listing the ways in each answer."""
     features, requests = _layer_and_requests(spark, source, output, FACILITY)
-    answers = tiles.answer_requests(
+    answers = answer_requests(
         FACILITY,
         features.select("bbox", "osm_id"),
         requests,
@@ -84,8 +91,8 @@ def facility_layer_requests(
 
 def tile_viewers_approx(spark: SparkSession, source: str) -> DataFrame:
     """Estimate each tile's distinct viewers, so that one busy client cannot steer the cache."""
-    valid = tiles.valid_requests(read_input(spark, source, "tile_requests"))
-    once = tiles.with_request_tile(valid).select("request_id", "viewer_id", *TILE).distinct()
+    valid = valid_requests(read_input(spark, source, "tile_requests"))
+    once = with_request_tile(valid).select("request_id", "viewer_id", *TILE).distinct()
     viewers = f"hll_sketch_estimate(hll_sketch_agg(viewer_id, {_VIEWER_SKETCH_BITS}))"
     return once.groupBy(*TILE).agg(*named(request_count="count(1)", viewer_estimate=viewers))
 
@@ -98,7 +105,21 @@ def register_layer_functions(spark: SparkSession, output: str) -> None:
     release = Release(spark, output)
     for layer, table in catalog.LAYER_TABLES.items():
         if table in release:
-            tiles.register_layer_function(layer, release.read(table))
+            register_layer_function(layer, release.read(table))
+
+
+def fetch_tile(release: Release, layer: Layer, tile: Tile) -> DataFrame:
+    """The geometry and fields of the features in one tile of a published tile set."""
+    contents = release.read(catalog.TILESET_TABLES[layer]).where(tile.condition())
+    features = tiles.features_near(layer, release.read(catalog.LAYER_TABLES[layer]), tile)
+    return tiles.with_whole_geometry(contents, features).select("geometry", *layer.field_names)
+
+
+def fetch_route_tile(release: Release, tile: Tile) -> DataFrame:
+    """One tile of the index that ``route_tiles`` published, with the geometry of its lines."""
+    listed = release.read(catalog.ROUTE_TILE_INDEX).where(tile.condition())
+    lines = tiles.features_near(ROUTE, release.read(catalog.ROUTE_LAYER), tile)
+    return listed.join(lines.select("line_id", "geometry"), "line_id")
 
 
 def _stored_layer(draft: Draft, layer: Layer, source: str) -> DataFrame:
@@ -118,7 +139,7 @@ def _layer_and_requests(
 
     def checked_requests() -> DataFrame:
         requests = read_input(spark, source, "tile_requests")
-        draft.write(catalog.REJECTED_REQUESTS, tiles.invalid_requests(requests))
+        draft.write(catalog.REJECTED_REQUESTS, invalid_requests(requests))
         return requests
 
     with amend(spark, output) as draft:

@@ -4,13 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailweave.functions.sql import literal, named
 from trailweave.layers import FACILITY, LAYERS, MAX_TILE_ZOOM, ROUTE, TILE_ZOOMS, Layer
 from trailweave.operators import tiles
 from trailweave.operators.facilities import facility_features
 from trailweave.operators.generalize import build_pyramid
 from trailweave.operators.routes import route_lines
-from trailweave.operators.tiles import TILE
 from trailweave.operators.vector_tiles import vector_tiles
 from trailweave.plans import catalog
 from trailweave.plans.extract import imports
@@ -18,7 +16,7 @@ from trailweave.plans.routes.build import store_route_layer
 from trailweave.session import concurrently
 from trailweave.sources import files
 from trailweave.sources.inputs import input_path, read_input, read_inputs
-from trailweave.sources.releases import Release, publish
+from trailweave.sources.releases import publish
 
 TILESET_DOCUMENT = "tileset"
 
@@ -27,7 +25,7 @@ def route_tiles(spark: SparkSession, source: str, output: str | None = None) ->
     """Publish the route layer with an index of the lines in each tile; return the index.
 
     The box of a long line meets a great many tiles, so its geometry is stored once per zoom and
-    not once per tile. ``fetch_route_tile`` puts the two together.
+    not once per tile. ``serving.fetch_route_tile`` puts the two together.
     """
     with publish(spark, output) as draft:
         store_route_layer(draft, read_input(spark, source, "route_members"))
@@ -37,24 +35,13 @@ def route_tiles(spark: SparkSession, source: str, output: str | None = None) ->
     return draft.read(catalog.ROUTE_TILE_INDEX)
 
 
-def fetch_route_tile(spark: SparkSession, output: str, zoom: int, x: int, y: int) -> DataFrame:
-    """One tile that ``route_tiles`` published, with the geometry of its lines."""
-    release = Release(spark, output)
-    index = release.read(catalog.ROUTE_TILE_INDEX)
-    listed = index.where(f"zoom = {zoom:d} AND tile_x = {x:d} AND tile_y = {y:d}")
-    window = tiles.tile_window(ROUTE, zoom, x, y)
-    nearby = tiles.filter_bbox(release.read(catalog.ROUTE_LAYER), window)
-    lines = tiles.select_zoom(ROUTE, nearby, [zoom]).select("line_id", "geometry")
-    return listed.join(lines, "line_id")
-
-
 def facility_tiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the features of every facility tile."""
     features = facility_features(*read_inputs(spark, source, "highways", "roads"))
-    contents = tile_contents(FACILITY, tiles.tile_features(FACILITY, features, TILE_ZOOMS))
+    contents = tiles.tile_features(FACILITY, features, TILE_ZOOMS).drop("osm_id", "bbox")
     with publish(spark, output) as draft:
-        draft.write(catalog.TILE_TABLES[FACILITY], contents, clustered=True)
-    return draft.read(catalog.TILE_TABLES[FACILITY])
+        draft.write(catalog.FACILITY_TILES, contents, clustered=True)
+    return draft.read(catalog.FACILITY_TILES)
 
 
 def extract_to_tileset(
@@ -67,7 +54,7 @@ def extract_to_tileset(
     """Import a raw extract, build both layers and publish all their tiles; return the manifest.
 
     The two layers are built side by side. After a stop, a run with the same inputs and zooms
-    takes over every table that was finished.
+    takes over every table that was finished. ``serving.fetch_tile`` reads one tile back.
     """
     nodes, ways, relations = read_inputs(spark, source, *imports.EXTRACT)
     inputs = files.fingerprint(spark, *(input_path(source, name) for name in imports.EXTRACT))
@@ -76,12 +63,9 @@ def extract_to_tileset(
     def build(layer: Layer, store: Callable[..., None], *extract: DataFrame) -> DataFrame:
         store(draft, *extract)
         features = draft.read(catalog.LAYER_TABLES[layer])
-        draft.ensure(
-            catalog.TILE_TABLES[layer],
-            lambda: tile_contents(layer, tiles.tile_features(layer, features, zooms)),
-            clustered=True,
-        )
-        return manifest_of(layer, draft.read(catalog.TILE_TABLES[layer]))
+        table = catalog.TILESET_TABLES[layer]
+        draft.ensure(table, lambda: tiles.tile_contents(layer, features, zooms), clustered=True)
+        return tiles.manifest_of(layer, draft.read(table))
 
     with publish(spark, output, resume_key=f"{inputs}-{min_zoom}-{max_zoom}") as draft:
         routes, facilities = concurrently(
@@ -116,17 +100,6 @@ def build_layers(spark: SparkSession, source: str) -> dict[Layer, DataFrame]:
     return {ROUTE: pyramid, FACILITY: features}
 
 
-def tile_contents(layer: Layer, tiled: DataFrame) -> DataFrame:
-    """What a tile shows of its features: geometry and fields, but no ids."""
-    return tiled.select(*TILE, "geometry", *layer.field_names)
-
-
-def manifest_of(layer: Layer, contents: DataFrame) -> DataFrame:
-    """Count the features and vertices in written tiles."""
-    per_tile = contents.groupBy(*named(layer=literal(layer.name)), *TILE)
-    return per_tile.agg(*named(feature_count="count(1)", vertex_count="sum(size(geometry))"))
-
-
 def _tilejson() -> dict:
     return {
         "tilejson": "3.0.0",

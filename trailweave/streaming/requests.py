@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.sql import hour_start, literal, named
 from trailweave.layers import FACILITY
-from trailweave.operators import tiles
 from trailweave.operators.changes import HIGHWAY_FEED
 from trailweave.operators.history import edits_in_transit, stale_answers
+from trailweave.operators.requests import check_requests, layer_requests, with_request_tile
+from trailweave.operators.tiles import TILE
 from trailweave.plans import catalog
 from trailweave.session import concurrently
 from trailweave.sources import files
@@ -23,14 +24,14 @@ def tile_demand_stream(spark: SparkSession, source: str, output: str | None = No
     Invalid and undated requests are published, with the reason, in the subfolder ``quarantine``.
     """
     output = output or new_folder(spark, "output")
-    checked = tiles.check_requests(read_stream(spark, source, "tile_requests")).selectExpr(
+    checked = check_requests(read_stream(spark, source, "tile_requests")).selectExpr(
         "* EXCEPT (reason)", "coalesce(reason, nvl2(requested_at, NULL, 'undated')) AS reason"
     )
     demand = (
-        tiles.with_request_tile(checked.where("reason IS NULL"))
-        .select("request_id", "requested_at", "layer", *tiles.TILE)
+        with_request_tile(checked.where("reason IS NULL"))
+        .select("request_id", "requested_at", "layer", *TILE)
         .dropDuplicates(["request_id"])
-        .groupBy(*named(hour_start=hour_start("requested_at")), "layer", *tiles.TILE)
+        .groupBy(*named(hour_start=hour_start("requested_at")), "layer", *TILE)
         .agg(*named(request_count="count(1)"))
     )
     rejected = checked.where("reason IS NOT NULL").dropDuplicates(["request_id"])
@@ -49,7 +50,7 @@ def stale_requests_stream(spark: SparkSession, source: str, output: str | None =
     Both streams are instead logged by day, and a batch reads back only the days that it overlaps.
     """
     output = output or new_folder(spark, "output")
-    requests = tiles.layer_requests(FACILITY, read_stream(spark, source, "tile_requests"))
+    requests = layer_requests(FACILITY, read_stream(spark, source, "tile_requests"))
     requests = requests.where(f"zoom >= {FACILITY.min_zoom} AND requested_at IS NOT NULL")
     edits = edits_in_transit(read_stream(spark, source, HIGHWAY_FEED.name))
     arrivals = requests.selectExpr("struct(*, date(requested_at) AS day) AS request").unionByName(

@@ -85,8 +85,7 @@ def _redraw(draft: Draft, layer: Layer, changed: DataFrame) -> DataFrame:
     zooms = range(document["min_zoom"], document["max_zoom"] + 1)
     expired = snapshot(tiles.tiles_of(layer, changed, zooms).select(*TILE).distinct())
     features = draft.read(catalog.LAYER_TABLES[layer])
-    contents = tiles.features_in_tiles(layer, features, zooms, expired.keys(*TILE))
-    contents = snapshot(tileset.tile_contents(layer, contents)).frame
-    draft.replace(catalog.TILE_TABLES[layer], expired, contents)
+    contents = snapshot(tiles.tile_contents(layer, features, zooms, expired.keys(*TILE))).frame
+    draft.replace(catalog.TILESET_TABLES[layer], expired, contents)
     listed = expired.frame.selectExpr(f"{literal(layer.name)} AS layer", *TILE)
-    return listed.join(tileset.manifest_of(layer, contents), listed.columns, "left")
+    return listed.join(tiles.manifest_of(layer, contents), listed.columns, "left")
