@@ -17,4 +17,4 @@ def distances_to(edges: list[tuple], goals: set) -> dict:
 def least_of_strong_component(edges: list[tuple]) -> dict:
     nodes = {node for edge in edges for node in edge[:2]}
     upstream = {node: distances_to(edges, {node}) for node in nodes}
-    return {node: min(other for other in upstream[node] if node in upstream[other]) for node in nodes}
+    return {node: min(it for it in upstream[node] if node in upstream[it]) for node in nodes}

@@ -137,7 +137,7 @@ class RoughMap:
 
     def _highways(self) -> list[dict]:
         flaws = dict.fromkeys(self.shapes, 0.1) | dict.fromkeys(range(1000, 1030), 0.8)
-        return [highway(i, self._shape(i, odds), **self._highway_tags()) for i, odds in flaws.items()]
+        return [highway(way, self._shape(way, flaws[way]), **self._highway_tags()) for way in flaws]
 
     def _roads(self, highways: list[dict]) -> list[dict]:
         rows = []
@@ -215,7 +215,8 @@ class RoughMap:
         lon, lat = (column - 3) / 300, 47.4 + row / 400 + math.sin(column + 3 * row) / 3000
         if node >= 2 * SIZE**2:
             lon, lat = self.pick([(None, lat), (lon, NAN), (180.1, lat), (lon, -85.06)])
-        return {"id": node, "lon": lon, "lat": lat, "tags": self.pick([None, {}, {"b": "", "B": None}])}
+        tags = self.pick([None, {}, {"b": "", "B": None}])
+        return {"id": node, "lon": lon, "lat": lat, "tags": tags}
 
     def _way(self, way: int, step: tuple) -> dict:
         # Two nodes stand at every corner, so ways can meet without sharing one.

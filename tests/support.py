@@ -49,7 +49,8 @@ def edit(seq: int, before: dict | None, after: dict | None, **columns: Any) -> d
 
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows as the input table of this name."""
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _arrow_schema(name)), ddl(SCHEMAS[name]))
+    table = pa.Table.from_pylist(rows, _arrow_schema(name))
+    return spark.createDataFrame(table, ddl(SCHEMAS[name]))
 
 
 def write_file(path: Path, name: str, rows: list[dict]) -> None:

@@ -71,7 +71,8 @@ def test_facility_scores_beat_the_road_class_alone(spark, source, exact, output)
     assert roads.score.between(0, 1).all()
     assert roads.score.mean() == pytest.approx(roads.label.mean(), abs=0.01)
     area = area_under_roc(roads.label, roads.score)
-    assert area > area_under_roc(roads.label, roads.groupby("highway").label.transform("mean")) + 0.05
+    share_in_class = roads.groupby("highway").label.transform("mean")
+    assert area > area_under_roc(roads.label, share_in_class) + 0.05
 
     reported = Release(spark, output).read(catalog.MODEL_QUALITY).first()
     assert reported.area_under_roc == pytest.approx(area, abs=1e-3)

@@ -89,7 +89,8 @@ def test_features_that_cannot_be_drawn_are_reported(spark, tmp_path, output):
     highways.append(highway(4, [], highway="cycleway"))
     source = write_source(tmp_path, highways=highways, roads=[highway(1, STREET), highway(2, None)])
 
-    assert [row.osm_id for row in build.facility_layer_build(spark, source, output).collect()] == [1]
+    layer = build.facility_layer_build(spark, source, output)
+    assert [row.osm_id for row in layer.collect()] == [1]
     report = Release(spark, output).read(catalog.UNDRAWN_FACILITIES).collect()
     assert sorted(report) == [(2, "unsound_geometry"), (3, "no_road"), (4, "unsound_geometry")]
 

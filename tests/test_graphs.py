@@ -36,7 +36,8 @@ def test_shortest_distances_cross_blocks_and_a_hub_that_fills_several(cramped):
     nodes = scattered_points(90, chance)
     edges = [(*chance.sample(nodes, 2), chance.uniform(1, 9)) for _ in range(130)]
     edges += [(nodes[0], node, chance.uniform(1, 50)) for node in nodes]
-    goals = cramped.createDataFrame([(nodes[5], 0.0), (nodes[6], 0.0)], f"node {POINT}, distance double")
+    goals = [(nodes[5], 0.0), (nodes[6], 0.0)]
+    goals = cramped.createDataFrame(goals, f"node {POINT}, distance double")
 
     found = graphs.shortest_distances(edge_frame(cramped, edges), goals)
     assert dict(found.collect()) == pytest.approx(distances_to(edges, set(nodes[5:7])))

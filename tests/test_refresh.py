@@ -60,7 +60,7 @@ def edited(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("case", EDITS)
 def test_lines_retired_and_added(edited, case):
-    own = sorted((row for row in edited[2] if row.bicycle_name == case), key=lambda row: row.line_id)
+    own = sorted(row for row in edited[2] if row.bicycle_name == case)
     retired, added = (
         [[way % 10 for way in row.way_ids] for row in own if row.change == change]
         for change in ("retired", "added")

@@ -50,7 +50,7 @@ def test_a_failed_run_publishes_nothing_and_can_be_resumed(spark, output):
 
 
 @pytest.mark.parametrize(("session", "keeps_base"), [("spark", True), ("cramped", False)])
-def test_replacing_rows_rewrites_a_table_only_beyond_the_limit(request, output, session, keeps_base):
+def test_an_update_rewrites_a_table_only_beyond_the_limit(request, output, session, keeps_base):
     spark = request.getfixturevalue(session)
     with publish(spark, output) as draft:
         draft.write(NUMBERS, numbers(spark, (1, "a"), (2, "a"), (2, "b"), (3, "a")))

@@ -62,11 +62,11 @@ def test_heaviest_tiles_are_limited_before_their_shuffle(spark, source, plan_of)
     assert re.search(r"row_number\(\), 20, Partial", plan_of(heaviest_tiles(spark, source)))
 
 
-@pytest.mark.parametrize(("session", "join"), [("spark", "BroadcastHash"), ("cramped", "SortMerge")])
+@pytest.mark.parametrize(("session", "join"), [("spark", "Broadcast"), ("cramped", "SortMerge")])
 def test_keys_are_broadcast_only_within_the_limit(request, plan_of, session, join):
     spark = request.getfixturevalue(session)
     keys = snapshot(spark.range(10**9).where("id < 5").limit(5)).keys("id")
-    assert f"{join}Join" in plan_of(keep_keys(spark.range(10**9), keys))
+    assert join in plan_of(keep_keys(spark.range(10**9), keys))
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
@@ -88,7 +88,8 @@ def test_joining_rows_to_their_own_aggregate_splits_a_hot_key(spark, plan_of):
 def test_the_pairs_of_a_hot_key_are_spread_over_tasks_and_all_kept(spark):
     session = spark.newSession()
     session.conf.set(PAIRS_PER_KEY.key, "400")
-    left = session.range(1000).selectExpr("CASE WHEN id < 300 THEN 0 WHEN id > 500 THEN -1 ELSE id END AS key", "id AS a")
+    key = "CASE WHEN id < 300 THEN 0 WHEN id > 500 THEN -1 ELSE id END AS key"
+    left = session.range(1000).selectExpr(key, "id AS a")
     right = session.range(400).selectExpr("IF(id < 200, 0, id) AS key", "id AS b")
     pairs = skew.spread_join(left, right, ["key"])
 

@@ -22,8 +22,8 @@ def ways(spark, *paths, id_column="osm_id"):
 def test_a_way_is_inside_every_line_that_has_all_its_segments(spark):
     a, b, c, d, e = (0, 0), (1, 0), (2, 0), (3, 0), (2, 1)
     lines = ways(spark, (1, a, b, c, d), (2, b, c, e), (3, c, b, a), id_column="line_id")
-    parts = ways(spark, (10, c, b, b, a), (11, b, c), (12, a, b, c, e), (13, d, c), (14, a, c), (15, a))
-    inside = shapes.ways_within(parts, lines).select("osm_id", "line_id")
+    parts = [(10, c, b, b, a), (11, b, c), (12, a, b, c, e), (13, d, c), (14, a, c), (15, a)]
+    inside = shapes.ways_within(ways(spark, *parts), lines).select("osm_id", "line_id")
     assert sorted(inside.collect()) == [(10, 1), (10, 3), (11, 1), (11, 2), (11, 3), (13, 1)]
 
 
@@ -77,7 +77,8 @@ def test_guideposts_find_their_way_at_every_distance(spark, tmp_path):
     starts = [spot() for _ in range(150)]
     rows = [member(1, i, line((x, y), (x + 30, y - 9))) for i, (x, y) in enumerate(starts)]
     rows += [member(1, 200 + i, line(spot(), spot())) for i in range(6)]
-    rows += [member(i // 140 + 1, i, line(spot()), role="guidepost", member_type=0) for i in range(150)]
+    for node, relation in enumerate([1] * 140 + [2] * 10):
+        rows.append(member(relation, node, line(spot()), role="guidepost", member_type=0))
     source = write_source(tmp_path, route_members=rows)
     assert_matches_sql(guidepost_snapping(spark, source), "guidepost_snapping", source)
 

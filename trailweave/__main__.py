@@ -23,8 +23,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("trailweave", description="Cycling and hiking map layers.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(all_jobs().items()):
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder with the input tables")
         command.add_argument("--save", help="new folder for the result, which is otherwise shown")

@@ -62,11 +62,13 @@ def tile_span(bbox: str, zoom: Zoom, buffer_pixels: int) -> str:
 
     def first(low: str) -> str:
         border = f"rint(({low} - {buffer} + {_HALF}) / {size})"
-        return _nearest_index(f"{border} - int({low} <= {west_edge(border, zoom)} + {buffer})", zoom)
+        reaches_back = f"{low} <= {west_edge(border, zoom)} + {buffer}"
+        return _nearest_index(f"{border} - int({reaches_back})", zoom)
 
     def last(high: str) -> str:
         border = f"rint(({high} + {buffer} + {_HALF}) / {size})"
-        return _nearest_index(f"{border} - int({high} < {west_edge(border, zoom)} - {buffer})", zoom)
+        falls_short = f"{high} < {west_edge(border, zoom)} - {buffer}"
+        return _nearest_index(f"{border} - int({falls_short})", zoom)
 
     return struct(
         west=first(f"{bbox}.xmin"),

@@ -61,7 +61,7 @@ def _own_tag(side: str) -> Verdict:
 
 
 def _whole_road_tag(side: str) -> Verdict:
-    # A with-flow facility lies on every side that is open to cyclists, a contraflow one on the left.
+    # A with-flow facility lies on every side open to cyclists, a contraflow one on the left.
     lies_here = f"""CASE road_tag.flow
         WHEN {ALONG} THEN {side}_is_open WHEN {AGAINST} THEN {side == "left"} END"""
     facility, access = _only_if(lies_here, "road_tag.facility"), _only_if(lies_here, SIDES[side])

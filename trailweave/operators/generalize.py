@@ -60,7 +60,9 @@ def build_pyramid(lines: DataFrame, *carried: str) -> DataFrame:
     Each zoom is made from the one above it, all of them in a single pass over the lines.
     """
     full = lines.select("line_id", "geometry", *ROUTE_FIELDS, *carried)
-    stages = [Stage(rule.min_length, PIXEL_TOLERANCE * pixel_size(rule.zoom)) for rule in ZOOM_RULES]
+    stages = [
+        Stage(rule.min_length, PIXEL_TOLERANCE * pixel_size(rule.zoom)) for rule in ZOOM_RULES
+    ]
     stages_by_level = {
         level: sum(level <= rule.max_level for rule in ZOOM_RULES)
         for level in NETWORK_LEVELS.values()

@@ -126,5 +126,5 @@ def _block_order(seed: int) -> tuple[str, str]:
 
 def _rotated(items: str, start: str, repeated: int) -> str:
     """A ring's array begun at index ``start``; ``repeated`` is 1 if it ends on its first entry."""
-    turned = f"slice({items}, {start} + 1, size({items})) || slice({items}, {1 + repeated}, {start})"
-    return f"IF(is_ring, {turned}, {items})"
+    onward = f"slice({items}, {start} + 1, size({items}))"
+    return f"IF(is_ring, {onward} || slice({items}, {1 + repeated}, {start}), {items})"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from trailweave.functions import geometry, tiling
+from trailweave.functions import geometry
 from trailweave.functions.sql import literal, named, struct
 from trailweave.operators.grid import cover_segments, explode_segments, locate_points
 from trailweave.operators.shapes import distinct_shapes, shape_owners

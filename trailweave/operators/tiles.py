@@ -1,4 +1,4 @@
-"""Cutting a layer into tiles. A tile shows the features whose box meets the tile plus its buffer."""
+"""Cutting a layer into tiles. A tile shows the features whose box meets it or its buffer."""
 
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -125,4 +125,5 @@ def _tile_columns(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
 
 def _tile_rows(columns: DataFrame) -> DataFrame:
     others = (column for column in columns.columns if column not in (*TILE, "north", "south"))
-    return columns.selectExpr("zoom", "tile_x", "explode(sequence(north, south)) AS tile_y", *others)
+    each_row = "explode(sequence(north, south)) AS tile_y"
+    return columns.selectExpr("zoom", "tile_x", each_row, *others)

@@ -144,7 +144,7 @@ class Draft(Release):
             self.write(table, compute(), clustered)
 
     def replace(self, table: Table, changed: Snapshot, rows: DataFrame) -> None:
-        """Delete the rows whose key is in ``changed``, then insert ``rows``, which have such keys."""
+        """Delete the rows whose key is in ``changed``, then insert ``rows``, all with such keys."""
         if table not in self:
             self.write(table, rows)
             return

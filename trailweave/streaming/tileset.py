@@ -67,7 +67,8 @@ def _merge_element_changes(draft: Draft, edits: Snapshot) -> None:
 
     def update_extract() -> None:
         for element_type, table in ELEMENT_TABLES.items():
-            replace_derived(draft, edits.where(f"element_type = {element_type}"), {table: unchanged})
+            images = edits.where(f"element_type = {element_type}")
+            replace_derived(draft, images, {table: unchanged})
 
     routes, facilities, _ = concurrently(
         draft.spark, update_routes, update_facilities, update_extract
