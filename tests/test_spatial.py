@@ -23,8 +23,13 @@ def test_a_way_is_inside_every_line_that_has_all_its_segments(spark):
     a, b, c, d, e = (0, 0), (1, 0), (2, 0), (3, 0), (2, 1)
     lines = ways(spark, (1, a, b, c, d), (2, b, c, e), (3, c, b, a), id_column="line_id")
     parts = [(10, c, b, b, a), (11, b, c), (12, a, b, c, e), (13, d, c), (14, a, c), (15, a)]
-    inside = shapes.ways_within(ways(spark, *parts), lines).select("osm_id", "line_id")
-    assert sorted(inside.collect()) == [(10, 1), (10, 3), (11, 1), (11, 2), (11, 3), (13, 1)]
+    parts = ways(spark, *parts, (16, b, c), (16, a, b), (17, b, c))
+
+    placed = shapes.place_in_lines(parts.where("osm_id < 16"), lines).select("osm_id", "line_id")
+    assert sorted(placed.collect()) == [(10, 1), (10, 3), (11, 1), (11, 2), (11, 3), (13, 1)]
+    within = shapes.ways_within(parts, lines)
+    assert sorted(row.osm_id for row in within.collect()) == [10, 11, 13, 16, 16, 17]
+    assert dict(shapes.lines_containing(lines, parts).collect()) == {1: 5, 2: 3, 3: 4}
 
 
 def test_equal_shapes_ignore_direction_and_where_a_ring_starts(spark):

@@ -18,11 +18,15 @@ from trailweave.kernels.graphs import label_connected, label_cycles, relax
 from trailweave.operators.changes import drop_keys, keep_keys
 from trailweave.operators.skew import count_blocks, in_blocks, lookup
 from trailweave.session import concurrently
+from trailweave.settings import BLOCK_ROWS
 from trailweave.sources.scratch import Snapshot, snapshot, spill
 
 # Where nodes are points, this order keeps nearby edges, and those of one source, together.
 _BY_SOURCE = (z_order("source.x", "source.y"), "source", "target")
 
+# A pass that leaves more than this share of the open edges has stalled.
+_STALLED_SHARE = 0.9
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, label`` for every node on an edge; the label is the least node of its component.
@@ -79,27 +83,24 @@ def condense(edges: DataFrame) -> DataFrame:
     """Shrink each strongly connected set of points to its least point.
 
     Returns the distinct edges ``source, target`` between the sets, and for each set an edge to
-    itself whose ``points`` is its size. Cycles are contracted block by block. When that stops
-    paying and the rest still exceeds a block, reachability from pivots splits the graph further.
+    itself whose ``points`` is its size. Each pass contracts the cycles within blocks and then
+    closes the edges at dead ends. If that hardly shrinks a graph which still exceeds a block,
+    reachability from pivots splits it.
     """
     with_loops = "stack(3, source, target, source, source, target, target) AS (source, target)"
     counted = ("*", "bigint(source = target) AS points", "source != target AS is_open")
-    graph = _spill_graph(edges.selectExpr(with_loops).distinct().selectExpr(*counted))
-    node = edges.schema["source"].dataType.simpleString()
+    graph, size = _spill_graph(edges.selectExpr(with_loops).distinct().selectExpr(*counted))
+    block_rows = BLOCK_ROWS.of(edges.sparkSession)
     for number in count():
-        before = graph.measures["open_edges"]
-        blocks = count_blocks(edges, before, use_all_cores=number == 0)
-        open_edges = graph.frame.where("is_open").select("source", "target")
-        labels = in_blocks(open_edges, blocks, *_BY_SOURCE).mapInArrow(
-            label_cycles, f"node {node}, label {node}"
-        )
-        labels = labels.groupBy("node").agg(*named(label="min(label)", zone="NULL"))
+        blocks, size_before = count_blocks(edges, size, use_all_cores=number == 0), size
+        contracted = _contract(graph, _cycles_within_blocks(graph, blocks))
         if blocks == 1:
-            return _contract(graph.frame, labels).drop("is_open")
-        graph = _spill_graph(_contract(graph.frame, labels))
-        after = graph.measures["open_edges"]
-        if 2 * after > before and count_blocks(edges, after, use_all_cores=False) > 1:
-            graph = _spill_graph(_contract(graph.frame, _split_at_pivots(graph.frame, number)))
+            return contracted.drop("is_open")
+        graph, size = _spill_graph(contracted)
+        if size > block_rows:
+            graph, size = _spill_graph(_contract(graph, _dead_ends(graph)))
+        if size > max(block_rows, _STALLED_SHARE * size_before):
+            graph, size = _spill_graph(_contract(graph, _split_at_pivots(graph, number)))
 
 
 def reachable_pairs(links: DataFrame) -> DataFrame:
@@ -150,12 +151,14 @@ def _with_distances(edges: DataFrame, distances: DataFrame) -> Snapshot:
     return spill(edges, next_distance=f"min(IF({offer} < source_distance, {offer}, NULL))")
 
 
-def _spill_graph(graph: DataFrame) -> Snapshot:
-    return spill(graph, open_edges="count_if(is_open)")
+def _spill_graph(graph: DataFrame) -> tuple[DataFrame, int]:
+    """The stored graph and its number of open edges: those that may still lie on a cycle."""
+    stored = spill(graph, open_edges="count_if(is_open)")
+    return stored.frame, stored.measures["open_edges"]
 
 
 def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rename nodes to their labels. An edge stays open while it may still lie on a cycle."""
+    """Apply ``node, label, zone``: merge nodes of one label, and close edges between zones."""
     for end in ("source", "target"):
         graph = lookup(graph, labels.toDF(end, f"{end}_label", f"{end}_zone"), [end], "left")
     renamed = named(
@@ -167,6 +170,19 @@ def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
     return merged.withColumn("is_open", F.expr("is_open AND source != target"))
 
 
+def _cycles_within_blocks(graph: DataFrame, blocks: int) -> DataFrame:
+    edges = in_blocks(graph.where("is_open").select("source", "target"), blocks, *_BY_SOURCE)
+    labels = edges.mapInArrow(label_cycles, edges.toDF("node", "label").schema)
+    return labels.groupBy("node").agg(*named(label="min(label)", zone="NULL"))
+
+
+def _dead_ends(graph: DataFrame) -> DataFrame:
+    """Give a zone of its own to each node that open edges only enter, or only leave."""
+    ends = graph.where("is_open").selectExpr("posexplode(array(source, target)) AS (side, node)")
+    per_node = ends.groupBy("node").agg(*named(is_dead_end="min(side) = max(side)"))
+    return per_node.where("is_dead_end").selectExpr("node", "node AS label", "node AS zone")
+
+
 def _split_at_pivots(graph: DataFrame, seed: int) -> DataFrame:
     """Label the strong components of some pivots, and put all nodes in zones that no cycle leaves.
 

@@ -63,7 +63,7 @@ def misfit_events(highways: DataFrame, feed: DataFrame) -> DataFrame:
         )
     )
     # A stored row acts as an event without a seq, which sorts first.
-    stored = keep_keys(highways, feed.select("osm_id").distinct()).dropDuplicates(["osm_id"])
+    stored = keep_keys(highways.dropDuplicates(["osm_id"]), feed.select("osm_id").distinct())
     stored = stored.selectExpr("osm_id", f"{row} AS new")
     timeline = events.unionByName(stored, allowMissingColumns=True)
     problem = """CASE

@@ -52,6 +52,7 @@ ROUTE_FILTER = TagFilter(
 )
 
 _IS_USABLE = mercator.is_projectable("lon", "lat")
+_WAY_PATH = (f"{WAY} AS member_type", "id AS osm_id", "node_ids")
 
 
 def project_mercator(nodes: DataFrame) -> DataFrame:
@@ -61,47 +62,42 @@ def project_mercator(nodes: DataFrame) -> DataFrame:
     )
 
 
-def trace_nodes(paths: DataFrame, nodes: DataFrame, min_nodes: str = "2") -> DataFrame:
-    """Replace ``node_ids`` by ``geometry``, or by the ``reason`` why there is none.
+def trace_elements(
+    ways: DataFrame, nodes: DataFrame, entries: DataFrame | None = None, also: str | None = None
+) -> DataFrame:
+    """``member_type, osm_id`` with the ``geometry``, or with the ``reason`` why there is none.
 
-    The other columns must identify a path. They are grouped on, which spares a join back.
+    Without ``entries``, all ways are traced. With them, the ways and nodes that they name are,
+    each once, and the ways that meet the condition ``also``. A node counts as a path of one
+    vertex, so the nodes, by far the largest table, are joined a single time for all of these.
     """
-    carried = [column for column in paths.columns if column != "node_ids"]
-    point = struct(x=mercator.easting("lon"), y=mercator.northing("lat"))
-    located = nodes.selectExpr(
-        "id AS node_id", f"IF({_IS_USABLE}, {point}, NULL) AS point", "true AS is_known"
-    )
-    traced = (
-        paths.selectExpr(*carried, "posexplode_outer(node_ids) AS (position, node_id)")
-        .join(located, "node_id", "left")
-        .groupBy(*carried)
-        .agg(
-            *named(
-                vertices="sort_array(collect_list(struct(position, point)))",
-                reason=f"""CASE WHEN count(position) < {min_nodes} THEN 'too_short'
-                    WHEN count(is_known) < count(1) THEN 'missing_node'
-                    WHEN count(point) < count(1) THEN 'bad_node' END""",
-            )
-        )
-    )
-    geometry = "IF(reason IS NULL, vertices.point, NULL) AS geometry"
-    return traced.selectExpr(*carried, geometry, "reason")
+    if entries is None:
+        return _trace_paths(ways.selectExpr(*_WAY_PATH), nodes)
+    listed = entries.selectExpr("member_type", "osm_id AS id").distinct()
+    marked = ways.join(listed.where(f"member_type = {WAY}"), "id", "left")
+    wanted = marked.where(f"member_type IS NOT NULL OR {also or 'false'}")
+    points = listed.where(f"member_type = {NODE}").selectExpr("*", "array(id)")
+    return _trace_paths(wanted.selectExpr(*_WAY_PATH).union(points), nodes)
 
 
 def assemble_way_geometry(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """``osm_id, geometry`` of every way with two nodes or more, all of them usable."""
-    traced = trace_nodes(ways.selectExpr("id AS osm_id", "node_ids"), nodes)
-    return traced.where("reason IS NULL").drop("reason")
+    return trace_elements(ways, nodes).where("reason IS NULL").select("osm_id", "geometry")
 
 
-def trace_highways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+def locate_highways(ways: DataFrame, traced: DataFrame) -> DataFrame:
     """The wanted ways as highway rows. Those that have no line carry a ``reason``."""
     columns = {column: column.replace("_", ":") for column in HIGHWAY_TAGS}
-    wanted = map_tags(ways, HIGHWAY_FILTER, columns).withColumnRenamed("id", "osm_id")
-    lines = trace_nodes(wanted.select("osm_id", "node_ids"), nodes)
+    wanted = map_tags(ways.selectExpr("id AS osm_id", "tags"), HIGHWAY_FILTER, columns)
+    lines = traced.where(f"member_type = {WAY}")
     return wanted.join(lines, "osm_id").select(*SCHEMAS["highways"], "reason")
 
 
+def trace_highways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``locate_highways`` for an import of highways alone."""
+    return locate_highways(ways, trace_elements(ways.where(HIGHWAY_FILTER.condition()), nodes))
+
+
 def extract_highways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """The highways table of an extract."""
     return trace_highways(ways, nodes).where("reason IS NULL").drop("reason")
@@ -124,25 +120,16 @@ def route_entries(relations: DataFrame) -> DataFrame:
     )
 
 
-def locate_members(entries: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Give member rows their geometry. Each way is assembled once, however many routes use it."""
-
-    def ids_of(member_type: int) -> DataFrame:
-        return entries.where(f"member_type = {member_type}").select("osm_id").distinct()
-
-    way_paths = ways.selectExpr("id AS osm_id", f"{WAY} AS member_type", "node_ids")
-    # A node is a path of one vertex, so both kinds share a single join with the nodes.
-    paths = way_paths.join(ids_of(WAY), "osm_id", "left_semi").union(
-        ids_of(NODE).selectExpr("osm_id", str(NODE), "array(osm_id)")
-    )
-    shapes = trace_nodes(paths, nodes, min_nodes=f"IF(member_type = {NODE}, 1, 2)").drop("reason")
-    located = lookup(entries, shapes, ["member_type", "osm_id"], "left")
+def locate_members(entries: DataFrame, traced: DataFrame) -> DataFrame:
+    """Give member rows the geometry of their element, if it has one."""
+    located = lookup(entries, traced, ["member_type", "osm_id"], "left")
     return located.select(*SCHEMAS["route_members"])
 
 
 def extract_route_members(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """The member table of an extract. An entry listed twice gives two rows."""
-    return locate_members(route_entries(relations), ways, nodes)
+    entries = route_entries(relations)
+    return locate_members(entries, trace_elements(ways, nodes, entries))
 
 
 def integrity_problems(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:
@@ -175,3 +162,21 @@ def integrity_problems(nodes: DataFrame, ways: DataFrame, relations: DataFrame)
     )
     problems = elements.union(links).where("problem IS NOT NULL")
     return problems.groupBy("element_type", "id", "problem").agg(*named(occurrences="count(1)"))
+
+
+def _trace_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:
+    point = struct(x=mercator.easting("lon"), y=mercator.northing("lat"))
+    located = nodes.selectExpr(
+        "id AS node_id", f"IF({_IS_USABLE}, {point}, NULL) AS point", "true AS is_known"
+    )
+    reason = f"""CASE WHEN member_type = {WAY} AND count(position) < 2 THEN 'too_short'
+        WHEN count(is_known) < count(1) THEN 'missing_node'
+        WHEN count(point) < count(1) THEN 'bad_node' END"""
+    traced = (
+        paths.selectExpr("*", "posexplode_outer(node_ids) AS (position, node_id)")
+        .join(located, "node_id", "left")
+        .groupBy("member_type", "osm_id")
+        .agg(*named(vertices="sort_array(collect_list(struct(position, point)))", reason=reason))
+    )
+    geometry = "IF(reason IS NULL, vertices.point, NULL) AS geometry"
+    return traced.selectExpr("member_type", "osm_id", geometry, "reason")

@@ -13,30 +13,46 @@ from trailweave.operators.grid import explode_segments
 from trailweave.operators.skew import lookup
 from trailweave.sources.scratch import key_bytes, key_set, snapshot
 
-_SHAPE = f"{shape_digest('geometry')} AS shape"
+
+def shape_owners(lines: DataFrame, *columns: str) -> DataFrame:
+    """``shape`` and some columns of the sound lines, to hand results per shape back to them."""
+    sound = lines.where(is_sound("geometry"))
+    return sound.selectExpr(f"{shape_digest('geometry')} AS shape", *columns)
 
 
 def distinct_shapes(lines: DataFrame) -> DataFrame:
-    """``shape, geometry`` once per distinct geometry, so that copies are worked on only once."""
-    return lines.selectExpr(_SHAPE, "geometry").dropDuplicates(["shape"])
+    """``shape, geometry`` once per sound geometry, so that copies are worked on only once."""
+    return shape_owners(lines, "geometry").dropDuplicates(["shape"])
 
 
-def shape_owners(lines: DataFrame, *columns: str) -> DataFrame:
-    """``shape`` and some columns of the lines, to hand results per shape back to them."""
-    return lines.selectExpr(_SHAPE, *columns)
+def place_in_lines(ways: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each way once for every line that contains all its segments, with that ``line_id``."""
+    placed = shape_owners(ways, "*").join(_shapes_inside(ways, lines), "shape")
+    return placed.selectExpr("line_id", *ways.columns)
 
 
 def ways_within(ways: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each way once for every line that contains all its segments, with that ``line_id``."""
-    sound = ways.where(is_sound("geometry"))
-    inside = _shapes_inside(distinct_shapes(sound), lines.select("line_id", "geometry"))
-    return shape_owners(sound, "*").join(inside, "shape").selectExpr("line_id", *ways.columns)
+    """The ways that lie inside at least one of the lines."""
+    inside = _shapes_inside(ways, lines).select("shape").distinct()
+    return lookup(shape_owners(ways, "*"), inside, ["shape"], "left_semi").drop("shape")
 
 
 def lines_containing(lines: DataFrame, ways: DataFrame) -> DataFrame:
-    """``line_id, way_count`` of the lines that contain at least one of the ways."""
-    inside = ways_within(ways.select("osm_id", "geometry"), lines)
-    return inside.groupBy("line_id").agg(*named(way_count="count(DISTINCT osm_id)"))
+    """``line_id, way_count``: the lines that contain ways, and how many distinct ``osm_id``.
+
+    Of ways with the same shapes only the lowest is placed, and stands for them all. Otherwise
+    every copy of a way would be paired with every copy of its line.
+    """
+    owners = shape_owners(ways, "osm_id").distinct()
+    stand_ins = (
+        owners.groupBy("osm_id")
+        .agg(*named(shapes="struct(bit_xor(shape.high), bit_xor(shape.low))"))
+        .groupBy("shapes")
+        .agg(*named(osm_id="min(osm_id)", copies="count(1)"))
+    )
+    placed = lookup(owners, stand_ins, ["osm_id"]).join(_shapes_inside(ways, lines), "shape")
+    per_line = placed.select("line_id", "osm_id", "copies").distinct().groupBy("line_id")
+    return per_line.agg(*named(way_count="sum(copies)"))
 
 
 def with_segment_set(lines: DataFrame) -> DataFrame:
@@ -55,14 +71,15 @@ def remove_equal_lines(lines: DataFrame, others: DataFrame) -> DataFrame:
     return lookup(with_segment_set(lines), drawn, ["segments"], "left_anti")
 
 
-def _shapes_inside(shapes: DataFrame, lines: DataFrame) -> DataFrame:
-    """``shape, line_id`` for every shape and line that contains it.
+def _shapes_inside(ways: DataFrame, lines: DataFrame) -> DataFrame:
+    """``shape, line_id`` for every shape among the ways and every line that contains it.
 
     Nearly always all segments of a shape belong to one and the same line, or one belongs to none,
     which a many-to-one join shows. Only the remaining shapes are checked line by line, and only
     against the lines on their rarest segment, so a much-used segment never multiplies rows.
     """
-    drawn, needed = explode_segments(lines), explode_segments(shapes)
+    drawn = explode_segments(lines.select("line_id", "geometry"))
+    needed = explode_segments(distinct_shapes(ways))
     owners = drawn.groupBy("segment").agg(
         *named(uses="count(1)", low="min(line_id)", high="max(line_id)")
     )

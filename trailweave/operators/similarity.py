@@ -63,7 +63,12 @@ def _with_originals(ways: DataFrame) -> DataFrame:
 
 
 def _prefixes(ways: DataFrame, threshold: float) -> DataFrame:
-    """Each route's first ways: more of them than a similar route could lack."""
+    """Each route's first ways: more of them than a similar route could lack.
+
+    A similar route that is at least as large can lack fewer still; ``is_early`` marks those ways.
+    """
+    # Lowered by a hair, so that floating-point error can only lengthen a prefix.
+    share_in_larger = 2 * threshold / (1 + threshold) - 1e-9
     way_class = f"int(log2(count(1))) * {_HASH_CLASSES} + pmod(xxhash64(osm_id), {_HASH_CLASSES})"
     classes = ways.groupBy("route", "osm_id").agg(*named(class_id=way_class, uses="count(1)"))
     classed = lookup(ways, classes, ["route", "osm_id"])
@@ -71,20 +76,26 @@ def _prefixes(ways: DataFrame, threshold: float) -> DataFrame:
     last_classes = (
         classed.groupBy(*_ROUTE, "size", "class_id")
         .count()
-        .selectExpr("*", f"{earlier} AS earlier")
-        .where(f"(size - earlier) / size >= {literal(threshold)}")
+        .selectExpr("*", f"(size - ({earlier})) / size AS share_left")
+        .where(f"share_left >= {literal(threshold)}")
         .groupBy(*_ROUTE)
-        .agg(*named(last_class="max(class_id)"))
+        .agg(
+            *named(
+                last="max(class_id)",
+                last_early=f"max(class_id) FILTER (WHERE share_left >= {literal(share_in_larger)})",
+            )
+        )
     )
-    prefixes = lookup(classed.where("uses > 1"), last_classes, _ROUTE)
-    return prefixes.where("class_id <= last_class").select("route", "osm_id", "relation_id", "size")
+    prefixes = lookup(classed.where("uses > 1"), last_classes, _ROUTE).where("class_id <= last")
+    return prefixes.selectExpr(*_ROUTE, "osm_id", "size", "class_id <= last_early AS is_early")
 
 
 def _candidate_pairs(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """Routes ``a`` and ``b``, the smaller first, whose prefixes meet and whose sizes are close."""
     pairs = spread_join(
-        prefixes.toDF("route", "osm_id", "a", "size_a"),
-        prefixes.toDF("route", "osm_id", "b", "size_b"),
+        prefixes.where("is_early").drop("is_early").toDF("route", "a", "osm_id", "size_a"),
+        prefixes.drop("is_early").toDF("route", "b", "osm_id", "size_b"),
         ["route", "osm_id"],
-        f"a < b AND least(size_a, size_b) / greatest(size_a, size_b) >= {literal(threshold)}",
+        f"array(size_a, a) < array(size_b, b) AND size_a / size_b >= {literal(threshold)}",
     )
     return pairs.drop("osm_id").distinct()

@@ -103,4 +103,4 @@ def count_blocks(rows: DataFrame, size: int, use_all_cores: bool) -> int:
 
 def in_blocks(rows: DataFrame, count: int, *order: str) -> DataFrame:
     """Cut rows into equally large ranges of an order, so dense places get small blocks."""
-    return rows.coalesce(1) if count == 1 else rows.repartitionByRange(count, *map(F.expr, order))
+    return rows.repartitionByRange(count, *map(F.expr, order))

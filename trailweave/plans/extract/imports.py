@@ -55,7 +55,7 @@ def route_member_import(spark: SparkSession, source: str, output: str | None = N
     """Publish the member table: each entry of a cycling or hiking route, with its geometry."""
     with publish(spark, output) as draft:
         store_members(draft, *read_inputs(spark, source, *EXTRACT))
-        report_unlocated_members(draft)
+        _report_unlocated_members(draft)
     return draft.read(catalog.MEMBERS)
 
 
@@ -64,7 +64,8 @@ def extract_to_facility_layer(
 ) -> DataFrame:
     """Go from raw nodes and ways to published highways, facility table and facility layer."""
     with publish(spark, output) as draft:
-        store_facilities_of_extract(draft, *read_inputs(spark, source, "osm_nodes", "osm_ways"))
+        store_highways(draft, *read_inputs(spark, source, "osm_nodes", "osm_ways"))
+        store_highway_facilities(draft)
     return draft.read(catalog.FACILITY_LAYER).drop("bbox")
 
 
@@ -73,44 +74,55 @@ def extract_to_route_layer(
 ) -> DataFrame:
     """Go from a raw extract to published members, merged lines and all zooms of the route layer."""
     with publish(spark, output) as draft:
-        store_routes_of_extract(draft, *read_inputs(spark, source, *EXTRACT))
+        store_members(draft, *read_inputs(spark, source, *EXTRACT))
+        store_member_routes(draft)
     return draft.read(catalog.ROUTE_LAYER).drop("bbox")
 
 
 def store_highways(draft: Draft, nodes: DataFrame, ways: DataFrame) -> None:
     """Add the highways to a draft that lacks them, and quarantine wanted ways without a line."""
-    if catalog.HIGHWAYS in draft and catalog.REJECTED_WAYS in draft:
-        return
-    traced = snapshot(importing.trace_highways(ways, nodes)).frame
-    imported, rejected = traced.where("reason IS NULL"), traced.where("reason IS NOT NULL")
-    concurrently(
-        draft.spark,
-        lambda: draft.ensure(catalog.HIGHWAYS, lambda: imported.drop("reason")),
-        lambda: draft.ensure(catalog.REJECTED_WAYS, lambda: rejected.drop("geometry")),
-    )
+    if catalog.HIGHWAYS not in draft:
+        _store_located_highways(draft, importing.trace_highways(ways, nodes))
 
 
 def store_members(draft: Draft, nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> None:
+    """Add the member table to a draft that lacks it."""
     draft.ensure(catalog.MEMBERS, lambda: importing.extract_route_members(relations, ways, nodes))
 
 
-def report_unlocated_members(draft: Draft) -> None:
-    unlocated = draft.read(catalog.MEMBERS).where(f"member_type = {WAY} AND geometry IS NULL")
-    report = unlocated.selectExpr("relation_id", "osm_id", "role", "'no_line' AS reason")
-    draft.ensure(catalog.UNLOCATED_MEMBERS, lambda: report)
+def store_imports(draft: Draft, nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> None:
+    """Add both highways and members to a draft that lacks them, assembling each way only once."""
+    if all(table in draft for table in (catalog.HIGHWAYS, catalog.REJECTED_WAYS, catalog.MEMBERS)):
+        return
+    entries, is_highway = importing.route_entries(relations), importing.HIGHWAY_FILTER.condition()
+    traced = snapshot(importing.trace_elements(ways, nodes, entries, also=is_highway)).frame
+    concurrently(
+        draft.spark,
+        lambda: _store_located_highways(draft, importing.locate_highways(ways, traced)),
+        lambda: draft.ensure(catalog.MEMBERS, lambda: importing.locate_members(entries, traced)),
+    )
 
 
-def store_facilities_of_extract(draft: Draft, nodes: DataFrame, ways: DataFrame) -> None:
-    store_highways(draft, nodes, ways)
-    store_highway_facilities(draft)
+def store_member_routes(draft: Draft) -> None:
+    """Add the route layer of a draft's own members, if it lacks it."""
+    concurrently(
+        draft.spark,
+        lambda: store_route_layer(draft, draft.read(catalog.MEMBERS)),
+        lambda: _report_unlocated_members(draft),
+    )
 
 
-def store_routes_of_extract(
-    draft: Draft, nodes: DataFrame, ways: DataFrame, relations: DataFrame
-) -> None:
-    store_members(draft, nodes, ways, relations)
+def _store_located_highways(draft: Draft, located: DataFrame) -> None:
+    located = snapshot(located).frame
+    imported, rejected = located.where("reason IS NULL"), located.where("reason IS NOT NULL")
     concurrently(
         draft.spark,
-        lambda: store_route_layer(draft, draft.read(catalog.MEMBERS)),
-        lambda: report_unlocated_members(draft),
+        lambda: draft.ensure(catalog.HIGHWAYS, lambda: imported.drop("reason")),
+        lambda: draft.ensure(catalog.REJECTED_WAYS, lambda: rejected.drop("geometry")),
     )
+
+
+def _report_unlocated_members(draft: Draft) -> None:
+    unlocated = draft.read(catalog.MEMBERS).where(f"member_type = {WAY} AND geometry IS NULL")
+    report = unlocated.selectExpr("relation_id", "osm_id", "role", "'no_line' AS reason")
+    draft.ensure(catalog.UNLOCATED_MEMBERS, lambda: report)

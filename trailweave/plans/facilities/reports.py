@@ -49,9 +49,8 @@ def sidepath_matching(spark: SparkSession, source: str, max_offset: float = 25.0
     Import drops roads tagged as having such a cycleway, so nothing else links the two.
     """
     highways, roads = read_inputs(spark, source, "highways", "roads")
-    cycleways = highways.where(f"{facilities.IS_CYCLEWAY} AND {is_sound('geometry')}")
-    streets = roads.where(f"NOT {one_of('highway', PATH_CLASSES)} AND {is_sound('geometry')}")
-    return match_parallel(cycleways, streets, max_offset)
+    streets = roads.where(f"NOT {one_of('highway', PATH_CLASSES)}")
+    return match_parallel(highways.where(facilities.IS_CYCLEWAY), streets, max_offset)
 
 
 def facility_length_per_tile(spark: SparkSession, source: str, zoom: int = 12) -> DataFrame:

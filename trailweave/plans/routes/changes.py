@@ -45,7 +45,7 @@ def lines_containing_changes(spark: SparkSession, source: str) -> DataFrame:
 def members_within_lines(spark: SparkSession, source: str) -> DataFrame:
     """Find, by shape alone, the way memberships that lie inside each merged line."""
     members = read_input(spark, source, "route_members")
-    inside = shapes.ways_within(members.where(f"member_type = {WAY}"), route_lines(members))
+    inside = shapes.place_in_lines(members.where(f"member_type = {WAY}"), route_lines(members))
     return inside.select("line_id", "relation_id", "osm_id", "role").distinct()
 
 

@@ -9,10 +9,11 @@ from trailweave.layers import ROUTE_FIELDS
 from trailweave.operators import proximity
 from trailweave.operators.graphs import reachable_pairs
 from trailweave.operators.network import label_touching_ways
-from trailweave.operators.routes import drawn_route_ways, eligible_members, route_lines
+from trailweave.operators.routes import eligible_members, overlay_modes, route_lines
 from trailweave.operators.similarity import similar_routes
 from trailweave.operators.skew import lookup
 from trailweave.sources.inputs import read_input, read_inputs
+from trailweave.sources.scratch import snapshot
 
 MAJOR_ROAD_CLASSES = ("motorway", "trunk", "primary")
 
@@ -38,8 +39,9 @@ def route_gap_candidates(spark: SparkSession, source: str, max_distance: float =
 def route_road_crossings(spark: SparkSession, source: str) -> DataFrame:
     """Find where routes cross major roads with no shared point: bridges, tunnels or mistakes."""
     members, roads = read_inputs(spark, source, "route_members", "roads")
-    major = roads.where(f"{one_of('highway', MAJOR_ROAD_CLASSES)} AND {is_sound('geometry')}")
-    return proximity.count_crossings(drawn_route_ways(members), major)
+    major = roads.where(one_of("highway", MAJOR_ROAD_CLASSES))
+    ways = snapshot(overlay_modes(members).select("osm_id", "geometry")).frame
+    return proximity.count_crossings(ways, major)
 
 
 def guidepost_snapping(spark: SparkSession, source: str) -> DataFrame:

@@ -24,6 +24,7 @@ from trailweave.plans.routes.build import store_route_layer
 from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input, read_inputs
 from trailweave.sources.releases import Draft, Release, amend
+from trailweave.sources.scratch import snapshot
 
 DEFAULT_WINDOW = Window(-3000.0, 5_997_000.0, 13_000.0, 6_013_000.0)
 
@@ -60,14 +61,23 @@ def facility_layer_window(
 def route_layer_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer a whole log of route requests, and report the size of each answer."""
     pyramid, requests = _layer_and_requests(spark, source, output, ROUTE)
+    # Lines with the same box are in the same answers, so they are summed up before the join.
+    boxes = pyramid.groupBy("zoom", "bbox").agg(
+        *named(
+            lines="count(1)",
+            vertices="sum(size(geometry))",
+            low="min(line_id)",
+            high="max(line_id)",
+        )
+    )
     answers = answer_requests(
         ROUTE,
-        pyramid.selectExpr("zoom", "bbox", "line_id", "size(geometry) AS vertices"),
+        snapshot(boxes).frame,
         requests,
-        feature_count="count(1)",
+        feature_count="sum(lines)",
         vertex_count="sum(vertices)",
-        first_line_id="min(line_id)",
-        last_line_id="max(line_id)",
+        first_line_id="min(low)",
+        last_line_id="max(high)",
     )
     return answers.fillna(0, ["feature_count", "vertex_count"])
 

@@ -12,11 +12,12 @@ from trailweave.operators.routes import route_lines
 from trailweave.operators.vector_tiles import vector_tiles
 from trailweave.plans import catalog
 from trailweave.plans.extract import imports
+from trailweave.plans.facilities.build import store_highway_facilities
 from trailweave.plans.routes.build import store_route_layer
 from trailweave.session import concurrently
 from trailweave.sources import files
 from trailweave.sources.inputs import input_path, read_input, read_inputs
-from trailweave.sources.releases import publish
+from trailweave.sources.releases import Draft, publish
 
 TILESET_DOCUMENT = "tileset"
 
@@ -56,22 +57,23 @@ def extract_to_tileset(
     The two layers are built side by side. After a stop, a run with the same inputs and zooms
     takes over every table that was finished. ``serving.fetch_tile`` reads one tile back.
     """
-    nodes, ways, relations = read_inputs(spark, source, *imports.EXTRACT)
+    extract = read_inputs(spark, source, *imports.EXTRACT)
     inputs = files.fingerprint(spark, *(input_path(source, name) for name in imports.EXTRACT))
     zooms = range(min_zoom, max_zoom + 1)
 
-    def build(layer: Layer, store: Callable[..., None], *extract: DataFrame) -> DataFrame:
-        store(draft, *extract)
+    def build(layer: Layer, store_layer: Callable[[Draft], None]) -> DataFrame:
+        store_layer(draft)
         features = draft.read(catalog.LAYER_TABLES[layer])
         table = catalog.TILESET_TABLES[layer]
         draft.ensure(table, lambda: tiles.tile_contents(layer, features, zooms), clustered=True)
         return tiles.manifest_of(layer, draft.read(table))
 
     with publish(spark, output, resume_key=f"{inputs}-{min_zoom}-{max_zoom}") as draft:
+        imports.store_imports(draft, *extract)
         routes, facilities = concurrently(
             spark,
-            lambda: build(ROUTE, imports.store_routes_of_extract, nodes, ways, relations),
-            lambda: build(FACILITY, imports.store_facilities_of_extract, nodes, ways),
+            lambda: build(ROUTE, imports.store_member_routes),
+            lambda: build(FACILITY, store_highway_facilities),
         )
         layers = [layer.describe() for layer in LAYERS]
         draft.write_document(

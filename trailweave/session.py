@@ -14,8 +14,6 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs have many distinct stages; keep their generated code between stream batches.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Adaptive execution renders the plan anew after every stage; the short form is much cheaper.
-    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

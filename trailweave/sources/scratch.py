@@ -32,14 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def key_set(keys: DataFrame, size_bytes: int) -> DataFrame:
-    """Prepare keys for a join: broadcast if their measured size allows, else distinct and sorted.
+    """Prepare keys for a join: broadcast if their measured size allows, else shuffled.
 
     Spark cannot tell in advance that the keys of a batch are few, and would shuffle the large
     table on the other side before finding out.
     """
     if size_bytes <= BROADCAST_BYTES.of(keys.sparkSession):
         return keys.hint("broadcast")
-    return keys.distinct().hint("merge")
+    # Adaptive execution splits a hot partition only if no aggregate feeds the join directly.
+    return keys.distinct().hint("rebalance").hint("merge")
 
 
 def key_bytes(rows: int, columns: int = 1, text_bytes: int = 0) -> int:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from trailweave.settings import BATCH_BYTES
 from trailweave.sources import files
 from trailweave.sources.inputs import input_path, read_input
 from trailweave.sources.releases import Draft, Table, amend
@@ -28,7 +29,8 @@ def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table as a stream of its files, once their schema has been checked."""
     read_input(spark, source, name)
     # Written as a pattern, the path may name a single file as well as a folder.
-    return _stream_files(spark, name, input_path(source, f"{{{name}}}"))
+    pattern = input_path(source, f"{{{name}}}")
+    return _stream_files(spark, name, pattern, maxBytesPerTrigger=BATCH_BYTES.of(spark))
 
 
 def read_in_batches(
