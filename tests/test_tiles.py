@@ -1,11 +1,22 @@
 """Windows, SQL functions and tiles all show the same features."""
 
+import random
 import re
+from pathlib import Path
 
 import pytest
 
 from tests.rough_map import RoughMap
-from tests.support import assert_matches_sql, frame, highway, line, member, points, write_source
+from tests.support import (
+    assert_matches_sql,
+    edit,
+    frame,
+    highway,
+    line,
+    member,
+    points,
+    write_source,
+)
 from trailweave.functions.mercator import HALF_WORLD
 from trailweave.functions.tiling import ZOOM_0_SCALE
 from trailweave.layers import FACILITY, ROUTE
@@ -18,6 +29,7 @@ from trailweave.plans import catalog
 from trailweave.plans.tiles import serving, tileset
 from trailweave.sources.inputs import SchemaMismatch
 from trailweave.sources.releases import Draft, Release
+from trailweave.streaming.layers import facility_layer_stream
 
 DIAGONAL = [(0, 0), (1500, 1502), (3000, 3000)]
 
@@ -50,7 +62,7 @@ def published(spark, tmp_path_factory):
     ],
 )
 def test_route_windows_from_python_and_sql(spark, published, window, zoom, expected):
-    shown = windows.route_layer(published.read(catalog.ROUTE_LAYER), window, zoom).collect()
+    shown = windows.route_layer(serving.read_layer(published, ROUTE), window, zoom).collect()
     assert [points(row.geometry) for row in shown] == expected
     serving.register_layer_functions(spark, published.folder)
     assert spark.sql(f"SELECT * FROM route_layer{(*window, zoom)}").collect() == shown
@@ -59,7 +71,7 @@ def test_route_windows_from_python_and_sql(spark, published, window, zoom, expec
 @pytest.mark.parametrize(("zoom", "count"), [(10, 0), (11, 1), (22, 1)])
 def test_facility_windows_from_python_and_sql(spark, published, zoom, count):
     window = Window(-5, -5, 0, 0)
-    shown = windows.facility_layer(published.read(catalog.FACILITY_LAYER), window, zoom).collect()
+    shown = windows.facility_layer(serving.read_layer(published, FACILITY), window, zoom).collect()
     assert len(shown) == count
     serving.register_layer_functions(spark, published.folder)
     assert spark.sql(f"SELECT * FROM facility_layer{(*window, zoom)}").collect() == shown
@@ -68,7 +80,7 @@ def test_facility_windows_from_python_and_sql(spark, published, zoom, count):
 def test_a_window_is_one_pruned_scan(spark, published, capsys):
     serving.register_layer_functions(spark, published.folder)
     for query in (
-        windows.route_layer(published.read(catalog.ROUTE_LAYER), Window(1, 2, 3, 4), 9),
+        windows.route_layer(serving.read_layer(published, ROUTE), Window(1, 2, 3, 4), 9),
         spark.sql("SELECT * FROM route_layer(1, 2, 3, 4, 9)"),
     ):
         query.explain("formatted")
@@ -78,6 +90,36 @@ def test_a_window_is_one_pruned_scan(spark, published, capsys):
         assert "Exchange" not in plan
 
 
+def test_regions_spare_most_files_and_lose_no_feature(spark, tmp_path, output):
+    chance = random.Random(8)
+
+    def box():
+        x, y = chance.uniform(-2e6, 2e6), chance.uniform(-2e6, 2e6)
+        return Window(x, y, x + 10 ** chance.uniform(4, 6.2), y + 10 ** chance.uniform(4, 6.2))
+
+    boxes = [box() for _ in range(400)]
+    ways = [highway(i, line(it[:2], it[2:]), highway="cycleway") for i, it in enumerate(boxes)]
+    inserts = [edit(seq, None, way) for seq, way in enumerate(ways[300:])]
+    source = write_source(tmp_path, highways=ways[:300], highway_changes=inserts)
+    facility_layer_stream(spark, source, output, batches=1)
+    release = Release(spark, output)
+    features = serving.read_layer(release, FACILITY)
+
+    def shown(features, window):
+        return sorted(row.osm_id for row in windows.facility_layer(features, window, 12).collect())
+
+    for window in boxes[::50]:
+        assert shown(features, window) == shown(features.drop("region"), window)
+    corner = Window(-2e6, 1.5e6, -1.5e6, 2e6)
+    expected = shown(features, corner)
+    # Ruin the files of the eastern half on purpose: a window in the west must not open them.
+    for file in Path(release.path("facility_layer")).glob("region=2???/*.parquet"):
+        file.write_bytes(b"")
+    assert shown(features, corner) == expected != []
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        shown(features.drop("region"), corner)
+
+
 def test_one_route_tile_is_fetched_with_its_geometry(published):
     (row,) = serving.fetch_route_tile(published, Tile(14, 8193, 8191)).collect()
     assert points(row.geometry) == DIAGONAL

@@ -44,6 +44,12 @@ def tile_y(y: str, zoom: Zoom) -> str:
     return _nearest_index(f"({_HALF} - ({y})) / {tile_size(zoom)}", zoom)
 
 
+def tile_bounds(bbox: str, zoom: Zoom) -> tuple[str, str, str, str]:
+    """The columns of a box's west and east side, and the rows of its north and south side."""
+    west, east = tile_x(f"{bbox}.xmin", zoom), tile_x(f"{bbox}.xmax", zoom)
+    return west, east, tile_y(f"{bbox}.ymax", zoom), tile_y(f"{bbox}.ymin", zoom)
+
+
 def west_edge(column: str, zoom: Zoom) -> str:
     return f"(({column}) * {tile_size(zoom)} - {_HALF})"
 
@@ -78,6 +84,20 @@ def tile_span(bbox: str, zoom: Zoom, buffer_pixels: int) -> str:
     )
 
 
+def region_of(bbox: str, zoom: Zoom) -> str:
+    """The number of the tile in which a box starts, or -1 if it reaches beyond the next ones."""
+    west, east, north, south = tile_bounds(bbox, zoom)
+    is_local = f"{east} <= {west} + 1 AND {south} <= {north} + 1"
+    return f"IF({is_local}, shiftleft({west}, {zoom}) + {north}, -1)"
+
+
+def region_may_meet(region: str, bbox: str, zoom: Zoom) -> str:
+    """Whether anything filed under a region can reach a box."""
+    west, east, north, south = tile_bounds(bbox, zoom)
+    return f"""({region} = -1 OR shiftright({region}, {zoom}) BETWEEN {west} - 1 AND {east}
+        AND {region} % shiftleft(1, {zoom}) BETWEEN {north} - 1 AND {south})"""
+
+
 def z_order(x: str, y: str) -> str:
     """A position along the Z-order curve, on which nearby places mostly sort close together."""
     # Reading binary digits in base 4 spreads them to every second bit.

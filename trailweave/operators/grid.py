@@ -120,8 +120,7 @@ def _file_boxes(rows: DataFrame, bbox: str, other_grids: str) -> DataFrame:
     """
     is_area = bbox == "area"
     visits = f"grid {'<' if is_area else '<='} {bbox}_grid"
-    columns = (tiling.tile_x(f"{bbox}.{edge}", "grid") for edge in ("xmin", "xmax"))
-    tile_rows = (tiling.tile_y(f"{bbox}.{edge}", "grid") for edge in ("ymax", "ymin"))
+    west, east, north, south = tiling.tile_bounds(bbox, "grid")
     return (
         rows.selectExpr("*", f"posexplode(array({bbox}_grid) || {other_grids}) AS (turn, grid)")
         .where(f"turn = 0 OR {visits}")
@@ -129,7 +128,7 @@ def _file_boxes(rows: DataFrame, bbox: str, other_grids: str) -> DataFrame:
             *rows.columns,
             "grid",
             f"(turn = 0) = {is_area} AS is_area_grid",
-            f"explode(sequence({', '.join(columns)})) AS cell_x",
+            f"explode(sequence({west}, {east})) AS cell_x",
         )
-        .selectExpr("*", f"explode(sequence({', '.join(tile_rows)})) AS cell_y")
+        .selectExpr("*", f"explode(sequence({north}, {south})) AS cell_y")
     )

@@ -16,6 +16,9 @@ from trailweave.operators.windows import Window, filter_bbox, select_zoom
 
 TILE = ("zoom", "tile_x", "tile_y")
 
+# Stored tiles are put in one folder per zoom and strip of this many columns.
+COLUMNS_PER_REGION = 256
+
 # A line with more vertices than this is named in its tiles instead of being copied into each.
 MAX_INLINE_VERTICES = 256
 
@@ -26,7 +29,9 @@ class Tile(NamedTuple):
     y: int
 
     def condition(self) -> str:
-        return " AND ".join(f"{column} = {value:d}" for column, value in zip(TILE, self))
+        """The filter for this tile in a stored table that is read with its regions."""
+        values = dict(zip(TILE, self), region=self.x // COLUMNS_PER_REGION)
+        return " AND ".join(f"{column} = {value:d}" for column, value in values.items())
 
     def window(self, buffer_pixels: int = 0) -> Window:
         pixel = tiling.pixel_size(self.zoom)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from trailweave.functions.geometry import boxes_meet
 from trailweave.functions.sql import literal, literals, one_of, struct
+from trailweave.functions.tiling import region_may_meet
 from trailweave.layers import FACILITY, ROUTE, Layer
 
 # The columns that a window query returns for each layer.
@@ -25,10 +26,15 @@ class Window(NamedTuple):
     ymax: float
 
 
+def region_zoom(by_zoom: bool) -> str:
+    """The grid of the regions in which features are stored; coarser for sparser, lower zooms."""
+    return "greatest(zoom - 7, 0)" if by_zoom else "6"
+
+
 def filter_bbox(features: DataFrame, window: Window) -> DataFrame:
     """The features whose box overlaps or touches the window."""
     edges = {name: literal(float(edge)) for name, edge in zip(Window._fields, window)}
-    return features.where(boxes_meet("bbox", struct(**edges)))
+    return features.where(_in_window(features, struct(**edges)))
 
 
 def select_zoom(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
@@ -65,15 +71,22 @@ def facility_layer(features: DataFrame, window: Window, zoom: int) -> DataFrame:
 def register_layer_function(layer: Layer, features: DataFrame) -> None:
     """Offer a stored layer to SQL as ``<layer name>_layer(xmin, ymin, xmax, ymax, zoom)``."""
     function, view = f"{layer.name}_layer", f"{layer.name}_layer_features"
-    window = struct(**{edge: f"{function}.{edge}" for edge in Window._fields})
-    conditions = [boxes_meet("bbox", window), f"{function}.zoom >= {layer.min_zoom}"]
+    conditions = [_in_window(features, struct(*Window._fields)), f"map_zoom >= {layer.min_zoom}"]
     if layer.detail_zoom is not None:
-        conditions.append(f"{view}.zoom = least({function}.zoom, {layer.detail_zoom})")
+        conditions.append(f"zoom = least(map_zoom, {layer.detail_zoom})")
     features.createOrReplaceTempView(view)
     features.sparkSession.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(
-            xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE, zoom INT)
+            xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE, map_zoom INT)
         RETURNS TABLE
         RETURN SELECT {", ".join(_SERVED[layer.name])} FROM {view}
         WHERE {" AND ".join(conditions)}"""
     )
+
+
+def _in_window(features: DataFrame, window: str) -> str:
+    meets = boxes_meet("bbox", window)
+    if "region" not in features.columns:
+        return meets
+    grid = region_zoom(by_zoom="zoom" in features.columns)
+    return f"{meets} AND {region_may_meet('region', window, grid)}"

@@ -1,25 +1,33 @@
 """Every table that the jobs publish, with its key and layout."""
 
 from trailweave.functions.sql import struct
-from trailweave.functions.tiling import z_order
-from trailweave.layers import FACILITY, ROUTE
+from trailweave.functions.tiling import region_of, z_order
+from trailweave.layers import FACILITY, ROUTE, Layer
 from trailweave.operators.changes import Feed
-from trailweave.operators.tiles import TILE
+from trailweave.operators.tiles import COLUMNS_PER_REGION, TILE
+from trailweave.operators.windows import region_zoom
 from trailweave.sources.releases import Table
 from trailweave.sources.schemas import MEMBER_KEY
 
 
-def _by_place(name: str, key: str, *partition_by: str) -> Table:
-    """Sorted like this, Parquet's statistics on the box let a window skip all other row groups.
+def _by_place(name: str, layer: Layer, by_zoom: bool = False) -> Table:
+    """A window skips the folders of other regions, and then row groups by their box statistics.
 
-    The key comes last in the order, so that features in one spot can still be split among tasks.
+    The id comes last in the order, so that features in one spot can still be split among tasks.
     """
     place = z_order("(bbox.xmin + bbox.xmax) / 2", "(bbox.ymin + bbox.ymax) / 2")
-    return Table(name, (key,), partition_by, sort_by=struct(place, key))
+    return Table(
+        name,
+        key=(layer.feature_id,),
+        partition_by=("zoom",) if by_zoom else (),
+        region=region_of("bbox", region_zoom(by_zoom)),
+        sort_by=struct(place, layer.feature_id),
+    )
 
 
 def _by_tile(name: str) -> Table:
-    return Table(name, TILE, partition_by=("zoom",), sort_by=struct("tile_x", "tile_y"))
+    strip, position = f"int(tile_x div {COLUMNS_PER_REGION})", struct("tile_x", "tile_y")
+    return Table(name, key=TILE, partition_by=("zoom",), region=strip, sort_by=position)
 
 
 NODES = Table("osm_nodes", key=("id",))
@@ -28,12 +36,12 @@ RELATIONS = Table("osm_relations", key=("id",))
 
 HIGHWAYS = Table("highways", key=("osm_id",))
 FACILITIES = Table("facilities", key=("osm_id",))
-FACILITY_LAYER = _by_place("facility_layer", "osm_id")
+FACILITY_LAYER = _by_place("facility_layer", FACILITY)
 CYCLING_EDGES = Table("cycling_edges")
 
 MEMBERS = Table("route_members", key=MEMBER_KEY)
-ROUTE_LINES = _by_place("route_lines", "line_id")
-ROUTE_LAYER = _by_place("route_layer", "line_id", "zoom")
+ROUTE_LINES = _by_place("route_lines", ROUTE)
+ROUTE_LAYER = _by_place("route_layer", ROUTE, by_zoom=True)
 ROUTE_GEOJSON = Table("route_geojson", file_format="json", options={"ignoreNullFields": "false"})
 
 LAYER_TABLES = {ROUTE: ROUTE_LAYER, FACILITY: FACILITY_LAYER}

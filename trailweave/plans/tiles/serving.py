@@ -107,6 +107,11 @@ def tile_viewers_approx(spark: SparkSession, source: str) -> DataFrame:
     return once.groupBy(*TILE).agg(*named(request_count="count(1)", viewer_estimate=viewers))
 
 
+def read_layer(release: Release, layer: Layer) -> DataFrame:
+    """A published layer in the form that lets window queries read only the part they need."""
+    return release.read(catalog.LAYER_TABLES[layer], with_region=True)
+
+
 def register_layer_functions(spark: SparkSession, output: str) -> None:
     """Make the layers published in a folder callable from SQL, as they stand now.
 
@@ -115,31 +120,30 @@ def register_layer_functions(spark: SparkSession, output: str) -> None:
     release = Release(spark, output)
     for layer, table in catalog.LAYER_TABLES.items():
         if table in release:
-            register_layer_function(layer, release.read(table))
+            register_layer_function(layer, read_layer(release, layer))
 
 
 def fetch_tile(release: Release, layer: Layer, tile: Tile) -> DataFrame:
     """The geometry and fields of the features in one tile of a published tile set."""
-    contents = release.read(catalog.TILESET_TABLES[layer]).where(tile.condition())
-    features = tiles.features_near(layer, release.read(catalog.LAYER_TABLES[layer]), tile)
+    contents = release.read(catalog.TILESET_TABLES[layer], with_region=True).where(tile.condition())
+    features = tiles.features_near(layer, read_layer(release, layer), tile)
     return tiles.with_whole_geometry(contents, features).select("geometry", *layer.field_names)
 
 
 def fetch_route_tile(release: Release, tile: Tile) -> DataFrame:
     """One tile of the index that ``route_tiles`` published, with the geometry of its lines."""
-    listed = release.read(catalog.ROUTE_TILE_INDEX).where(tile.condition())
-    lines = tiles.features_near(ROUTE, release.read(catalog.ROUTE_LAYER), tile)
+    listed = release.read(catalog.ROUTE_TILE_INDEX, with_region=True).where(tile.condition())
+    lines = tiles.features_near(ROUTE, read_layer(release, ROUTE), tile)
     return listed.join(lines.select("line_id", "geometry"), "line_id")
 
 
 def _stored_layer(draft: Draft, layer: Layer, source: str) -> DataFrame:
-    table = catalog.LAYER_TABLES[layer]
-    if table not in draft:
+    if catalog.LAYER_TABLES[layer] not in draft:
         if layer is ROUTE:
             store_route_layer(draft, read_input(draft.spark, source, "route_members"))
         else:
             store_facility_layer(draft, *read_inputs(draft.spark, source, "highways", "roads"))
-    return draft.read(table)
+    return read_layer(draft, layer)
 
 
 def _layer_and_requests(

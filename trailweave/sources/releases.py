@@ -28,15 +28,27 @@ _SORTED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Table:
-    """A published table: the columns that updates address it by, and its layout on disk."""
+    """A published table: the columns that updates address it by, and its layout on disk.
+
+    Rows are put in folders by the ``partition_by`` columns and then by the expression ``region``,
+    and are sorted by the expression ``sort_by``.
+    """
 
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    region: str | None = None
     sort_by: str | None = None
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict, hash=False)
 
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return (*self.partition_by, "region") if self.region else self.partition_by
+
+    def with_region(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.region} AS region") if self.region else rows
+
 
 class Release:
     """The tables that an output folder published last. Number 0 means none yet."""
@@ -57,16 +69,18 @@ class Release:
             raise FileNotFoundError(f"{self.folder} has not published {name}")
         return f"{self.folder}/{self._entries[name]['path']}"
 
-    def read(self, table: Table) -> DataFrame:
+    def read(self, table: Table, with_region: bool = False) -> DataFrame:
+        """A table's current rows. A filter on their ``region`` skips whole folders."""
         path, entry = self.path(table.name), self._entries[table.name]
-        rows = self.spark.read.load(path, table.file_format, ddl(entry["columns"]), **table.options)
-        if "patch" in entry:
-            patch = self._patch(entry)
-            replaced = patch.where("is_replaced_key").selectExpr(*table.key)
-            replaced = key_set(replaced, entry["patch_key_bytes"])
-            kept = rows.join(replaced, list(table.key), "left_anti")
-            rows = kept.unionByName(patch.where("NOT is_replaced_key").drop("is_replaced_key"))
-        return rows.selectExpr(*entry["columns"])
+        columns = entry["columns"] | ({"region": "int"} if with_region else {})
+        base = self.spark.read.load(path, table.file_format, ddl(columns), **table.options)
+        if "patch" not in entry:
+            return base.selectExpr(*columns)
+        patch = self._patch(entry)
+        replaced = patch.where("is_replaced_key").selectExpr(*table.key)
+        kept = base.join(key_set(replaced, entry["patch_key_bytes"]), list(table.key), "left_anti")
+        added = table.with_region(patch.where("NOT is_replaced_key"))
+        return kept.selectExpr(*columns).union(added.selectExpr(*columns))
 
     def document(self, name: str) -> dict:
         return files.read_json(self.spark, self.path(name))
@@ -121,17 +135,16 @@ class Draft(Release):
         A sorted table is range-partitioned first, which evaluates ``rows`` twice. Pass
         ``clustered`` if neighbouring rows already share partitions.
         """
-        path = self._new_path(table.name)
-        options = dict(table.options)
+        entry = {"path": self._new_path(table.name), "columns": dict(rows.dtypes)}
+        rows, options = table.with_region(rows), dict(table.options)
         if table.sort_by:
-            order = [*table.partition_by, "sort_key"]
+            order = [*table.folder_columns, "sort_key"]
             rows = rows.selectExpr("*", f"{table.sort_by} AS sort_key")
             rows = rows if clustered else rows.repartitionByRange(*order)
             rows = rows.sortWithinPartitions(*order).drop("sort_key")
             options["parquet.block.size"] = str(_SORTED_ROW_GROUP_BYTES)
-        writer = rows.write.partitionBy(*table.partition_by)
-        writer.save(f"{self.folder}/{path}", table.file_format, **options)
-        entry = {"path": path, "columns": dict(rows.dtypes)}
+        writer = rows.write.partitionBy(*table.folder_columns)
+        writer.save(f"{self.folder}/{entry['path']}", table.file_format, **options)
         if self._progress:
             files.create_json(self.spark, f"{self._progress}/{table.name}", entry)
         self._entries[table.name] = entry
