@@ -21,9 +21,6 @@ from trailweave.session import concurrently
 from trailweave.settings import BLOCK_ROWS
 from trailweave.sources.scratch import Snapshot, snapshot, spill
 
-# Where nodes are points, this order keeps nearby edges, and those of one source, together.
-_BY_SOURCE = (z_order("source.x", "source.y"), "source", "target")
-
 # A pass that leaves more than this share of the open edges has stalled.
 _STALLED_SHARE = 0.9
 
@@ -59,16 +56,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def shortest_distances(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``node, distance`` for every point that can reach a goal along edges with a ``cost``.
 
-    ``goals`` has one row per ``node``, with the ``distance`` still to go from there.
+    ``goals`` has one row per ``node``, with the ``distance`` still to go from there. Each pass
+    runs Dijkstra's algorithm in every block, drops the edges that no find in another block could
+    make useful, and hands the new distances across the borders.
     """
     unknown = f"{INFINITY} AS source_distance", f"{INFINITY} AS target_distance"
     remaining = _with_distances(edges.selectExpr("source", "target", "cost", *unknown), goals)
     found = [goals]
     while (floor := remaining.measures["next_distance"]) is not None:
         blocks = count_blocks(edges, remaining.rows, use_all_cores=len(found) == 1)
-        ordered = in_blocks(remaining.frame, blocks, *_BY_SOURCE)
-        relaxed = ordered.sortWithinPartitions(*map(F.expr, _BY_SOURCE)).mapInArrow(
-            partial(relax, floor=floor if blocks > 1 else math.inf), ordered.schema
+        ordered = _blocks_by_source(remaining.frame, blocks).sortWithinPartitions("place", "source")
+        relaxed = ordered.drop("place").mapInArrow(
+            partial(relax, floor=floor if blocks > 1 else math.inf), remaining.frame.schema
         )
         relaxed = spill(relaxed).frame if blocks > 1 else relaxed
         closer = relaxed.where("target IS NULL").groupBy("source").min("source_distance")
@@ -124,6 +123,12 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
     return known.frame
 
 
+def _blocks_by_source(edges: DataFrame, blocks: int) -> DataFrame:
+    """Blocks of nearby edges between points. Only a hub's edges can span several of them."""
+    placed = edges.selectExpr("*", f"{z_order('source.x', 'source.y')} AS place")
+    return in_blocks(placed, blocks, "place", "source", "target")
+
+
 def _edges_between_labels(gathered: DataFrame, seed: int) -> DataFrame:
     """Tie together the labels of each node.
 
@@ -171,8 +176,9 @@ def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _cycles_within_blocks(graph: DataFrame, blocks: int) -> DataFrame:
-    edges = in_blocks(graph.where("is_open").select("source", "target"), blocks, *_BY_SOURCE)
-    labels = edges.mapInArrow(label_cycles, edges.toDF("node", "label").schema)
+    edges = graph.where("is_open").select("source", "target")
+    schema = edges.toDF("node", "label").schema
+    labels = _blocks_by_source(edges, blocks).mapInArrow(label_cycles, schema)
     return labels.groupBy("node").agg(*named(label="min(label)", zone="NULL"))
 
 

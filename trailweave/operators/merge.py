@@ -109,7 +109,8 @@ def _stitch(pieces: DataFrame, weight: int) -> DataFrame:
         pieces, weight = stitched.frame.where(_IS_OPEN), stitched.measures["weight"]
         if not weight:
             break
-    return reduce(DataFrame.union, finished)
+    # The last pass holds the longest lines, so later stages should start on it first.
+    return reduce(DataFrame.union, reversed(finished))
 
 
 def _block_order(seed: int) -> tuple[str, str]:

@@ -15,25 +15,25 @@ from trailweave.sources.scratch import snapshot
 
 
 def label_touching_ways(ways: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``group_id``, the lowest ``osm_id`` reachable over shared vertices with equal ``within``.
+    """``within, osm_id, group_id`` per sound way: the lowest way that shared vertices lead to.
 
-    Each way at a vertex is tied only to the lowest way there, so a busy vertex gives no pairs.
+    Only ways with equal ``within`` are linked. Each way at a vertex is tied just to the lowest way
+    there, so a busy vertex gives no pairs. A first vertex always gives an edge, if only a loop.
     """
     place = [*within, "x", "y"]
-    vertices = ways.selectExpr(*within, "osm_id", "inline(geometry)")
+    vertices = ways.selectExpr(*within, "osm_id", "posexplode(geometry) AS (position, point)")
+    vertices = vertices.selectExpr(*within, "osm_id", "position = 0 AS is_first", "point.*")
     shared = vertices.groupBy(*place).agg(*named(low="min(osm_id)", high="max(osm_id)"))
     edges = (
-        lookup(vertices, shared.where("low < high").hint("merge"), place)
-        .where("osm_id != low")
+        lookup(vertices, shared.where("low < high").hint("merge"), place, "left")
+        .where("is_first OR osm_id != low")
         .selectExpr(
             f"{struct(*within, 'osm_id')} AS source",
-            f"{struct(*within, osm_id='low')} AS target",
+            f"{struct(*within, osm_id='coalesce(low, osm_id)')} AS target",
             f"{z_order('x', 'y')} AS place",
         )
     )
-    labels = connected_components(edges).selectExpr("node.*", "label.osm_id AS label")
-    labelled = ways.join(labels, [*within, "osm_id"], "left")
-    return labelled.selectExpr(*ways.columns, "coalesce(label, osm_id) AS group_id")
+    return connected_components(edges).selectExpr("node.*", "label.osm_id AS group_id")
 
 
 def directed_edges(highways: DataFrame) -> DataFrame:

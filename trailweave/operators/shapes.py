@@ -22,7 +22,9 @@ def shape_owners(lines: DataFrame, *columns: str) -> DataFrame:
 
 def distinct_shapes(lines: DataFrame) -> DataFrame:
     """``shape, geometry`` once per sound geometry, so that copies are worked on only once."""
-    return shape_owners(lines, "geometry").dropDuplicates(["shape"])
+    copies = shape_owners(lines, "geometry").select("shape.*", "geometry")
+    once = copies.dropDuplicates(["high", "low"])
+    return once.selectExpr("struct(high, low) AS shape", "geometry")
 
 
 def place_in_lines(ways: DataFrame, lines: DataFrame) -> DataFrame:

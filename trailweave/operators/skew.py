@@ -20,9 +20,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
     Joining on the keys packed into a struct gives an aggregated side that shuffle.
     """
-    packed = f"{struct(*keys)} AS packed_key"
-    values = table.selectExpr(packed, *(column for column in table.columns if column not in keys))
-    return rows.selectExpr("*", packed).join(values, "packed_key", how).drop("packed_key")
+    packed = [_digest(keys), f"{struct(*keys)} AS packed_key"]
+    values = table.selectExpr(*packed, *(column for column in table.columns if column not in keys))
+    on = ["key_digest", "packed_key"]
+    return rows.selectExpr("*", *packed).join(values, on, how).drop(*on)
 
 
 def spread_join(
@@ -37,10 +38,11 @@ def spread_join(
     """
     spark = left.sparkSession
     limit = PAIRS_PER_KEY.of(spark)
-    digest = f"xxhash64({', '.join(keys)}) AS key_digest"
+    left, right = (side.selectExpr("*", _digest(keys)) for side in (left, right))
+    keys = ["key_digest", *keys]
     hot = snapshot(
-        left.selectExpr(digest, "true AS is_left")
-        .union(right.selectExpr(digest, "false"))
+        left.selectExpr("key_digest", "true AS is_left")
+        .union(right.selectExpr("key_digest", "false"))
         .groupBy("key_digest")
         .agg(*named(lefts="count_if(is_left)", rights="count_if(NOT is_left)"))
         .where(f"greatest(lefts, 1D) * greatest(rights, 1D) > {limit}")
@@ -51,7 +53,7 @@ def spread_join(
         )
     )
     if not hot.rows:
-        return left.join(right.hint("merge"), list(keys)).where(condition)
+        return left.join(right.hint("merge"), keys).drop("key_digest").where(condition)
 
     salted_keys = [*keys, "left_salt", "right_salt"]
     # A fixed count stops adaptive execution from merging the parts again for being small.
@@ -59,8 +61,7 @@ def spread_join(
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.selectExpr("*", digest)
-            .join(hot.keys("key_digest", "left_parts", "right_parts"), "key_digest", "left")
+            rows.join(hot.keys("key_digest", "left_parts", "right_parts"), "key_digest", "left")
             .where(f"NOT {other}_parts <=> 0")
             .selectExpr(
                 *rows.columns,
@@ -73,7 +74,7 @@ def spread_join(
     pairs = salted(left, "left", "right").join(
         salted(right, "right", "left").hint("merge"), salted_keys
     )
-    return pairs.drop("left_salt", "right_salt").where(condition)
+    return pairs.drop("key_digest", "left_salt", "right_salt").where(condition)
 
 
 def with_previous(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
@@ -104,3 +105,8 @@ def count_blocks(rows: DataFrame, size: int, use_all_cores: bool) -> int:
 def in_blocks(rows: DataFrame, count: int, *order: str) -> DataFrame:
     """Cut rows into equally large ranges of an order, so dense places get small blocks."""
     return rows.repartitionByRange(count, *map(F.expr, order))
+
+
+def _digest(keys: Sequence[str]) -> str:
+    """A hash to lead join keys with. Spark sorts on a leading integer about twice as fast."""
+    return f"xxhash64({', '.join(keys)}) AS key_digest"

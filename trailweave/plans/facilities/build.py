@@ -65,7 +65,8 @@ def store_facility_layer(draft: Draft, highways: DataFrame, roads: DataFrame) ->
     """Add the facility layer to a draft, with a report of the features that cannot be drawn."""
     candidates = snapshot(facilities.candidate_features(highways, roads)).frame
     unsound = candidates.where(f"NOT {is_sound('geometry')}")
-    roadless = drop_keys(facilities.facility_table(highways), roads.select("osm_id").distinct())
+    placed = candidates.select("osm_id").distinct()
+    roadless = drop_keys(facilities.facility_table(highways), placed)
     undrawn = unsound.selectExpr("osm_id", "'unsound_geometry' AS reason").union(
         roadless.selectExpr("osm_id", "'no_road'")
     )

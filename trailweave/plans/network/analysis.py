@@ -57,8 +57,9 @@ def facility_islands(spark: SparkSession, source: str) -> DataFrame:
     """Group cycleways and roads with a facility into connected networks, to show their gaps."""
     features = highway_features(read_input(spark, source, "highways"))
     ways = snapshot(features.select("osm_id", "geometry").dropDuplicates(["osm_id"])).frame
-    labelled = label_touching_ways(ways.selectExpr("*", f"{length('geometry')} AS length"))
-    labelled = snapshot(labelled.selectExpr("osm_id", "group_id AS island_id", "length")).frame
+    lengths = ways.selectExpr("osm_id", f"{length('geometry')} AS length")
+    labels = label_touching_ways(ways).withColumnRenamed("group_id", "island_id")
+    labelled = snapshot(labels.join(lengths, "osm_id")).frame
     totals = named(island_ways="count(1)", island_length="sum(length)")
     islands = labelled.groupBy("island_id").agg(*totals)
     return lookup(labelled.drop("length"), islands, ["island_id"])

@@ -86,7 +86,10 @@ class Release:
         return files.read_json(self.spark, self.path(name))
 
     def superseded_paths(self) -> list[str]:
-        """Data of earlier releases that this one no longer uses, for a retention job to remove."""
+        """Data of earlier releases that this one no longer uses, for a retention job to remove.
+
+        The files in ``releases`` must all stay, since their numbers may have no gaps.
+        """
         in_use = {entry.get(part) for entry in self._entries.values() for part in ("path", "patch")}
         paths = (
             f"data/{number}/{name}"

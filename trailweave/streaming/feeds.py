@@ -77,9 +77,12 @@ def upserts_into(stream: DataFrame, output: str, table: Table) -> DataStreamWrit
 
 def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run queries side by side until each has processed all that has arrived."""
-    queries = []
+    queries, defaults = [], dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Nothing merges the partitions of a stateful query, and 200 stores swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     try:
-        with _STARTING, _defaults(spark, _STATE_DEFAULTS):
+        with _STARTING, _defaults(spark, defaults):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

@@ -30,7 +30,8 @@ def tileset_update_stream(
 ) -> DataFrame:
     """Update a tile set from raw diffs, redoing only affected tiles; return its manifest.
 
-    If ``output`` holds no tile set yet, it is first built from the source.
+    If ``output`` holds no tile set yet, it is first built from the source. The first run copies
+    the source's extract into the output, so it must be the one that the tiles were built from.
     """
     output = output or new_folder(spark, "output")
     if catalog.MANIFEST not in Release(spark, output):
