@@ -88,7 +88,8 @@ def duckdb_over(source: str) -> duckdb.DuckDBPyConnection:
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and the same rows in any order, up to rounding in the last digits."""
     assert actual.column_names == expected.column_names
-    ours, theirs = (sorted(table.to_pylist(), key=_order) for table in (actual, expected))
+    assert [_kind(it) for it in actual.schema.types] == [_kind(it) for it in expected.schema.types]
+    ours, theirs = _unmatched(actual, expected), _unmatched(expected, actual)
     for one, other in zip(ours, theirs):
         assert _is_close(one, other), f"of {len(ours)} and {len(theirs)} rows: {one} != {other}"
     assert len(ours) == len(theirs)
@@ -99,6 +100,18 @@ def _arrow_schema(name: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl(SCHEMAS[name])))
 
 
+def _kind(column_type: pa.DataType) -> pa.DataType | list:
+    return [_kind(column_type.field(i).type) for i in range(column_type.num_fields)] or column_type
+
+
+def _unmatched(table: pa.Table, other: pa.Table) -> list[dict]:
+    """The rows that have no exact equal in the other table, sorted."""
+    with duckdb.connect() as connection:
+        connection.register("one", table).register("other", other)
+        rows = connection.sql("FROM one EXCEPT ALL FROM other").to_arrow_table().to_pylist()
+    return sorted(rows, key=_order)
+
+
 def _order(value: Any) -> tuple:
     if isinstance(value, dict):
         value = list(value.values())

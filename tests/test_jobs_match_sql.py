@@ -2,10 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from tests.rough_map import RoughMap
-from tests.support import assert_matches_sql, write_source
+from tests.support import assert_matches_sql, assert_same_rows, write_source
 from trailweave import duckdb_sql
 from trailweave.jobs import all_jobs
 
@@ -74,3 +75,11 @@ def test_only_estimates_models_and_encoded_tiles_lack_sql():
         "tile_viewers_approx",
         "vector_tile_archive",
     }
+
+
+@pytest.mark.parametrize("other", [[[1.0]], [[1.0], [1.0], None], [[1.001], None], [[1.0], []]])
+def test_the_comparison_notices_small_differences(other):
+    rows = pa.table({"values": [[1.0], None]})
+    assert_same_rows(rows, pa.table({"values": [None, [1.0 + 1e-12]]}))
+    with pytest.raises(AssertionError):
+        assert_same_rows(rows, pa.table({"values": other}))

@@ -1,6 +1,8 @@
 """Ranking routes, stitching ways into lines, and generalising those."""
 
+import json
 import random
+from pathlib import Path
 
 import pytest
 
@@ -136,3 +138,19 @@ def test_a_rerun_replaces_the_lines_and_reports_undrawn_ways(spark, tmp_path, ou
     assert [row.line_id for row in build.route_lines_build(spark, second, output).collect()] == [1]
     report = Release(spark, output).read(catalog.UNDRAWN_ROUTE_WAYS).select("osm_id", "reason")
     assert dict(report.collect()) == {2: "no_geometry", 3: "unsound_geometry"}
+
+
+def test_exported_files_hold_one_geojson_feature_per_line(spark, tmp_path, output):
+    name = 'Süd "A"\\\n\u2028'
+    source = write_source(tmp_path, route_members=[member(1, 4, line(A, (1e6, 0)), name=name)])
+    build.route_geojson_export(spark, source, output)
+
+    files = Path(Release(spark, output).path(catalog.ROUTE_GEOJSON.name)).glob("*.json")
+    (text,) = [text for file in files for text in file.read_bytes().splitlines()]
+    shown = {"bicycle_network": 4, "bicycle_name": name, "bicycle_ref": ""}
+    assert json.loads(text) == {
+        "type": "Feature",
+        "id": 4,
+        "geometry": {"type": "LineString", "coordinates": [[0, 0], [pytest.approx(8.983153), 0]]},
+        "properties": dict.fromkeys(ROUTE_FIELDS) | shown,
+    }

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from trailweave.operators import skew
-from trailweave.operators.changes import keep_keys
+from trailweave.operators.blocks import with_previous
 from trailweave.operators.facilities import highway_features
+from trailweave.operators.joins import keep_keys, lookup, spread_join
 from trailweave.plans.extract.imports import tag_mapping
 from trailweave.plans.facilities.rules import side_resolution
 from trailweave.plans.routes.build import route_mode_overlay
@@ -80,7 +80,7 @@ def test_joining_rows_to_their_own_aggregate_splits_a_hot_key(spark, plan_of):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1000")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1000")
     rows = session.range(20_000, numPartitions=8).selectExpr("IF(id % 9 = 0, id, 1) AS key", "id")
-    joined = skew.lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum()
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum()
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
@@ -91,7 +91,7 @@ def test_the_pairs_of_a_hot_key_are_spread_over_tasks_and_all_kept(spark):
     key = "CASE WHEN id < 300 THEN 0 WHEN id > 500 THEN -1 ELSE id END AS key"
     left = session.range(1000).selectExpr(key, "id AS a")
     right = session.range(400).selectExpr("IF(id < 200, 0, id) AS key", "id AS b")
-    pairs = skew.spread_join(left, right, ["key"])
+    pairs = spread_join(left, right, ["key"])
 
     assert largest_task_share(pairs) < 0.25
     assert sorted(pairs.collect()) == sorted(left.join(right, "key").collect())
@@ -104,7 +104,7 @@ def test_the_lag_of_a_hot_key_is_spread_over_tasks(spark):
     rows = session.range(3000).selectExpr(
         "IF(id % 10 = 0, id % 70, 1) AS key", "id AS seq", "nullif(id % 7, 0) AS value"
     )
-    lagged = skew.with_previous(rows, "key", "seq", "value")
+    lagged = with_previous(rows, "key", "seq", "value")
 
     assert largest_task_share(snapshot(lagged).frame) < 0.25
     plain = rows.selectExpr("*", "lag(value) OVER (PARTITION BY key ORDER BY seq)")

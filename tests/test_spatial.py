@@ -8,8 +8,8 @@ import pytest
 from tests.support import assert_matches_sql, frame, highway, line, member, write_source
 from trailweave.functions.mercator import HALF_WORLD
 from trailweave.operators import proximity, shapes
+from trailweave.operators.clipping import length_per_tile
 from trailweave.operators.similarity import similar_routes
-from trailweave.operators.vector_tiles import length_per_tile
 from trailweave.plans.routes.quality import guidepost_snapping, route_gap_candidates
 
 

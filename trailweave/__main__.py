@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from trailweave.jobs import all_jobs
@@ -11,6 +12,8 @@ from trailweave.session import create_session
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, destination = options.pop("job"), options.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("trailweave").setLevel(logging.INFO)
     result = job(create_session(), **options)
     if destination:
         result.write.parquet(destination)

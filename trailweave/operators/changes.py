@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from trailweave.functions.sql import named, one_of, struct
 from trailweave.functions.tags import MAIN_ROLES, NODE, RELATION, WAY
+from trailweave.operators.joins import drop_keys
 from trailweave.sources.schemas import MEMBER_KEY
 
 OLD_IMAGE = "IF(op IN ('UPDATE', 'DELETE'), before, NULL)"
@@ -72,16 +73,6 @@ HIGHWAY_FEED = Feed("highway_changes", ("osm_id",), row_images, _NO_IMAGE)
 DIFF_FEED = Feed("osm_diffs", ("element_type", "id"), element_images, _UNKNOWN_DIFF)
 
 
-def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key, the columns of ``keys``, is not listed."""
-    return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
-
-
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key, the columns of ``keys``, is listed."""
-    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
-
-
 def new_rows(images: DataFrame, columns: Sequence[str]) -> DataFrame:
     return images.where("NOT is_old").selectExpr(*columns)
 

@@ -22,7 +22,7 @@ from trailweave.functions.tags import (
     is_claimed,
 )
 from trailweave.layers import FACILITY_FIELDS, SIDE_FIELDS
-from trailweave.operators.skew import lookup
+from trailweave.operators.joins import lookup
 
 # The direction in which traffic normally moves on each side.
 SIDES = {"left": AGAINST, "right": ALONG}

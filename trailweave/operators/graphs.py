@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from trailweave.functions.sql import INFINITY, named
 from trailweave.functions.tiling import z_order
 from trailweave.kernels.graphs import label_connected, label_cycles, relax
-from trailweave.operators.changes import drop_keys, keep_keys
-from trailweave.operators.skew import count_blocks, in_blocks, lookup
+from trailweave.operators.blocks import count_blocks, in_blocks
+from trailweave.operators.joins import drop_keys, keep_keys, lookup
 from trailweave.session import concurrently
 from trailweave.settings import BLOCK_ROWS
 from trailweave.sources.scratch import Snapshot, snapshot, spill
@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node = edges.schema["source"].dataType.simpleString()
     remaining, levels = snapshot(edges), []
     for number in count():
-        blocks = count_blocks(edges, remaining.rows, use_all_cores=number == 0)
+        blocks = count_blocks(edges.sparkSession, remaining.rows, use_all_cores=number == 0)
         labelled = in_blocks(remaining.frame, blocks, "place", "source", "target").mapInArrow(
             label_connected, f"node {node}, label {node}, place bigint"
         )
@@ -64,7 +64,7 @@ def shortest_distances(edges: DataFrame, goals: DataFrame) -> DataFrame:
     remaining = _with_distances(edges.selectExpr("source", "target", "cost", *unknown), goals)
     found = [goals]
     while (floor := remaining.measures["next_distance"]) is not None:
-        blocks = count_blocks(edges, remaining.rows, use_all_cores=len(found) == 1)
+        blocks = count_blocks(edges.sparkSession, remaining.rows, use_all_cores=len(found) == 1)
         ordered = _blocks_by_source(remaining.frame, blocks).sortWithinPartitions("place", "source")
         relaxed = ordered.drop("place").mapInArrow(
             partial(relax, floor=floor if blocks > 1 else math.inf), remaining.frame.schema
@@ -91,7 +91,8 @@ def condense(edges: DataFrame) -> DataFrame:
     graph, size = _spill_graph(edges.selectExpr(with_loops).distinct().selectExpr(*counted))
     block_rows = BLOCK_ROWS.of(edges.sparkSession)
     for number in count():
-        blocks, size_before = count_blocks(edges, size, use_all_cores=number == 0), size
+        size_before = size
+        blocks = count_blocks(edges.sparkSession, size, use_all_cores=number == 0)
         contracted = _contract(graph, _cycles_within_blocks(graph, blocks))
         if blocks == 1:
             return contracted.drop("is_open")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from trailweave.functions import tiling
 from trailweave.functions.geometry import boxes_meet, steps, undirected
 from trailweave.functions.sql import literals
-from trailweave.operators.skew import spread_join
+from trailweave.operators.joins import spread_join
 
 # A box is filed at the finest of these zooms at which it is no wider than this many cells.
 _FINEST_ZOOM, _ZOOM_STEP, _CELLS_ACROSS = 16, 2, 4

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame
 from trailweave.functions.geometry import box, is_sound
 from trailweave.functions.sql import named, struct
 from trailweave.layers import SIDE_FIELDS
-from trailweave.operators.changes import keep_keys, row_images
+from trailweave.operators.blocks import with_previous
+from trailweave.operators.changes import row_images
 from trailweave.operators.facilities import HAS_FACILITY, keep_with_facility, with_side_columns
 from trailweave.operators.grid import join_boxes
-from trailweave.operators.skew import with_previous
+from trailweave.operators.joins import keep_keys
 from trailweave.sources.schemas import HIGHWAY_TAGS
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from trailweave.functions import mercator
 from trailweave.functions.sql import named, one_of, struct
 from trailweave.functions.tags import DENIALS, MODES, NETWORK_LEVELS, NODE, RELATION, WAY
+from trailweave.operators.joins import lookup
 from trailweave.operators.mapping import ANY_VALUE, TagFilter, map_tags
-from trailweave.operators.skew import lookup
 from trailweave.sources.schemas import HIGHWAY_TAGS, SCHEMAS
 
 # The ways that matter to cyclists: rideable road classes, and any road that is a roundabout.
@@ -62,27 +62,29 @@ def project_mercator(nodes: DataFrame) -> DataFrame:
     )
 
 
-def trace_elements(
-    ways: DataFrame, nodes: DataFrame, entries: DataFrame | None = None, also: str | None = None
+def trace_ways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``member_type, osm_id`` of each way with its ``geometry``, or the ``reason`` it has none."""
+    return _trace_paths(ways.selectExpr(*_WAY_PATH), nodes)
+
+
+def trace_members(
+    entries: DataFrame, ways: DataFrame, nodes: DataFrame, also: str = "false"
 ) -> DataFrame:
-    """``member_type, osm_id`` with the ``geometry``, or with the ``reason`` why there is none.
+    """Like ``trace_ways``, for the ways and nodes that entries name and ways that meet ``also``.
 
-    Without ``entries``, all ways are traced. With them, the ways and nodes that they name are,
-    each once, and the ways that meet the condition ``also``. A node counts as a path of one
-    vertex, so the nodes, by far the largest table, are joined a single time for all of these.
+    Each is traced once, however many routes use it. A node counts as a path of one vertex, so the
+    nodes, by far the largest table, are joined a single time.
     """
-    if entries is None:
-        return _trace_paths(ways.selectExpr(*_WAY_PATH), nodes)
     listed = entries.selectExpr("member_type", "osm_id AS id").distinct()
     marked = ways.join(listed.where(f"member_type = {WAY}"), "id", "left")
-    wanted = marked.where(f"member_type IS NOT NULL OR {also or 'false'}")
+    wanted = marked.where(f"member_type IS NOT NULL OR {also}")
     points = listed.where(f"member_type = {NODE}").selectExpr("*", "array(id)")
     return _trace_paths(wanted.selectExpr(*_WAY_PATH).union(points), nodes)
 
 
 def assemble_way_geometry(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """``osm_id, geometry`` of every way with two nodes or more, all of them usable."""
-    return trace_elements(ways, nodes).where("reason IS NULL").select("osm_id", "geometry")
+    return trace_ways(ways, nodes).where("reason IS NULL").select("osm_id", "geometry")
 
 
 def locate_highways(ways: DataFrame, traced: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def locate_highways(ways: DataFrame, traced: DataFrame) -> DataFrame:
 
 def trace_highways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """``locate_highways`` for an import of highways alone."""
-    return locate_highways(ways, trace_elements(ways.where(HIGHWAY_FILTER.condition()), nodes))
+    return locate_highways(ways, trace_ways(ways.where(HIGHWAY_FILTER.condition()), nodes))
 
 
 def extract_highways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def locate_members(entries: DataFrame, traced: DataFrame) -> DataFrame:
 def extract_route_members(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
     """The member table of an extract. An entry listed twice gives two rows."""
     entries = route_entries(relations)
-    return locate_members(entries, trace_elements(ways, nodes, entries))
+    return locate_members(entries, trace_members(entries, ways, nodes))
 
 
 def integrity_problems(nodes: DataFrame, ways: DataFrame, relations: DataFrame) -> DataFrame:

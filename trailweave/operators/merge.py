@@ -16,7 +16,7 @@ from trailweave.functions.geometry import end_points, first_vertex, last_vertex
 from trailweave.functions.sql import named, struct
 from trailweave.functions.tiling import z_order
 from trailweave.kernels.chains import stitch_block
-from trailweave.operators.skew import count_blocks, in_blocks
+from trailweave.operators.blocks import count_blocks, in_blocks
 from trailweave.sources.scratch import Snapshot, snapshot
 
 # A piece counts as one block row, plus one for every eight vertices that it carries.
@@ -98,7 +98,7 @@ def _stitch(pieces: DataFrame, weight: int) -> DataFrame:
     """Join pieces block by block until none has an open joint."""
     finished = []
     for number in count():
-        blocks = count_blocks(pieces, weight, use_all_cores=number == 0)
+        blocks = count_blocks(pieces.sparkSession, weight, use_all_cores=number == 0)
         chains = in_blocks(pieces, blocks, *_block_order(number))
         chains = chains.mapInArrow(stitch_block, pieces.schema)
         if blocks == 1:

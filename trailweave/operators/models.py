@@ -14,8 +14,8 @@ from trailweave.functions.geometry import box, end_points, is_sound, length
 from trailweave.functions.sql import named
 from trailweave.functions.tags import CYCLEWAY_COLUMNS, NETWORK_LEVELS, WAY, cycleway_meaning
 from trailweave.operators.facilities import IS_CYCLEWAY
+from trailweave.operators.joins import lookup
 from trailweave.operators.routes import with_network_level
-from trailweave.operators.skew import lookup
 from trailweave.session import concurrently
 from trailweave.sources.schemas import HIGHWAY_TAGS
 from trailweave.sources.scratch import snapshot

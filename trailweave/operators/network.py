@@ -10,7 +10,7 @@ from trailweave.functions.tags import AGAINST, ALONG
 from trailweave.functions.tiling import z_order
 from trailweave.operators.facilities import IS_CYCLEWAY, with_layer_fields
 from trailweave.operators.graphs import connected_components
-from trailweave.operators.skew import lookup
+from trailweave.operators.joins import lookup
 from trailweave.sources.scratch import snapshot
 
 

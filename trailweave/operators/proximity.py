@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from trailweave.functions import geometry
 from trailweave.functions.sql import literal, named, struct
 from trailweave.operators.grid import cover_segments, explode_segments, locate_points
+from trailweave.operators.joins import spread_join
 from trailweave.operators.shapes import distinct_shapes, shape_owners
-from trailweave.operators.skew import spread_join
 from trailweave.session import concurrently
 from trailweave.sources.scratch import snapshot
 

@@ -10,13 +10,14 @@ from trailweave.functions.geometry import end_points
 from trailweave.functions.sql import named
 from trailweave.functions.tags import NODE, RELATION, WAY
 from trailweave.layers import ROUTE_FIELDS
-from trailweave.operators.changes import as_images, drop_noop_changes, keep_keys, new_rows, upsert
+from trailweave.operators.changes import as_images, drop_noop_changes, new_rows, upsert
 from trailweave.operators.importing import (
     extract_highways,
     locate_members,
     route_entries,
-    trace_elements,
+    trace_members,
 )
+from trailweave.operators.joins import keep_keys
 from trailweave.operators.routes import drawn_route_ways, merge_routes
 from trailweave.sources.schemas import MEMBER_KEY
 from trailweave.sources.scratch import Snapshot, key_bytes, key_set, snapshot
@@ -86,7 +87,7 @@ def reimport_members(
     entries = snapshot(reached_only(route_entries(relations)))
     ways = keep_keys(ways, entries.where(f"member_type = {WAY}").keys("osm_id AS id"))
     ways, nodes = _with_their_nodes(ways.drop("tags"), nodes, entries)
-    after = locate_members(entries.frame, trace_elements(ways, nodes, entries.frame))
+    after = locate_members(entries.frame, trace_members(entries.frame, ways, nodes))
     return drop_noop_changes(as_images(reached_only(members), after), MEMBER_KEY)
 
 

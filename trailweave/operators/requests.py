@@ -7,7 +7,7 @@ from trailweave.functions.geometry import widen
 from trailweave.functions.sql import INFINITY, literal, named, one_of, struct
 from trailweave.layers import LAYERS, Layer
 from trailweave.operators.grid import join_boxes, locate_points
-from trailweave.operators.skew import lookup
+from trailweave.operators.joins import lookup
 from trailweave.operators.windows import Window
 from trailweave.sources.scratch import snapshot
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from trailweave.functions.geometry import is_sound, shape_digest, steps, undirected, without_repeats
 from trailweave.functions.sql import named
-from trailweave.operators.changes import keep_keys
 from trailweave.operators.grid import explode_segments
-from trailweave.operators.skew import lookup
+from trailweave.operators.joins import keep_keys, lookup
 from trailweave.sources.scratch import key_bytes, key_set, snapshot
 
 

@@ -8,7 +8,7 @@ many routes use proposes hardly any pairs.
 from pyspark.sql import DataFrame
 
 from trailweave.functions.sql import literal, named, struct
-from trailweave.operators.skew import lookup, spread_join
+from trailweave.operators.joins import lookup, spread_join
 from trailweave.sources.scratch import snapshot
 
 # Ways are ordered in classes, by the magnitude of their use count and then by one of this many

@@ -10,7 +10,7 @@ from trailweave.functions.geometry import shape_digest
 from trailweave.functions.mercator import HALF_WORLD
 from trailweave.functions.sql import computed_once, literal, named
 from trailweave.layers import Layer
-from trailweave.operators.changes import keep_keys
+from trailweave.operators.joins import keep_keys
 from trailweave.operators.shapes import distinct_shapes
 from trailweave.operators.windows import Window, filter_bbox, select_zoom
 

@@ -95,7 +95,7 @@ def store_imports(draft: Draft, nodes: DataFrame, ways: DataFrame, relations: Da
     if all(table in draft for table in (catalog.HIGHWAYS, catalog.REJECTED_WAYS, catalog.MEMBERS)):
         return
     entries, is_highway = importing.route_entries(relations), importing.HIGHWAY_FILTER.condition()
-    traced = snapshot(importing.trace_elements(ways, nodes, entries, also=is_highway)).frame
+    traced = snapshot(importing.trace_members(entries, ways, nodes, also=is_highway)).frame
     concurrently(
         draft.spark,
         lambda: _store_located_highways(draft, importing.locate_highways(ways, traced)),

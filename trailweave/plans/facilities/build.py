@@ -6,7 +6,7 @@ from trailweave.functions.geometry import is_sound
 from trailweave.functions.tiling import pixel_size
 from trailweave.layers import FACILITY_FIELDS
 from trailweave.operators import facilities, generalize
-from trailweave.operators.changes import drop_keys
+from trailweave.operators.joins import drop_keys
 from trailweave.operators.merge import merge_lines
 from trailweave.plans import catalog
 from trailweave.session import concurrently

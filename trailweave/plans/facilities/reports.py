@@ -6,8 +6,8 @@ from trailweave.functions.geometry import is_sound
 from trailweave.functions.sql import labels_where, named, one_of
 from trailweave.functions.tags import FOOT_CLASSES
 from trailweave.operators import facilities
+from trailweave.operators.clipping import length_per_tile
 from trailweave.operators.proximity import match_parallel
-from trailweave.operators.vector_tiles import length_per_tile
 from trailweave.sources.inputs import read_inputs
 
 # Classes of way that carry no motor traffic, so a cycleway is not their side path.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.tags import WAY
 from trailweave.operators import changes, shapes
-from trailweave.operators.changes import MEMBER_CONTENT, MEMBER_FEED, drop_keys, keep_keys
+from trailweave.operators.changes import MEMBER_CONTENT, MEMBER_FEED
+from trailweave.operators.joins import drop_keys, keep_keys
 from trailweave.operators.refresh import refresh_routes
 from trailweave.operators.routes import route_lines
 from trailweave.session import concurrently

@@ -8,8 +8,8 @@ from trailweave.functions.sql import named
 from trailweave.functions.tags import LINE_LEVEL
 from trailweave.operators.facilities import HAS_FACILITY, IS_CYCLEWAY, with_side_columns
 from trailweave.operators.generalize import build_pyramid
+from trailweave.operators.joins import lookup
 from trailweave.operators.routes import eligible_members, pick_best, route_lines
-from trailweave.operators.skew import lookup
 from trailweave.sources.inputs import read_input, read_inputs
 
 

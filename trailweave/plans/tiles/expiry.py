@@ -6,9 +6,10 @@ from trailweave.functions.geometry import end_points
 from trailweave.functions.sql import named
 from trailweave.layers import FACILITY, ROUTE, ROUTE_FIELDS, TILE_ZOOMS
 from trailweave.operators import changes, tiles
-from trailweave.operators.changes import HIGHWAY_FEED, keep_keys
+from trailweave.operators.changes import HIGHWAY_FEED
 from trailweave.operators.facilities import highway_features
 from trailweave.operators.generalize import build_pyramid
+from trailweave.operators.joins import keep_keys
 from trailweave.plans import catalog
 from trailweave.plans.routes.changes import line_changes
 from trailweave.sources.inputs import read_inputs

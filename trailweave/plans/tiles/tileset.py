@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.layers import FACILITY, LAYERS, MAX_TILE_ZOOM, ROUTE, TILE_ZOOMS, Layer
 from trailweave.operators import tiles
+from trailweave.operators.clipping import vector_tiles
 from trailweave.operators.facilities import facility_features
 from trailweave.operators.generalize import build_pyramid
 from trailweave.operators.routes import route_lines
-from trailweave.operators.vector_tiles import vector_tiles
 from trailweave.plans import catalog
 from trailweave.plans.extract import imports
 from trailweave.plans.facilities.build import store_highway_facilities

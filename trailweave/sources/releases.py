@@ -10,6 +10,7 @@ replaced keys and their new rows, and the table is read as ``base ANTI JOIN keys
 Once the keys outgrow the broadcast limit, the patch is folded into a new base.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -22,6 +23,8 @@ from trailweave.sources import files
 from trailweave.sources.schemas import ddl
 from trailweave.sources.scratch import Snapshot, key_set, new_folder, write_measured
 
+_log = logging.getLogger(__name__)
+
 # Sorted tables get small row groups, so that a window or tile skips most of a file.
 _SORTED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
@@ -51,7 +54,10 @@ class Table:
 
 
 class Release:
-    """The tables that an output folder published last. Number 0 means none yet."""
+    """The tables that an output folder published last. Number 0 means none yet.
+
+    ``build`` is the number of the last release that was written from scratch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -185,9 +191,11 @@ class Draft(Release):
         self._entries[name] = {"path": path}
 
     def commit(self) -> None:
-        if self._entries != self._published:
+        written = [name for name, it in self._entries.items() if it != self._published.get(name)]
+        if written:
             listing = {"build": self.build, "entries": self._entries}
             files.create_json(self.spark, self._listing_path(self.number), listing)
+            _log.info("release %d of %s has new %s", self.number, self.folder, ", ".join(written))
 
     def _new_path(self, name: str) -> str:
         return f"{self._data}/{name}-{uuid4().hex[:12]}"

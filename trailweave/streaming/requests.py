@@ -1,7 +1,5 @@
 """Watching the stream of map requests."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.sql import hour_start, literal, named
@@ -61,7 +59,7 @@ def stale_requests_stream(spark: SparkSession, source: str, output: str | None =
 
 
 def _match_arrivals(draft: Draft, batch: DataFrame) -> None:
-    """Match new requests with all edits, and earlier requests with new edits.
+    """Match new requests with all edits and earlier requests with new edits, and log the new rows.
 
     A replay logs its rows twice and finds the same matches again, which replace themselves.
     """
@@ -71,30 +69,35 @@ def _match_arrivals(draft: Draft, batch: DataFrame) -> None:
         first_change="string(min(date(edit.changed_at)))",
         last_receipt="string(max(edit.day))",
     )
-    first_request, first_change, last_receipt = (
-        f"date({literal(arrived.measures[name])})"
-        for name in ("first_request", "first_change", "last_receipt")
-    )
-    new = {
-        kind: arrived.frame.where(f"{kind} IS NOT NULL").select(f"{kind}.*")
-        for kind in ("request", "edit")
-    }
-    logs = {kind: f"{draft.folder}/{kind}_log" for kind in new}
-
-    def earlier(kind: str, days: str) -> DataFrame:
-        return draft.spark.read.schema(new[kind].schema).parquet(logs[kind]).where(days)
-
-    pairings = [(new["request"], new["edit"])]
-    if all(files.exists(draft.spark, log) for log in logs.values()):
+    requests = arrived.frame.where("request IS NOT NULL").select("request.*")
+    edits = arrived.frame.where("edit IS NOT NULL").select("edit.*")
+    request_log, edit_log = f"{draft.folder}/request_log", f"{draft.folder}/edit_log"
+
+    def day(measure: str) -> str:
+        return f"date({literal(arrived.measures[measure])})"
+
+    pairings = [(requests, edits)]
+    if files.exists(draft.spark, request_log) and files.exists(draft.spark, edit_log):
+        old_requests = draft.spark.read.schema(requests.schema).parquet(request_log)
+        old_edits = draft.spark.read.schema(edits.schema).parquet(edit_log)
+        while_new_edits_ran = f"day BETWEEN {day('first_change')} AND {day('last_receipt')}"
         pairings = [
-            (new["request"], new["edit"].union(earlier("edit", f"day >= {first_request}"))),
-            (earlier("request", f"day BETWEEN {first_change} AND {last_receipt}"), new["edit"]),
+            (requests, edits.union(old_edits.where(f"day >= {day('first_request')}"))),
+            (old_requests.where(while_new_edits_ran), edits),
         ]
 
     def publish_matches() -> None:
-        for requests, edits in pairings:
-            matches = snapshot(stale_answers(requests, edits))
+        for pairing in pairings:
+            matches = snapshot(stale_answers(*pairing))
             draft.replace(catalog.STALE_REQUESTS, matches, matches.frame)
 
-    appends = [partial(new[kind].write.parquet, logs[kind], "append", "day") for kind in new]
-    concurrently(draft.spark, publish_matches, *appends)
+    concurrently(
+        draft.spark,
+        publish_matches,
+        lambda: _append_by_day(requests, request_log),
+        lambda: _append_by_day(edits, edit_log),
+    )
+
+
+def _append_by_day(rows: DataFrame, log: str) -> None:
+    rows.hint("rebalance", "day").write.parquet(log, mode="append", partitionBy="day")
