@@ -2,11 +2,15 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from tests.graph_models import distances_to, least_of_strong_component
-from trailweave.operators import graphs
+from trailweave.operators import paths
+from trailweave.operators.components import condense, connected_components
+from trailweave.operators.paths import reachable_pairs, shortest_distances
+from trailweave.settings import BLOCK_ROWS
 
 POINT = "struct<x:double,y:double>"
 
@@ -26,7 +30,7 @@ def test_components_need_no_locality(cramped):
     star = [(nodes[150], node, 0.0) for node in nodes[150:250]]
     edges = path + star + [(*chance.sample(nodes[250:], 2), 0.0) for _ in range(25)]
 
-    labels = graphs.connected_components(edge_frame(cramped, edges).selectExpr("*", "0L AS place"))
+    labels = connected_components(edge_frame(cramped, edges).selectExpr("*", "0L AS place"))
     expected = least_of_strong_component(edges + [(b, a, 0.0) for a, b, _ in reversed(edges)])
     assert dict(labels.collect()) == expected
 
@@ -39,17 +43,32 @@ def test_shortest_distances_cross_blocks_and_a_hub_that_fills_several(cramped):
     goals = [(nodes[5], 0.0), (nodes[6], 0.0)]
     goals = cramped.createDataFrame(goals, f"node {POINT}, distance double")
 
-    found = graphs.shortest_distances(edge_frame(cramped, edges), goals)
+    found = shortest_distances(edge_frame(cramped, edges), goals)
     assert dict(found.collect()) == pytest.approx(distances_to(edges, set(nodes[5:7])))
 
 
+def test_a_winding_road_takes_far_fewer_passes_than_it_crosses_block_borders(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS.key, "2000")
+    road = [(50.0 * x, 50.0 * y) for x in range(80) for y in range(80)[:: 1 if x % 2 else -1]]
+    edges = [(a, b, 1.0) for a, b in zip(road[1:], road)]
+    edges += [(b, a, 1.0) for a, b, _ in edges[:3000]]
+    goal = session.createDataFrame([(road[0], 0.0)], f"node {POINT}, distance double")
+    cut_into_blocks = Mock(wraps=paths.blocks_by_source)
+    monkeypatch.setattr(paths, "blocks_by_source", cut_into_blocks)
+
+    found = shortest_distances(edge_frame(session, edges), goal)
+    assert dict(found.collect()) == {point: steps for steps, point in enumerate(road)}
+    assert cut_into_blocks.call_count < 15
+
+
 def test_a_cycle_that_no_block_contains_is_still_one_area(cramped):
     ring = [(100.0 * i, 0.0) for i in range(70)]
     tail = [(100.0 * i, 5000.0) for i in range(30)]
     edges = [(a, b, 0.0) for a, b in zip(ring, ring[1:] + ring[:1])]
     edges += [(a, b, 0.0) for a, b in zip(ring[:1] + tail, tail)] + [(tail[9], tail[5], 0.0)]
 
-    condensed = graphs.condense(edge_frame(cramped, edges)).collect()
+    condensed = condense(edge_frame(cramped, edges)).collect()
     roots = least_of_strong_component(edges)
     sizes = {row.source: row.points for row in condensed if row.source == row.target}
     assert sizes == Counter(roots.values())
@@ -59,7 +78,7 @@ def test_a_cycle_that_no_block_contains_is_still_one_area(cramped):
 
 def test_reachable_pairs_have_their_least_depth(spark):
     links = [(i, i + 1, 1) for i in range(20)] + [(20, 3, 1), (2, 9, 1), (30, 30, 1)]
-    pairs = graphs.reachable_pairs(
+    pairs = reachable_pairs(
         spark.createDataFrame([link[:2] for link in links * 2], "source bigint, target bigint")
     )
     expected = {}

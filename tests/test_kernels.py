@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.graph_models import distances_to, least_of_strong_component
 from tests.support import line, points
-from trailweave.kernels.graphs import label_connected, label_cycles, relax
+from trailweave.kernels.graphs import bypass_inner_nodes, label_connected, label_cycles, relax
 from trailweave.kernels.simplify import Stage, cascade
 
 thorough = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -83,3 +83,20 @@ def test_relaxing_a_whole_graph_gives_shortest_distances(edges, goals):
 
     expected = {node: it for node, it in distances_to(edges, goals).items() if node not in goals}
     assert {row["source"]["id"]: row["source_distance"] for row in result} == expected
+
+
+@thorough
+@given(edge_lists, st.sets(nodes))
+def test_shortcuts_keep_the_distances_between_kept_nodes(edges, kept):
+    columns = {"cost": [float(cost) for *_, cost in edges]}
+    for i, end in enumerate(["source", "target"]):
+        columns[f"{end}_distance"] = [float(edge[i]) for edge in edges]
+        columns[f"{end}_is_kept"] = [edge[i] in kept for edge in edges]
+    rows = bypass_inner_nodes(pa.table(edge_batch(edges, **columns))).to_pylist()
+    shortcuts = [(row["source"]["id"], row["target"]["id"], row["cost"]) for row in rows]
+
+    assert len(shortcuts) <= len(edges)
+    assert all(row["target_distance"] == row["target"]["id"] for row in rows)
+    for goal in kept:
+        before, after = distances_to(edges, {goal}), distances_to(shortcuts, {goal})
+        assert [after.get(node) for node in kept] == [before.get(node) for node in kept]

@@ -1,7 +1,9 @@
 """Graph searches within one block of edges. Nodes are structs of numbers."""
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +76,39 @@ def relax(batches: Iterable[pa.RecordBatch], floor: float) -> Iterator[pa.Record
     yield pa.record_batch(columns, edges.column_names)
 
 
+def bypass_inner_nodes(block: pa.Table) -> pa.Table:
+    """Replace nodes by shortcuts between their neighbours, wherever that adds no edges.
+
+    Distances between the nodes marked in ``source_is_kept`` and ``target_is_kept`` stay the same.
+    """
+    edges = whole_block(block.to_batches())
+    nodes, source, target = _number_nodes(edges)
+    is_kept, known = np.zeros(len(nodes), bool), np.zeros(len(nodes))
+    for end, index in (("source", source), ("target", target)):
+        is_kept[index] = edges[f"{end}_is_kept"].to_numpy(zero_copy_only=False)
+        known[index] = edges[f"{end}_distance"].to_numpy()
+    onward, back = defaultdict(dict), defaultdict(dict)
+
+    def link(start: int, end: int, cost: float) -> None:
+        if start != end and cost < onward[start].get(end, np.inf):
+            onward[start][end] = back[end][start] = cost
+
+    for edge in zip(source.tolist(), target.tolist(), edges["cost"].to_numpy().tolist()):
+        link(*edge)
+    for node in np.flatnonzero(~is_kept).tolist():
+        if len(back[node]) * len(onward[node]) <= len(back[node]) + len(onward[node]):
+            before = {start: onward[start].pop(node) for start in back.pop(node)}
+            after = {end: back[end].pop(node) for end in onward.pop(node)}
+            for start, end in product(before, after):
+                link(start, end, before[start] + after[end])
+
+    left = [(start, end, cost) for start, ends in onward.items() for end, cost in ends.items()]
+    start, end, cost = np.array(left).reshape(-1, 3).T
+    start, end = start.astype(int), end.astype(int)
+    columns = [nodes.take(start), nodes.take(end), cost, known[start], known[end]]
+    return pa.table(columns, ["source", "target", "cost", "source_distance", "target_distance"])
+
+
 def _number_nodes(edges: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
     """The distinct nodes in ascending order, and each edge's ends as indexes into them."""
     ends = pa.concat_arrays([edges["source"], edges["target"].cast(edges["source"].type)])

@@ -1,25 +1,24 @@
-"""Graph algorithms for road networks, whose paths are far too long for one shuffle per hop.
+"""Components of road networks, whose paths are far too long for one shuffle per hop.
 
 Edges are cut into blocks of neighbours, a task solves its block exactly, and only what crosses
 block borders is left for the next pass. Nodes are structs of numbers, named ``source`` and
 ``target`` on an edge.
 """
 
-import math
 from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailweave.functions.sql import INFINITY, named
-from trailweave.functions.tiling import z_order
-from trailweave.kernels.graphs import label_connected, label_cycles, relax
+from trailweave.functions.sql import named
+from trailweave.kernels.graphs import label_connected, label_cycles
 from trailweave.operators.blocks import count_blocks, in_blocks
-from trailweave.operators.joins import drop_keys, keep_keys, lookup
+from trailweave.operators.joins import keep_keys, lookup
+from trailweave.operators.paths import blocks_by_source, shortest_distances
 from trailweave.session import concurrently
 from trailweave.settings import BLOCK_ROWS
-from trailweave.sources.scratch import Snapshot, snapshot, spill
+from trailweave.sources.scratch import snapshot, spill
 
 # A pass that leaves more than this share of the open edges has stalled.
 _STALLED_SHARE = 0.9
@@ -53,31 +52,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(descend, reversed(levels))
 
 
-def shortest_distances(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """``node, distance`` for every point that can reach a goal along edges with a ``cost``.
-
-    ``goals`` has one row per ``node``, with the ``distance`` still to go from there. Each pass
-    runs Dijkstra's algorithm in every block, drops the edges that no find in another block could
-    make useful, and hands the new distances across the borders.
-    """
-    unknown = f"{INFINITY} AS source_distance", f"{INFINITY} AS target_distance"
-    remaining = _with_distances(edges.selectExpr("source", "target", "cost", *unknown), goals)
-    found = [goals]
-    while (floor := remaining.measures["next_distance"]) is not None:
-        blocks = count_blocks(edges.sparkSession, remaining.rows, use_all_cores=len(found) == 1)
-        ordered = _blocks_by_source(remaining.frame, blocks).sortWithinPartitions("place", "source")
-        relaxed = ordered.drop("place").mapInArrow(
-            partial(relax, floor=floor if blocks > 1 else math.inf), remaining.frame.schema
-        )
-        relaxed = spill(relaxed).frame if blocks > 1 else relaxed
-        closer = relaxed.where("target IS NULL").groupBy("source").min("source_distance")
-        found.append(closer.toDF("node", "distance"))
-        if blocks == 1:
-            break
-        remaining = _with_distances(relaxed.where("target IS NOT NULL"), found[-1])
-    return reduce(DataFrame.union, found).groupBy("node").agg(*named(distance="min(distance)"))
-
-
 def condense(edges: DataFrame) -> DataFrame:
     """Shrink each strongly connected set of points to its least point.
 
@@ -103,33 +77,6 @@ def condense(edges: DataFrame) -> DataFrame:
             graph, size = _spill_graph(_contract(graph, _split_at_pivots(graph, number)))
 
 
-def reachable_pairs(links: DataFrame) -> DataFrame:
-    """``source, target, depth`` for every pair joined by links; depth is the fewest needed.
-
-    Each pass extends the pairs at the greatest depth so far by all known pairs, which doubles
-    the depth covered.
-    """
-    depth = 1
-    known = spill(links.distinct().selectExpr("*", "1 AS depth"), deepest="count(1)")
-    while known.measures["deepest"]:
-        longest = known.frame.where(f"depth = {depth}").selectExpr("source", "target AS via")
-        extended = (
-            longest.join(known.frame.withColumnRenamed("source", "via"), "via")
-            .groupBy("source", "target")
-            .agg(*named(depth=f"min(depth) + {depth}"))
-        )
-        depth *= 2
-        new = drop_keys(extended, known.frame.select("source", "target"))
-        known = spill(known.frame.union(new), deepest=f"count_if(depth = {depth})")
-    return known.frame
-
-
-def _blocks_by_source(edges: DataFrame, blocks: int) -> DataFrame:
-    """Blocks of nearby edges between points. Only a hub's edges can span several of them."""
-    placed = edges.selectExpr("*", f"{z_order('source.x', 'source.y')} AS place")
-    return in_blocks(placed, blocks, "place", "source", "target")
-
-
 def _edges_between_labels(gathered: DataFrame, seed: int) -> DataFrame:
     """Tie together the labels of each node.
 
@@ -146,17 +93,6 @@ def _edges_between_labels(gathered: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _with_distances(edges: DataFrame, distances: DataFrame) -> Snapshot:
-    """Enter distances at both ends of the edges, and measure the least one still to be found."""
-    columns = edges.columns
-    for end in ("source", "target"):
-        edges = lookup(edges, distances.toDF(end, "distance"), [end], "left")
-        edges = edges.withColumn(f"{end}_distance", F.least(f"{end}_distance", "distance"))
-        edges = edges.selectExpr(*columns)
-    offer = "target_distance + cost"
-    return spill(edges, next_distance=f"min(IF({offer} < source_distance, {offer}, NULL))")
-
-
 def _spill_graph(graph: DataFrame) -> tuple[DataFrame, int]:
     """The stored graph and its number of open edges: those that may still lie on a cycle."""
     stored = spill(graph, open_edges="count_if(is_open)")
@@ -179,7 +115,7 @@ def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
 def _cycles_within_blocks(graph: DataFrame, blocks: int) -> DataFrame:
     edges = graph.where("is_open").select("source", "target")
     schema = edges.toDF("node", "label").schema
-    labels = _blocks_by_source(edges, blocks).mapInArrow(label_cycles, schema)
+    labels = blocks_by_source(edges, blocks).mapInArrow(label_cycles, schema)
     return labels.groupBy("node").agg(*named(label="min(label)", zone="NULL"))
 
 

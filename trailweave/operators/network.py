@@ -8,8 +8,8 @@ from trailweave.functions.geometry import is_sound, length, without_repeats
 from trailweave.functions.sql import named, struct
 from trailweave.functions.tags import AGAINST, ALONG
 from trailweave.functions.tiling import z_order
+from trailweave.operators.components import connected_components
 from trailweave.operators.facilities import IS_CYCLEWAY, with_layer_fields
-from trailweave.operators.graphs import connected_components
 from trailweave.operators.joins import lookup
 from trailweave.sources.scratch import snapshot
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.geometry import length
 from trailweave.functions.sql import named
+from trailweave.operators.components import condense
 from trailweave.operators.facilities import highway_features
-from trailweave.operators.graphs import condense, shortest_distances
 from trailweave.operators.joins import keep_keys, lookup
 from trailweave.operators.network import as_graph, directed_edges, label_touching_ways
+from trailweave.operators.paths import shortest_distances
 from trailweave.operators.routes import eligible_members
 from trailweave.plans import catalog
 from trailweave.sources.inputs import read_input, read_inputs

@@ -7,9 +7,9 @@ from trailweave.functions.sql import named, one_of
 from trailweave.functions.tags import NODE, RELATION, WAY
 from trailweave.layers import ROUTE_FIELDS
 from trailweave.operators import proximity
-from trailweave.operators.graphs import reachable_pairs
 from trailweave.operators.joins import lookup
 from trailweave.operators.network import label_touching_ways
+from trailweave.operators.paths import reachable_pairs
 from trailweave.operators.routes import eligible_members, overlay_modes, route_lines
 from trailweave.operators.similarity import similar_routes
 from trailweave.sources.inputs import read_input, read_inputs
