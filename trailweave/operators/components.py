@@ -116,7 +116,8 @@ def _cycles_within_blocks(graph: DataFrame, blocks: int) -> DataFrame:
     edges = graph.where("is_open").select("source", "target")
     schema = edges.toDF("node", "label").schema
     labels = blocks_by_source(edges, blocks).mapInArrow(label_cycles, schema)
-    return labels.groupBy("node").agg(*named(label="min(label)", zone="NULL"))
+    # Block borders are sampled, so the labels are stored to be the same for both ends of an edge.
+    return snapshot(labels.groupBy("node").agg(*named(label="min(label)", zone="NULL"))).frame
 
 
 def _dead_ends(graph: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ _ROAD_TAGS = [tag for tag in HIGHWAY_TAGS if tag not in CYCLEWAY_COLUMNS]
 # Ever narrower groups of similar roads, and how many roads' worth of trust each puts in the last.
 _PEER_GROUPS = ([], ["highway"], ["highway", "neighbours"], [*_ROAD_TAGS, "neighbours"])
 _PRIOR_WEIGHT = 20
+_SCORE_BINS = 10_000
 
 _LOCAL_LEVEL = max(NETWORK_LEVELS.values())
 _ROUTE_FEATURES = {
@@ -111,14 +112,19 @@ def suggest_levels(members: DataFrame) -> DataFrame:
 
 def score_quality(scores: DataFrame) -> DataFrame:
     """One row on facility scores: the area under the ROC curve, and mean score against truth."""
-    # At most 10,001 bins, so the window over all of them is small.
-    bins = scores.groupBy(*named(bin="int(score * 10000)")).agg(
+    bins = scores.groupBy(*named(bin=f"int(score * {_SCORE_BINS})")).agg(
         *named(yes="count_if(has_facility)", no="count_if(NOT has_facility)", total="sum(score)")
     )
-    ranked = bins.selectExpr("*", "sum(no) OVER (ORDER BY bin) - no / 2 AS outranked")
-    return ranked.selectExpr(
+    # Each true label outranks the false ones in lower bins, and half of those in its own.
+    pairs_in_order = """aggregate(
+        sort_array(collect_list(struct(bin, yes, no))),
+        struct(0D AS pairs, 0D AS below),
+        (so_far, next) -> struct(
+            so_far.pairs + next.yes * (so_far.below + next.no / 2) AS pairs,
+            so_far.below + next.no AS below)).pairs"""
+    return bins.selectExpr(
         "coalesce(sum(yes + no), 0) AS way_count",
-        "try_divide(sum(yes * outranked), double(sum(yes)) * sum(no)) AS area_under_roc",
+        f"try_divide({pairs_in_order}, double(sum(yes)) * sum(no)) AS area_under_roc",
         "sum(total) / sum(yes + no) AS mean_score",
         "sum(yes) / sum(yes + no) AS true_share",
     )

@@ -32,6 +32,8 @@ def refresh_routes(lines: DataFrame, members: DataFrame, edits: Snapshot) -> Dat
     images: their keys leave the member table and the new ones among them enter it.
     """
     changed = snapshot(_changed_route_ways(members, edits))
+    if not changed.rows:
+        return as_images(lines, lines).limit(0)
     touched = _line_ends(changed.frame)
     affected = snapshot(
         _lines_through(lines, touched, 2 * changed.rows), ways="coalesce(sum(size(way_ids)), 0)"
@@ -116,7 +118,7 @@ def _lines_through(lines: DataFrame, places: DataFrame, place_count: int) -> Dat
     vertices = lines.selectExpr("line_id", *ROUTE_FIELDS, "explode(geometry) AS point")
     wanted = key_set(places.selectExpr(digest), key_bytes(place_count))
     hits = keep_keys(vertices.selectExpr("line_id", digest), wanted)
-    return keep_keys(lines, snapshot(hits.select("line_id").distinct()).keys("line_id"))
+    return keep_keys(lines, snapshot(hits.select("line_id")).keys("line_id"))
 
 
 def _with_their_nodes(

@@ -17,6 +17,12 @@ from trailweave.sources.releases import Draft, publish
 LINE_COLUMNS = ("line_id", "way_ids", "geometry", *ROUTE_FIELDS)
 
 
+def main_members(spark: SparkSession, source: str) -> DataFrame:
+    """List the memberships that compete for a place on the map, each with its network level."""
+    eligible = routes.eligible_members(read_input(spark, source, "route_members"))
+    return eligible.dropDuplicates(list(catalog.MEMBERS.key))
+
+
 def best_route_per_way(spark: SparkSession, source: str) -> DataFrame:
     """Pick the most important bicycle route and hiking route on each way."""
     return routes.best_route_per_way(read_input(spark, source, "route_members"))

@@ -17,6 +17,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a small folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -47,9 +52,13 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"another writer has already created {path}")
 
 
-def delete_on_exit(spark: SparkSession, path: str) -> None:
-    system, location = _resolve(spark, path)
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name, which is deleted again when Spark exits."""
+    folder = f"{parent}/temporary-{uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -57,8 +66,8 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     facts = []
     for path in paths:
         system, location = _resolve(spark, path)
-        status, summary = system.getFileStatus(location), system.getContentSummary(location)
-        facts.append((path, status.getModificationTime(), summary.getLength()))
+        modified = system.getFileStatus(location).getModificationTime()
+        facts.append((location.toString(), modified, size_of(spark, path)))
     return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
 

@@ -86,10 +86,8 @@ def spill(frame: DataFrame, **measures: str) -> Snapshot:
     Loops of joins need this. A checkpoint inherits the size estimate of its plan, which grows
     without bound from pass to pass, while a table reports its true size.
     """
-    path = new_folder(frame.sparkSession, "spill")
-    written = write_measured(frame, path, **measures)
-    files.delete_on_exit(frame.sparkSession, path)
-    return written
+    folder = files.create_temporary_folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    return write_measured(frame, f"{folder}/rows", **measures)
 
 
 def write_measured(frame: DataFrame, path: str, **measures: str) -> Snapshot:

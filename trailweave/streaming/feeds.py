@@ -24,6 +24,8 @@ _STATE_DEFAULTS = {
 }
 _STARTING = threading.Lock()
 
+_STAGED_FILE_BYTES = 128 * 1024 * 1024
+
 
 def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
     """An input table as a stream of its files, once their schema has been checked."""
@@ -46,10 +48,12 @@ def read_in_batches(
     if files.is_folder(spark, path):
         per_batch = math.ceil(len(feed.inputFiles()) / batches)
         return _stream_files(spark, name, path, maxFilesPerTrigger=per_batch)
+    per_batch = math.ceil(files.size_of(spark, path) / batches / _STAGED_FILE_BYTES)
     staged = f"{staging}/{files.fingerprint(spark, path)}"
     if not files.exists(spark, f"{staged}/_SUCCESS"):
-        feed.repartitionByRange(batches, "received_at", "seq").write.parquet(staged, mode="append")
-    return _stream_files(spark, name, f"{staging}/*", maxFilesPerTrigger=1)
+        deliveries = feed.repartitionByRange(batches * per_batch, "received_at", "seq")
+        deliveries.write.parquet(staged, mode="append")
+    return _stream_files(spark, name, f"{staging}/*", maxFilesPerTrigger=per_batch)
 
 
 def each_batch(
