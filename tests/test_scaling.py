@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether the jobs hold up on large and skewed inputs."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -73,6 +74,14 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "trailweave-") in shared_folder(spark)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_joining_rows_to_their_own_aggregate_splits_a_hot_key(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -14,7 +14,10 @@ _SMALLEST_BLOCK = 4_000
 
 
 def count_blocks(spark: SparkSession, size: int, use_all_cores: bool) -> int:
-    """Into how many blocks ``size`` rows must be cut so that each fits a task's memory."""
+    """Into how many blocks ``size`` rows must be cut so that each fits a task's memory.
+
+    A first pass should ``use_all_cores``. Later ones do better with as few borders as possible.
+    """
     cores = spark.sparkContext.defaultParallelism if use_all_cores else 1
     return max(1, math.ceil(size / BLOCK_ROWS.of(spark)), min(cores, size // _SMALLEST_BLOCK))
 
