@@ -52,6 +52,13 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"another writer has already created {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _resolve(spark, new_path)[1]):
+        raise FileExistsError(f"cannot rename {path} to {new_path}")
+
+
 def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new, random name, which is deleted again when Spark exits."""
     folder = f"{parent}/temporary-{uuid4().hex}"
