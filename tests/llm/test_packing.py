@@ -60,8 +60,8 @@ def test_odd_rows_are_recovered_from_the_assembled_sequences(cramped, tokenizer,
     packed = pack_pieces(pieces, capacity=300)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
 
-    rows = packed.collect()
-    assert sorted(row[:5] for row in rows) == expected_pieces(library, with_ids(odd_documents()), 300)
+    rows, expected = packed.collect(), expected_pieces(library, with_ids(odd_documents()), 300)
+    assert sorted(row[:5] for row in rows) == expected
     for row in rows:
         sequence = sequences[row.sequence_id]
         assert sequence.token_ids[4 * row.offset :][: 4 * row.length] == row.token_ids
@@ -69,8 +69,8 @@ def test_odd_rows_are_recovered_from_the_assembled_sequences(cramped, tokenizer,
 
 
 def test_other_columns_are_carried_and_old_places_replaced(spark):
-    rows = with_clashing_columns(spark.range(2).selectExpr("id AS doc_id", "0 AS piece", "9 AS offset"))
-    packed = pack_pieces(rows.withColumn("length", rows["doc_id"] + 2), capacity=5)
+    rows = spark.range(2).selectExpr("id AS doc_id", "0 AS piece", "9 AS offset")
+    packed = pack_pieces(with_clashing_columns(rows).withColumn("length", rows["doc_id"] + 2), 5)
     found = packed.select("doc_id", "offset", "rank", "slice").collect()
     assert sorted(found) == [(0, 3, "rank", "slice"), (1, 0, "rank", "slice")]
 

@@ -58,7 +58,8 @@ def test_spliced_texts_match_brute_force(cramped, size, block):
     draw = random.Random(size)
     texts = ["".join(draw.choices("abcdé", k=300)) for _ in range(4)]
     for _ in range(60):
-        parts = (draw.choice(texts)[draw.randrange(100) :][: draw.randint(1, 2 * size)] for _ in "1234")
+        tails = (text[draw.randrange(100) :] for text in draw.choices(texts, k=4))
+        parts = (tail[: draw.randint(1, 2 * size)] for tail in tails)
         texts.append("".join(part + chr(draw.randrange(48, 122)) for part in parts))
     rows = list(enumerate([*texts, "x" * size, "y" * (size + 1)]))
     assert tuples(find_repeats(documents(cramped, rows), size, block)) == models.repeats(rows, size)
@@ -75,7 +76,8 @@ def test_odd_rows_and_a_passage_in_many_contexts_match_brute_force(spark):
 
 
 def test_removal_keeps_whole_characters_and_drops_only_emptied_documents(spark):
-    rows = [(1, "1é-passage-à1"), (2, "2©-passage-á2"), (3, "-passage-"), (4, None), (5, ""), (6, "é")]
+    rows = [(1, "1é-passage-à1"), (2, "2©-passage-á2"), (3, "-passage-")]
+    rows += [(4, None), (5, ""), (6, "é")]
     table = documents(spark, rows)
     cleaned = remove_repeats(table, min_bytes=8)
     assert cleaned.dtypes == table.dtypes

@@ -23,7 +23,8 @@ MEMBERS = [gzip.compress(record) for record in RECORDS]
 
 
 def pages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    return with_clashing_columns(table)
 
 
 def outline(archive: bytes) -> list:
@@ -58,7 +59,8 @@ def test_random_damage_costs_only_the_records_that_it_touches(units):
 
         entries = list(salvage(archive))
 
-        untouched = {it for it, a, b in zip(PAYLOADS, borders, borders[1:]) if b <= start or a >= stop}
+        places = zip(PAYLOADS, borders, borders[1:])
+        untouched = {payload for payload, first, end in places if end <= start or first >= stop}
         recovered = {entry.payload for entry in entries if not entry.problem}
         assert untouched <= recovered
         assert all(payload.endswith(tuple(PAYLOADS)) for payload in recovered)
@@ -90,7 +92,8 @@ def test_an_older_record_with_folded_fields_and_a_base_32_digest():
 
 def test_odd_pages_make_the_round_trip(spark, output):
     small, large, huge = "x" * 99, "é" * 50, "y" * (1 << 24)
-    rows = [(1, None, None), (2, "", ""), (3, "u", small), (4, "u", small), (9, "a b\r\nc: d", huge)]
+    rows = [(1, None, None), (2, "", ""), (3, "u", small), (4, "u", small)]
+    rows += [(9, "a b\r\nc: d", huge)]
     rows += [(7, "u", large), (5, "u", large), (5, "u", large), (6, "u", large), (None, "u", large)]
     write_archives(pages(spark, rows), output, datetime(2024, 3, 4, 12, tzinfo=UTC))
     entries = read_archives(spark, output)

@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of documents, without a shuffle.
 
 The results equal those of the ``tokenizers`` library when it neither adds nor skips special tokens.
-Ids travel as ``token_ids``, packed as little-endian unsigned 32-bit integers, which is the form that
-training loaders map into memory.
+Ids travel as ``token_ids``, packed as little-endian unsigned 32-bit integers, which is the form
+that training loaders map into memory.
 """
 
 import json

@@ -31,7 +31,7 @@ class Run(NamedTuple):
 
 
 class BinPlan:
-    """The bin and offset of every item, given its length and its rank among those of that length."""
+    """The bin and offset of every item, by its length and its rank among those of that length."""
 
     def __init__(self, histogram: dict[int, int], capacity: int):
         self.capacity, self.bin_count = capacity, 0

@@ -1,9 +1,9 @@
 """Inverted lists of vectors, scanned with adaptive dimension sampling (Gao and Long, 2023).
 
-Vectors are scaled to unit length, so that their squared distance is 2 - 2 cosine, and are rotated at
-random. The first d of D dimensions are then a random sample of that distance. The hypothesis that a
-candidate lies within r is rejected once the estimate exceeds r (1 + epsilon / sqrt(d)), which for a
-true neighbour has a probability that falls as exp(-c epsilon²).
+Vectors are scaled to unit length, so that their squared distance is 2 - 2 cosine, and are rotated
+at random. The first d of D dimensions are then a random sample of that distance. The hypothesis
+that a candidate lies within r is rejected once the estimate exceeds r (1 + epsilon / sqrt(d)),
+which for a true neighbour has a probability that falls as exp(-c epsilon²).
 """
 
 from collections.abc import Iterator
@@ -154,7 +154,9 @@ def surviving_pairs(
     return query, candidate
 
 
-def compare_with_all(batches: Batches, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Batches:
+def compare_with_all(
+    batches: Batches, query_ids: np.ndarray, queries: np.ndarray, k: int
+) -> Batches:
     """Brute force: each query's k best ``MATCHES`` among a partition's ``vec_id, vector``."""
     best, units = Matches(), _unit(queries)
     for batch in _small_batches(batches):

@@ -82,7 +82,7 @@ def sum_moments(batches: Batches, shape: tuple[int, ...]) -> Batches:
 
 
 def sum_errors(batches: Batches, candidates: Sequence[Sequence[Discriminant]]) -> Batches:
-    """The same rows to the ``TOTALS`` of each candidate's squared errors. It has a model per fold."""
+    """The same rows to the ``TOTALS`` of the squared errors of candidates with a model per fold."""
     errors = np.zeros(len(candidates))
     for batch in batches:
         rows, folds, labels = _matrix(batch), batch["fold"].to_numpy(), batch["label"].to_numpy()

@@ -62,9 +62,10 @@ def route_variants(batches: Batches, distance: int, width: int) -> Batches:
 def link_variants(bucket: pa.Table, distance: int, width: int) -> pa.Table:
     """Link the fingerprints that share a variant in this bucket.
 
-    Two fingerprints within the distance have a midpoint in the inner ball of one (half the distance,
-    rounded down) and in the outer ball of the other (rounded up). All that meet at a variant are
-    tied to its first inner owner only. That connects the same fingerprints as all pairs would.
+    Two fingerprints within the distance have a midpoint in the inner ball of one (half the
+    distance, rounded down) and in the outer ball of the other (rounded up). All that meet at a
+    variant are tied to its first inner owner only. That connects the same fingerprints as all pairs
+    would.
     """
     bucket = bucket.sort_by("doc_id")
     ids, fingerprints = bucket["doc_id"].to_numpy(), bucket["fingerprint"].to_numpy()

@@ -46,9 +46,9 @@ EXCERPTS = pa.schema(
         "trigger": pa.int64(),
         "block": pa.int64(),
         "is_split": pa.bool_(),
-        "doc_id": pa.int64(),
         "start": pa.int32(),
         "is_repeated": pa.bool_(),
+        "doc_id": pa.int64(),
         "excerpt": pa.binary(),
     }
 )
@@ -111,8 +111,9 @@ def parse_texts(batches: Batches, depth: int) -> Batches:
 
 def cut_excerpts(batches: Batches, depth: int) -> Batches:
     """``doc_id, text, wanted`` to ``EXCERPTS``."""
+    carried = itemgetter(*EXCERPTS.names[:-2])
     rows = (
-        (it["trigger"], it["block"], it["is_split"], doc_id, it["start"], it["is_repeated"], excerpt)
+        (*carried(it), doc_id, excerpt)
         for doc_id, text, wanted in rows_of(batches)
         for it in wanted
         if len(excerpt := text[it["start"] : it["start"] + it["width"] + depth - 1]) >= depth
@@ -130,7 +131,7 @@ def find_equal_suffixes(batches: Batches, depth: int) -> Batches:
     blocks = (list(rows) for _, rows in groupby(rows_of(batches), itemgetter(0, 1)))
     for chunk in in_chunks(blocks, lambda rows: len(rows) * depth, _EXCERPT_BYTES_AT_ONCE):
         *columns, excerpts = zip(*chain.from_iterable(chunk))
-        triggers, _, is_split, doc_ids, starts, was_repeated = map(np.array, columns)
+        triggers, _, is_split, starts, was_repeated, doc_ids = map(np.array, columns)
         excerpt, skip, differs = sort_suffixes(excerpts, depth)
         is_repeated = shares_run(differs) | was_repeated[excerpt]
 
@@ -236,14 +237,15 @@ def _settle_chunk(
     order = np.lexsort((digests, triggers))
     new_trigger = run_starts(triggers[order])
     new_excerpt = new_trigger | run_starts(digests[order])
-    facts = place_in_run(new_trigger), shares_run(new_trigger), shares_run(new_excerpt), ~new_excerpt
+    facts = [place_in_run(new_trigger), shares_run(new_trigger), shares_run(new_excerpt)]
     in_text_order = np.argsort(order)
-    *facts, is_copy = (column[in_text_order] for column in facts)
+    *facts, is_copy = (column[in_text_order] for column in (*facts, ~new_excerpt))
 
     adjoins = ~run_starts(doc_ids, starts - offsets_of(widths)[:-1])
     rows = np.flatnonzero(~(adjoins & is_copy & np.roll(is_copy, 1)))
-    place = [doc_ids[rows], starts[rows], np.add.reduceat(widths, rows)]
-    return pa.record_batch([*place, *(it[rows] for it in (triggers, digests, *facts, is_copy))], PARSE)
+    suffixes = [doc_ids[rows], starts[rows], np.add.reduceat(widths, rows)]
+    findings = [column[rows] for column in (triggers, digests, *facts, is_copy)]
+    return pa.record_batch(suffixes + findings, PARSE)
 
 
 def _slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> list[bytes]:

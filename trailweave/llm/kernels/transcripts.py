@@ -88,9 +88,9 @@ def count_events(batches: Batches) -> Batches:
         opened = {it["line"]: it["role"] for it in openings or [] if it}
         previous, role = _STATES, None
         for number, observed in enumerate(_observe(lines, _markers(lines))):
-            role = opened.get(number, role)
-            state = ROLES.index(role) + len(ROLES) * (number not in opened) if role in ROLES else None
-            if state is not None:
+            role, state = opened.get(number, role), None
+            if role in ROLES:
+                state = ROLES.index(role) + len(ROLES) * (number not in opened)
                 counts[state, _STATES + observed] += 1
                 if previous is not None:
                     counts[previous, state] += 1
@@ -167,7 +167,8 @@ def _observe(lines: list[str], markers: list[re.Match | None]) -> np.ndarray:
         for at, (line, marker) in enumerate(zip(lines, markers)):
             said, speaker, kind = line.rstrip(), 0, 0
             if at in free:
-                said, speaker = said[marker.end() :], 1 + speakers.get(_name(marker), len(ROLES) + 2)
+                said = said[marker.end() :]
+                speaker = 1 + speakers.get(_name(marker), len(ROLES) + 2)
                 kind = 2 + 2 * (at in usual) + (uses[_name(marker)] > 1)
             elif marker:
                 kind = 1

@@ -88,8 +88,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int, epsilon: float = EPSI
     A query is never its own neighbour, and equal scores go to the smaller id. A larger ``epsilon``
     abandons candidates later and so loses fewer.
     """
-    settings = index.layout, index.list_sizes, index.probes, k
-    routed = spill(map_batches(_fitting(queries, index), scan.route_queries, scan.ROUTED, *settings))
+    asked, settings = _fitting(queries, index), (index.layout, index.list_sizes, index.probes, k)
+    routed = spill(map_batches(asked, scan.route_queries, scan.ROUTED, *settings))
     unbounded = routed.frame.selectExpr("vec_id", "vector", "-1D AS floor", "near AS lists")
     first = spill(_best(_scan_lists(index, unbounded, k, epsilon), k)).frame
     floors = first.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
@@ -127,8 +127,8 @@ def _fitting(queries: DataFrame, index: VectorIndex) -> DataFrame:
 
 def _sample(vectors: DataFrame, rows: int, most: int, seed: int) -> pa.Table:
     """The ``most`` rows with the least hashes. A generous filter spares most rows the sort."""
-    drawn = vectors.selectExpr("vec_id", "vector", f"abs(xxhash64(vec_id, {seed}) / {2**63}D) AS lot")
-    likely = drawn.where(f"lot * {rows} <= {2 * most + 64}")
+    lot = f"abs(xxhash64(vec_id, {seed}) / {2**63}D) AS lot"
+    likely = vectors.selectExpr("vec_id", "vector", lot).where(f"lot * {rows} <= {2 * most + 64}")
     return likely.orderBy("lot", "vec_id").limit(most).toArrow()
 
 
@@ -165,7 +165,8 @@ def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, epsilon: float)
     asked = index.segments.where(f"{blocks} > 0").selectExpr(
         "*", f"explode(sequence(0, {blocks} - 1)) AS block"
     )
-    left, right = (spread(it, "segment", "block").groupBy("segment", "block") for it in (asking, asked))
+    keys = "segment", "block"
+    left, right = (spread(side, *keys).groupBy(*keys) for side in (asking, asked))
     kernel, layout = scan.scan_segment, index.layout
     return left.cogroup(right).applyInArrow(
         lambda own, segments: kernel(own, segments, layout, k, epsilon),

@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ranked = with_rank(stored, "length", identity="row.doc_id, row.piece")
     carried = F.col("row").dropFields("sequence_id", "offset").alias("row")
-    return ranked.select(carried, locate("length", "rank").alias("place")).select("row.*", "place.*")
+    placed = ranked.select(carried, locate("length", "rank").alias("place"))
+    return placed.select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

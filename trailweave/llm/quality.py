@@ -5,7 +5,7 @@ Scoring needs no shuffle. A score depends on the text alone.
 """
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +23,7 @@ from trailweave.sources.scratch import spill
 
 THRESHOLD = 0.3
 FOLDS = 4
-SHRINKAGES = tuple(Shrinkage(*it) for it in product((0.01, 0.03, 0.1, 0.3, 0.6), (0.003, 0.03, 0.1)))
+SHRINKAGES = tuple(starmap(Shrinkage, product((0.6, 0.3, 0.1, 0.03, 0.01), (0.003, 0.03, 0.1))))
 
 
 def fit_quality_model(

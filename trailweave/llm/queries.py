@@ -138,5 +138,5 @@ def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     Such shards are dealt anew when their number changes, so there is no ``grown_shard``.
     """
     return sharding.assign_shards(read_table(spark, source, "documents"), SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "* EXCEPT (shard, slot)", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )

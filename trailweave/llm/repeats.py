@@ -74,7 +74,7 @@ def remove_repeats(
 
 
 def _repeated_suffixes(corpus: DataFrame, depth: int, block_excerpts: int) -> DataFrame:
-    """``doc_id, marks``: the runs ``start, width`` of positions at which a repeated string starts."""
+    """``doc_id, marks``: the runs ``start, width`` of the positions of repeated strings."""
     if depth < 2:
         raise ValueError("a passage has at least two bytes")
     parse = spill(_shared_phrases(corpus, depth)).frame

@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by SimHash, with meet-in-the-middle ball hashing.
 
-Two fingerprints differ in at most r bits exactly if their balls of half that radius share a variant.
-So each distinct fingerprint is shuffled to the buckets of its variants, where the colliding ones are
-checked and linked. No pair is missed, and no step compares all rows of a bucket.
+Two fingerprints differ in at most r bits exactly if their balls of half that radius share a
+variant. So each distinct fingerprint is shuffled to the buckets of its variants, where the
+colliding ones are checked and linked. No pair is missed, and no step compares all rows of a bucket.
 """
 
 import math

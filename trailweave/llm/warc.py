@@ -37,7 +37,8 @@ def write_archives(
     Of equal payloads that have ``min_revisit_bytes``, the least id is a response and the others
     revisit it. A null ``html`` is empty, a missing URL becomes ``about:blank``, and characters that
     a header cannot hold are percent-encoded. A repeated row is written each time and one without an
-    id not at all. Each file stands for about ``archive_bytes`` of payload, one gzip member a record.
+    id not at all. Each file stands for about ``archive_bytes`` of payload, one gzip member a
+    record.
     """
     spark = pages.sparkSession
     pages = pages.where("page_id IS NOT NULL").selectExpr(
@@ -55,10 +56,11 @@ def write_archives(
         min(spark.sparkContext.defaultParallelism, digests.rows) or 1,
         math.ceil(digests.measures["payload_bytes"] / archive_bytes),
     )
+    original = f"IF(digest = {digest}, original, NULL) AS original"
     records = (
         pages.repartition(archives, "page_id")
         .join(revisits.repartition(archives, "page_id").hint("shuffle_hash"), "page_id", "left")
-        .selectExpr("page_id", "url", "payload", f"IF(digest = {digest}, original, NULL) AS original")
+        .selectExpr("page_id", "url", "payload", original)
     )
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     members = map_batches(records, compose_members, MEMBERS, date)
@@ -74,8 +76,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     All rows have a ``path``, ``offset`` and ``length``. Records add ``record_type, record_id,
     refers_to, page_id, url, date, payload``; a revisit's payload is null. Gaps add the ``problem``
-    instead: a failed check of gzip stream, header, length or digest, after which the reader searched
-    for the next valid member or version line. A file is read by one task and must fit its memory.
+    instead: a failed check of gzip stream, header, length or digest, after which the reader
+    searched for the next valid member or version line. A file is read by one task and must fit its
+    memory.
     """
     archives = spark.read.load(path, "binaryFile").select("path", "content")
     return map_batches(archives, read_files, ENTRIES)
