@@ -27,6 +27,20 @@ def in_blocks(rows: DataFrame, count: int, *order: str) -> DataFrame:
     return rows.repartitionByRange(count, *map(F.expr, order))
 
 
+def in_weighted_blocks(rows: DataFrame, count: int, ballast: str, *order: str) -> DataFrame:
+    """``in_blocks`` for rows that each count as ``ballast`` further rows.
+
+    Ranges are drawn from a sample of rows, so a heavy row travels with that many empty ones.
+    """
+    places = (f"{expression} AS place_{number}" for number, expression in enumerate(order))
+    copies = rows.selectExpr("*", f"{struct(*places)} AS place").selectExpr(
+        "*", f"explode(sequence(0, {ballast})) AS copy"
+    )
+    padded = copies.selectExpr("place", f"IF(copy = 0, {struct(*rows.columns)}, NULL) AS row")
+    # Unlike a filter, a generator is not pushed below the shuffle.
+    return in_blocks(padded, count, "place").selectExpr("inline(IF(row IS NULL, NULL, array(row)))")
+
+
 def with_previous(rows: DataFrame, key: str, order: str, value: str) -> DataFrame:
     """Add ``previous``, the lag of a value per key, without sending a whole key to one task.
 

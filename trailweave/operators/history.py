@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from trailweave.functions.geometry import box, is_sound
-from trailweave.functions.sql import named, struct
+from trailweave.functions.sql import literals, named, struct
 from trailweave.layers import SIDE_FIELDS
 from trailweave.operators.blocks import with_previous
 from trailweave.operators.changes import row_images
@@ -12,6 +12,9 @@ from trailweave.operators.grid import join_boxes
 from trailweave.operators.joins import keep_keys
 from trailweave.sources.schemas import HIGHWAY_TAGS
 
+# Each scale of time has periods this many times as long as the one before, from an hour on.
+_PERIODS = 16
+
 
 def facility_versions(highways: DataFrame, feed: DataFrame) -> DataFrame:
     """Each run of batches in which a way kept the same side columns (a type 2 history).
@@ -87,18 +90,25 @@ def edits_in_transit(feed: DataFrame) -> DataFrame:
 def stale_answers(requests: DataFrame, edits: DataFrame) -> DataFrame:
     """Each request and edit such that the edit was under way inside the requested ``area``.
 
-    Besides place, the join is keyed on the hour, with an edit listed under each hour it spans.
+    Besides place, the join is keyed on a period of time. An edit takes the finest scale on which it
+    spans at most ``_PERIODS`` + 1 of them, however long it was under way. A request is listed on
+    each scale that some edit uses.
     """
 
     def hour(time: str) -> str:
-        return f"24L * unix_date(date({time})) + hour({time})"
+        return f"(24L * unix_date(date({time})) + hour({time}))"
+
+    def period(time: str) -> str:
+        return f"floor({hour(time)} / pow({_PERIODS}, time_scale))"
 
-    hours = f"explode(sequence({hour('changed_at')}, {hour('received_at')})) AS hour"
-    pairs = join_boxes(
-        requests.selectExpr("*", f"{hour('requested_at')} AS hour"),
-        edits.selectExpr("*", hours),
-        on=["hour"],
+    hours = f"greatest({hour('received_at')} - {hour('changed_at')}, 1)"
+    edits = edits.selectExpr("*", f"int(log({_PERIODS}, {hours})) AS time_scale").selectExpr(
+        "*", f"explode(sequence({period('changed_at')}, {period('received_at')})) AS period"
     )
+    scales = literals(scale for (scale,) in edits.select("time_scale").distinct().collect())
+    requests = requests.selectExpr("*", f"explode(array({scales or 0})) AS time_scale")
+    requests = requests.selectExpr("*", f"{period('requested_at')} AS period")
+    pairs = join_boxes(requests, edits, on=["time_scale", "period"], scale="time_scale")
     stale = pairs.where("changed_at <= requested_at AND requested_at < received_at")
     seconds = "bigint(requested_at - changed_at) AS stale_seconds"
     return stale.selectExpr("request_id", "seq", "osm_id", seconds).distinct()

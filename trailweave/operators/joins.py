@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from trailweave.functions.sql import named, struct
+from trailweave.session import concurrently
 from trailweave.settings import PAIRS_PER_KEY
 from trailweave.sources.scratch import snapshot
 
@@ -59,7 +61,7 @@ def spread_join(
         )
     )
     if not hot.rows:
-        return left.join(right.hint("merge"), keys).drop("key_digest").where(condition)
+        return left.join(right, keys).drop("key_digest").where(condition)
 
     salted_keys = [*keys, "left_salt", "right_salt"]
     # A fixed count stops adaptive execution from merging the parts again for being small.
@@ -83,6 +85,12 @@ def spread_join(
     return pairs.drop("key_digest", "left_salt", "right_salt").where(condition)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``spread_join`` for inputs that are too costly to compute twice."""
+    stored = concurrently(left.sparkSession, partial(snapshot, left), partial(snapshot, right))
+    return spread_join(*(side.frame for side in stored), keys)
+
+
 def _digest(keys: Sequence[str]) -> str:
     """A hash to lead join keys with. Spark sorts on a leading integer about twice as fast."""
     return f"xxhash64({', '.join(keys)}) AS key_digest"

@@ -16,7 +16,7 @@ from trailweave.functions.geometry import end_points, first_vertex, last_vertex
 from trailweave.functions.sql import named, struct
 from trailweave.functions.tiling import z_order
 from trailweave.kernels.chains import stitch_block
-from trailweave.operators.blocks import count_blocks, in_blocks
+from trailweave.operators.blocks import count_blocks, in_weighted_blocks
 from trailweave.sources.scratch import Snapshot, snapshot
 
 # A piece counts as one block row, plus one for every eight vertices that it carries.
@@ -52,7 +52,7 @@ def merge_lines(
         "0 AS anchor",
         "false AS is_ring",
     )
-    chains = _stitch(pieces, ways.measures["weight"])
+    chains = _stitch(pieces, ways.rows, ways.measures["weight"])
     return chains.selectExpr(
         "line_id",
         f"{_rotated('way_ids', 'int(array_position(way_ids, line_id)) - 1', 0)} AS way_ids",
@@ -94,22 +94,29 @@ def _joints(
     )
 
 
-def _stitch(pieces: DataFrame, weight: int) -> DataFrame:
-    """Join pieces block by block until none has an open joint."""
-    finished = []
+def _stitch(pieces: DataFrame, rows: int, weight: int) -> DataFrame:
+    """Join pieces block by block until none has an open joint. Blocks are about equal in weight."""
+    finished, cores = [], pieces.sparkSession.sparkContext.defaultParallelism
     for number in count():
         blocks = count_blocks(pieces.sparkSession, weight, use_all_cores=number == 0)
-        chains = in_blocks(pieces, blocks, *_block_order(number))
-        chains = chains.mapInArrow(stitch_block, pieces.schema)
         if blocks == 1:
+            chains = pieces.repartition(1).mapInArrow(stitch_block, pieces.schema)
+            if number:
+                # What earlier passes left is the longest lines, which later steps should share out.
+                chains = snapshot(chains.repartition(cores, "line_id")).frame
             finished.append(chains)
             break
-        stitched = snapshot(chains, weight=f"sum(IF({_IS_OPEN}, {_WEIGHT}, 0))")
+        ballast = f"({_WEIGHT}) div {weight // rows + 1}"
+        chains = in_weighted_blocks(pieces, blocks, ballast, *_block_order(number))
+        chains = chains.mapInArrow(stitch_block, pieces.schema)
+        stitched = snapshot(
+            chains, open=f"count_if({_IS_OPEN})", weight=f"sum(IF({_IS_OPEN}, {_WEIGHT}, 0))"
+        )
         finished.append(stitched.frame.where(f"NOT {_IS_OPEN}"))
-        pieces, weight = stitched.frame.where(_IS_OPEN), stitched.measures["weight"]
-        if not weight:
+        pieces = stitched.frame.where(_IS_OPEN)
+        rows, weight = stitched.measures["open"], stitched.measures["weight"]
+        if not rows:
             break
-    # The last pass holds the longest lines, so later stages should start on it first.
     return reduce(DataFrame.union, reversed(finished))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from trailweave.functions import geometry
 from trailweave.functions.sql import literal, named, struct
 from trailweave.operators.grid import cover_segments, explode_segments, locate_points
-from trailweave.operators.joins import spread_join
+from trailweave.operators.joins import pair_up, spread_join
 from trailweave.operators.shapes import distinct_shapes, shape_owners
 from trailweave.session import concurrently
 from trailweave.sources.scratch import snapshot
@@ -61,12 +61,13 @@ def count_crossings(ways: DataFrame, roads: DataFrame) -> DataFrame:
         _CELL,
         geometry.segments_cross("segment", "road_segment"),
     )
+    crossed = ("shape", "segment", "road_shape", "road_segment")
     per_shape = (
-        crossing.join(road_owners, "road_shape")
+        pair_up(crossing.select(*crossed), road_owners, ["road_shape"])
         .groupBy("shape", "road_id")
         .agg(*named(crossing_count="count(DISTINCT segment, road_segment)"))
     )
-    per_way = way_owners.join(per_shape, "shape").where("osm_id != road_id")
+    per_way = pair_up(way_owners, per_shape, ["shape"]).where("osm_id != road_id")
     return per_way.select("osm_id", "road_id", "crossing_count")
 
 
@@ -89,9 +90,9 @@ def match_parallel(paths: DataFrame, roads: DataFrame, max_offset: float) -> Dat
     )
     # Among equal offsets the lowest road wins, or the next one if the lowest is the path itself.
     place = "row_number() OVER (PARTITION BY shape, distance ORDER BY road_id) AS place"
+    near = near.selectExpr("shape", "vertex_count", "vertex", "road_shape", f"{distance} distance")
     offsets = (
-        near.selectExpr("shape", "vertex_count", "vertex", "road_shape", f"{distance} AS distance")
-        .join(road_owners, "road_shape")
+        pair_up(near, road_owners, ["road_shape"])
         .groupBy("shape", "vertex_count", "road_id", "vertex")
         .agg(*named(distance="min(distance)"))
         .groupBy("shape", "road_id")
@@ -100,7 +101,7 @@ def match_parallel(paths: DataFrame, roads: DataFrame, max_offset: float) -> Dat
         .selectExpr("*", place)
         .where("place <= 2")
     )
-    candidates = path_owners.join(offsets, "shape").where("osm_id != road_id")
+    candidates = pair_up(path_owners, offsets, ["shape"]).where("osm_id != road_id")
     return _closest(candidates, ["osm_id"], "road_id").selectExpr(
         "osm_id", "road_id", f"IF(distance < {literal(TIE)}, 0, distance) AS road_offset"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from trailweave.functions.geometry import is_sound, shape_digest, steps, undirected, without_repeats
 from trailweave.functions.sql import named
 from trailweave.operators.grid import explode_segments
-from trailweave.operators.joins import keep_keys, lookup
+from trailweave.operators.joins import keep_keys, lookup, pair_up, spread_join
 from trailweave.sources.scratch import key_bytes, key_set, snapshot
 
 
@@ -27,9 +27,9 @@ def distinct_shapes(lines: DataFrame) -> DataFrame:
 
 
 def place_in_lines(ways: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each way once for every line that contains all its segments, with that ``line_id``."""
-    placed = shape_owners(ways, "*").join(_shapes_inside(ways, lines), "shape")
-    return placed.selectExpr("line_id", *ways.columns)
+    """Each way, less its geometry, once for every line that contains all its segments."""
+    owners = shape_owners(ways, "*").drop("geometry")
+    return pair_up(owners, _shapes_inside(ways, lines), ["shape"]).drop("shape")
 
 
 def ways_within(ways: DataFrame, lines: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def lines_containing(lines: DataFrame, ways: DataFrame) -> DataFrame:
         .groupBy("shapes")
         .agg(*named(osm_id="min(osm_id)", copies="count(1)"))
     )
-    placed = lookup(owners, stand_ins, ["osm_id"]).join(_shapes_inside(ways, lines), "shape")
+    placed = pair_up(lookup(owners, stand_ins, ["osm_id"]), _shapes_inside(ways, lines), ["shape"])
     per_line = placed.select("line_id", "osm_id", "copies").distinct().groupBy("line_id")
     return per_line.agg(*named(way_count="sum(copies)"))
 
@@ -110,7 +110,7 @@ def _shapes_inside(ways: DataFrame, lines: DataFrame) -> DataFrame:
     wanted = key_set(needed.selectExpr(digest), key_bytes(unsure_segments))
     drawn = snapshot(keep_keys(drawn.selectExpr("*", digest), wanted).distinct()).frame
     confirmed = (
-        needed.join(drawn.selectExpr("digest AS rarest", "line_id").hint("merge"), "rarest")
+        spread_join(needed, drawn.selectExpr("digest AS rarest", "line_id"), ["rarest"])
         .join(drawn.hint("merge"), ["line_id", "segment"], "left_semi")
         .groupBy("shape", "line_id")
         .agg(*named(is_inside="count(1) = max(segment_count)"))

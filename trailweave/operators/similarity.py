@@ -8,7 +8,7 @@ many routes use proposes hardly any pairs.
 from pyspark.sql import DataFrame
 
 from trailweave.functions.sql import literal, named, struct
-from trailweave.operators.joins import lookup, spread_join
+from trailweave.operators.joins import lookup, pair_up, spread_join
 from trailweave.sources.scratch import snapshot
 
 # Ways are ordered in classes, by the magnitude of their use count and then by one of this many
@@ -28,9 +28,9 @@ def similar_routes(members: DataFrame, threshold: float) -> DataFrame:
     ways = lookup(ways, originals, _ROUTE)
 
     similarity = "shared_ways / (size_a + size_b - shared_ways) AS similarity"
+    candidates = _candidate_pairs(snapshot(_prefixes(ways, threshold)).frame, threshold)
     overlapping = (
-        _candidate_pairs(snapshot(_prefixes(ways, threshold)).frame, threshold)
-        .join(ways.selectExpr("route", "relation_id AS a", "osm_id"), ["route", "a"])
+        pair_up(candidates, ways.selectExpr("route", "relation_id AS a", "osm_id"), ["route", "a"])
         .join(ways.selectExpr("route", "relation_id AS b", "osm_id"), ["route", "b", "osm_id"])
         .groupBy("route", "a", "b", "size_a", "size_b")
         .agg(*named(shared_ways="count(1)"))
@@ -38,12 +38,10 @@ def similar_routes(members: DataFrame, threshold: float) -> DataFrame:
         .where(f"similarity >= {literal(threshold)}")
     )
     equal = originals.selectExpr("route", "relation_id", "relation_id", "size", "1D")
-    from_a = overlapping.union(equal).join(
-        routes.selectExpr("route", "original AS a", "relation_id AS one"), ["route", "a"]
-    )
-    pairs = from_a.join(
-        routes.selectExpr("route", "original AS b", "relation_id AS other"), ["route", "b"]
-    )
+    pairs = overlapping.union(equal)
+    for original, copy in (("a", "one"), ("b", "other")):
+        copies = routes.selectExpr("route", f"original AS {original}", f"relation_id AS {copy}")
+        pairs = spread_join(snapshot(pairs).frame, copies, ["route", original])
     return pairs.where("a != b OR one < other").selectExpr(
         "route",
         "least(one, other) AS relation_a",
