@@ -1,7 +1,10 @@
 """The graph algorithms on graphs several blocks large, against brute force."""
 
+import math
 import random
 from collections import Counter
+from itertools import product
+from statistics import mean
 from unittest.mock import Mock
 
 import pytest
@@ -62,6 +65,39 @@ def test_a_winding_road_takes_far_fewer_passes_than_it_crosses_block_borders(spa
     assert cut_into_blocks.call_count < 15
 
 
+def test_a_mesh_is_cut_once_and_only_blocks_at_the_front_are_run_again(spark, monkeypatch):
+    session, side = spark.newSession(), 40
+    session.conf.set(BLOCK_ROWS.key, "400")
+    corners = [(50.0 * x, 50.0 * y) for x in range(side) for y in range(side)]
+    edges = [(a, b, 1.0) for a, b in product(corners, repeat=2) if math.dist(a, b) == 50]
+    goal = session.createDataFrame([(corners[0], 0.0)], f"node {POINT}, distance double")
+    cut_into_blocks, choose_blocks = Mock(wraps=paths.blocks_by_source), Mock(wraps=paths.one_of)
+    monkeypatch.setattr(paths, "blocks_by_source", cut_into_blocks)
+    monkeypatch.setattr(paths, "one_of", choose_blocks)
+
+    found = shortest_distances(edge_frame(session, edges), goal)
+    assert dict(found.collect()) == {(x, y): (x + y) / 50 for x, y in corners}
+    edges_per_pass = [400 * len(call.args[1]) for call in choose_blocks.call_args_list]
+    assert cut_into_blocks.call_count == 2
+    assert max(edges_per_pass) < len(edges) and mean(edges_per_pass) < len(edges) / 2
+
+
+def test_distances_within_a_limit_are_found_for_every_label(cramped):
+    chance = random.Random(4)
+    nodes = scattered_points(60, chance)
+    costs = [1.0, 2.0, 3.0, 4.0, 5.0]
+    edges = [tuple(map(chance.choice, (nodes[4:], nodes, costs))) for _ in range(130)]
+    goals = cramped.createDataFrame(zip(nodes, [7, 7, 8, 9]), f"node {POINT}, label bigint")
+
+    found = paths.distances_within(edge_frame(cramped, edges), goals, limit=9.0)
+    assert sorted(found.collect()) == sorted(
+        (node, label, distance)
+        for label, own in {7: nodes[:2], 8: nodes[2:3], 9: nodes[3:4]}.items()
+        for node, distance in distances_to(edges, set(own)).items()
+        if 0 < distance <= 9
+    )
+
+
 def test_a_cycle_that_no_block_contains_is_still_one_area(cramped):
     ring = [(100.0 * i, 0.0) for i in range(70)]
     tail = [(100.0 * i, 5000.0) for i in range(30)]

@@ -76,6 +76,52 @@ def relax(batches: Iterable[pa.RecordBatch], floor: float) -> Iterator[pa.Record
     yield pa.record_batch(columns, edges.column_names)
 
 
+def spread_labels(block: pa.Table, starts: pa.Table, only_kept: bool) -> pa.Table:
+    """Search against the edges from ``node, label, distance``, for each label by itself.
+
+    Gives those columns and this block's number for the nodes, or the kept ones, that end up closer
+    than their ``source_distance``.
+    """
+    edges = whole_block(block.to_batches())
+    nodes, source, target = _number_nodes(edges)
+    bound, is_wanted = np.zeros(len(nodes)), np.zeros(len(nodes), bool)
+    bound[source] = edges["source_distance"].to_numpy()
+    is_wanted[source] = edges["source_is_kept"].to_numpy(zero_copy_only=False) | (not only_kept)
+    first_edge, upstream, costs = _adjacency(target, len(nodes), source, edges["cost"].to_numpy())
+    bound, is_wanted = bound.tolist(), is_wanted.tolist()
+
+    entries = np.unique(target[edges["target_is_kept"].to_numpy(zero_copy_only=False)])
+    number_of = dict(zip(_as_tuples(nodes.take(entries)), entries.tolist()))
+    searches = defaultdict(dict)
+    for node, start in zip(_as_tuples(starts["node"]), starts.drop(["node"]).to_pylist()):
+        searches[start["label"]][number_of[node]] = start["distance"]
+
+    found, labels, distances = [], [], []
+    for label, distance in searches.items():
+        queue = sorted((reached, node) for node, reached in distance.items())
+        while queue:
+            reached, node = heapq.heappop(queue)
+            if reached > distance[node]:
+                continue
+            if is_wanted[node] and reached < bound[node]:
+                found.append(node)
+                labels.append(label)
+                distances.append(reached)
+            for edge in range(first_edge[node], first_edge[node + 1]):
+                before, further = upstream[edge], reached + costs[edge]
+                if further < distance.get(before, bound[before]):
+                    distance[before] = further
+                    heapq.heappush(queue, (further, before))
+    return pa.table(
+        {
+            "node": nodes.take(np.array(found, np.int64)),
+            "label": np.array(labels, np.int64),
+            "distance": np.array(distances),
+            "finder": pa.repeat(edges["block"][0], len(found)),
+        }
+    )
+
+
 def bypass_inner_nodes(block: pa.Table) -> pa.Table:
     """Replace nodes by shortcuts between their neighbours, wherever that adds no edges.
 
@@ -121,6 +167,10 @@ def _number_nodes(edges: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np
     return ends.take(order[is_new]), index[: edges.num_rows], index[edges.num_rows :]
 
 
+def _as_tuples(nodes: pa.Array | pa.ChunkedArray) -> list[tuple]:
+    return [tuple(node.values()) for node in nodes.to_pylist()]
+
+
 def _adjacency(origin: np.ndarray, node_count: int, *values: np.ndarray) -> list[list]:
     """Where each node's edges start, followed by the edges' values ordered by origin."""
     order = np.argsort(origin, kind="stable")

@@ -6,11 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailweave.functions.sql import INFINITY, named
+from trailweave.functions.sql import INFINITY, literal, named, one_of
 from trailweave.functions.tiling import z_order
-from trailweave.kernels.graphs import bypass_inner_nodes, relax
+from trailweave.kernels.graphs import bypass_inner_nodes, relax, spread_labels
 from trailweave.operators.blocks import count_blocks, in_blocks
-from trailweave.operators.joins import drop_keys, lookup
+from trailweave.operators.joins import drop_keys, lookup, spread_join
 from trailweave.sources.scratch import Snapshot, spill
 
 _ENDS = ("source", "target")
@@ -18,20 +18,30 @@ _ENDS = ("source", "target")
 _OFFER = "target_distance + cost"
 _IS_BETTER = f"{_OFFER} < source_distance"
 
-# While paths keep growing, every so many passes try to finish on a much smaller graph of shortcuts.
-_SHORTCUT_PERIOD = 5
+_FIND = ("node", "label", "distance")
+_FOUND_COLUMNS = "label bigint, distance double, finder int"
 
 
 def shortest_distances(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``node, distance`` for every point that can reach a goal along edges with a ``cost``.
 
-    ``goals`` has one row per ``node``, with the ``distance`` still to go from there. Each pass
-    runs Dijkstra's algorithm in blocks of neighbouring edges, drops the edges that no find in
-    another block could make useful, and hands the new distances across the borders.
+    ``goals`` has one row per ``node``, with the ``distance`` still to go from there. A pass runs
+    Dijkstra's algorithm in blocks of neighbouring edges, and drops the edges that no find in
+    another block could make useful. Once that no longer halves them, the blocks are fixed, and only
+    the distances at their borders are worked out further.
     """
-    unknown = (f"{INFINITY} AS {end}_distance" for end in _ENDS)
-    start = _with_distances(edges.selectExpr(*_ENDS, "cost", *unknown), goals)
-    return _least([goals, *_improvements(start)])
+    return _least([goals, *_improvements(_with_goals(edges, goals, INFINITY))])
+
+
+def distances_within(edges: DataFrame, goals: DataFrame, limit: float) -> DataFrame:
+    """``node, label, distance`` for each point and each ``label`` of goals within the limit.
+
+    ``goals`` has one row per ``node``. No edge may leave a goal, and goals are not listed.
+    """
+    goals = spill(goals.selectExpr("node", "label", "0D AS distance")).frame
+    start = _with_goals(edges, goals.drop("label"), literal(math.nextafter(limit, math.inf)))
+    blocks = _FixedBlocks(start, count_blocks(edges.sparkSession, start.rows, use_all_cores=True))
+    return blocks.fill_in(blocks.exchange(goals))
 
 
 def reachable_pairs(links: DataFrame) -> DataFrame:
@@ -45,7 +55,7 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
     while known.measures["deepest"]:
         longest = known.frame.where(f"depth = {depth}").selectExpr("source", "target AS via")
         extended = (
-            longest.join(known.frame.withColumnRenamed("source", "via"), "via")
+            spread_join(longest, known.frame.withColumnRenamed("source", "via"), ["via"])
             .groupBy("source", "target")
             .agg(*named(depth=f"min(depth) + {depth}"))
         )
@@ -61,17 +71,73 @@ def blocks_by_source(edges: DataFrame, blocks: int) -> DataFrame:
     return in_blocks(placed, blocks, "place", "source", "target")
 
 
+class _FixedBlocks:
+    """Edges that are cut into blocks once, and stored so that single blocks can be read.
+
+    A node is *kept* if several blocks have it or if a search starts there.
+    """
+
+    def __init__(self, edges: Snapshot, count: int):
+        numbered = blocks_by_source(edges.frame, count).withColumn("block", F.spark_partition_id())
+        marked = spill(numbered.drop("place")).frame
+        nodes = marked.selectExpr("*", "explode(array(source, target)) AS node").groupBy("node")
+        kept = nodes.agg(*named(is_kept=f"min(block) < max(block) OR bool_or({_IS_BETTER})"))
+        for end in _ENDS:
+            marked = lookup(marked, kept.toDF(end, f"{end}_is_kept"), [end])
+        self._schema = edges.frame.schema
+        self._edges = spill(in_blocks(marked, count, "block").sortWithinPartitions("block")).frame
+        entries = self._edges.where("target_is_kept").withColumnRenamed("target", "node")
+        self._entries = spill(entries.select("node", "block", "source", "cost")).frame
+
+    def shortcuts(self) -> DataFrame:
+        """A graph with the same distances between kept nodes, in which a chain is a single edge."""
+        return self._edges.groupBy("block").applyInArrow(bypass_inner_nodes, self._schema)
+
+    def exchange(self, goals: DataFrame) -> DataFrame:
+        """The distances of the kept nodes. A pass reruns only the blocks that have news."""
+        known = spill(goals.selectExpr(*_FIND, "-1 AS finder")).frame
+        while active := self._blocks_with_news(known):
+            found = self._search(known, one_of("block", active), only_kept=True)
+            # Null sorts first, so a distance that is only found again stays without a finder.
+            offers = known.selectExpr(*_FIND, "NULL AS finder").union(found)
+            best = offers.groupBy("node", "label").agg(*named(best="min(struct(distance, finder))"))
+            known = spill(best.select("node", "label", "best.*")).frame
+        return known.drop("finder")
+
+    def fill_in(self, known: DataFrame) -> DataFrame:
+        """The distances of all nodes, from those of the kept ones."""
+        found = self._search(known, "true", only_kept=False)
+        return found.groupBy("node", "label").agg(*named(distance="min(distance)"))
+
+    def _blocks_with_news(self, known: DataFrame) -> list[int]:
+        """The blocks with an edge that gains from what another block has just found."""
+        offers = self._entries.join(known, "node").where("finder != block")
+        at_source = known.selectExpr("node AS source", "label", "distance AS to_beat")
+        compared = lookup(offers, at_source, ["source", "label"], "left")
+        gains = compared.where("to_beat IS NULL OR distance + cost < to_beat")
+        return [block for (block,) in gains.select("block").distinct().collect()]
+
+    def _search(self, known: DataFrame, is_active: str, only_kept: bool) -> DataFrame:
+        entries = self._entries.where(is_active).select("node", "block").distinct()
+        starts = entries.join(known.select(*_FIND), "node")
+        tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edges, starts = (
+            rows.repartition(tasks, "block").groupBy("block")
+            for rows in (self._edges.where(is_active), starts)
+        )
+        schema = f"node {self._schema['source'].dataType.simpleString()}, {_FOUND_COLUMNS}"
+        return edges.cogroup(starts).applyInArrow(
+            lambda block, own: spread_labels(block, own, only_kept), schema
+        )
+
+
 def _improvements(edges: Snapshot) -> list[DataFrame]:
     """Per pass the ``node, distance`` found, until no edge has a better offer."""
-    found = []
+    found, rows_before = [], math.inf
     while (floor := edges.measures["best_offer"]) is not None:
         blocks = count_blocks(edges.frame.sparkSession, edges.rows, use_all_cores=not found)
-        if blocks > 1 and (len(found) + 1) % _SHORTCUT_PERIOD == 0:
-            core = _measured(_shortcuts(edges.frame, blocks))
-            if 2 * core.rows < edges.rows:
-                found.append(spill(_least(_improvements(core))).frame)
-                edges = _with_distances(edges.frame, found[-1])
-                continue
+        if blocks > 1 and 2 * edges.rows > rows_before:
+            return [*found, _across_borders(edges, _FixedBlocks(edges, blocks))]
         ordered = blocks_by_source(edges.frame, blocks).sortWithinPartitions("place", "source")
         relaxed = ordered.drop("place").mapInArrow(
             partial(relax, floor=floor if blocks > 1 else math.inf), edges.frame.schema
@@ -81,19 +147,25 @@ def _improvements(edges: Snapshot) -> list[DataFrame]:
         found.append(closer.toDF("node", "distance"))
         if blocks == 1:
             break
+        rows_before = edges.rows
         edges = _with_distances(relaxed.where("target IS NOT NULL"), _least(found[-1:]))
     return found
 
 
-def _shortcuts(edges: DataFrame, blocks: int) -> DataFrame:
-    """A graph with the same distances between block borders, in which a chain is a single edge."""
-    numbered = blocks_by_source(edges, blocks).selectExpr("*", "spark_partition_id() AS block")
-    marked = spill(numbered).frame
-    nodes = marked.selectExpr("*", "explode(array(source, target)) AS node").groupBy("node")
-    kept = nodes.agg(*named(is_kept=f"min(block) < max(block) OR bool_or({_IS_BETTER})"))
-    for end in _ENDS:
-        marked = lookup(marked, kept.toDF(end, f"{end}_is_kept"), [end])
-    return marked.groupBy("block").applyInArrow(bypass_inner_nodes, edges.schema)
+def _across_borders(edges: Snapshot, blocks: _FixedBlocks) -> DataFrame:
+    """Long roads shrink to a small graph of shortcuts. A dense mesh does not, and is crossed."""
+    offering = edges.frame.where(_IS_BETTER)
+    goals = offering.selectExpr("target AS node", "target_distance AS distance")
+    core = _measured(blocks.shortcuts())
+    is_sparse = 2 * core.rows < edges.rows
+    known = _least([goals, *(_improvements(core) if is_sparse else [])])
+    known = known.selectExpr("*", "0L AS label")
+    return blocks.fill_in(known if is_sparse else blocks.exchange(known)).drop("label")
+
+
+def _with_goals(edges: DataFrame, goals: DataFrame, too_far: str) -> Snapshot:
+    unknown = (f"{too_far} AS {end}_distance" for end in _ENDS)
+    return _with_distances(edges.selectExpr(*_ENDS, "cost", *unknown), goals)
 
 
 def _with_distances(edges: DataFrame, distances: DataFrame) -> Snapshot:
