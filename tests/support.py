@@ -1,6 +1,7 @@
 """Comparing results, and building small inputs."""
 
 import math
+from collections.abc import Iterable
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -47,6 +48,37 @@ def edit(seq: int, before: dict | None, after: dict | None, **columns: Any) -> d
     return (before or after) | event | {"before": before, "after": after} | columns
 
 
+def node(node_id: int, lon: float | None, lat: float = 0) -> dict:
+    return {"element_type": 0, "id": node_id, "lon": lon, "lat": lat}
+
+
+def way(way_id: int, node_ids: Iterable[int | None], **tags: str | None) -> dict:
+    return {"element_type": 1, "id": way_id, "node_ids": list(node_ids), "tags": tags}
+
+
+def relation(
+    relation_id: int, nodes=(), ways=(), relations=(), role: str = "", **tags: str
+) -> dict:
+    """An unnamed local bicycle route, unless the tags differ."""
+    members = [
+        {"member_type": member_type, "ref": ref, "role": role}
+        for member_type, refs in enumerate([nodes, ways, relations])
+        for ref in refs
+    ]
+    tags = {"type": "route", "route": "bicycle", "network": "lcn"} | tags
+    return {"element_type": 2, "id": relation_id, "members": members, "tags": tags}
+
+
+def diff(seq: int, action: str, element: dict) -> dict:
+    times = {"changed_at": NOON, "received_at": NOON}
+    return element | times | {"seq": seq, "batch_id": 1, "action": action}
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of a result, or of some expressions over it."""
+    return sorted(map(tuple, result.selectExpr(*columns or "*").collect()))
+
+
 def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     """Rows as the input table of this name."""
     table = pa.Table.from_pylist(rows, _arrow_schema(name))

@@ -1,11 +1,11 @@
-"""Publishing tables together, patching them, and resuming a stopped run."""
+"""Publishing tables together, updating them, and resuming a stopped run."""
 
 import pytest
 
 from trailweave.sources.releases import Release, Table, amend, publish
 from trailweave.sources.scratch import snapshot
 
-NUMBERS = Table("numbers", key=("id",))
+NUMBERS = Table("numbers", key=("id",), layout={"tens": "id div 10"})
 OTHERS = Table("others")
 
 
@@ -49,20 +49,30 @@ def test_a_failed_run_publishes_nothing_and_can_be_resumed(spark, output):
         assert NUMBERS not in draft
 
 
-@pytest.mark.parametrize(("session", "keeps_base"), [("spark", True), ("cramped", False)])
-def test_an_update_rewrites_a_table_only_beyond_the_limit(request, output, session, keeps_base):
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_an_update_rewrites_only_the_partitions_that_it_touches(request, output, session):
     spark = request.getfixturevalue(session)
+    rows = numbers(spark, (1, "a"), (2, "a"), (2, "b"), (3, "a"), (10, "a"), (30, "a"))
     with publish(spark, output) as draft:
-        draft.write(NUMBERS, numbers(spark, (1, "a"), (2, "a"), (2, "b"), (3, "a")))
+        draft.write(NUMBERS, rows)
     base = Release(spark, output).path("numbers")
 
-    for changes in ([(1, "c"), (2, None), (4, "c")], [(1, None), (2, "d"), (5, "d")]):
+    for changes in ([(1, "c"), (2, None), (4, "c")], [(1, None), (2, "d"), (25, "d"), (30, None)]):
         with amend(spark, output) as draft:
             changed = snapshot(numbers(spark, *changes))
             draft.replace(NUMBERS, changed, changed.frame.dropna())
 
-    assert stored(spark, output) == [(2, "d"), (3, "a"), (4, "c"), (5, "d")]
-    assert (Release(spark, output).path("numbers") == base) == keeps_base
+    assert stored(spark, output) == [(2, "d"), (3, "a"), (4, "c"), (10, "a"), (25, "d")]
+    current, superseded = draft.paths(NUMBERS), draft.superseded_paths()
+    assert [path for path in current if path.startswith(base)] == [f"{base}/tens=1"]
+    assert sorted(map(tuple, spark.read.parquet(current[0]).collect())) == stored(spark, output)[:3]
+    assert superseded[:2] == [f"{base}/tens=0", f"{base}/tens=3"] and len(superseded) == 3
+
+
+def test_a_row_outside_the_listed_partitions_is_refused(spark, output):
+    with pytest.raises(ValueError, match="tens=1"), amend(spark, output) as draft:
+        draft.write(NUMBERS, numbers(spark, (1, "a"), (10, "a")))
+        draft.replace(NUMBERS, snapshot(numbers(spark, (1, "b"))), numbers(spark, (11, "b")))
 
 
 def test_the_later_of_two_writers_fails(spark, output):

@@ -143,9 +143,10 @@ def test_a_rerun_replaces_the_lines_and_reports_undrawn_ways(spark, tmp_path, ou
 def test_exported_files_hold_one_geojson_feature_per_line(spark, tmp_path, output):
     name = 'Süd "A"\\\n\u2028'
     source = write_source(tmp_path, route_members=[member(1, 4, line(A, (1e6, 0)), name=name)])
-    build.route_geojson_export(spark, source, output)
+    for _ in range(2):
+        build.route_geojson_export(spark, source, output)
 
-    files = Path(Release(spark, output).path(catalog.ROUTE_GEOJSON.name)).glob("*.json")
+    files = Path(output, "geojson").rglob("*.json")
     (text,) = [text for file in files for text in file.read_bytes().splitlines()]
     shown = {"bicycle_network": 4, "bicycle_name": name, "bicycle_ref": ""}
     assert json.loads(text) == {

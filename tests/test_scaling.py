@@ -5,9 +5,12 @@ from unittest.mock import Mock
 
 import pytest
 
-from trailweave.operators.blocks import with_previous
+from tests.support import frame, line, member
+from trailweave.operators.blocks import in_weighted_blocks, with_previous
 from trailweave.operators.facilities import highway_features
 from trailweave.operators.joins import keep_keys, lookup, spread_join
+from trailweave.operators.shapes import place_in_lines
+from trailweave.operators.similarity import similar_routes
 from trailweave.plans.extract.imports import tag_mapping
 from trailweave.plans.facilities.rules import side_resolution
 from trailweave.plans.routes.build import route_mode_overlay
@@ -71,7 +74,7 @@ def test_keys_are_broadcast_only_within_the_limit(request, plan_of, session, joi
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir", "trailweave-") in shared_folder(spark)
+    assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
@@ -106,6 +109,25 @@ def test_the_pairs_of_a_hot_key_are_spread_over_tasks_and_all_kept(spark):
     assert sorted(pairs.collect()) == sorted(left.join(right, "key").collect())
 
 
+def test_the_pairs_of_many_equal_routes_and_shapes_are_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(PAIRS_PER_KEY.key, "100")
+    members = [member(i, 1, line((0, 0), (9, 0))) for i in range(80)]
+    copies = frame(session, "route_members", members)
+    lines = copies.selectExpr("relation_id AS line_id", "geometry")
+
+    similar, placed = similar_routes(copies, 0.8), place_in_lines(copies, lines)
+    assert similar.count() == 80 * 79 / 2 and largest_task_share(similar) < 0.3
+    assert placed.count() == 80 * 80 and largest_task_share(placed) < 0.3
+
+
+def test_blocks_are_cut_by_weight_where_heavy_rows_lie_together(spark):
+    rows = spark.range(2_000).selectExpr("id", "IF(id < 100, 200, 1) AS weight")
+    blocks = in_weighted_blocks(rows, 10, "weight div 11", "id")
+    assert sorted(blocks.collect()) == rows.collect()
+    assert largest_task_share(blocks.selectExpr("explode(sequence(1, weight))")) < 0.25
+
+
 def test_the_lag_of_a_hot_key_is_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -14,6 +14,8 @@ from trailweave.operators.tiles import manifest_of
 from trailweave.plans import catalog
 from trailweave.sources.releases import Draft, Release
 from trailweave.streaming import layers
+from trailweave.streaming.feeds import each_batch, read_stream, run
+from trailweave.streaming.replay import replay
 
 # Each job with the inputs that it reads as streams.
 STREAMED = {
@@ -103,16 +105,45 @@ def test_a_batch_replayed_after_a_crash_is_applied_once(spark, tmp_path, output,
     assert Release(spark, output).number == published
 
 
+@pytest.mark.parametrize("name", list(STREAMED)[3:])
+def test_a_stream_starts_on_empty_folders(spark, tmp_path, resumed, name):
+    for feed in STREAMED[name]:
+        (tmp_path / f"{feed}.parquet").mkdir()
+    result = all_jobs()[name](spark, str(tmp_path))
+    assert result.isEmpty() and result.dtypes == resumed[name].result()[2].dtypes
+
+
+def test_batches_are_bounded_by_bytes_and_a_recording_is_replayed_in_several(spark, tmp_path):
+    events = [edit(seq, None, highway(seq, STREET)) for seq in range(6)]
+    feed = tmp_path / "highway_changes.parquet"
+    for number, event in enumerate(events):
+        write_file(feed / f"{number}.parquet", HIGHWAY_FEED.name, [event])
+    size = (feed / "0.parquet").stat().st_size
+    recording = write_source(tmp_path / "recording", highway_changes=events)
+
+    def batch_sizes(stream, name):
+        sizes = []
+        sink = each_batch(stream, str(tmp_path), name, lambda _, rows: sizes.append(rows.count()))
+        run(spark, sink)
+        return sizes
+
+    delivered = read_stream(spark, str(tmp_path), HIGHWAY_FEED.name, batch_bytes=int(4.5 * size))
+    replayed = replay(spark, recording, HIGHWAY_FEED.name, 3, str(tmp_path / "staging"))
+    assert batch_sizes(delivered, "delivered") == [4, 2]
+    assert batch_sizes(replayed, "replayed") == [2, 2, 2]
+
+
 def test_both_layers_are_maintained_at_once(spark, tmp_path, output):
     lane, signed = highway(1, STREET, cycleway="lane"), member(7, 1, STREET)
     source = write_source(
         tmp_path,
         highways=[],
+        roads=[lane],
         route_members=[],
         highway_changes=[edit(1, None, lane)],
         member_changes=[edit(1, None, signed)],
     )
     layers.maintain_layers(spark, source, output)
     for layer, table in catalog.LAYER_TABLES.items():
-        stored = Release(spark, f"{output}/{layer.name}").read(table)
+        stored = Release(spark, output).read(table)
         assert {row[layer.feature_id] for row in stored.collect()} == {1}

@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.rough_map import RoughMap
@@ -15,6 +16,7 @@ from tests.support import (
     line,
     member,
     points,
+    rows_of,
     write_source,
 )
 from trailweave.functions.mercator import HALF_WORLD
@@ -26,26 +28,36 @@ from trailweave.operators.requests import answer_requests
 from trailweave.operators.tiles import Tile
 from trailweave.operators.windows import Window
 from trailweave.plans import catalog
+from trailweave.plans.edits import read_near
+from trailweave.plans.facilities.build import facility_layer_build
+from trailweave.plans.facilities.refresh import facility_layer_refresh
+from trailweave.plans.routes.refresh import route_pyramid_refresh
 from trailweave.plans.tiles import serving, tileset
 from trailweave.sources.inputs import SchemaMismatch
-from trailweave.sources.releases import Draft, Release
+from trailweave.sources.releases import Draft, Release, on_release
 from trailweave.streaming.layers import facility_layer_stream
 
 DIAGONAL = [(0, 0), (1500, 1502), (3000, 3000)]
 
 
-@pytest.fixture(scope="module")
-def published(spark, tmp_path_factory):
-    """A folder with both layers, each holding one diagonal line."""
+@pytest.fixture(scope="module", params=["built", "refreshed"])
+def published(request, spark, tmp_path_factory):
+    """A folder with both layers, each holding one diagonal line from the start or from an edit."""
     folder = tmp_path_factory.mktemp("published")
+    signed = member(1, 1, line(*DIAGONAL), network="icn")
+    cycleway = highway(1, line(*DIAGONAL), highway="cycleway")
+    at_first = {} if request.param == "built" else {"geometry": line((0, 0), (-9e6, 0))}
     source = write_source(
         folder,
-        route_members=[member(1, 1, line(*DIAGONAL), network="icn")],
-        highways=[highway(1, line(*DIAGONAL), highway="cycleway")],
+        route_members=[signed | at_first],
+        highways=[cycleway | at_first],
         roads=[],
+        member_changes=[edit(1, None, signed)],
+        highway_changes=[edit(1, None, cycleway)],
     )
-    tileset.route_tiles(spark, source, str(folder / "output"))
-    serving.facility_layer_window(spark, source, str(folder / "output"))
+    refreshes = [route_pyramid_refresh, facility_layer_refresh] if at_first else []
+    for job in [tileset.route_tiles, serving.facility_layer_window, *refreshes]:
+        job(spark, source, str(folder / "output"))
     return Release(spark, str(folder / "output"))
 
 
@@ -113,7 +125,7 @@ def test_regions_spare_most_files_and_lose_no_feature(spark, tmp_path, output):
     corner = Window(-2e6, 1.5e6, -1.5e6, 2e6)
     expected = shown(features, corner)
     # Ruin the files of the eastern half on purpose: a window in the west must not open them.
-    for file in Path(release.path("facility_layer")).glob("region=2???/*.parquet"):
+    for file in Path(output, "data", "facility_layer").glob("*/region=2???/*.parquet"):
         file.write_bytes(b"")
     assert shown(features, corner) == expected != []
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -151,9 +163,9 @@ def test_tiles_agree_with_requests_for_features_that_just_touch(spark):
     assert [[row.osm_id for row in tiled if row[:3] == tile] for tile in asked] == expected
 
 
-def test_a_long_line_is_stored_once_but_fetched_whole(spark, tmp_path, output):
-    count = tiles.MAX_INLINE_VERTICES + 1
-    nodes = [{"id": i, "lon": 0.01 + i / 1e3, "lat": -0.01 - i / 2e3} for i in range(count)]
+def test_a_long_line_is_whole_in_every_tile(spark, tmp_path, output):
+    count = 1_000
+    nodes = [{"id": i, "lon": 0.01 + i / 1e4, "lat": -0.01 - i / 2e4} for i in range(count)]
     tags = {"highway": "cycleway"}
     ways = [{"id": size, "node_ids": list(range(size)), "tags": tags} for size in (2, count)]
     source = write_source(tmp_path, osm_nodes=nodes, osm_ways=ways, osm_relations=[])
@@ -161,11 +173,41 @@ def test_a_long_line_is_stored_once_but_fetched_whole(spark, tmp_path, output):
     manifest = tileset.extract_to_tileset(spark, source, output)
     assert_matches_sql(manifest, "extract_to_tileset", source)
     release = Release(spark, output)
-    assert release.read(catalog.TILESET_TABLES[FACILITY]).where("size(geometry) > 2").isEmpty()
+    written = pq.read_table(release.path("facility_tileset"))["geometry"].combine_chunks()
+    assert set(written.value_lengths().to_pylist()) == {2, count}
     fetched = serving.fetch_tile(release, FACILITY, Tile(14, 8192, 8192)).collect()
     assert sorted(len(row.geometry) for row in fetched) == [2, count]
 
 
+def test_only_features_near_the_expired_tiles_are_read_for_a_redraw(spark, tmp_path, output):
+    shapes = [line((x, -99), (x + 9, -99)) for x in range(0, 80_000, 9_000)]
+    ways = [highway(i, shape, highway="cycleway") for i, shape in enumerate(shapes)]
+    facility_layer_build(spark, write_source(tmp_path, highways=ways, roads=[]), output)
+    expired = spark.createDataFrame([Tile(14, 8195, 8192)], "zoom int, tile_x int, tile_y int")
+    areas = tiles.tile_areas(FACILITY, expired)
+    nearby = read_near(Release(spark, output), catalog.FACILITY_LAYER, areas)
+    assert rows_of(nearby, "osm_id") == [(1,)]
+
+
+def test_sql_functions_follow_the_releases_of_another_application(spark, tmp_path, output):
+    def build(count):
+        ways = [highway(i, line(*DIAGONAL), highway="cycleway") for i in range(count)]
+        source = write_source(tmp_path / str(count), highways=ways, roads=[])
+        facility_layer_build(spark, source, output)
+
+    build(1)
+    viewer, call = spark.newSession(), "SELECT * FROM facility_layer(0, 0, 9, 9, 12)"
+    serving.register_layer_functions(viewer, output)
+    # Stands in for another application, whose releases no listener here hears of.
+    on_release(viewer, output, lambda _: None)
+    build(2)
+    assert viewer.sql(call).count() == 1
+    following = serving.follow_releases(viewer, output, "100 milliseconds")
+    following.processAllAvailable()
+    following.stop()
+    assert viewer.sql(call).count() == 2
+
+
 def test_a_stopped_tileset_build_resumes_where_it_was(spark, tmp_path, output, monkeypatch):
     source = write_source(tmp_path, **RoughMap(4).tables())
     write, written = Draft.write, []
@@ -185,7 +227,7 @@ def test_a_stopped_tileset_build_resumes_where_it_was(spark, tmp_path, output, m
     manifest = tileset.extract_to_tileset(spark, source, output)
     assert written[before:] == ["route_tileset", "manifest"]
     assert_matches_sql(manifest, "extract_to_tileset", source)
-    described = Release(spark, output).document(tileset.TILESET_DOCUMENT)["layers"]
+    described = Release(spark, output).document(catalog.TILESET_DOCUMENT)["layers"]
     assert [(it["name"], it["buffer_pixels"], len(it["fields"])) for it in described] == [
         ("route", 4, 6),
         ("facility", 16, 7),

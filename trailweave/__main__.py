@@ -40,8 +40,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if parameter.name == "output":
         command.add_argument(flag, required=True, help="folder in which the job publishes")
+    elif default is None:
+        command.add_argument(flag)
     else:
-        is_list = isinstance(default, Sequence)
+        is_list = isinstance(default, Sequence) and not isinstance(default, str)
         command.add_argument(
             flag,
             type=type(default[0] if is_list else default),

@@ -86,6 +86,10 @@ def box(line: str) -> str:
     )
 
 
+def point_box(point: str) -> str:
+    return struct(xmin=f"{point}.x", ymin=f"{point}.y", xmax=f"{point}.x", ymax=f"{point}.y")
+
+
 def widen(bbox: str, margin: str) -> str:
     return struct(
         xmin=f"{bbox}.xmin - {margin}",

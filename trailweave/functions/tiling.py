@@ -58,6 +58,15 @@ def north_edge(row: str, zoom: Zoom) -> str:
     return f"({_HALF} - ({row}) * {tile_size(zoom)})"
 
 
+def tile_box(column: str, row: str, zoom: Zoom) -> str:
+    return struct(
+        xmin=west_edge(column, zoom),
+        ymin=north_edge(f"{row} + 1", zoom),
+        xmax=west_edge(f"{column} + 1", zoom),
+        ymax=north_edge(row, zoom),
+    )
+
+
 def tile_span(bbox: str, zoom: Zoom, buffer_pixels: int) -> str:
     """The first and last column and row of the tiles that, with their buffer, meet a box.
 
@@ -98,6 +107,15 @@ def region_may_meet(region: str, bbox: str, zoom: Zoom) -> str:
         AND {region} % shiftleft(1, {zoom}) BETWEEN {north} - 1 AND {south})"""
 
 
+def regions_meeting(bbox: str, zoom: Zoom) -> str:
+    """An array of the regions for which ``region_may_meet`` holds."""
+    west, east, north, south = tile_bounds(bbox, zoom)
+    columns = f"sequence(greatest({west} - 1, 0), {east})"
+    rows = f"sequence(greatest({north} - 1, 0), {south})"
+    regions = f"transform({columns}, x -> transform({rows}, y -> shiftleft(x, {zoom}) + y))"
+    return f"array_append(flatten({regions}), -1)"
+
+
 def z_order(x: str, y: str) -> str:
     """A position along the Z-order curve, on which nearby places mostly sort close together."""
     # Reading binary digits in base 4 spreads them to every second bit.

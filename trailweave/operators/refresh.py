@@ -1,16 +1,20 @@
 """Following edits through the import and the line merge, recomputing only what they reach.
 
 Every function returns old and new images whose effect equals a full rebuild. The large tables are
-only scanned and filtered by the keys of the batch, not shuffled, while those keys can be broadcast.
+given as a ``Fetch``, so only their partitions that a batch touches are read. Those are filtered by
+the batch's keys, and not shuffled while the keys can be broadcast.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from trailweave.functions.geometry import end_points
+from trailweave.functions.geometry import end_points, point_box
 from trailweave.functions.sql import named
 from trailweave.functions.tags import NODE, RELATION, WAY
 from trailweave.layers import ROUTE_FIELDS
 from trailweave.operators.changes import as_images, drop_noop_changes, new_rows, upsert
+from trailweave.operators.facilities import facility_features, highway_features
 from trailweave.operators.importing import (
     extract_highways,
     locate_members,
@@ -22,27 +26,31 @@ from trailweave.operators.routes import drawn_route_ways, merge_routes
 from trailweave.sources.schemas import MEMBER_KEY
 from trailweave.sources.scratch import Snapshot, key_bytes, key_set, snapshot
 
+# Takes some keys or boxes, and gives a part of a stored table that has all rows for them.
+Fetch = Callable[[DataFrame], DataFrame]
+
 _PLACE = (*ROUTE_FIELDS, "point")
 
 
-def refresh_routes(lines: DataFrame, members: DataFrame, edits: Snapshot) -> DataFrame:
+def refresh_routes(lines: Fetch, members: Fetch, edits: Snapshot) -> DataFrame:
     """The merged lines that edits retire (old images) and add (new images).
 
-    ``lines`` and ``members`` are the stored tables before the edits. ``edits`` holds member
-    images: their keys leave the member table and the new ones among them enter it.
+    ``lines``, by ``bbox``, and ``members``, by ``osm_id``, are the stored tables before the edits.
+    ``edits`` holds member images: their keys leave the member table and the new ones enter it.
     """
-    changed = snapshot(_changed_route_ways(members, edits))
-    if not changed.rows:
-        return as_images(lines, lines).limit(0)
+    changed = snapshot(_changed_route_ways(members(edits.frame), edits))
     touched = _line_ends(changed.frame)
+    nearby = lines(touched.selectExpr(f"{point_box('point')} AS bbox"))
+    if not changed.rows:
+        return as_images(nearby, nearby).limit(0)
     affected = snapshot(
-        _lines_through(lines, touched, 2 * changed.rows), ways="coalesce(sum(size(way_ids)), 0)"
+        _lines_through(nearby, touched, 2 * changed.rows), ways="coalesce(sum(size(way_ids)), 0)"
     )
 
     way_ids = affected.frame.selectExpr("explode(way_ids) AS osm_id")
     way_ids = way_ids.union(changed.frame.select("osm_id"))
+    current = upsert(members(way_ids), edits.keys(*MEMBER_KEY), edits.frame)
     way_ids = key_set(way_ids, key_bytes(affected.measures["ways"] + changed.rows))
-    current = upsert(members, edits.keys(*MEMBER_KEY), edits.frame)
     # A line may end at a junction whose other arms are not being merged again. Unless an edit
     # touched that point, it has to stay an end.
     ends = as_images(_line_ends(affected.frame.where("NOT is_ring")), touched)
@@ -51,46 +59,75 @@ def refresh_routes(lines: DataFrame, members: DataFrame, edits: Snapshot) -> Dat
     return drop_noop_changes(as_images(affected.frame, merged), ["line_id"])
 
 
-def reached_elements(ways: DataFrame, edits: Snapshot) -> Snapshot:
+def refresh_features(highways: Fetch, roads: Fetch | None, edits: Snapshot) -> DataFrame:
+    """Images of the facility features that highway images change. Both tables go by ``osm_id``.
+
+    Without ``roads``, the features lie on the highways' own geometry.
+    """
+    before = keep_keys(highways(edits.frame), edits.keys("osm_id"))
+    after = new_rows(edits.frame, before.columns)
+    if roads is None:
+        return drop_noop_changes(highway_features(as_images(before, after), "is_old"), ["osm_id"])
+    pieces = keep_keys(roads(edits.frame), edits.keys("osm_id"))
+    images = as_images(facility_features(before, pieces), facility_features(after, pieces))
+    # The pieces of a road share their side columns, so they change all together or not at all.
+    return drop_noop_changes(images, ["osm_id", "highway", "geometry"])
+
+
+def node_uses(ways: DataFrame, *carried: str) -> DataFrame:
+    """``node_id, way_id``, with which an edited node finds its ways."""
+    each_node = "explode(array_compact(array_distinct(node_ids))) AS node_id"
+    return ways.selectExpr(each_node, "id AS way_id", *carried)
+
+
+def reached_elements(uses: Fetch, edits: Snapshot) -> Snapshot:
     """``element_type, id`` of the edited elements and of the ways through an edited node."""
-    edited_nodes = edits.where(f"element_type = {NODE}").keys("id AS node_id")
-    uses = ways.selectExpr(f"{WAY} AS element_type", "id", "explode(node_ids) AS node_id")
-    moved = keep_keys(uses, edited_nodes).drop("node_id")
-    return snapshot(moved.union(edits.frame.select("element_type", "id")).distinct())
+    moved = _rows_with(uses, edits.where(f"element_type = {NODE}"), "id AS node_id")
+    edited = edits.frame.select("element_type", "id")
+    return snapshot(edited.union(moved.selectExpr(str(WAY), "way_id")).distinct())
 
 
-def reimport_highways(
-    highways: DataFrame, ways: DataFrame, nodes: DataFrame, reached: Snapshot
-) -> DataFrame:
-    """Images of the stored highways that differ from an import of the edited extract."""
+def reimport_highways(highways: Fetch, ways: Fetch, nodes: Fetch, reached: Snapshot) -> DataFrame:
+    """Images of the stored highways that differ from an import of the edited ways and nodes."""
     reached = reached.where(f"element_type = {WAY}")
-    ways, nodes = _with_their_nodes(keep_keys(ways, reached.keys("id")), nodes)
-    before = keep_keys(highways, reached.keys("id AS osm_id"))
-    return drop_noop_changes(as_images(before, extract_highways(ways, nodes)), ["osm_id"])
+    after = extract_highways(*_with_their_nodes(_rows_with(ways, reached, "id"), nodes))
+    before = _rows_with(highways, reached, "id AS osm_id")
+    return drop_noop_changes(as_images(before, after), ["osm_id"])
 
 
 def reimport_members(
-    members: DataFrame, relations: DataFrame, ways: DataFrame, nodes: DataFrame, reached: Snapshot
+    members: Fetch, relations: DataFrame, ways: Fetch, nodes: Fetch, reached: Snapshot
 ) -> DataFrame:
     """Images of the stored members that differ from an import of the edited extract.
 
-    An edited relation is imported whole. Of any other, only the entries that were reached are.
+    ``relations`` holds the old and new images of the edited ones, which are imported whole. Of any
+    other, only the stored entries that were reached are traced again.
     """
+    old, new = (route_entries(relations.where(age)) for age in ("is_old", "NOT is_old"))
     rewritten = reached.where(f"element_type = {RELATION}")
     whole = rewritten.keys("id AS relation_id", "true AS is_rewritten")
     single = reached.keys("element_type AS member_type", "id AS osm_id", "true AS is_reached")
+    stored = members(old.select("osm_id").union(reached.frame.select("id")))
+    flagged = stored.join(whole, "relation_id", "left")
+    flagged = flagged.join(single, ["member_type", "osm_id"], "left")
+    before = flagged.where("is_rewritten OR is_reached").dropDuplicates(list(MEMBER_KEY))
+
+    carried = before.where("is_rewritten IS NULL").select(*new.columns)
+    entries = snapshot(new.dropDuplicates(list(MEMBER_KEY)).union(carried))
+    own_ways = _rows_with(ways, entries.where(f"member_type = {WAY}"), "osm_id AS id").drop("tags")
+    traced = trace_members(entries.frame, *_with_their_nodes(own_ways, nodes, entries))
+    after = locate_members(entries.frame, traced)
+    return drop_noop_changes(as_images(before.select(*stored.columns), after), MEMBER_KEY)
+
+
+def edited_rows(stored: Fetch, edits: Snapshot) -> DataFrame:
+    """The stored rows of edited ids as old images, and the rows that replace them as new ones."""
+    before = _rows_with(stored, edits, "id")
+    return as_images(before, new_rows(edits.frame, before.columns))
 
-    def reached_only(rows: DataFrame) -> DataFrame:
-        flagged = rows.join(whole, "relation_id", "left")
-        flagged = flagged.join(single, ["member_type", "osm_id"], "left")
-        chosen = flagged.where("is_rewritten OR is_reached").selectExpr(*rows.columns)
-        return chosen.dropDuplicates(list(MEMBER_KEY))
 
-    entries = snapshot(reached_only(route_entries(relations)))
-    ways = keep_keys(ways, entries.where(f"member_type = {WAY}").keys("osm_id AS id"))
-    ways, nodes = _with_their_nodes(ways.drop("tags"), nodes, entries)
-    after = locate_members(entries.frame, trace_members(entries.frame, ways, nodes))
-    return drop_noop_changes(as_images(reached_only(members), after), MEMBER_KEY)
+def _rows_with(stored: Fetch, keys: Snapshot, column: str) -> DataFrame:
+    return keep_keys(stored(keys.frame.selectExpr(column)), keys.keys(column))
 
 
 def _changed_route_ways(members: DataFrame, edits: Snapshot) -> DataFrame:
@@ -122,7 +159,7 @@ def _lines_through(lines: DataFrame, places: DataFrame, place_count: int) -> Dat
 
 
 def _with_their_nodes(
-    ways: DataFrame, nodes: DataFrame, entries: Snapshot | None = None
+    ways: DataFrame, nodes: Fetch, entries: Snapshot | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Some ways, and only those nodes that they, or the node members among ``entries``, need."""
     chosen = snapshot(ways, uses="coalesce(sum(size(node_ids)), 0)")
@@ -130,4 +167,4 @@ def _with_their_nodes(
     if entries:
         needed = needed.union(entries.frame.where(f"member_type = {NODE}").select("osm_id"))
         count += entries.rows
-    return chosen.frame, keep_keys(nodes, key_set(needed, key_bytes(count)))
+    return chosen.frame, keep_keys(nodes(needed), key_set(needed, key_bytes(count)))

@@ -6,21 +6,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from trailweave.functions import tiling
-from trailweave.functions.geometry import shape_digest
+from trailweave.functions.geometry import widen
 from trailweave.functions.mercator import HALF_WORLD
-from trailweave.functions.sql import computed_once, literal, named
+from trailweave.functions.sql import literal, named
 from trailweave.layers import Layer
 from trailweave.operators.joins import keep_keys
-from trailweave.operators.shapes import distinct_shapes
 from trailweave.operators.windows import Window, filter_bbox, select_zoom
+from trailweave.sources.scratch import Snapshot
 
 TILE = ("zoom", "tile_x", "tile_y")
 
-# Stored tiles are put in one folder per zoom and strip of this many columns.
-COLUMNS_PER_REGION = 256
-
-# A line with more vertices than this is named in its tiles instead of being copied into each.
-MAX_INLINE_VERTICES = 256
+# Stored tiles are partitioned by zoom and by the square of 256 by 256 tiles that they lie in.
+TILE_REGION = "shiftleft(shiftright({x}, 8), 16) + shiftright({y}, 8)"
 
 
 class Tile(NamedTuple):
@@ -30,8 +27,8 @@ class Tile(NamedTuple):
 
     def condition(self) -> str:
         """The filter for this tile in a stored table that is read with its regions."""
-        values = dict(zip(TILE, self), region=self.x // COLUMNS_PER_REGION)
-        return " AND ".join(f"{column} = {value:d}" for column, value in values.items())
+        values = dict(zip(TILE, self), region=TILE_REGION.format(x=self.x, y=self.y))
+        return " AND ".join(f"{column} = {value}" for column, value in values.items())
 
     def window(self, buffer_pixels: int = 0) -> Window:
         pixel = tiling.pixel_size(self.zoom)
@@ -75,33 +72,32 @@ def tile_sizes(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataF
     return sizes.selectExpr(f"{literal(layer.name)} AS layer", "*")
 
 
-def tile_contents(
-    layer: Layer, features: DataFrame, zooms: Iterable[int], only: DataFrame | None = None
+def tile_contents(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
+    """What each tile stores: the whole geometry and the fields of its features, but no ids."""
+    return tile_features(layer, features, zooms).select(*TILE, "geometry", *layer.field_names)
+
+
+def features_in(
+    layer: Layer, features: DataFrame, zooms: Iterable[int], listed: Snapshot
 ) -> DataFrame:
-    """What each tile, or each one listed in ``only``, stores: geometry and fields, but no ids.
+    """The rows of ``tile_features`` for some tiles. Other columns never fan out into tiles."""
+    columns = keep_keys(_tile_columns(layer, features, zooms), listed.keys("zoom", "tile_x"))
+    spread = columns.repartition("zoom", "tile_x", layer.feature_id)
+    return keep_keys(_tile_rows(spread), listed.keys(*TILE))
 
-    Copying a long line into every tile of its box would take its vertices times its area. Such a
-    line has a ``shape`` digest in place of its geometry, which ``with_whole_geometry`` resolves.
-    """
-    is_long = f"size(geometry) > {MAX_INLINE_VERTICES}"
-    stored_form = computed_once(
-        inline_geometry=f"IF({is_long}, NULL, geometry)",
-        shape=f"IF({is_long}, {shape_digest('geometry')}, NULL)",
-        vertex_count="size(geometry)",
-    )
-    features = features.selectExpr("* EXCEPT (geometry)", stored_form)
-    if only is None:
-        tiled = tile_features(layer, features, zooms)
-    else:
-        tiled = keep_keys(tiles_of(layer, features, zooms), only)
-    content = ("inline_geometry AS geometry", *layer.field_names, "shape", "vertex_count")
-    return tiled.selectExpr(*TILE, *content)
+
+def tile_areas(layer: Layer, listed: DataFrame) -> DataFrame:
+    """Where tiles find their features: the stored ``zoom``, and a ``bbox`` with room to spare."""
+    margin = tiling.pixels(layer.buffer_pixels + 1, "zoom")
+    area = widen(tiling.tile_box("tile_x", "tile_y", "zoom"), margin)
+    stored_zoom = f"least(zoom, {literal(layer.detail_zoom)})"
+    return listed.selectExpr(f"{stored_zoom} AS zoom", f"{area} AS bbox")
 
 
 def manifest_of(layer: Layer, contents: DataFrame) -> DataFrame:
     """Count the features and vertices in stored tiles."""
     per_tile = contents.groupBy(*named(layer=literal(layer.name)), *TILE)
-    return per_tile.agg(*named(feature_count="count(1)", vertex_count="sum(vertex_count)"))
+    return per_tile.agg(*named(feature_count="count(1)", vertex_count="sum(size(geometry))"))
 
 
 def features_near(layer: Layer, features: DataFrame, tile: Tile) -> DataFrame:
@@ -109,14 +105,6 @@ def features_near(layer: Layer, features: DataFrame, tile: Tile) -> DataFrame:
     return select_zoom(layer, filter_bbox(features, tile.window(layer.buffer_pixels)), [tile.zoom])
 
 
-def with_whole_geometry(contents: DataFrame, features: DataFrame) -> DataFrame:
-    """Fill in the geometry of the long lines in stored tiles from their layer's features."""
-    long_lines = distinct_shapes(features.where(f"size(geometry) > {MAX_INLINE_VERTICES}"))
-    joined = contents.join(long_lines.toDF("shape", "long_line"), "shape", "left")
-    whole = "coalesce(geometry, long_line) AS geometry"
-    return joined.selectExpr("* EXCEPT (shape, geometry, long_line)", whole)
-
-
 def _tile_columns(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
     shown = select_zoom(layer, features, zooms)
     span = tiling.tile_span("bbox", "zoom", layer.buffer_pixels)

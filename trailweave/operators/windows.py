@@ -25,6 +25,9 @@ class Window(NamedTuple):
     xmax: float
     ymax: float
 
+    def as_box(self) -> str:
+        return struct(**{name: literal(float(edge)) for name, edge in self._asdict().items()})
+
 
 def region_zoom(by_zoom: bool) -> str:
     """The grid of the regions in which features are stored; coarser for sparser, lower zooms."""
@@ -33,8 +36,7 @@ def region_zoom(by_zoom: bool) -> str:
 
 def filter_bbox(features: DataFrame, window: Window) -> DataFrame:
     """The features whose box overlaps or touches the window."""
-    edges = {name: literal(float(edge)) for name, edge in zip(Window._fields, window)}
-    return features.where(_in_window(features, struct(**edges)))
+    return features.where(_in_window(features, window.as_box()))
 
 
 def select_zoom(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
@@ -70,20 +72,24 @@ def facility_layer(features: DataFrame, window: Window, zoom: int) -> DataFrame:
 
 def register_layer_function(layer: Layer, features: DataFrame) -> None:
     """Offer a stored layer to SQL as ``<layer name>_layer(xmin, ymin, xmax, ymax, zoom)``."""
-    function, view = f"{layer.name}_layer", f"{layer.name}_layer_features"
     conditions = [_in_window(features, struct(*Window._fields)), f"map_zoom >= {layer.min_zoom}"]
     if layer.detail_zoom is not None:
         conditions.append(f"zoom = least(map_zoom, {layer.detail_zoom})")
-    features.createOrReplaceTempView(view)
+    serve_features(layer, features)
     features.sparkSession.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {function}(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {layer.name}_layer(
             xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE, map_zoom INT)
         RETURNS TABLE
-        RETURN SELECT {", ".join(_SERVED[layer.name])} FROM {view}
+        RETURN SELECT {", ".join(_SERVED[layer.name])} FROM {layer.name}_layer_features
         WHERE {" AND ".join(conditions)}"""
     )
 
 
+def serve_features(layer: Layer, features: DataFrame) -> None:
+    """Have all later calls of a layer's SQL function read these features."""
+    features.createOrReplaceTempView(f"{layer.name}_layer_features")
+
+
 def _in_window(features: DataFrame, window: str) -> str:
     meets = boxes_meet("bbox", window)
     if "region" not in features.columns:

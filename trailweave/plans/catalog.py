@@ -1,77 +1,93 @@
 """Every table that the jobs publish, with its key and layout."""
 
 from trailweave.functions.sql import struct
+from trailweave.functions.tags import NODE, RELATION, WAY
 from trailweave.functions.tiling import region_of, z_order
 from trailweave.layers import FACILITY, ROUTE, Layer
 from trailweave.operators.changes import Feed
-from trailweave.operators.tiles import COLUMNS_PER_REGION, TILE
+from trailweave.operators.tiles import TILE, TILE_REGION
 from trailweave.operators.windows import region_zoom
 from trailweave.sources.releases import Table
 from trailweave.sources.schemas import MEMBER_KEY
 
+# Whether a release's facility features lie on the base map's roads or on the highways themselves.
+ON_ROADS = "facilities_on_roads"
+
+
+def _by_id(name: str, *key: str, column: str | None = None) -> Table:
+    """An update finds its rows in the id ranges of its keys, by default of their first column."""
+    column = column or key[0]
+    id_range = f"pmod({column} div {{ids_per_range}}, {{id_partitions}})"
+    return Table(name, key, {"id_range": id_range}, sort_by=column)
 
-def _by_place(name: str, layer: Layer, by_zoom: bool = False) -> Table:
-    """A window skips the folders of other regions, and then row groups by their box statistics.
 
-    The id comes last in the order, so that features in one spot can still be split among tasks.
-    """
+def _by_day(name: str, *key: str, time: str) -> Table:
+    return Table(name, key, {"day": f"unix_date(date({time}))"})
+
+
+def _by_place(name: str, layer: Layer, by_zoom: bool = False) -> Table:
+    """A window skips the partitions of other regions, and then row groups by their boxes."""
     place = z_order("(bbox.xmin + bbox.xmax) / 2", "(bbox.ymin + bbox.ymax) / 2")
-    return Table(
-        name,
-        key=(layer.feature_id,),
-        partition_by=("zoom",) if by_zoom else (),
-        region=region_of("bbox", region_zoom(by_zoom)),
-        sort_by=struct(place, layer.feature_id),
-    )
+    zoom = {"zoom": "zoom"} if by_zoom else {}
+    layout = zoom | {"region": region_of("bbox", region_zoom(by_zoom))}
+    return Table(name, (*zoom, layer.feature_id), layout, sort_by=place)
 
 
-def _by_tile(name: str) -> Table:
-    strip, position = f"int(tile_x div {COLUMNS_PER_REGION})", struct("tile_x", "tile_y")
-    return Table(name, key=TILE, partition_by=("zoom",), region=strip, sort_by=position)
+def _by_tile(name: str, *key: str) -> Table:
+    layout = {"zoom": "zoom", "region": TILE_REGION.format(x="tile_x", y="tile_y")}
+    return Table(name, (*key, *TILE), layout, sort_by=struct("tile_x", "tile_y"))
 
 
-NODES = Table("osm_nodes", key=("id",))
-WAYS = Table("osm_ways", key=("id",))
-RELATIONS = Table("osm_relations", key=("id",))
+NODES = _by_id("osm_nodes", "id")
+WAYS = _by_id("osm_ways", "id")
+RELATIONS = _by_id("osm_relations", "id")
+ELEMENT_TABLES = {NODE: NODES, WAY: WAYS, RELATION: RELATIONS}
+NODE_USES = _by_id("node_uses", "node_id", "way_id")
+REGIONAL_TABLES = {
+    element_type: Table(table.name, layout={"tile_x": "tile_x", "tile_y": "tile_y"})
+    for element_type, table in ELEMENT_TABLES.items()
+}
 
-HIGHWAYS = Table("highways", key=("osm_id",))
-FACILITIES = Table("facilities", key=("osm_id",))
+HIGHWAYS = _by_id("highways", "osm_id")
+ROADS = _by_id("roads", "osm_id")
+FACILITIES = _by_id("facilities", "osm_id")
 FACILITY_LAYER = _by_place("facility_layer", FACILITY)
 CYCLING_EDGES = Table("cycling_edges")
 
-MEMBERS = Table("route_members", key=MEMBER_KEY)
+MEMBERS = _by_id("route_members", *MEMBER_KEY, column="osm_id")
 ROUTE_LINES = _by_place("route_lines", ROUTE)
 ROUTE_LAYER = _by_place("route_layer", ROUTE, by_zoom=True)
-ROUTE_GEOJSON = Table("route_geojson", file_format="json", options={"ignoreNullFields": "false"})
 
 LAYER_TABLES = {ROUTE: ROUTE_LAYER, FACILITY: FACILITY_LAYER}
 TILESET_TABLES = {ROUTE: _by_tile("route_tileset"), FACILITY: _by_tile("facility_tileset")}
-FACILITY_TILES = _by_tile("facility_tiles")
+TILESET_DOCUMENT = "tileset"
 ROUTE_TILE_INDEX = _by_tile("route_tile_index")
 VECTOR_TILES = _by_tile("vector_tiles")
-MANIFEST = Table("manifest", key=("layer", *TILE))
+MANIFEST = _by_tile("manifest", "layer")
 EXPIRED_TILES = Table("expired_tiles")
+FEATURE_CHANGES = Table("feature_changes", ("release_no",), {"release_no": "release_no"})
 
 # Rows that a job set aside, each with its reason.
 REJECTED_WAYS = Table("rejected_ways")
 UNLOCATED_MEMBERS = Table("unlocated_members")
+UNPLACED_ELEMENTS = Table("unplaced_elements")
 UNDRAWN_ROUTE_WAYS = Table("undrawn_route_ways")
 UNDRAWN_FACILITIES = Table("undrawn_facilities")
-REJECTED_REQUESTS = Table("rejected_requests", key=("request_id",))
+REJECTED_REQUESTS = _by_id("rejected_requests", "request_id")
 
 PREDICTIONS = Table("predictions")
 MODEL_QUALITY = Table("model_quality")
 
-CHANGED_WAYS = Table("changed_ways", key=("batch_id", "osm_id"))
-EDIT_ACTIVITY = Table("edit_activity", key=("feed", "hour_start"))
-TILE_DEMAND = Table("tile_demand", key=("hour_start", "layer", *TILE))
-STALE_REQUESTS = Table("stale_requests", key=("request_id", "seq"))
+CHANGED_WAYS = Table("changed_ways", ("batch_id", "osm_id"), {"batch_id": "batch_id"})
+EDIT_ACTIVITY = _by_day("edit_activity", "feed", "hour_start", time="hour_start")
+TILE_DEMAND = _by_day("tile_demand", "hour_start", "layer", *TILE, time="hour_start")
+STALE_REQUESTS = _by_id("stale_requests", "request_id", "seq")
 
 
 def applied_edits(feed: Feed) -> Table:
     """The highest ``seq`` applied to each edited key, deleted keys included."""
-    return Table(f"applied_{feed.name}", key=feed.key)
+    return _by_id(f"applied_{feed.name}", *feed.key, column="id" if "id" in feed.key else "osm_id")
 
 
 def rejected_edits(feed: Feed) -> Table:
-    return Table(f"rejected_{feed.name}", key=("seq",))
+    return _by_day(f"rejected_{feed.name}", "seq", time="received_at")

@@ -1,68 +1,93 @@
-"""Applying one batch of a change feed to a release, the same way for all three feeds."""
+"""Applying one batch of a change feed to a release, the same way for all three feeds.
 
-from collections.abc import Callable, Mapping
-from functools import partial
-from typing import TypeVar
+Each step of an update carries its changes into every table of the release that depends on them, so
+a release stays consistent whichever jobs share its folder.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailweave.functions.geometry import boxes_meet
+from trailweave.functions.sql import named, struct
+from trailweave.functions.tiling import regions_meeting
 from trailweave.operators.changes import Feed, newer_than, upsert
+from trailweave.operators.joins import keep_keys
+from trailweave.operators.windows import Window, region_zoom
 from trailweave.plans import catalog
 from trailweave.session import concurrently
-from trailweave.sources.inputs import read_inputs
-from trailweave.sources.releases import Draft, Table, publish
+from trailweave.sources.inputs import read_input, read_inputs
+from trailweave.sources.releases import Draft, Release, Table, partition_name, publish
 from trailweave.sources.scratch import Snapshot, snapshot
 
-Result = TypeVar("Result")
+# The old and new images of what a batch changed, for the tables on which others depend.
+Changes = dict[Table, Snapshot]
 
 
 def apply_batch(
-    draft: Draft, feed: Feed, events: DataFrame, merge: Callable[[Draft, Snapshot], Result]
-) -> Result:
+    draft: Draft, feed: Feed, events: DataFrame, merge: Callable[[Draft, Snapshot], Changes]
+) -> Changes:
     """Hand the deciding image of each edited key to ``merge``, and return what that returns.
 
     Events without an image are quarantined. Images no newer than what their key has already seen
     are dropped, so late, repeated and replayed events are all harmless.
     """
     ledger = catalog.applied_edits(feed)
-    images = feed.last_images(events)
-    if ledger in draft:
-        images = newer_than(images, draft.read(ledger), feed.key)
 
-    def merge_and_record() -> Result:
-        edits = snapshot(images)
-        result, _ = concurrently(
+    def merge_and_record() -> Changes:
+        edits = snapshot(feed.last_images(events))
+        if ledger in draft and edits.rows:
+            seen = keep_keys(draft.read_for(ledger, edits.frame), edits.keys(*feed.key))
+            edits = snapshot(newer_than(edits.frame, seen, feed.key))
+        changes, _ = concurrently(
             draft.spark,
             lambda: merge(draft, edits),
             lambda: draft.replace(ledger, edits, edits.frame.select(*feed.key, "seq")),
         )
-        return result
+        return changes
 
     def quarantine() -> None:
         rejected = snapshot(feed.rejected(events))
         draft.replace(catalog.rejected_edits(feed), rejected, rejected.frame)
 
-    result, _ = concurrently(draft.spark, merge_and_record, quarantine)
-    return result
+    changes, _ = concurrently(draft.spark, merge_and_record, quarantine)
+    return changes
 
 
-def replace_derived(
-    draft: Draft, images: Snapshot, derive: Mapping[Table, Callable[[DataFrame], DataFrame]]
-) -> None:
-    """Swap the rows of the images' keys, in those of these tables that the draft has.
+def apply_images(draft: Draft, table: Table, images: Snapshot) -> None:
+    """Remove the keys of all images from a table, and enter the new ones."""
+    draft.replace(table, images, images.frame.where("NOT is_old"))
 
-    Each table's new rows are derived from the new images alone.
-    """
-    rows = images.frame.where("NOT is_old")
 
-    def swap(table: Table) -> None:
-        draft.replace(table, images, derive[table](rows))
+def current_rows(release: Release, table: Table, source: str) -> DataFrame:
+    """An input table with the edits that a release has seen: its own copy, or else the source's."""
+    if table in release:
+        return release.read(table)
+    return read_input(release.spark, source, table.name)
 
-    concurrently(draft.spark, *(partial(swap, table) for table in derive if table in draft))
 
+def read_near(release: Release, table: Table, places: DataFrame) -> DataFrame:
+    """The stored features that may meet the ``bbox`` of a place, at its ``zoom`` if they have one.
 
-def unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+    Only the regions around the places are opened, and only their extent is read within those.
+    """
+    zoom = [column for column in table.layout if column == "zoom"]
+    regions = f"explode({regions_meeting('bbox', region_zoom(bool(zoom)))}) AS region"
+    extent = {edge: f"{edge[1:]}(bbox.{edge})" for edge in Window._fields}
+    names = partition_name({column: column for column in table.layout})
+    reaches = (
+        places.selectExpr("*", regions)
+        .groupBy(*zoom)
+        .agg(*named(partitions=f"collect_set({names})", extent=struct(**extent)))
+        .where("size(partitions) > 0")
+        .collect()
+    )
+    conditions = [
+        boxes_meet("bbox", Window(*it.extent).as_box()) + (f" AND zoom = {it.zoom}" if zoom else "")
+        for it in reaches
+    ]
+    partitions = [name for reach in reaches for name in reach.partitions]
+    return release.read(table, partitions).where(" OR ".join(conditions) or "false")
 
 
 def publish_upserted(

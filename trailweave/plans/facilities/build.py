@@ -63,6 +63,7 @@ def simplify_lines(
 
 def store_facility_layer(draft: Draft, highways: DataFrame, roads: DataFrame) -> None:
     """Add the facility layer to a draft, with a report of the features that cannot be drawn."""
+    draft.facts[catalog.ON_ROADS] = True
     candidates = snapshot(facilities.candidate_features(highways, roads)).frame
     unsound = candidates.where(f"NOT {is_sound('geometry')}")
     placed = candidates.select("osm_id").distinct()
@@ -79,6 +80,7 @@ def store_facility_layer(draft: Draft, highways: DataFrame, roads: DataFrame) ->
 
 def store_highway_facilities(draft: Draft) -> None:
     """Add the facility table and layer of a draft's own highways, if it lacks them."""
+    draft.facts[catalog.ON_ROADS] = False
     highways = draft.read(catalog.HIGHWAYS)
     concurrently(
         draft.spark,

@@ -1,16 +1,28 @@
 """Keeping the stored facilities current under highway edits, and looking back over those edits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from trailweave.layers import FACILITY
 from trailweave.operators import history
 from trailweave.operators.changes import HIGHWAY_FEED
 from trailweave.operators.facilities import facility_table, highway_features
+from trailweave.operators.refresh import refresh_features
 from trailweave.plans import catalog
-from trailweave.plans.edits import apply_batch, publish_upserted, replace_derived, unchanged
-from trailweave.plans.facilities.build import store_highway_facilities
+from trailweave.plans.edits import (
+    Changes,
+    apply_batch,
+    apply_images,
+    current_rows,
+    publish_upserted,
+)
+from trailweave.plans.facilities.build import store_facility_layer
+from trailweave.plans.tiles.redraw import redraw_tiles, tile_tables
+from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input, read_inputs
-from trailweave.sources.releases import Draft, Release, amend, publish
-from trailweave.sources.scratch import Snapshot
+from trailweave.sources.releases import Draft, amend
+from trailweave.sources.scratch import Snapshot, snapshot
 
 
 def highway_table_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -25,17 +37,27 @@ def facility_table_refresh(
 
     If ``output`` holds no facility table yet, it is first built from the source.
     """
-    highways, feed = read_inputs(spark, source, "highways", HIGHWAY_FEED.name)
-    with amend(spark, output) as seeded:
-        seeded.ensure(catalog.FACILITIES, lambda: facility_table(highways))
-    with amend(spark, seeded.folder) as draft:
-        apply_highway_edits(draft, feed)
+    with amend(spark, seed_facilities(spark, source, output, on_roads=None)) as draft:
+        apply_highway_edits(draft, read_input(spark, source, HIGHWAY_FEED.name))
     flagged = draft.read(catalog.FACILITIES).join(
         draft.read(catalog.applied_edits(HIGHWAY_FEED)), "osm_id", "left"
     )
     return flagged.selectExpr("* EXCEPT (seq)", "seq IS NOT NULL AS refreshed")
 
 
+def facility_layer_refresh(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Carry highway edits into the stored layer on the base map's roads, and return the layer.
+
+    Side facilities stay on their road's pieces wherever an edit moves the way, while cycleways
+    follow their edits. If ``output`` holds no such layer yet, it is first built from the source.
+    """
+    with amend(spark, seed_facilities(spark, source, output, on_roads=True)) as draft:
+        apply_highway_edits(draft, read_input(spark, source, HIGHWAY_FEED.name))
+    return draft.read(catalog.FACILITY_LAYER).drop("bbox")
+
+
 def facility_history(spark: SparkSession, source: str) -> DataFrame:
     """Version each road's facilities by edit batch, to see when lanes appeared or vanished."""
     return history.facility_versions(*read_inputs(spark, source, "highways", HIGHWAY_FEED.name))
@@ -46,31 +68,75 @@ def highway_feed_audit(spark: SparkSession, source: str) -> DataFrame:
     return history.misfit_events(*read_inputs(spark, source, "highways", HIGHWAY_FEED.name))
 
 
-def seed_facilities(spark: SparkSession, source: str, output: str | None) -> str:
-    """Publish whichever tables following the feed needs and the output lacks. Returns the folder.
-
-    A release without highways of its own cannot be carried on, and is replaced.
-    """
-    highways = read_input(spark, source, "highways")
-    carries_on = output is not None and catalog.HIGHWAYS in Release(spark, output)
-    with amend(spark, output) if carries_on else publish(spark, output) as draft:
-        draft.ensure(catalog.HIGHWAYS, lambda: highways.dropDuplicates(["osm_id"]))
-        store_highway_facilities(draft)
+def seed_facilities(
+    spark: SparkSession, source: str, output: str | None, on_roads: bool | None = False
+) -> str:
+    """Publish whichever tables a refresh needs and the output lacks. Returns the folder."""
+    with amend(spark, output) as draft:
+        ensure_facilities(draft, source, on_roads)
     return draft.folder
 
 
-def apply_highway_edits(draft: Draft, events: DataFrame) -> None:
-    """Apply one batch of highway events to whichever of the dependent tables a draft has."""
-    apply_batch(draft, HIGHWAY_FEED, events, refresh_facilities)
+def ensure_facilities(draft: Draft, source: str, on_roads: bool | None) -> None:
+    """Give a draft highways, facility table and a layer on the roads or on the highways themselves.
 
+    A layer that was drawn the other way is drawn again, and all other tables stay. With ``None``,
+    the draft keeps the layer that it has, or has none.
+    """
+    drawn = draft.facts.get(catalog.ON_ROADS)
+    on_roads = drawn if on_roads is None else on_roads
+    if on_roads != drawn and tile_tables(draft, FACILITY):
+        raise ValueError(f"{draft.folder} has facility tiles that lie on other geometry")
+    highways = current_rows(draft, catalog.HIGHWAYS, source)
+    roads = current_rows(draft, catalog.ROADS, source) if on_roads else None
+
+    def ensure_layer() -> None:
+        if on_roads is None or (on_roads == drawn and catalog.FACILITY_LAYER in draft):
+            return
+        if on_roads:
+            store_facility_layer(draft, highways, roads)
+        else:
+            draft.facts[catalog.ON_ROADS] = False
+            features = highway_features(highways).dropDuplicates(["osm_id"])
+            draft.write(catalog.FACILITY_LAYER, features)
+
+    concurrently(
+        draft.spark,
+        ensure_layer,
+        lambda: draft.ensure(catalog.HIGHWAYS, lambda: highways.dropDuplicates(["osm_id"])),
+        lambda: draft.ensure(catalog.FACILITIES, lambda: facility_table(highways)),
+        lambda: on_roads and draft.ensure(catalog.ROADS, lambda: roads),
+    )
 
-def refresh_facilities(draft: Draft, edits: Snapshot) -> None:
-    """Merge highway images into a draft: its highways, facility rows and features.
 
-    All three depend on nothing but a way's own row, so no stored table is read. A layer without
-    highways beside it was drawn on the base map's roads, which the images say nothing about.
-    """
-    tables = {catalog.FACILITIES: facility_table}
-    if catalog.HIGHWAYS in draft:
-        tables |= {catalog.HIGHWAYS: unchanged, catalog.FACILITY_LAYER: highway_features}
-    replace_derived(draft, edits, tables)
+def apply_highway_edits(draft: Draft, events: DataFrame) -> Changes:
+    """Apply one batch of highway events to whichever of the dependent tables a draft has."""
+    return apply_batch(draft, HIGHWAY_FEED, events, refresh_facilities)
+
+
+def refresh_facilities(draft: Draft, edits: Snapshot) -> Changes:
+    """Merge highway images into a draft: its highways, facility rows, features and tiles."""
+    before = draft.so_far()
+
+    def refresh_table() -> None:
+        if catalog.FACILITIES in draft:
+            rows = facility_table(edits.frame.where("NOT is_old"))
+            draft.replace(catalog.FACILITIES, edits, rows)
+
+    def refresh_layer() -> Changes:
+        if catalog.FACILITY_LAYER not in draft:
+            return {}
+        highways = partial(before.read_for, catalog.HIGHWAYS)
+        roads = partial(before.read_for, catalog.ROADS) if draft.facts[catalog.ON_ROADS] else None
+        features = snapshot(refresh_features(highways, roads, edits))
+        apply_images(draft, catalog.FACILITY_LAYER, features)
+        redraw_tiles(draft, FACILITY, features)
+        return {catalog.FACILITY_LAYER: features}
+
+    changes, *_ = concurrently(
+        draft.spark,
+        refresh_layer,
+        refresh_table,
+        lambda: apply_images(draft, catalog.HIGHWAYS, edits),
+    )
+    return {catalog.HIGHWAYS: edits} | changes

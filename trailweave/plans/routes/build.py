@@ -1,5 +1,7 @@
 """Building the route layer from the member table."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.geometry import is_sound
@@ -11,8 +13,10 @@ from trailweave.operators.generalize import build_pyramid, filter_min_length, fi
 from trailweave.operators.merge import snapshot_ways
 from trailweave.plans import catalog
 from trailweave.session import concurrently
+from trailweave.sources import files
 from trailweave.sources.inputs import read_input
 from trailweave.sources.releases import Draft, publish
+from trailweave.sources.scratch import new_folder
 
 LINE_COLUMNS = ("line_id", "way_ids", "geometry", *ROUTE_FIELDS)
 
@@ -56,7 +60,11 @@ def long_distance_lines(
 
 
 def route_geojson_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the merged lines as GeoJSON, one Feature per text line, and read them back."""
+    """Write the merged lines as GeoJSON, one Feature per text line, and read them back.
+
+    Other tools always find the latest export, and nothing else, in ``<output>/geojson``. It is put
+    there once it is complete. Earlier exports are kept under ``<output>/_exports``.
+    """
     lines = routes.route_lines(read_input(spark, source, "route_members"))
     coordinates = f"transform(geometry, point -> {lon_lat('point')})"
     features = lines.selectExpr(
@@ -65,9 +73,13 @@ def route_geojson_export(spark: SparkSession, source: str, output: str | None =
         f"struct('LineString' AS type, {coordinates} AS coordinates) AS geometry",
         f"{struct(*ROUTE_FIELDS)} AS properties",
     )
-    with publish(spark, output) as draft:
-        draft.write(catalog.ROUTE_GEOJSON, features)
-    written = draft.read(catalog.ROUTE_GEOJSON)
+    output = output or new_folder(spark, "output")
+    export, run = f"{output}/geojson", f"{output}/_exports/{uuid4().hex}"
+    features.write.json(f"{run}/new", ignoreNullFields=False)
+    if files.exists(spark, export):
+        files.rename(spark, export, f"{run}/earlier")
+    files.rename(spark, f"{run}/new", export)
+    written = spark.read.json(export, features.schema)
     return written.selectExpr("id AS line_id", "geometry.coordinates", "properties.*")
 
 

@@ -85,7 +85,7 @@ def line_changes(spark: SparkSession, source: str) -> LineChanges:
         lambda: snapshot(route_lines(members)).frame,
         lambda: snapshot(MEMBER_FEED.last_images(feed)),
     )
-    images = snapshot(refresh_routes(lines, members, edits))
+    images = snapshot(refresh_routes(lambda _: lines, lambda _: members, edits))
     return LineChanges(images, drop_keys(lines, images.keys("line_id")))
 
 

@@ -6,6 +6,7 @@ Each job reads its layer from ``output``, and first builds it there if it is mis
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from trailweave.functions.sql import named
 from trailweave.layers import FACILITY, ROUTE, Layer
@@ -17,14 +18,20 @@ from trailweave.operators.requests import (
     with_request_tile,
 )
 from trailweave.operators.tiles import TILE, Tile
-from trailweave.operators.windows import Window, register_layer_function, window_features
+from trailweave.operators.windows import (
+    Window,
+    register_layer_function,
+    serve_features,
+    window_features,
+)
 from trailweave.plans import catalog
+from trailweave.plans.edits import current_rows
 from trailweave.plans.facilities.build import store_facility_layer
 from trailweave.plans.routes.build import store_route_layer
 from trailweave.session import concurrently
-from trailweave.sources.inputs import read_input, read_inputs
-from trailweave.sources.releases import Draft, Release, amend
-from trailweave.sources.scratch import snapshot
+from trailweave.sources.inputs import read_input
+from trailweave.sources.releases import Draft, Release, amend, on_release
+from trailweave.sources.scratch import new_folder, snapshot
 
 DEFAULT_WINDOW = Window(-3000.0, 5_997_000.0, 13_000.0, 6_013_000.0)
 
@@ -109,40 +116,66 @@ def tile_viewers_approx(spark: SparkSession, source: str) -> DataFrame:
 
 def read_layer(release: Release, layer: Layer) -> DataFrame:
     """A published layer in the form that lets window queries read only the part they need."""
-    return release.read(catalog.LAYER_TABLES[layer], with_region=True)
+    return release.read(catalog.LAYER_TABLES[layer], with_layout=True)
 
 
 def register_layer_functions(spark: SparkSession, output: str) -> None:
-    """Make the layers published in a folder callable from SQL, as they stand now.
+    """Make the layers published in a folder callable from SQL.
 
-    For example: ``SELECT * FROM route_layer(-3000, 5997000, 13000, 6013000, 12)``.
+    For example: ``SELECT * FROM route_layer(-3000, 5997000, 13000, 6013000, 12)``. Every call sees
+    the latest release of this application. For those of others, add ``follow_releases``.
     """
     release = Release(spark, output)
-    for layer, table in catalog.LAYER_TABLES.items():
-        if table in release:
-            register_layer_function(layer, read_layer(release, layer))
+    for layer in _layers_of(release):
+        register_layer_function(layer, read_layer(release, layer))
+    on_release(spark, output, _serve)
+
+
+def follow_releases(
+    spark: SparkSession, output: str, interval: str = "5 seconds"
+) -> StreamingQuery:
+    """Until stopped, point the SQL functions at each release that another application publishes."""
+    listings = spark.readStream.text(f"{output}/releases", wholetext=True)
+    writer = listings.writeStream.foreachBatch(lambda *_: _serve(Release(spark, output)))
+    checkpoint = new_folder(spark, "seen-releases")
+    return writer.trigger(processingTime=interval).start(checkpointLocation=checkpoint)
 
 
 def fetch_tile(release: Release, layer: Layer, tile: Tile) -> DataFrame:
     """The geometry and fields of the features in one tile of a published tile set."""
-    contents = release.read(catalog.TILESET_TABLES[layer], with_region=True).where(tile.condition())
-    features = tiles.features_near(layer, read_layer(release, layer), tile)
-    return tiles.with_whole_geometry(contents, features).select("geometry", *layer.field_names)
+    contents = release.read(catalog.TILESET_TABLES[layer], with_layout=True).where(tile.condition())
+    return contents.select("geometry", *layer.field_names)
+
+
+def fetch_vector_tile(release: Release, tile: Tile) -> bytes | None:
+    """One gzipped tile of a published vector tile archive, or None if it is empty."""
+    found = release.read(catalog.VECTOR_TILES, with_layout=True).where(tile.condition()).first()
+    return found and bytes(found.tile_data)
 
 
 def fetch_route_tile(release: Release, tile: Tile) -> DataFrame:
     """One tile of the index that ``route_tiles`` published, with the geometry of its lines."""
-    listed = release.read(catalog.ROUTE_TILE_INDEX, with_region=True).where(tile.condition())
+    listed = release.read(catalog.ROUTE_TILE_INDEX, with_layout=True).where(tile.condition())
     lines = tiles.features_near(ROUTE, read_layer(release, ROUTE), tile)
     return listed.join(lines.select("line_id", "geometry"), "line_id")
 
 
+def _layers_of(release: Release) -> list[Layer]:
+    return [layer for layer, table in catalog.LAYER_TABLES.items() if table in release]
+
+
+def _serve(release: Release) -> None:
+    for layer in _layers_of(release):
+        serve_features(layer, read_layer(release, layer))
+
+
 def _stored_layer(draft: Draft, layer: Layer, source: str) -> DataFrame:
     if catalog.LAYER_TABLES[layer] not in draft:
         if layer is ROUTE:
-            store_route_layer(draft, read_input(draft.spark, source, "route_members"))
+            store_route_layer(draft, current_rows(draft, catalog.MEMBERS, source))
         else:
-            store_facility_layer(draft, *read_inputs(draft.spark, source, "highways", "roads"))
+            inputs = (current_rows(draft, it, source) for it in (catalog.HIGHWAYS, catalog.ROADS))
+            store_facility_layer(draft, *inputs)
     return read_layer(draft, layer)
 
 

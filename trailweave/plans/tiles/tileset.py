@@ -15,11 +15,10 @@ from trailweave.plans.extract import imports
 from trailweave.plans.facilities.build import store_highway_facilities
 from trailweave.plans.routes.build import store_route_layer
 from trailweave.session import concurrently
-from trailweave.sources import files
-from trailweave.sources.inputs import input_path, read_input, read_inputs
+from trailweave.sources.inputs import fingerprint, read_input, read_inputs
 from trailweave.sources.releases import Draft, publish
 
-TILESET_DOCUMENT = "tileset"
+DEFAULT_ATTRIBUTION = "© OpenStreetMap contributors"
 
 
 def route_tiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -39,10 +38,11 @@ def route_tiles(spark: SparkSession, source: str, output: str | None = None) ->
 def facility_tiles(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the features of every facility tile."""
     features = facility_features(*read_inputs(spark, source, "highways", "roads"))
-    contents = tiles.tile_features(FACILITY, features, TILE_ZOOMS).drop("osm_id", "bbox")
+    contents = tiles.tile_contents(FACILITY, features, TILE_ZOOMS)
     with publish(spark, output) as draft:
-        draft.write(catalog.FACILITY_TILES, contents, clustered=True)
-    return draft.read(catalog.FACILITY_TILES)
+        draft.facts[catalog.ON_ROADS] = True
+        draft.write(catalog.TILESET_TABLES[FACILITY], contents, clustered=True)
+    return draft.read(catalog.TILESET_TABLES[FACILITY])
 
 
 def extract_to_tileset(
@@ -58,7 +58,7 @@ def extract_to_tileset(
     takes over every table that was finished. ``serving.fetch_tile`` reads one tile back.
     """
     extract = read_inputs(spark, source, *imports.EXTRACT)
-    inputs = files.fingerprint(spark, *(input_path(source, name) for name in imports.EXTRACT))
+    inputs = fingerprint(spark, source, *imports.EXTRACT)
     zooms = range(min_zoom, max_zoom + 1)
 
     def build(layer: Layer, store_layer: Callable[[Draft], None]) -> DataFrame:
@@ -77,18 +77,28 @@ def extract_to_tileset(
         )
         layers = [layer.describe() for layer in LAYERS]
         draft.write_document(
-            TILESET_DOCUMENT, {"min_zoom": min_zoom, "max_zoom": max_zoom, "layers": layers}
+            catalog.TILESET_DOCUMENT, {"min_zoom": min_zoom, "max_zoom": max_zoom, "layers": layers}
         )
         draft.ensure(catalog.MANIFEST, lambda: routes.union(facilities))
     return draft.read(catalog.MANIFEST)
 
 
-def vector_tile_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Publish both layers as gzipped vector tiles, one row per tile, with a TileJSON document."""
+def vector_tile_archive(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    attribution: str = DEFAULT_ATTRIBUTION,
+) -> DataFrame:
+    """Publish both layers as gzipped vector tiles, one Parquet row per tile.
+
+    The document ``tilejson`` has the credit that maps must show, and says how to find a tile with
+    any Parquet reader. ``serving.fetch_vector_tile`` does so with Spark.
+    """
     encoded = vector_tiles(build_layers(spark, source), TILE_ZOOMS)
     with publish(spark, output) as draft:
         draft.write(catalog.VECTOR_TILES, encoded, clustered=True)
-        draft.write_document("tilejson", _tilejson())
+        location = draft.path(catalog.VECTOR_TILES.name).removeprefix(f"{draft.folder}/")
+        draft.write_document("tilejson", _tilejson(location, attribution))
     return draft.read(catalog.VECTOR_TILES)
 
 
@@ -102,12 +112,15 @@ def build_layers(spark: SparkSession, source: str) -> dict[Layer, DataFrame]:
     return {ROUTE: pyramid, FACILITY: features}
 
 
-def _tilejson() -> dict:
+def _tilejson(location: str, attribution: str) -> dict:
+    """A tile's address is a Parquet folder, relative to the output, and a filter on its rows."""
     return {
         "tilejson": "3.0.0",
-        "tiles": ["{z}/{x}/{y}.mvt"],
+        "tiles": [location + "/zoom={z}?tile_x={x}&tile_y={y}"],
+        "storage": {"container": "parquet", "column": "tile_data", "compression": "gzip"},
+        "format": "pbf",
         "scheme": "xyz",
-        "attribution": "© OpenStreetMap contributors",
+        "attribution": attribution,
         "minzoom": min(layer.min_zoom for layer in LAYERS),
         "maxzoom": MAX_TILE_ZOOM,
         "vector_layers": [

@@ -22,8 +22,13 @@ BROADCAST_BYTES = Setting("spark.trailweave.broadcastBytes", 64 * 1024 * 1024)
 # Candidate pairs that one key of a many-to-many join may give before the key is salted.
 PAIRS_PER_KEY = Setting("spark.trailweave.pairsPerKey", 4_000_000)
 
-# Input that a counting or logging stream takes from each source in one batch.
+# Input that a stream takes from each source in one batch.
 BATCH_BYTES = Setting("spark.trailweave.batchBytes", 64 * 1024**3)
 
+# A published table with ids keeps this many consecutive ones together. The ranges are dealt in turn
+# into this many partitions, of which an update rewrites those that it touches.
+IDS_PER_RANGE = Setting("spark.trailweave.idsPerRange", 2**22)
+ID_PARTITIONS = Setting("spark.trailweave.idPartitions", 4096)
+
 # Most import rules that are compiled into one scan. Longer rule tables are joined.
 COMPILED_RULES = Setting("spark.trailweave.compiledRules", 500)

@@ -30,6 +30,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def list_partitions(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The partition folders at a depth, such as ``zoom=9/region=4``. At depth 0 there is ``''``."""
+    if not depth:
+        return [""]
+    return [
+        f"{name}/{rest}".rstrip("/")
+        for name in list_names(spark, folder)
+        for rest in list_partitions(spark, f"{folder}/{name}", depth - 1)
+    ]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """One spelling for all ways to write a path."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     system, location = _resolve(spark, path)
     stream = system.open(location)

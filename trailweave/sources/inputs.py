@@ -1,12 +1,22 @@
-"""Reading input tables. A source folder holds each as ``<name>.parquet``, a file or a folder."""
+"""Reading input tables from a source folder.
 
+It holds each table as ``<name>.parquet``, a file or a folder, or it is the output of a job that has
+published the table. Such a source may go on with a partition, as in ``out/tile_x=3/tile_y=5``, to
+read that partition alone.
+"""
+
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.session import concurrently
+from trailweave.sources import files
+from trailweave.sources.releases import Release, Table
 from trailweave.sources.schemas import SCHEMAS
 
+_OUTPUT_AND_PARTITION = re.compile(r"(.*?)((?:/tile_[xy]=\d+)*)")
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it with another type."""
@@ -37,8 +47,32 @@ def read_input(
     The stored schema is compared with the declared one. Imposing it instead would silently turn
     a missing column into nulls.
     """
+    if published := _published(spark, source, name):
+        release, partitions = published
+        return conform(release.read(Table(name), partitions), name)
     return conform(spark.read.load(input_path(source, name, file_format), file_format), name)
 
 
 def read_inputs(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     return concurrently(spark, *(partial(read_input, spark, source, name) for name in names))
+
+
+def fingerprint(spark: SparkSession, source: str, *names: str) -> str:
+    """A short digest that changes when one of the input tables does."""
+    paths = []
+    for name in names:
+        if published := _published(spark, source, name):
+            release, partitions = published
+            paths += release.paths(Table(name), partitions)
+        else:
+            paths.append(input_path(source, name))
+    return files.fingerprint(spark, *paths)
+
+
+def _published(
+    spark: SparkSession, source: str, name: str
+) -> tuple[Release, list[str] | None] | None:
+    """The release that has a table, if any, and the partitions that the source selects."""
+    output, partition = _OUTPUT_AND_PARTITION.fullmatch(source).groups()
+    release = Release(spark, output)
+    return (release, [partition[1:]] if partition else None) if Table(name) in release else None

@@ -1,62 +1,65 @@
 """Publishing a job's tables so that readers see all of them or none.
 
-A job writes its tables into new subfolders of its output folder and then creates one small file,
-``releases/<number>.json``, that lists them. Readers follow the highest number. Nothing is ever
-overwritten or deleted, so a failed run leaves the last release intact and running readers keep
-their files.
-
-An update does not rewrite a large table for a few rows. It writes a patch beside it, holding the
-replaced keys and their new rows, and the table is read as ``base ANTI JOIN keys UNION rows``.
-Once the keys outgrow the broadcast limit, the patch is folded into a new base.
+A job writes plain, partitioned Parquet into new folders ``data/<table>/version=<id>``, and then
+creates one small file, ``releases/<number>.json``, that says which of them count. Readers follow
+the highest number. Nothing is ever overwritten or deleted, so a failed run leaves the last release
+intact and running readers keep their files.
+
+An update writes a new version of only the partitions that it touches.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass, field
+from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailweave.settings import BROADCAST_BYTES
+from trailweave.settings import ID_PARTITIONS, IDS_PER_RANGE
 from trailweave.sources import files
 from trailweave.sources.schemas import ddl
-from trailweave.sources.scratch import Snapshot, key_set, new_folder, write_measured
+from trailweave.sources.scratch import Snapshot, new_folder
 
 _log = logging.getLogger(__name__)
 
-# Sorted tables get small row groups, so that a window or tile skips most of a file.
-_SORTED_ROW_GROUP_BYTES = 16 * 1024 * 1024
+# Sorted tables get small row groups, so that a window or tile skips most of a file. One row can
+# hold a very long line, so the size is checked from the first row on.
+_SORTED_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+
+_LISTENERS: WeakKeyDictionary[SparkSession, tuple[str, Callable]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A published table: the columns that updates address it by, and its layout on disk.
+    """A published table: the columns that updates address it by, and its order on disk.
 
-    Rows are put in folders by the ``partition_by`` columns and then by the expression ``region``,
-    and are sorted by the expression ``sort_by``.
+    ``layout`` gives the integer expression of each partition column. It may use ``{ids_per_range}``
+    and ``{id_partitions}``, which keep the settings with which the table was first written.
     """
 
     name: str
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
-    region: str | None = None
+    layout: dict[str, str] = field(default_factory=dict, hash=False)
     sort_by: str | None = None
-    file_format: str = "parquet"
-    options: dict[str, str] = field(default_factory=dict, hash=False)
 
-    @property
-    def folder_columns(self) -> tuple[str, ...]:
-        return (*self.partition_by, "region") if self.region else self.partition_by
 
-    def with_region(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.region} AS region") if self.region else rows
+def partition_name(layout: dict[str, str]) -> str:
+    """The expression for a row's partition, such as ``zoom=9/region=4``."""
+    levels = (f"concat('{column}=', {value})" for column, value in layout.items())
+    return f"concat_ws('/', {', '.join(levels) or 'NULL'})"
 
 
 class Release:
     """The tables that an output folder published last. Number 0 means none yet.
 
-    ``build`` is the number of the last release that was written from scratch.
+    ``build`` is the number of the last release that was written from scratch, and ``facts`` holds
+    what later jobs need to know about how the tables were made.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -64,50 +67,86 @@ class Release:
         self.number = self._last_number()
         listing = files.read_json(spark, self._listing_path(self.number)) if self.number else {}
         self.build: int = listing.get("build", 0)
+        self.facts: dict[str, Any] = listing.get("facts", {})
         self._entries: dict[str, dict] = listing.get("entries", {})
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._entries
 
     def path(self, name: str) -> str:
-        """Where a table's base files or a document lie."""
-        if name not in self._entries:
-            raise FileNotFoundError(f"{self.folder} has not published {name}")
-        return f"{self.folder}/{self._entries[name]['path']}"
-
-    def read(self, table: Table, with_region: bool = False) -> DataFrame:
-        """A table's current rows. A filter on their ``region`` skips whole folders."""
-        path, entry = self.path(table.name), self._entries[table.name]
-        columns = entry["columns"] | ({"region": "int"} if with_region else {})
-        base = self.spark.read.load(path, table.file_format, ddl(columns), **table.options)
-        if "patch" not in entry:
-            return base.selectExpr(*columns)
-        patch = self._patch(entry)
-        replaced = patch.where("is_replaced_key").selectExpr(*table.key)
-        kept = base.join(key_set(replaced, entry["patch_key_bytes"]), list(table.key), "left_anti")
-        added = table.with_region(patch.where("NOT is_replaced_key"))
-        return kept.selectExpr(*columns).union(added.selectExpr(*columns))
+        """The folder into which a table or document was last written whole."""
+        return self._version_path(name, self._entry(name)["version"])
+
+    def paths(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
+        """The Parquet folders that hold a table's current rows, or those of some partitions."""
+        entry = self._entry(table.name)
+        if "partitions" not in entry:
+            whole = self.path(table.name)
+            if partitions is None:
+                return [whole]
+            return [path for it in partitions if files.exists(self.spark, path := f"{whole}/{it}")]
+        versions = entry["partitions"]
+        chosen = versions.keys() if partitions is None else versions.keys() & partitions
+        return [f"{self._version_path(table.name, versions[it])}/{it}" for it in sorted(chosen)]
+
+    def read(
+        self, table: Table, partitions: Iterable[str] | None = None, with_layout: bool = False
+    ) -> DataFrame:
+        """A table's current rows. Filters on its layout's columns skip whole partitions."""
+        entry = self._entry(table.name)
+        derived = {column: "bigint" for column in entry["layout"] if column not in entry["columns"]}
+        columns = entry["columns"] | (derived if with_layout else {})
+        if not (paths := self.paths(table, partitions)):
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self.spark.range(0).selectExpr(*nulls)
+        reader = self.spark.read.schema(ddl(entry["columns"] | derived | {"version": "string"}))
+        rows = reader.option("basePath", f"{self.folder}/data/{table.name}").parquet(*paths)
+        return rows.selectExpr(*columns)
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The partitions to which rows belong. They need only the columns that the layout uses."""
+        name = partition_name(self._entry(table.name)["layout"])
+        return [found for (found,) in rows.selectExpr(name).distinct().collect()]
+
+    def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
+        """All rows of the partitions in which these keys would lie."""
+        return self.read(table, self.partitions_of(table, keys))
 
     def document(self, name: str) -> dict:
-        return files.read_json(self.spark, self.path(name))
+        return files.read_json(self.spark, f"{self.path(name)}/{name}.json")
 
     def superseded_paths(self) -> list[str]:
         """Data of earlier releases that this one no longer uses, for a retention job to remove.
 
         The files in ``releases`` must all stay, since their numbers may have no gaps.
         """
-        in_use = {entry.get(part) for entry in self._entries.values() for part in ("path", "patch")}
-        paths = (
-            f"data/{number}/{name}"
-            for number in files.list_names(self.spark, f"{self.folder}/data")
-            if int(number) <= self.number
-            for name in files.list_names(self.spark, f"{self.folder}/data/{number}")
-        )
-        return [f"{self.folder}/{path}" for path in paths if path not in in_use]
-
-    def _patch(self, entry: dict) -> DataFrame:
-        schema = ddl({**entry["columns"], "is_replaced_key": "boolean"})
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{entry['patch']}")
+        unused = []
+        for name in files.list_names(self.spark, f"{self.folder}/data"):
+            entry = self._entries.get(name, {})
+            current = entry.get("partitions", {"": entry.get("version")})
+            for folder in files.list_names(self.spark, f"{self.folder}/data/{name}"):
+                version = folder.removeprefix("version=")
+                path = self._version_path(name, version)
+                if version not in current.values():
+                    unused += [path] if int(version.partition("-")[0]) <= self.number else []
+                elif "partitions" in entry:
+                    written = self._written(name, version)
+                    unused += [f"{path}/{it}" for it in written if current.get(it) != version]
+        return unused
+
+    def _entry(self, name: str) -> dict:
+        if name not in self._entries:
+            raise FileNotFoundError(f"{self.folder} has not published {name}")
+        return self._entries[name]
+
+    def _written(self, name: str, version: str) -> dict[str, str]:
+        """The partitions that one write made, each with that version."""
+        depth = len(self._entry(name)["layout"])
+        found = files.list_partitions(self.spark, self._version_path(name, version), depth)
+        return dict.fromkeys(found, version)
+
+    def _version_path(self, name: str, version: str) -> str:
+        return f"{self.folder}/data/{name}/version={version}"
 
     def _listing_path(self, number: int) -> str:
         return f"{self.folder}/releases/{number:010d}.json"
@@ -130,30 +169,29 @@ class Draft(Release):
         super().__init__(spark, folder)
         self.number += 1
         if rebuild or not self.build:
-            self.build, self._entries = self.number, {}
-        self._data = f"data/{self.number:010d}"
-        self._published = dict(self._entries)
-        self._progress = resume_key and f"{folder}/{self._data}/finished-{resume_key}"
+            self.build, self.facts, self._entries = self.number, {}, {}
+        self._published, self._published_facts = dict(self._entries), dict(self.facts)
+        self._updating: dict[str, threading.Lock] = {}
+        self._progress = resume_key and f"{folder}/progress/{self.number}-{resume_key}"
         if self._progress:
             for name in files.list_names(spark, self._progress):
                 self._entries[name] = files.read_json(spark, f"{self._progress}/{name}")
 
-    def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
-        """Write a whole table.
+    def so_far(self) -> Release:
+        """The tables as they stand now, whatever is written to the draft later."""
+        view = copy(self)
+        view._entries = dict(self._entries)
+        return view
 
-        A sorted table is range-partitioned first, which evaluates ``rows`` twice. Pass
-        ``clustered`` if neighbouring rows already share partitions.
-        """
-        entry = {"path": self._new_path(table.name), "columns": dict(rows.dtypes)}
-        rows, options = table.with_region(rows), dict(table.options)
-        if table.sort_by:
-            order = [*table.folder_columns, "sort_key"]
-            rows = rows.selectExpr("*", f"{table.sort_by} AS sort_key")
-            rows = rows if clustered else rows.repartitionByRange(*order)
-            rows = rows.sortWithinPartitions(*order).drop("sort_key")
-            options["parquet.block.size"] = str(_SORTED_ROW_GROUP_BYTES)
-        writer = rows.write.partitionBy(*table.folder_columns)
-        writer.save(f"{self.folder}/{entry['path']}", table.file_format, **options)
+    def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+        """Write a whole table. Pass ``clustered`` if neighbouring rows already share tasks."""
+        sizes = {
+            "ids_per_range": IDS_PER_RANGE.of(self.spark),
+            "id_partitions": ID_PARTITIONS.of(self.spark),
+        }
+        layout = {column: value.format(**sizes) for column, value in table.layout.items()}
+        version = self._save(table, layout, rows, clustered)
+        entry = {"version": version, "columns": dict(rows.dtypes), "layout": layout}
         if self._progress:
             files.create_json(self.spark, f"{self._progress}/{table.name}", entry)
         self._entries[table.name] = entry
@@ -166,39 +204,60 @@ class Draft(Release):
             self.write(table, compute(), clustered)
 
     def replace(self, table: Table, changed: Snapshot, rows: DataFrame) -> None:
-        """Delete the rows whose key is in ``changed``, then insert ``rows``, all with such keys."""
-        if table not in self:
-            self.write(table, rows)
-            return
-        if not changed.rows:
-            return
-        entry = self._entries[table.name]
-        keys = changed.frame.selectExpr(*table.key, "true AS is_replaced_key")
-        patch = rows.selectExpr(*entry["columns"], "false AS is_replaced_key")
-        patch = patch.unionByName(keys, allowMissingColumns=True)
-        if "patch" in entry:
-            older = self._patch(entry).join(changed.keys(*table.key), list(table.key), "left_anti")
-            patch = patch.unionByName(older)
-        path = self._new_path(f"{table.name}-patch")
-        size = write_measured(patch.hint("rebalance"), f"{self.folder}/{path}").size_of(table.key)
-        self._entries[table.name] = {**entry, "patch": path, "patch_key_bytes": size}
-        if size > BROADCAST_BYTES.of(self.spark):
-            self.write(table, self.read(table))
+        """Delete the rows whose key is in ``changed``, then insert ``rows``, all with such keys.
+
+        Only the partitions of ``changed`` are read and written. Where a row can move to another
+        partition, it must therefore list both the old row and the new one.
+        """
+        with self._updating.setdefault(table.name, threading.Lock()):
+            if table not in self:
+                self.write(table, rows)
+            elif changed.rows and (touched := self.partitions_of(table, changed.frame)):
+                self._rewrite(table, set(touched), changed, rows)
 
     def write_document(self, name: str, content: dict) -> None:
-        path = f"{self._new_path(name)}/{name}.json"
-        files.create_json(self.spark, f"{self.folder}/{path}", content)
-        self._entries[name] = {"path": path}
+        self._entries[name] = {"version": self._new_version()}
+        files.create_json(self.spark, f"{self.path(name)}/{name}.json", content)
 
     def commit(self) -> None:
         written = [name for name, it in self._entries.items() if it != self._published.get(name)]
-        if written:
-            listing = {"build": self.build, "entries": self._entries}
-            files.create_json(self.spark, self._listing_path(self.number), listing)
-            _log.info("release %d of %s has new %s", self.number, self.folder, ", ".join(written))
+        if not written and self.facts == self._published_facts:
+            return
+        listing = {"build": self.build, "facts": self.facts, "entries": self._entries}
+        files.create_json(self.spark, self._listing_path(self.number), listing)
+        _log.info("release %d of %s has new %s", self.number, self.folder, ", ".join(written))
+        for session, (folder, listener) in list(_LISTENERS.items()):
+            if folder == files.qualified(self.spark, self.folder):
+                listener(Release(session, self.folder))
+
+    def _rewrite(self, table: Table, touched: set[str], changed: Snapshot, rows: DataFrame) -> None:
+        entry, stored = self._entry(table.name), self.read(table, touched)
+        kept = stored.join(changed.keys(*table.key), list(table.key), "left_anti")
+        merged = rows.selectExpr(*stored.columns).unionByName(kept)
+        written = self._written(table.name, self._save(table, entry["layout"], merged))
+        if strays := written.keys() - touched:
+            raise ValueError(f"{table.name}: new rows lie in unlisted partitions {sorted(strays)}")
+        if (earlier := entry.get("partitions")) is None:
+            earlier = self._written(table.name, entry["version"])
+        untouched = {name: version for name, version in earlier.items() if name not in touched}
+        self._entries[table.name] = entry | {"partitions": untouched | written}
+
+    def _save(
+        self, table: Table, layout: dict[str, str], rows: DataFrame, clustered: bool = False
+    ) -> str:
+        rows = rows.withColumns({column: F.expr(value) for column, value in layout.items()})
+        if layout and not clustered:
+            rows = rows.hint("rebalance", *layout)
+        if table.sort_by:
+            keyed = rows.selectExpr("*", f"{table.sort_by} AS sort_key")
+            rows = keyed.sortWithinPartitions(*layout, "sort_key").drop("sort_key")
+        version = self._new_version()
+        writer = rows.write.partitionBy(*layout).options(**_SORTED_OPTIONS if table.sort_by else {})
+        writer.parquet(self._version_path(table.name, version))
+        return version
 
-    def _new_path(self, name: str) -> str:
-        return f"{self._data}/{name}-{uuid4().hex[:12]}"
+    def _new_version(self) -> str:
+        return f"{self.number:010d}-{uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -221,3 +280,8 @@ def amend(spark: SparkSession, folder: str | None) -> Iterator[Draft]:
     draft = Draft(spark, folder or new_folder(spark, "output"), False, None)
     yield draft
     draft.commit()
+
+
+def on_release(spark: SparkSession, folder: str, listener: Callable[[Release], None]) -> None:
+    """Call a session's one listener whenever this application has published in a folder."""
+    _LISTENERS[spark] = files.qualified(spark, folder), listener

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterable
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
@@ -16,13 +17,17 @@ _BYTES_PER_VALUE = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It gets a new folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="trailweave-"))
+        local = Path(tempfile.gettempdir()).as_uri()
+        context.setCheckpointDir(configured or files.create_temporary_folder(spark, local))
     return context.getCheckpointDir()
 
 

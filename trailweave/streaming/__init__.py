@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each processes what has arrived, stops, and returns its result.
 
-Called again with the same ``output``, a job resumes from its checkpoint. No job sets a watermark:
-edits arrive days late, and dropping one would corrupt the map for good.
+Given an ``interval`` such as "30 seconds", it keeps taking up new deliveries until its query is
+stopped. Called again with the same ``output``, a job resumes from its checkpoint. No job sets a
+watermark: edits arrive days late, and dropping one would corrupt the map for good.
 """

@@ -1,17 +1,17 @@
-"""Reading input tables as streams, and running queries on them until they are drained."""
+"""Reading input tables as streams, and running queries on them."""
 
-import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from trailweave.settings import BATCH_BYTES
 from trailweave.sources import files
 from trailweave.sources.inputs import input_path, read_input
-from trailweave.sources.releases import Draft, Table, amend
+from trailweave.sources.releases import Draft, Release, Table, amend
 from trailweave.sources.schemas import SCHEMAS, ddl
 from trailweave.sources.scratch import snapshot
 
@@ -23,37 +23,23 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _STARTING = threading.Lock()
+_WAIT_SECONDS = 1
 
-_STAGED_FILE_BYTES = 128 * 1024 * 1024
 
-
-def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, once their schema has been checked."""
-    read_input(spark, source, name)
-    # Written as a pattern, the path may name a single file as well as a folder.
-    pattern = input_path(source, f"{{{name}}}")
-    return _stream_files(spark, name, pattern, maxBytesPerTrigger=BATCH_BYTES.of(spark))
-
-
-def read_in_batches(
-    spark: SparkSession, source: str, name: str, batches: int, staging: str
+def read_stream(
+    spark: SparkSession, source: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A feed as a stream that works off its backlog in about this many batches.
+    """An input table as a stream of its files, in batches of bounded bytes.
 
-    A folder is followed in place. A feed recorded as one file would make one batch however long
-    it is, so it is first cut by arrival time into files under ``staging``.
+    Its folder may still be empty. If it has files, their schema is checked first.
     """
     path = input_path(source, name)
-    feed = read_input(spark, source, name)
-    if files.is_folder(spark, path):
-        per_batch = math.ceil(len(feed.inputFiles()) / batches)
-        return _stream_files(spark, name, path, maxFilesPerTrigger=per_batch)
-    per_batch = math.ceil(files.size_of(spark, path) / batches / _STAGED_FILE_BYTES)
-    staged = f"{staging}/{files.fingerprint(spark, path)}"
-    if not files.exists(spark, f"{staged}/_SUCCESS"):
-        deliveries = feed.repartitionByRange(batches * per_batch, "received_at", "seq")
-        deliveries.write.parquet(staged, mode="append")
-    return _stream_files(spark, name, f"{staging}/*", maxFilesPerTrigger=per_batch)
+    if files.list_names(spark, path) or not files.exists(spark, path):
+        read_input(spark, source, name)
+    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
+    reader = reader.option("maxBytesPerTrigger", batch_bytes or BATCH_BYTES.of(spark))
+    # Written as a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(input_path(source, f"{{{name}}}"))
 
 
 def each_batch(
@@ -79,27 +65,33 @@ def upserts_into(stream: DataFrame, output: str, table: Table) -> DataStreamWrit
     return each_batch(stream, output, table.name, replace_rows).outputMode("update")
 
 
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run queries side by side until each has processed all that has arrived."""
-    queries, defaults = [], dict(_STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # Nothing merges the partitions of a stateful query, and 200 stores swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def rows_so_far(
+    spark: SparkSession, output: str, table: Table, schema: StructType | str
+) -> DataFrame:
+    """What a stream has published, or no rows if it has not had a batch yet."""
+    release = Release(spark, output)
+    return release.read(table) if table in release else spark.createDataFrame([], schema)
+
+
+def run(spark: SparkSession, *writers: DataStreamWriter, interval: str | None = None) -> None:
+    """Run queries side by side until each has processed all that has arrived.
+
+    With an ``interval`` such as "30 seconds" they keep looking for new deliveries instead, until
+    one of them is stopped or fails.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    has_ended, queries = any if interval else all, []
     try:
-        with _STARTING, _defaults(spark, defaults):
+        with _STARTING, _defaults(spark, _STATE_DEFAULTS):
             for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+                queries.append(writer.trigger(**trigger).start())
+        while not has_ended([query.awaitTermination(_WAIT_SECONDS) for query in queries]):
+            continue
     finally:
         for query in queries:
             query.stop()
 
 
-def _stream_files(spark: SparkSession, name: str, path: str, **options: int) -> DataFrame:
-    return spark.readStream.schema(ddl(SCHEMAS[name])).options(**options).parquet(path)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset properties for a moment. A query keeps those that it was started with."""

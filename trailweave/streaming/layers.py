@@ -1,67 +1,140 @@
 """Keeping the stored layers current from streams of edits, with one refresh per batch.
 
 One edit can reshape lines far from it, so the state is the published tables rather than a state
-store. All tables that a batch changes appear in one release.
+store. All tables that a batch changes appear in one release. A feed that was recorded as one file
+is replayed in about ``batches`` batches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailweave.functions.mercator import HALF_WORLD
+from trailweave.functions.sql import literals
+from trailweave.layers import FACILITY_FIELDS, LAYERS, ROUTE_FIELDS
 from trailweave.operators.changes import HIGHWAY_FEED, MEMBER_FEED, Feed
+from trailweave.operators.windows import Window
 from trailweave.plans import catalog
-from trailweave.plans.facilities.refresh import apply_highway_edits, seed_facilities
-from trailweave.plans.routes.refresh import apply_member_edits, seed_routes
+from trailweave.plans.facilities.refresh import (
+    apply_highway_edits,
+    ensure_facilities,
+    seed_facilities,
+)
+from trailweave.plans.routes.refresh import apply_member_edits, ensure_routes, seed_routes
+from trailweave.plans.tiles.serving import register_layer_functions
 from trailweave.session import concurrently
-from trailweave.sources.releases import Draft, Release
-from trailweave.streaming.feeds import drain, each_batch, read_in_batches
+from trailweave.sources import files
+from trailweave.sources.inputs import input_path
+from trailweave.sources.releases import Draft, Release, amend
+from trailweave.streaming.feeds import each_batch, read_stream, run
+from trailweave.streaming.replay import DEFAULT_BATCHES, replay
 
-DEFAULT_BATCHES = 3
+WORLD = Window(-HALF_WORLD, -HALF_WORLD, HALF_WORLD, HALF_WORLD)
+
+_union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
 def route_layer_stream(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Follow the member feed into members, merged lines and all zooms; return the route layer."""
     output = seed_routes(spark, source, output)
-    release = follow(spark, source, output, MEMBER_FEED, batches, apply_member_edits)
+    release = follow(spark, source, output, {MEMBER_FEED: apply_member_edits}, batches, interval)
     return release.read(catalog.ROUTE_LAYER).drop("bbox")
 
 
 def facility_layer_stream(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Follow the highway feed into highways, facility table and layer; return the layer.
 
-    The base map's roads have no feed, so features are drawn on the highways' own geometry.
+    Features are drawn on the highways' own geometry, so they move with every edit.
     """
     output = seed_facilities(spark, source, output)
-    release = follow(spark, source, output, HIGHWAY_FEED, batches, apply_highway_edits)
+    release = follow(spark, source, output, {HIGHWAY_FEED: apply_highway_edits}, batches, interval)
     return release.read(catalog.FACILITY_LAYER).drop("bbox")
 
 
-def maintain_layers(spark: SparkSession, source: str, output: str) -> None:
-    """Bring both layers up to date at once, in the subfolders ``route`` and ``facility``."""
-    concurrently(
-        spark,
-        lambda: route_layer_stream(spark, source, f"{output}/route"),
-        lambda: facility_layer_stream(spark, source, f"{output}/facility"),
-    )
+def live_map_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    interval: str | None = None,
+    window: Sequence[float] = WORLD,
+    zooms: Sequence[int] = range(4, 14),
+) -> DataFrame:
+    """Keep both layers of one map current; return what its SQL functions then show of a window."""
+    maintain_layers(spark, source, output, batches, interval)
+    edges = literals(map(float, window))
+
+    def ask(layer: str) -> DataFrame:
+        call = f"SELECT '{layer}' AS layer, {{0}} AS zoom, * FROM {layer}_layer({edges}, {{0}})"
+        return spark.sql(" UNION ALL ".join(map(call.format, zooms)))
+
+    shown = _union(ask(layer.name) for layer in LAYERS)
+    return shown.select("layer", "zoom", "osm_id", "geometry", *ROUTE_FIELDS, *FACILITY_FIELDS)
+
+
+def maintain_layers(
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    batches: int = DEFAULT_BATCHES,
+    interval: str | None = None,
+) -> Release:
+    """Follow both feeds into one map, whose facilities lie on the base map's roads.
+
+    The SQL functions ``route_layer`` and ``facility_layer`` are set up before the first edit, and
+    show each batch as soon as it is published.
+    """
+    with amend(spark, output) as draft:
+        concurrently(
+            spark,
+            lambda: ensure_routes(draft, source),
+            lambda: ensure_facilities(draft, source, on_roads=True),
+        )
+    register_layer_functions(spark, draft.folder)
+    feeds = {MEMBER_FEED: apply_member_edits, HIGHWAY_FEED: apply_highway_edits}
+    return follow(spark, source, draft.folder, feeds, batches, interval)
 
 
 def follow(
     spark: SparkSession,
     source: str,
     output: str,
-    feed: Feed,
+    feeds: Mapping[Feed, Callable[[Draft, DataFrame], object]],
     batches: int,
-    apply: Callable[[Draft, DataFrame], object],
+    interval: str | None,
 ) -> Release:
-    """Apply all of a feed that has arrived, batch by batch, and return the release after that.
+    """Apply feeds batch by batch, each with its function, and return the release after that.
 
-    The checkpoint belongs to the last full build, so a rebuilt output gets the whole feed again.
+    They form one query, so the output has a single writer. Its checkpoint belongs to the last full
+    build, so a rebuilt output gets the whole feeds again.
     """
-    checkpoint = f"{feed.name}-{Release(spark, output).build}"
-    events = read_in_batches(spark, source, feed.name, batches, f"{output}/staged/{checkpoint}")
-    drain(spark, each_batch(events, output, checkpoint, apply))
+    checkpoint = "-".join([*(feed.name for feed in feeds), str(Release(spark, output).build)])
+
+    def events_of(name: str) -> DataFrame:
+        if files.is_folder(spark, input_path(source, name)):
+            events = read_stream(spark, source, name)
+        else:
+            events = replay(spark, source, name, batches, f"{output}/staged/{checkpoint}")
+        return events.selectExpr(f"struct(*) AS {name}")
+
+    def apply_all(draft: Draft, batch: DataFrame) -> None:
+        parts = (batch.where(f"{it.name} IS NOT NULL").select(f"{it.name}.*") for it in feeds)
+        concurrently(spark, *map(partial, feeds.values(), repeat(draft), parts))
+
+    events = _union(events_of(feed.name) for feed in feeds)
+    run(spark, each_batch(events, output, checkpoint, apply_all), interval=interval)
     return Release(spark, output)

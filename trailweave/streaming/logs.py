@@ -11,16 +11,15 @@ from trailweave.operators.changes import (
     capture_member_changes,
 )
 from trailweave.plans import catalog
-from trailweave.sources.releases import Release
 from trailweave.sources.scratch import new_folder
-from trailweave.streaming.feeds import drain, read_stream, upserts_into
+from trailweave.streaming.feeds import read_stream, rows_so_far, run, upserts_into
 
 # An event that takes longer than this to arrive counts as late.
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
 def member_change_capture_stream(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Append the old and new images of way members to a change log, each exactly once."""
     output = output or new_folder(spark, "output")
@@ -28,19 +27,23 @@ def member_change_capture_stream(
     events = read_stream(spark, source, MEMBER_FEED.name).dropDuplicates(["seq"])
     images = capture_member_changes(events)
     sink = images.writeStream.format("parquet").options(path=log, checkpointLocation=checkpoint)
-    drain(spark, sink)
+    run(spark, sink, interval=interval)
     return spark.read.schema(images.schema).parquet(log)
 
 
-def changed_ways_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def changed_ways_stream(
+    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Log which ways each batch of highway edits touches, and so which must be recomputed."""
     output = output or new_folder(spark, "output")
     changed = capture_changed_ways(read_stream(spark, source, HIGHWAY_FEED.name))
-    drain(spark, upserts_into(changed, output, catalog.CHANGED_WAYS))
-    return Release(spark, output).read(catalog.CHANGED_WAYS)
+    run(spark, upserts_into(changed, output, catalog.CHANGED_WAYS), interval=interval)
+    return rows_so_far(spark, output, catalog.CHANGED_WAYS, changed.schema)
 
 
-def edit_activity_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def edit_activity_stream(
+    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Count both feeds' inserts, updates, deletes, touched ways and late events per hour.
 
     Streams cannot count distinct values. Each event therefore states two facts, that its ``seq``
@@ -73,5 +76,5 @@ def edit_activity_stream(spark: SparkSession, source: str, output: str | None =
             )
         )
     )
-    drain(spark, upserts_into(counts, output, catalog.EDIT_ACTIVITY))
-    return Release(spark, output).read(catalog.EDIT_ACTIVITY)
+    run(spark, upserts_into(counts, output, catalog.EDIT_ACTIVITY), interval=interval)
+    return rows_so_far(spark, output, catalog.EDIT_ACTIVITY, counts.schema)

@@ -11,12 +11,16 @@ from trailweave.operators.tiles import TILE
 from trailweave.plans import catalog
 from trailweave.session import concurrently
 from trailweave.sources import files
-from trailweave.sources.releases import Draft, Release
+from trailweave.sources.releases import Draft
 from trailweave.sources.scratch import new_folder, snapshot
-from trailweave.streaming.feeds import drain, each_batch, read_stream, upserts_into
+from trailweave.streaming.feeds import each_batch, read_stream, rows_so_far, run, upserts_into
 
+_STALE_COLUMNS = "request_id bigint, seq bigint, osm_id bigint, stale_seconds bigint"
 
-def tile_demand_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+
+def tile_demand_stream(
+    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Count requests per tile and hour, to decide which tiles to build ahead.
 
     Invalid and undated requests are published, with the reason, in the subfolder ``quarantine``.
@@ -33,15 +37,18 @@ def tile_demand_stream(spark: SparkSession, source: str, output: str | None = No
         .agg(*named(request_count="count(1)"))
     )
     rejected = checked.where("reason IS NOT NULL").dropDuplicates(["request_id"])
-    drain(
+    run(
         spark,
         upserts_into(demand, output, catalog.TILE_DEMAND),
         upserts_into(rejected, f"{output}/quarantine", catalog.REJECTED_REQUESTS),
+        interval=interval,
     )
-    return Release(spark, output).read(catalog.TILE_DEMAND)
+    return rows_so_far(spark, output, catalog.TILE_DEMAND, demand.schema)
 
 
-def stale_requests_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stale_requests_stream(
+    spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Find facility requests that were answered while an edit in their window was under way.
 
     No row may be dropped for lateness, so a stream-stream join could never forget a request.
@@ -54,8 +61,9 @@ def stale_requests_stream(spark: SparkSession, source: str, output: str | None =
     arrivals = requests.selectExpr("struct(*, date(requested_at) AS day) AS request").unionByName(
         edits.selectExpr("struct(*, date(received_at) AS day) AS edit"), allowMissingColumns=True
     )
-    drain(spark, each_batch(arrivals, output, catalog.STALE_REQUESTS.name, _match_arrivals))
-    return Release(spark, output).read(catalog.STALE_REQUESTS)
+    matching = each_batch(arrivals, output, catalog.STALE_REQUESTS.name, _match_arrivals)
+    run(spark, matching, interval=interval)
+    return rows_so_far(spark, output, catalog.STALE_REQUESTS, _STALE_COLUMNS)
 
 
 def _match_arrivals(draft: Draft, batch: DataFrame) -> None:

@@ -1,32 +1,23 @@
 """Following a stream of raw diffs through the import and both layers into the stored tiles."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from trailweave.functions.sql import literal
-from trailweave.functions.tags import WAY
-from trailweave.layers import FACILITY, ROUTE, Layer
-from trailweave.operators import refresh, tiles
 from trailweave.operators.changes import DIFF_FEED
-from trailweave.operators.facilities import highway_features
-from trailweave.operators.generalize import build_pyramid
-from trailweave.operators.tiles import TILE
 from trailweave.plans import catalog
-from trailweave.plans.edits import apply_batch, replace_derived, unchanged
-from trailweave.plans.extract.diffs import ELEMENT_TABLES, edited_extract
-from trailweave.plans.facilities.refresh import refresh_facilities
-from trailweave.plans.routes.refresh import merge_member_changes
-from trailweave.plans.tiles import tileset
-from trailweave.session import concurrently
-from trailweave.sources.inputs import read_input
-from trailweave.sources.releases import Draft, Release, amend
-from trailweave.sources.scratch import Snapshot, new_folder, snapshot
-from trailweave.streaming.layers import DEFAULT_BATCHES, follow
+from trailweave.plans.extract.diffs import apply_diffs, current_extract, store_extract
+from trailweave.plans.tiles.tileset import extract_to_tileset
+from trailweave.sources.releases import Release, amend
+from trailweave.sources.scratch import new_folder
+from trailweave.streaming.layers import follow
+from trailweave.streaming.replay import DEFAULT_BATCHES
 
 
 def tileset_update_stream(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    interval: str | None = None,
 ) -> DataFrame:
     """Update a tile set from raw diffs, redoing only affected tiles; return its manifest.
 
@@ -35,59 +26,8 @@ def tileset_update_stream(
     """
     output = output or new_folder(spark, "output")
     if catalog.MANIFEST not in Release(spark, output):
-        tileset.extract_to_tileset(spark, source, output)
+        extract_to_tileset(spark, source, output)
     with amend(spark, output) as draft:
-        copies = [
-            partial(draft.ensure, table, partial(read_input, spark, source, table.name))
-            for table in ELEMENT_TABLES.values()
-        ]
-        concurrently(spark, *copies)
-    return follow(spark, source, output, DIFF_FEED, batches, apply_diffs).read(catalog.MANIFEST)
-
-
-def apply_diffs(draft: Draft, diffs: DataFrame) -> None:
-    """Apply one batch of raw diffs to every table of a tile set."""
-    apply_batch(draft, DIFF_FEED, diffs, _merge_element_changes)
-
-
-def _merge_element_changes(draft: Draft, edits: Snapshot) -> None:
-    stored = [draft.read(table) for table in ELEMENT_TABLES.values()]
-    nodes, ways, relations = edited_extract(stored, edits)
-    reached = refresh.reached_elements(stored[WAY], edits)
-
-    def update_routes() -> DataFrame:
-        members = draft.read(catalog.MEMBERS)
-        changes = snapshot(refresh.reimport_members(members, relations, ways, nodes, reached))
-        return _redraw(draft, ROUTE, build_pyramid(merge_member_changes(draft, changes).frame))
-
-    def update_facilities() -> DataFrame:
-        highways = draft.read(catalog.HIGHWAYS)
-        changes = snapshot(refresh.reimport_highways(highways, ways, nodes, reached))
-        refresh_facilities(draft, changes)
-        return _redraw(draft, FACILITY, highway_features(changes.frame))
-
-    def update_extract() -> None:
-        for element_type, table in ELEMENT_TABLES.items():
-            images = edits.where(f"element_type = {element_type}")
-            replace_derived(draft, images, {table: unchanged})
-
-    routes, facilities, _ = concurrently(
-        draft.spark, update_routes, update_facilities, update_extract
-    )
-    sizes = snapshot(routes.union(facilities))
-    draft.replace(catalog.MANIFEST, sizes, sizes.frame.where("feature_count > 0"))
-
-
-def _redraw(draft: Draft, layer: Layer, changed: DataFrame) -> DataFrame:
-    """Cut again the tiles of some old and new features. Returns their manifest rows.
-
-    A tile that has lost all its features has null counts.
-    """
-    document = draft.document(tileset.TILESET_DOCUMENT)
-    zooms = range(document["min_zoom"], document["max_zoom"] + 1)
-    expired = snapshot(tiles.tiles_of(layer, changed, zooms).select(*TILE).distinct())
-    features = draft.read(catalog.LAYER_TABLES[layer])
-    contents = snapshot(tiles.tile_contents(layer, features, zooms, expired.keys(*TILE))).frame
-    draft.replace(catalog.TILESET_TABLES[layer], expired, contents)
-    listed = expired.frame.selectExpr(f"{literal(layer.name)} AS layer", *TILE)
-    return listed.join(tiles.manifest_of(layer, contents), listed.columns, "left")
+        store_extract(draft, current_extract(draft, source))
+    release = follow(spark, source, output, {DIFF_FEED: apply_diffs}, batches, interval)
+    return release.read(catalog.MANIFEST)
