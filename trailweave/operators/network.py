@@ -9,10 +9,17 @@ from trailweave.functions.sql import named, struct
 from trailweave.functions.tags import AGAINST, ALONG
 from trailweave.functions.tiling import z_order
 from trailweave.operators.components import connected_components
-from trailweave.operators.facilities import IS_CYCLEWAY, with_layer_fields
+from trailweave.operators.facilities import IS_CYCLEWAY, highway_features, with_layer_fields
 from trailweave.operators.joins import lookup
+from trailweave.operators.paths import distances_within
+from trailweave.operators.routes import eligible_members
 from trailweave.sources.scratch import snapshot
 
+_BOTH_WAYS = f"array({ALONG}, {AGAINST})"
+# The directions in which a way with its layer fields may be ridden.
+_DIRECTIONS = f"""IF({IS_CYCLEWAY} AND access IS NULL, {_BOTH_WAYS},
+    array_intersect({_BOTH_WAYS}, array(access, access_left, access_right)))"""
+
 
 def label_touching_ways(ways: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``within, osm_id, group_id`` per sound way: the lowest way that shared vertices lead to.
@@ -71,13 +78,71 @@ def as_graph(edges: DataFrame) -> DataFrame:
     )
 
 
+def find_islands(highways: DataFrame) -> DataFrame:
+    """``osm_id, island_id, island_ways, island_length`` of the ways that are facility features."""
+    features = highway_features(highways).select("osm_id", "geometry")
+    ways = snapshot(features.dropDuplicates(["osm_id"])).frame
+    lengths = ways.selectExpr("osm_id", f"{length('geometry')} AS length")
+    labels = label_touching_ways(ways).withColumnRenamed("group_id", "island_id")
+    labelled = snapshot(labels.join(lengths, "osm_id")).frame
+    totals = named(island_ways="count(1)", island_length="sum(length)")
+    islands = labelled.groupBy("island_id").agg(*totals)
+    return lookup(labelled.drop("length"), islands, ["island_id"])
+
+
+def links_between(islands: DataFrame, edges: DataFrame, max_length: float) -> DataFrame:
+    """``island_a, island_b, link_length``: the shortest path between islands that meets no other.
+
+    Edges count in both directions. Each point of an island is split into one that paths only leave
+    and one that they only enter, so that none leads through it.
+    """
+    labelled = lookup(edges, islands.select("osm_id", "island_id"), ["osm_id"], "left")
+    ends = labelled.selectExpr("explode(array(source, target)) AS point", "island_id")
+    shores = snapshot(ends.where("island_id IS NOT NULL").distinct()).frame
+    plain = labelled.where("island_id IS NULL").selectExpr(
+        "stack(2, source, target, target, source) AS (source, point)", "cost"
+    )
+
+    def node(point: str, is_goal: str) -> str:
+        return struct(x=f"{point}.x", y=f"{point}.y", is_goal=f"int({is_goal})")
+
+    graph = lookup(plain, shores, ["point"], "left").selectExpr(
+        f"{node('source', 'false')} AS source",
+        f"{node('point', 'island_id IS NOT NULL')} AS target",
+        "cost",
+    )
+    goals = shores.selectExpr(f"{node('point', 'true')} AS node", "island_id AS label")
+    reached = distances_within(graph, goals, max_length).selectExpr(
+        f"{struct('node.x', 'node.y')} AS point", "label AS island_a", "distance"
+    )
+    links = lookup(reached, shores.toDF("point", "island_b"), ["point"])
+    pairs = links.where("island_a < island_b").groupBy("island_a", "island_b")
+    return pairs.agg(*named(link_length="min(distance)"))
+
+
+def access_conflicts(members: DataFrame, highways: DataFrame) -> DataFrame:
+    """``relation_id, osm_id, direction, problem, highway`` where signs and access disagree."""
+    signed = f"""CASE role WHEN '' THEN {_BOTH_WAYS}
+        WHEN 'forward' THEN array({ALONG}) ELSE array({AGAINST}) END"""
+    needs = eligible_members(members).where("route = 'bicycle'")
+    needs = needs.selectExpr("relation_id", "osm_id", f"{signed} AS signed")
+    ways = with_layer_fields(highways).selectExpr("osm_id", "highway", f"{_DIRECTIONS} AS allowed")
+    problem = """CASE WHEN allowed IS NULL THEN 'not_imported'
+        WHEN size(allowed) = 0 THEN 'no_access' ELSE 'wrong_way' END"""
+    conflicts = lookup(needs, ways.distinct(), ["osm_id"], "left").selectExpr(
+        "relation_id",
+        "osm_id",
+        "explode(coalesce(array_except(signed, allowed), signed)) AS direction",
+        f"{problem} AS problem",
+        "highway",
+    )
+    return conflicts.distinct()
+
+
 def _rideable_ways(highways: DataFrame) -> DataFrame:
-    both = f"array({ALONG}, {AGAINST})"
-    directions = f"""IF({IS_CYCLEWAY} AND access IS NULL, {both},
-        array_intersect({both}, array(access, access_left, access_right)))"""
     return (
         with_layer_fields(highways.where(is_sound("geometry")))
-        .selectExpr("osm_id", "geometry", f"{directions} AS directions")
+        .selectExpr("osm_id", "geometry", f"{_DIRECTIONS} AS directions")
         .dropDuplicates(["osm_id"])
         .where("size(directions) > 0")
         .selectExpr("osm_id", f"{without_repeats('geometry')} AS geometry", "directions")

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailweave.functions.geometry import length
 from trailweave.functions.sql import named
+from trailweave.operators import network
 from trailweave.operators.components import condense
-from trailweave.operators.facilities import highway_features
 from trailweave.operators.joins import keep_keys, lookup
-from trailweave.operators.network import as_graph, directed_edges, label_touching_ways
+from trailweave.operators.network import as_graph, directed_edges
 from trailweave.operators.paths import shortest_distances
 from trailweave.operators.routes import eligible_members
 from trailweave.plans import catalog
+from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input, read_inputs
 from trailweave.sources.releases import publish
 from trailweave.sources.scratch import snapshot
@@ -55,11 +55,34 @@ def oneway_traps(spark: SparkSession, source: str) -> DataFrame:
 
 def facility_islands(spark: SparkSession, source: str) -> DataFrame:
     """Group cycleways and roads with a facility into connected networks, to show their gaps."""
-    features = highway_features(read_input(spark, source, "highways"))
-    ways = snapshot(features.select("osm_id", "geometry").dropDuplicates(["osm_id"])).frame
-    lengths = ways.selectExpr("osm_id", f"{length('geometry')} AS length")
-    labels = label_touching_ways(ways).withColumnRenamed("group_id", "island_id")
-    labelled = snapshot(labels.join(lengths, "osm_id")).frame
-    totals = named(island_ways="count(1)", island_length="sum(length)")
-    islands = labelled.groupBy("island_id").agg(*totals)
-    return lookup(labelled.drop("length"), islands, ["island_id"])
+    return network.find_islands(read_input(spark, source, "highways"))
+
+
+def facility_missing_links(
+    spark: SparkSession, source: str, max_length: float = 1000.0
+) -> DataFrame:
+    """Find the short stretches of plain road where a new facility would join two cycling networks.
+
+    Every pair of networks within ``max_length`` of each other is listed, with the length of the
+    shortest such stretch and the ``joined_length`` of the network that it would make.
+    """
+    highways = read_input(spark, source, "highways")
+    islands, edges = concurrently(
+        spark,
+        lambda: snapshot(network.find_islands(highways)).frame,
+        lambda: snapshot(as_graph(directed_edges(highways))).frame,
+    )
+    links = network.links_between(islands, edges, max_length)
+    lengths = islands.where("osm_id = island_id").select("island_id", "island_length")
+    for end in "ab":
+        links = lookup(links, lengths.toDF(f"island_{end}", f"length_{end}"), [f"island_{end}"])
+    return links.selectExpr("* EXCEPT (length_a, length_b)", "length_a + length_b AS joined_length")
+
+
+def route_access_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Find where a bicycle route is signed along a way that cannot be ridden in that direction.
+
+    The ``problem`` is ``not_imported`` if the highways lack the way, ``no_access`` if it is closed
+    in both directions, and otherwise ``wrong_way``.
+    """
+    return network.access_conflicts(*read_inputs(spark, source, "route_members", "highways"))
