@@ -1,56 +1,13 @@
-"""Run a job: ``python -m trailweave JOB SOURCE [options]``."""
+"""Run a map job: ``python -m trailweave JOB SOURCE [options]``."""
 
-import argparse
-import inspect
-import logging
 from collections.abc import Sequence
 
+from trailweave.command_line import run_job
 from trailweave.jobs import all_jobs
-from trailweave.session import create_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, destination = options.pop("job"), options.pop("save")
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("trailweave").setLevel(logging.INFO)
-    result = job(create_session(), **options)
-    if destination:
-        result.write.parquet(destination)
-    else:
-        result.show()
-
-
-def _parser() -> argparse.ArgumentParser:
-    """One command per job, with an option for each of the job's optional parameters."""
-    parser = argparse.ArgumentParser("trailweave", description="Cycling and hiking map layers.")
-    commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.set_defaults(job=job)
-        command.add_argument("source", help="folder with the input tables")
-        command.add_argument("--save", help="new folder for the result, which is otherwise shown")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
-    return parser
-
-
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
-    if parameter.name == "output":
-        command.add_argument(flag, required=True, help="folder in which the job publishes")
-    elif default is None:
-        command.add_argument(flag)
-    else:
-        is_list = isinstance(default, Sequence) and not isinstance(default, str)
-        command.add_argument(
-            flag,
-            type=type(default[0] if is_list else default),
-            nargs="+" if is_list else None,
-            default=default,
-            help=f"default: {' '.join(map(str, default)) if is_list else default}",
-        )
+    run_job("trailweave", all_jobs(), arguments)
 
 
 if __name__ == "__main__":
