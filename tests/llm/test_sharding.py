@@ -6,7 +6,7 @@ import numpy as np
 
 from tests.llm.corpora import documents, odd_documents, tuples, with_ids
 from trailweave.llm import queries
-from trailweave.llm.kernels.differencing import difference
+from trailweave.llm.kernels.differencing import balance, difference
 from trailweave.llm.sharding import assign_shards, write_shards
 
 
@@ -33,6 +33,11 @@ def test_existing_loads_are_evened_out():
     assert difference([5, 3], [2, 100, 0]).tolist() == [2, 0]
 
 
+def test_an_overfull_subset_does_not_turn_differencing_into_the_greedy_rule():
+    sizes = [8, 7, 6, 5, 4, 90]
+    assert sorted(np.bincount(balance(sizes, [70, 0, 0, 0]), sizes)) == [0, 14, 16, 90]
+
+
 def test_many_blocks_balance_around_heavy_groups(cramped):
     draw = random.Random(0)
     sizes = [int(draw.lognormvariate(4, 1)) for _ in range(2_000)] + [25_000, 18_000, 9_000]

@@ -17,10 +17,31 @@ def place_block(block: pa.Table, loads: list[int], pass_bytes: int) -> pa.Table:
     block = block.sort_by("group")
     sizes = block["size"].to_pylist()
     own_bytes = sum(sizes)
-    shards = difference(sizes, [load * own_bytes // pass_bytes for load in loads])
+    shards = balance(sizes, [load * own_bytes // pass_bytes for load in loads])
     return pa.table([block["group"], block["size"], shards], PLACED)
 
 
+def balance(sizes: list[int], loads: list[int]) -> np.ndarray:
+    """``difference``, after closing each subset that a load or a single item already overfills.
+
+    Its spread would stay the largest to the end, and so reduce differencing to a greedy rule.
+    """
+    subsets = sorted(range(len(loads)), key=loads.__getitem__)
+    items = sorted(range(len(sizes)), key=sizes.__getitem__)
+    chosen, total = np.empty(len(sizes), np.int32), sum(sizes) + sum(loads)
+    while items and len(subsets) > 1:
+        if loads[subsets[-1]] * len(subsets) >= total:
+            total -= loads[subsets.pop()]
+        elif (filled := loads[subsets[0]] + sizes[items[-1]]) * len(subsets) >= total:
+            chosen[items.pop()] = subsets.pop(0)
+            total -= filled
+        else:
+            break
+    shared = difference([sizes[item] for item in items], [loads[subset] for subset in subsets])
+    chosen[items] = np.array(subsets)[shared]
+    return chosen
+
+
 def difference(sizes: list[int], loads: list[int]) -> np.ndarray:
     """The subset of each item, such that the subsets, which start at ``loads``, end near equal.
 
