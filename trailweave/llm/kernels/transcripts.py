@@ -34,10 +34,11 @@ CHAT = pa.struct(
 # State r opens a turn of role r, and state len(ROLES) + r continues one.
 _STATES = 2 * len(ROLES)
 # How many values each feature has; see ``_observe``.
-_FEATURE_SIZES = {"speaker": 7, "marker": 6, "layout": 6, "length": 8, "ending": 3}
+_FEATURE_SIZES = {"marker": 2 + 6 * 4, "layout": 6, "length": 8, "ending": 3}
 _FEATURE_OFFSETS = np.cumsum([0, *_FEATURE_SIZES.values()])
 # A row per state and one for the start; a column per next state, then one per feature value.
 COUNTS_SHAPE = (_STATES + 1, _STATES + int(_FEATURE_OFFSETS[-1]))
+_UNSEEN_SHARE = 0.001
 
 _ROLE_OF = {name: ROLES.index(role) for role, names in ROLE_NAMES.items() for name in names}
 _NAME = r"([^\W\d_][\w-]{0,23}(?: \w{1,16})?)"
@@ -60,12 +61,17 @@ class Model(NamedTuple):
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> "Model":
-        """Counts are smoothed by one, except that only its own role can continue a turn."""
+        """Only its own role can continue a turn. Anything else stays possible, even if unseen.
+
+        All states reserve the same share for unseen feature values, so those favour no rare state.
+        """
         state = np.arange(_STATES + 1)[:, None]
         is_own = (state % len(ROLES) == np.arange(len(ROLES))) & (state < _STATES)
         transitions = (counts[:, :_STATES] + 1) * np.hstack([np.ones_like(is_own), is_own])
-        features = np.hsplit(counts[:_STATES, _STATES:] + 1, _FEATURE_OFFSETS[1:-1])
-        return cls(_log_shares(transitions), np.hstack(list(map(_log_shares, features))))
+        features = np.hsplit(counts[:_STATES, _STATES:], _FEATURE_OFFSETS[1:-1])
+        emissions = [_shares(_shares(seen) + _UNSEEN_SHARE / seen.shape[1]) for seen in features]
+        with np.errstate(divide="ignore"):
+            return cls(np.log(_shares(transitions)), np.log(np.hstack(emissions)))
 
     def viterbi(self, observed: np.ndarray) -> list[int]:
         """The likeliest states for one or more lines. Ties go to the lower state."""
@@ -147,8 +153,8 @@ def _markers(lines: list[str]) -> list[re.Match | None]:
 def _observe(lines: list[str], markers: list[re.Match | None]) -> np.ndarray:
     """A row per line with the columns of its feature values.
 
-    - speaker: none; a name for one of the roles; the first, the second or a later other name.
-    - marker: none; in fenced code; else whether in the transcript's style, and if its name recurs.
+    - marker: none, or in fenced code, or else three things at once: the speaker (a name for a role,
+      or the first, second or a later other name), if its style is the usual one, and if it recurs.
     - layout: blank, after a blank or after text, and whether blanks usually precede markers here.
     - length, in powers of two, and ending (other, question, full stop) of what is said.
     """
@@ -165,16 +171,14 @@ def _observe(lines: list[str], markers: list[re.Match | None]) -> np.ndarray:
 
     def features() -> Iterator[tuple[int, ...]]:
         for at, (line, marker) in enumerate(zip(lines, markers)):
-            said, speaker, kind = line.rstrip(), 0, 0
+            said, kind = line.rstrip(), int(marker is not None)
             if at in free:
-                said = said[marker.end() :]
-                speaker = 1 + speakers.get(_name(marker), len(ROLES) + 2)
-                kind = 2 + 2 * (at in usual) + (uses[_name(marker)] > 1)
-            elif marker:
-                kind = 1
+                said, name = said[marker.end() :], _name(marker)
+                speaker = speakers.get(name, len(ROLES) + 2)
+                kind = 2 + 4 * speaker + 2 * (at in usual) + (uses[name] > 1)
             layout = 3 * is_spaced + (0 if follows_blank[at + 1] else 2 - follows_blank[at])
             length = min((len(said) // 4).bit_length(), _FEATURE_SIZES["length"] - 1)
-            yield speaker, kind, layout, length, said.endswith("?") + 2 * said.endswith((".", "!"))
+            yield kind, layout, length, said.endswith("?") + 2 * said.endswith((".", "!"))
 
     return np.array(list(features())) + _FEATURE_OFFSETS[:-1]
 
@@ -183,6 +187,6 @@ def _name(marker: re.Match) -> str:
     return marker[marker.lastindex].lower()
 
 
-def _log_shares(counts: np.ndarray) -> np.ndarray:
-    with np.errstate(divide="ignore"):
-        return np.log(counts / counts.sum(axis=1, keepdims=True))
+def _shares(counts: np.ndarray) -> np.ndarray:
+    sums = counts.sum(axis=1, keepdims=True)
+    return counts / np.where(sums, sums, 1)
