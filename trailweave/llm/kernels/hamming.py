@@ -9,8 +9,8 @@ from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from trailweave.kernels.arrays import expand
@@ -25,6 +25,7 @@ LINKS = pa.schema({"source": pa.int64(), "target": pa.int64(), "place": pa.int64
 
 _SHINGLES_AT_ONCE = 1 << 16
 _ROUTES_AT_ONCE = 1 << 17
+_OWNERS_AT_ONCE = 1 << 12
 
 
 def fingerprint_texts(batches: Batches, shingle_words: int) -> Batches:
@@ -71,10 +72,14 @@ def link_variants(bucket: pa.Table, distance: int, width: int) -> pa.Table:
     ids, fingerprints = bucket["doc_id"].to_numpy(), bucket["fingerprint"].to_numpy()
     steps = fold(fingerprints, width) ^ bucket["bucket"][0].as_py()
     inner_owners, inner = _variants(fingerprints, steps, distance // 2, width)
-    outer_owners, outer = _variants(fingerprints, steps, (distance + 1) // 2, width)
-    met = pc.index_in(outer, pa.array(inner)).fill_null(-1).to_numpy()
-    collisions = inner_owners[met[met >= 0]] * len(ids) + outer_owners[met >= 0]
-    one, other = np.divmod(np.unique(collisions), len(ids))
+    inner, firsts = np.unique(inner, return_index=True)
+    inner, first_owners, collisions = pd.Index(inner), inner_owners[firsts], []
+    for start in range(0, len(ids), _OWNERS_AT_ONCE):
+        some = slice(start, start + _OWNERS_AT_ONCE)
+        owners, outer = _variants(fingerprints[some], steps[some], (distance + 1) // 2, width)
+        met = inner.get_indexer(outer)
+        collisions.append(first_owners[met[met >= 0]] * len(ids) + start + owners[met >= 0])
+    one, other = np.divmod(np.unique(np.concatenate(collisions)), len(ids))
     apart = np.bitwise_count((fingerprints[one] ^ fingerprints[other]).view(np.uint64))
     is_link = (one != other) & (apart <= distance)
     low, high = np.minimum(one, other)[is_link], np.maximum(one, other)[is_link]
