@@ -38,7 +38,9 @@ _FEATURE_SIZES = {"marker": 2 + 6 * 4, "layout": 6, "length": 8, "ending": 3}
 _FEATURE_OFFSETS = np.cumsum([0, *_FEATURE_SIZES.values()])
 # A row per state and one for the start; a column per next state, then one per feature value.
 COUNTS_SHAPE = (_STATES + 1, _STATES + int(_FEATURE_OFFSETS[-1]))
-_UNSEEN_SHARE = 0.001
+# The probability that each feature spreads over all its values. How lines look differs far more
+# from one collection of chats to the next than what a marker means.
+_SMOOTHING = (0.001, 0.01, 0.1, 0.1)
 
 _ROLE_OF = {name: ROLES.index(role) for role, names in ROLE_NAMES.items() for name in names}
 _NAME = r"([^\W\d_][\w-]{0,23}(?: \w{1,16})?)"
@@ -69,7 +71,10 @@ class Model(NamedTuple):
         is_own = (state % len(ROLES) == np.arange(len(ROLES))) & (state < _STATES)
         transitions = (counts[:, :_STATES] + 1) * np.hstack([np.ones_like(is_own), is_own])
         features = np.hsplit(counts[:_STATES, _STATES:], _FEATURE_OFFSETS[1:-1])
-        emissions = [_shares(_shares(seen) + _UNSEEN_SHARE / seen.shape[1]) for seen in features]
+        emissions = [
+            _shares(_shares(seen) + spread / seen.shape[1])
+            for seen, spread in zip(features, _SMOOTHING)
+        ]
         with np.errstate(divide="ignore"):
             return cls(np.log(_shares(transitions)), np.log(np.hstack(emissions)))
 
