@@ -46,27 +46,22 @@ def write_archives(
         "make_valid_utf8(string(url)) AS url",
         "binary(coalesce(html, '')) AS payload",
     )
-    digest = "unhex(sha2(payload, 256))"
+    digest = "sha2(payload, 256)"
     digests = spill(
         pages.selectExpr("page_id", f"{digest} AS digest", "octet_length(payload) AS size"),
-        payload_bytes="coalesce(sum(size), 0)",
-    )
-    revisits = _find_revisits(digests.frame.where(f"size >= {min_revisit_bytes}"))
-    archives = max(
-        min(spark.sparkContext.defaultParallelism, digests.rows) or 1,
-        math.ceil(digests.measures["payload_bytes"] / archive_bytes),
+        mean_size="greatest(avg(size), 1)",
     )
+    revisits = spill(_find_revisits(digests.frame.where(f"size >= {min_revisit_bytes}")))
+    marked = pages.join(revisits.keys("page_id", "digest", "original"), "page_id", "left")
     original = f"IF(digest = {digest}, original, NULL) AS original"
-    records = (
-        pages.repartition(archives, "page_id")
-        .join(revisits.repartition(archives, "page_id").hint("shuffle_hash"), "page_id", "left")
-        .selectExpr("page_id", "url", "payload", original)
-    )
+    records = marked.selectExpr("page_id", "url", "payload", original)
     date = (captured_at or datetime.now()).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    members = map_batches(records, compose_members, MEMBERS, date)
+    members = map_batches(records, compose_members, MEMBERS, date).selectExpr("string(member)")
+
     # The text writer copies bytes as they are, on any file system, and discards the files of failed
     # tasks. Its line separator supplies the byte that ends every member.
-    members.selectExpr("string(member)").write.text(folder, compression="none", lineSep=LAST_BYTE)
+    per_file = math.ceil(archive_bytes / digests.measures["mean_size"])
+    members.write.option("maxRecordsPerFile", per_file).text(folder, "none", lineSep=LAST_BYTE)
     for name in files.list_names(spark, folder):
         files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
