@@ -1,5 +1,6 @@
 """Regrouping what a task receives, so that its memory follows a limit and not the partition."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -10,6 +11,8 @@ Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 1 << 20
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 TOTALS = pa.schema({"cell": pa.int64(), "value": pa.float64()})
 
 
@@ -23,6 +26,15 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*map(values_of, batch.columns))
 
 
+def slabs_of(text: bytes) -> Iterator[bytes]:
+    """A text in parts of about ``CHUNK_BYTES``, each ending after white space or with the text."""
+    start = 0
+    while space := _WHITE_SPACE.search(text, start + CHUNK_BYTES):
+        yield text[start : space.end()]
+        start = space.end()
+    yield text[start:]
+
+
 def row_bytes(row: tuple) -> int:
     """Roughly the memory that a row of Python values takes."""
     return sum(len(value) + 32 if isinstance(value, (bytes, str)) else 32 for value in row)

@@ -5,8 +5,9 @@ the parity of the bits i, i + width, i + 2 * width and so on. One flip changes o
 so a ball touches few buckets, yet fingerprints that share most bits still spread over many.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ import pyarrow as pa
 import xxhash
 
 from trailweave.kernels.arrays import expand
-from trailweave.llm.kernels.batches import Batches, rows_of, to_batches
+from trailweave.llm.kernels.batches import Batches, rows_of, slabs_of, to_batches
 
 BITS = 64
 SEED = 42
@@ -33,11 +34,9 @@ def fingerprint_texts(batches: Batches, shingle_words: int) -> Batches:
     return to_batches(rows, FINGERPRINTS)
 
 
-def simhash(text: bytes, shingle_words: int) -> int:
-    """The signed number whose bits are set in more than half of the shingles' hashes."""
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(SEED))
+def simhash(text: bytes, size: int) -> int:
+    """The signed number whose bits are set in most hashes of the shingles of ``size`` words."""
+    hashes = map(xxhash.xxh64_digest, chain.from_iterable(_shingles(text, size)), repeat(SEED))
     lead = np.zeros(BITS, np.int64)
     while some := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
         bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, BITS)
@@ -98,6 +97,17 @@ def fold(values: np.ndarray, width: int) -> np.ndarray:
     return reduce(np.bitwise_xor, shifted).view(np.int64) & (1 << width) - 1
 
 
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles, slab by slab. A text with too few words for one is its own shingle."""
+    words, count = [], 0
+    for slab in slabs_of(text):
+        more = slab.lower().split()
+        words, count = words[max(len(words) - size + 1, 0) :] + more, count + len(more)
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+    if 0 < count < size:
+        yield [b" ".join(words)]
+
+
 def _variants(
     fingerprints: np.ndarray, steps: np.ndarray, radius: int, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ A trigger's *excerpt* is the text that holds the suffixes, cut to the depth, who
 is. Equal suffixes lie in excerpts of equal triggers.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -193,15 +193,15 @@ def sort_suffixes(excerpts: Sequence[bytes], depth: int) -> SuffixArray:
 def cut_out(texts: pa.Array, marks: pa.Array, depth: int, whole_characters: bool) -> pa.Array:
     """The spans that each text's marked suffixes cover to the depth, and the bytes around them."""
 
-    def cut(text: bytes, own_marks: list[dict] | None) -> tuple[list, bytes]:
-        spans = list(_merge_spans(own_marks or [], depth, len(text)))
+    def cut(text: bytes, own_marks: pa.ListScalar) -> tuple[list, bytes]:
+        spans = _merge_spans(own_marks.values, depth, len(text)) if own_marks.is_valid else []
         borders = [0, *chain.from_iterable(spans), len(text)]
         parts = (text[start:stop] for start, stop in zip(borders[::2], borders[1::2]))
         if whole_characters and spans:
             parts = (part.decode(errors="ignore").encode() for part in parts)
         return spans, b"".join(parts)
 
-    return to_structs(map(cut, values_of(texts), values_of(marks)), CUT)
+    return to_structs(map(cut, values_of(texts), marks), CUT)
 
 
 def _gram_bytes(depth: int) -> int:
@@ -272,15 +272,10 @@ def _common_bytes(data: bytes, one: np.ndarray, other: np.ndarray, most: int) ->
     return np.where(agrees.all(axis=1), most, agrees.argmin(axis=1))[which]
 
 
-def _merge_spans(marks: list[dict], depth: int, size: int) -> Iterator[tuple[int, int]]:
-    start = stop = -1
-    for first, width in sorted((mark["start"], mark["width"]) for mark in marks):
-        if first + width + depth - 1 > size:
-            continue
-        if first > stop:
-            if stop > 0:
-                yield start, stop
-            start = first
-        stop = max(stop, first + width + depth - 1)
-    if stop > 0:
-        yield start, stop
+def _merge_spans(marks: pa.StructArray, depth: int, size: int) -> list[tuple[int, int]]:
+    """Marks can exceed the size only if they come from another text under the same id."""
+    starts, widths = (column.to_numpy().astype(np.int64) for column in marks.flatten())
+    stops = starts + widths + depth - 1
+    starts, stops = np.sort(starts[stops <= size]), np.sort(stops[stops <= size])
+    opens = starts > np.append(-1, stops)[:-1]
+    return list(zip(starts[opens].tolist(), stops[np.roll(opens, -1)].tolist()))

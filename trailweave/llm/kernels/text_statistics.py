@@ -14,7 +14,7 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 
-from trailweave.llm.kernels.batches import Batches, rows_of, to_batches
+from trailweave.llm.kernels.batches import Batches, rows_of, slabs_of, to_batches
 
 NAMES = (
     "capitals",
@@ -53,29 +53,35 @@ class TextMeter:
 
     def measure(self, encoded: bytes) -> np.ndarray:
         """The transformed statistics, in the order of ``NAMES``."""
-        text = encoded.decode(errors="replace")
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        kinds = self._kinds_of(codes)
-        count = np.bincount(kinds, minlength=_SYMBOL + 1).tolist()
-        visible = len(text) - count[_SPACE]
-        doubled_marks = np.count_nonzero((codes[1:] == codes[:-1]) & (kinds[1:] > _SPACE))
-        words = text.split()
-        frequencies = Counter(words)
-        lines = [line for line in text.splitlines() if line.strip()]
+        count, frequencies = np.zeros(_SYMBOL + 1, np.int64), Counter()
+        doubled_marks, doubled_words, last_word = 0, 0, []
+        for slab in slabs_of(encoded):
+            text = slab.decode(errors="replace")
+            codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            kinds, own_words = self._kinds_of(codes), text.split()
+            count += np.bincount(kinds, minlength=len(count))
+            doubled_marks += np.count_nonzero((codes[1:] == codes[:-1]) & (kinds[1:] > _SPACE))
+            frequencies.update(own_words)
+            in_a_row = last_word + own_words
+            doubled_words += sum(map(eq, in_a_row, in_a_row[1:]))
+            last_word = in_a_row[-1:]
+
+        visible, words = count.sum() - count[_SPACE], frequencies.total()
+        lines = [line for line in encoded.splitlines() if line.strip()]
         parts_and_wholes = [
             (count[_CAPITAL], count[_CAPITAL] + count[_LETTER]),
             (count[_DIGIT], visible),
             (count[_SENTENCE_MARK], visible),
             (count[_SYMBOL], visible),
             (doubled_marks, visible),
-            (len(frequencies), len(words)),
-            (max(frequencies.values(), default=1) - 1, len(words)),
-            (sum(map(eq, words, words[1:])), len(words)),
-            (sum(n for word, n in frequencies.items() if len(word) <= _SHORT_WORD), len(words)),
+            (len(frequencies), words),
+            (max(frequencies.values(), default=1) - 1, words),
+            (doubled_words, words),
+            (sum(n for word, n in frequencies.items() if len(word) <= _SHORT_WORD), words),
             (len(lines) - len(set(lines)), len(lines)),
         ]
         shares = [part / (whole + 1) for part, whole in parts_and_wholes]
-        log_words = log(len(words) + 1)
+        log_words = log(words + 1)
         sizes = [log(visible + 1) - log_words, log_words - log(len(lines) + 1), log_words]
         return np.append(np.arcsin(np.sqrt(shares)), sizes)
 

@@ -33,6 +33,7 @@ PIECES = pa.schema(
 
 _TEXT_BYTES_AT_ONCE = 12 << 20
 _FRAGMENTS_AT_ONCE = 20_000
+_IDS_AT_ONCE = 1 << 16
 
 # The last byte of a word is a symbol of its own, this far above the plain byte.
 _WORD_END = 256
@@ -204,12 +205,15 @@ class OffsetDecoder:
 
     def decode(self, packed: bytes) -> str:
         ids = np.minimum(np.frombuffer(packed, ID), len(self._offsets) - 2)
+        starts = range(0, len(ids), _IDS_AT_ONCE)
+        text = b"".join(self._gather(ids[start : start + _IDS_AT_ONCE]) for start in starts)
+        return text.removesuffix(self._separator).decode(errors="replace")
+
+    def _gather(self, ids: np.ndarray) -> bytes:
         ends = self._offsets[ids + 1]
         sizes = ends - self._offsets[ids]
-        sources = np.repeat(ends - sizes.cumsum(), sizes)
-        sources += np.arange(len(sources))
-        text = self._buffer[sources].tobytes()
-        return text.removesuffix(self._separator).decode(errors="replace")
+        shifts = np.repeat(ends - sizes.cumsum(), sizes)
+        return self._buffer[shifts + np.arange(len(shifts))].tobytes()
 
 
 def _pack(token: int) -> bytes:

@@ -136,6 +136,7 @@ def _tune_probes(
     assigned: Snapshot, layout: scan.Layout, k: int, target_recall: float, seed: int
 ) -> int:
     sample = _sample(assigned.frame, assigned.rows, TUNING_QUERIES, seed + 1)
+    # At most k rows for each of the tuning queries.
     truth = _brute_force(assigned.frame, sample, k).select("query_id", "vec_id").hint("broadcast")
     homes = assigned.frame.join(truth, "vec_id").select("query_id", "list_id").collect()
     places = scan.rank_lists(scan.matrix(sample), layout).argsort(axis=1)
@@ -154,6 +155,7 @@ def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, epsilon: float)
     """Bring each segment together with each block of the queries that probe its list."""
     probes = queries.selectExpr("vec_id", "vector", "floor", "explode(lists) AS list_id")
     blocks = _of_list(np.ceil(_count_by_list(probes, index.layout) / QUERY_BLOCK).astype(int))
+    # One row per list, of which there are at most ``max_lists``.
     numbers = index.segments.groupBy("list_id").agg(*named(low="min(segment)", high="max(segment)"))
     asking = probes.join(numbers.hint("broadcast"), "list_id").selectExpr(
         "explode(sequence(low, high)) AS segment",

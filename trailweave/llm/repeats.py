@@ -10,8 +10,8 @@ falls into one independent bucket per trigger, and the parse shows which buckets
 3. The remaining buckets fetch their excerpts, and combine the suffix arrays of their dictionary and
    parse. A large bucket is sorted in blocks, whose distinct suffixes are then compared.
 
-The first two steps move only digests: about 30 bytes for every 50 of text. Wherever bytes are taken
-as equal without being compared, two different 64-bit digests agree.
+The first two steps move only digests: about 35 bytes for every 50 of text. Excerpts, and suffixes
+in different blocks, count as equal if both their 64-bit digest and that of their trigger agree.
 """
 
 import pyarrow as pa
@@ -92,7 +92,7 @@ def _repeated_suffixes(corpus: DataFrame, depth: int, block_excerpts: int) -> Da
         .select(*suffixes)
         .union(parse.where("is_repeated").select(*suffixes))
         .groupBy("doc_id")
-        .agg(*named(marks="collect_list(struct(start, width))"))
+        .agg(*named(marks="collect_set(struct(start, width))"))
     )
 
 
