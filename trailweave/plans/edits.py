@@ -101,6 +101,7 @@ def publish_upserted(
         concurrently(
             spark,
             lambda: draft.write(table, updated),
+            lambda: draft.write(catalog.applied_edits(feed), images.select(*feed.key, "seq")),
             lambda: draft.write(catalog.rejected_edits(feed), feed.rejected(events)),
         )
     return draft.read(table)

@@ -21,11 +21,11 @@ def replay(spark: SparkSession, source: str, name: str, batches: int, staging: s
     recording that has changed since the last run is delivered again, which its consumers tolerate.
     """
     recording, deliveries = input_path(source, name), input_path(staging, name)
-    size = files.size_of(spark, recording)
     receipt = f"{staging}/{name}-{files.fingerprint(spark, recording)}.json"
     if not files.exists(spark, receipt):
-        count = batches * math.ceil(size / batches / _DELIVERY_BYTES)
+        count = batches * math.ceil(files.size_of(spark, recording) / batches / _DELIVERY_BYTES)
         feed = read_input(spark, source, name).repartitionByRange(count, "received_at", "seq")
         feed.write.parquet(deliveries, mode="append")
         files.create_json(spark, receipt, {"deliveries": count})
-    return read_stream(spark, staging, name, min(math.ceil(size / batches), BATCH_BYTES.of(spark)))
+    share = math.ceil(files.size_of(spark, deliveries) / batches)
+    return read_stream(spark, staging, name, min(share, BATCH_BYTES.of(spark)))
