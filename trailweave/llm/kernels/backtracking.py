@@ -11,6 +11,7 @@ Words are strings of symbols, each of which is a token by itself.
 
 from collections.abc import Callable
 from math import inf
+from weakref import WeakMethod
 
 import numpy as np
 
@@ -19,17 +20,20 @@ NUMBER_BITS = 21
 
 _NONE, _DEAD_END = -1, -2
 _STRIP_SYMBOLS = 256
-_TABLE_BITS = 21
+_TABLE_BITS = 20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # With fewer unfinished words than this, a step on arrays costs more than one step for each.
 _FEWEST_IN_STEP = 48
 
 
 class LazyTable:
-    """A function of two numbers as a table of fixed size, filled in as arguments turn up."""
+    """A method of two numbers as a table of fixed size, filled in as arguments turn up.
+
+    The method is held weakly. A cycle would keep its owner alive far into a worker's next task.
+    """
 
     def __init__(self, compute: Callable[[int, int], int]):
-        self._compute = compute
+        self._compute = WeakMethod(compute)
         self._entries = np.full(1 << _TABLE_BITS, _NONE)
 
     def look_up(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -39,7 +43,7 @@ class LazyTable:
         entries = self._entries[slots]
         if len(missing := np.flatnonzero(entries >> NUMBER_BITS != keys)):
             new, which = np.unique(keys[missing], return_inverse=True)
-            results = map(self._compute, *(it.tolist() for it in divmod(new, 1 << NUMBER_BITS)))
+            results = map(self._compute(), *(it.tolist() for it in divmod(new, 1 << NUMBER_BITS)))
             entries[missing] = (new << NUMBER_BITS | np.fromiter(results, np.int64))[which]
             self._entries[slots[missing]] = entries[missing]
         return entries & (1 << NUMBER_BITS) - 1

@@ -6,6 +6,7 @@ Ids are packed as little-endian unsigned 32-bit integers.
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,7 @@ PIECES = pa.schema(
 )
 
 _TEXT_BYTES_AT_ONCE = 12 << 20
-_FRAGMENTS_AT_ONCE = 20_000
-_IDS_AT_ONCE = 1 << 16
+_ITEMS_AT_ONCE = 1 << 16
 
 # The last byte of a word is a symbol of its own, this far above the plain byte.
 _WORD_END = 256
@@ -60,6 +60,7 @@ def encode(batches: Batches, definition: str) -> Batches:
         encoder = encoder or TextEncoder(json.loads(definition))
         doc_ids, texts = zip(*chunk)
         yield pa.record_batch([doc_ids, encoder.encode(texts)], ENCODED)
+        pa.default_memory_pool().release_unused()
 
 
 def decode(batches: Batches, definition: str) -> Batches:
@@ -110,11 +111,12 @@ class TextEncoder:
         return _encode_distinct(self._splitter.fragments(texts), self._encode_fragments)
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.BinaryArray:
-        return _encode_distinct(self._splitter.words(fragments), self._encode_words)
+        encode_words = partial(_in_slices, self._encode_words)
+        return _encode_distinct(self._splitter.words(fragments), encode_words)
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
         offsets = offsets_of(pc.binary_length(words).to_numpy())
-        symbols = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1]).astype(np.int16)
+        symbols = np.frombuffer(_joined(words), np.uint8).astype(np.int16)
         if self._suffix:
             symbols[offsets[1:] - 1] += _WORD_END
         tokens, token_offsets = self._search.encode(symbols, offsets)
@@ -158,9 +160,7 @@ class WordSplitter:
         return pc.ascii_split_whitespace(pa.array(valid, pa.string()))
 
     def words(self, fragments: pa.StringArray) -> pa.ListArray:
-        starts = range(0, len(fragments), _FRAGMENTS_AT_ONCE)
-        slices = (fragments.slice(start, _FRAGMENTS_AT_ONCE) for start in starts)
-        return pa.concat_arrays([self._split(some) for some in slices])
+        return _in_slices(self._split, fragments)
 
     def _split(self, fragments: pa.StringArray) -> pa.ListArray:
         is_unusual = pc.match_substring_regex(fragments, self._unusual).to_numpy(False)
@@ -170,8 +170,9 @@ class WordSplitter:
         return both.take(np.argsort(np.argsort(is_unusual, stable=True)))
 
     def _split_latin(self, fragments: pa.StringArray) -> pa.ListArray:
-        text = _FRAGMENT_END.join([*fragments.to_numpy(False), ""]).translate(self._normal_forms)
-        found = pa.array(self._word_or_end.findall(text), pa.binary())
+        ended = pc.binary_join_element_wise(fragments, _FRAGMENT_END, "")
+        text = _joined(ended).translate(self._normal_forms)
+        found = pa.array(self._word_or_end.findall(text, concurrent=False), pa.binary())
         is_end = pc.equal(found, _FRAGMENT_END.encode()).to_numpy(False)
         offsets = np.append(0, np.flatnonzero(is_end) - np.arange(len(fragments)))
         return list_array(offsets, found.filter(~is_end))
@@ -205,8 +206,8 @@ class OffsetDecoder:
 
     def decode(self, packed: bytes) -> str:
         ids = np.minimum(np.frombuffer(packed, ID), len(self._offsets) - 2)
-        starts = range(0, len(ids), _IDS_AT_ONCE)
-        text = b"".join(self._gather(ids[start : start + _IDS_AT_ONCE]) for start in starts)
+        starts = range(0, len(ids), _ITEMS_AT_ONCE)
+        text = b"".join(self._gather(ids[start : start + _ITEMS_AT_ONCE]) for start in starts)
         return text.removesuffix(self._separator).decode(errors="replace")
 
     def _gather(self, ids: np.ndarray) -> bytes:
@@ -235,6 +236,25 @@ def _encode_distinct(
     lists: pa.ListArray, encode: Callable[[pa.Array], pa.BinaryArray]
 ) -> pa.BinaryArray:
     """The joined ids of each list's items, of which ``encode`` sees only the distinct ones."""
-    items = lists.flatten().dictionary_encode()
-    ids = encode(items.dictionary).take(items.indices) if len(items) else pa.array([], pa.binary())
-    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")
+    offsets, items = lists.offsets, lists.flatten().dictionary_encode()
+    # The items take several times the memory of their numbers.
+    del lists
+    ids, numbers = encode(items.dictionary), pa.ListArray.from_arrays(offsets, items.indices)
+
+    def ids_of(some: pa.ListArray) -> pa.BinaryArray:
+        borders = offsets_of(some.value_lengths().to_numpy())
+        return pc.binary_join(list_array(borders, ids.take(some.flatten())), b"")
+
+    return _in_slices(ids_of, numbers, len(numbers) * _ITEMS_AT_ONCE // (len(items) + 1) + 1)
+
+
+def _joined(values: pa.Array) -> str | bytes:
+    nothing = pa.scalar("", values.type)
+    return pc.binary_join(list_array([0, len(values)], values), nothing)[0].as_py()
+
+
+def _in_slices(
+    convert: Callable[[pa.Array], pa.Array], values: pa.Array, size: int = _ITEMS_AT_ONCE
+) -> pa.Array:
+    starts = range(0, max(len(values), 1), size)
+    return pa.concat_arrays([convert(values.slice(start, size)) for start in starts])
