@@ -27,7 +27,7 @@ from trailweave.sources.schemas import MEMBER_KEY
 from trailweave.sources.scratch import Snapshot, key_bytes, key_set, snapshot
 
 # Takes some keys or boxes, and gives a part of a stored table that has all rows for them.
-Fetch = Callable[[DataFrame], DataFrame]
+Fetch = Callable[[DataFrame | Snapshot], DataFrame]
 
 _PLACE = (*ROUTE_FIELDS, "point")
 
@@ -38,7 +38,7 @@ def refresh_routes(lines: Fetch, members: Fetch, edits: Snapshot) -> DataFrame:
     ``lines``, by ``bbox``, and ``members``, by ``osm_id``, are the stored tables before the edits.
     ``edits`` holds member images: their keys leave the member table and the new ones enter it.
     """
-    changed = snapshot(_changed_route_ways(members(edits.frame), edits))
+    changed = snapshot(_changed_route_ways(members(edits), edits))
     touched = _line_ends(changed.frame)
     nearby = lines(touched.selectExpr(f"{point_box('point')} AS bbox"))
     if not changed.rows:
@@ -64,11 +64,11 @@ def refresh_features(highways: Fetch, roads: Fetch | None, edits: Snapshot) -> D
 
     Without ``roads``, the features lie on the highways' own geometry.
     """
-    before = keep_keys(highways(edits.frame), edits.keys("osm_id"))
+    before = keep_keys(highways(edits), edits.keys("osm_id"))
     after = new_rows(edits.frame, before.columns)
     if roads is None:
         return drop_noop_changes(highway_features(as_images(before, after), "is_old"), ["osm_id"])
-    pieces = keep_keys(roads(edits.frame), edits.keys("osm_id"))
+    pieces = keep_keys(roads(edits), edits.keys("osm_id"))
     images = as_images(facility_features(before, pieces), facility_features(after, pieces))
     # The pieces of a road share their side columns, so they change all together or not at all.
     return drop_noop_changes(images, ["osm_id", "highway", "geometry"])

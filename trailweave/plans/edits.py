@@ -12,7 +12,6 @@ from trailweave.functions.geometry import boxes_meet
 from trailweave.functions.sql import named, struct
 from trailweave.functions.tiling import regions_meeting
 from trailweave.operators.changes import Feed, newer_than, upsert
-from trailweave.operators.joins import keep_keys
 from trailweave.operators.windows import Window, region_zoom
 from trailweave.plans import catalog
 from trailweave.session import concurrently
@@ -35,10 +34,10 @@ def apply_batch(
     ledger = catalog.applied_edits(feed)
 
     def merge_and_record() -> Changes:
-        edits = snapshot(feed.last_images(events))
-        if ledger in draft and edits.rows:
-            seen = keep_keys(draft.read_for(ledger, edits.frame), edits.keys(*feed.key))
-            edits = snapshot(newer_than(edits.frame, seen, feed.key))
+        images = feed.last_images(events)
+        if ledger in draft:
+            images = newer_than(images, draft.read_for(ledger, events), feed.key)
+        edits = draft.snapshot_for(ledger, images)
         changes, _ = concurrently(
             draft.spark,
             lambda: merge(draft, edits),

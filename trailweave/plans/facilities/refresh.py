@@ -22,7 +22,7 @@ from trailweave.plans.tiles.redraw import redraw_tiles, tile_tables
 from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input, read_inputs
 from trailweave.sources.releases import Draft, amend
-from trailweave.sources.scratch import Snapshot, snapshot
+from trailweave.sources.scratch import Snapshot
 
 
 def highway_table_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -128,7 +128,8 @@ def refresh_facilities(draft: Draft, edits: Snapshot) -> Changes:
             return {}
         highways = partial(before.read_for, catalog.HIGHWAYS)
         roads = partial(before.read_for, catalog.ROADS) if draft.facts[catalog.ON_ROADS] else None
-        features = snapshot(refresh_features(highways, roads, edits))
+        images = refresh_features(highways, roads, edits)
+        features = draft.snapshot_for(catalog.FACILITY_LAYER, images)
         apply_images(draft, catalog.FACILITY_LAYER, features)
         redraw_tiles(draft, FACILITY, features)
         return {catalog.FACILITY_LAYER: features}

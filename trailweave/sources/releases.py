@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trailweave.settings import ID_PARTITIONS, IDS_PER_RANGE
 from trailweave.sources import files
 from trailweave.sources.schemas import ddl
-from trailweave.sources.scratch import Snapshot, new_folder
+from trailweave.sources.scratch import Snapshot, new_folder, snapshot
 
 _log = logging.getLogger(__name__)
 
@@ -103,12 +103,22 @@ class Release:
         rows = reader.option("basePath", f"{self.folder}/data/{table.name}").parquet(*paths)
         return rows.selectExpr(*columns)
 
-    def partitions_of(self, table: Table, rows: DataFrame) -> list[str]:
+    def snapshot_for(self, table: Table, rows: DataFrame) -> Snapshot:
+        """Store rows, noting their partitions on the way, which spares ``partitions_of`` a job."""
+        if table not in self:
+            return snapshot(rows)
+        return snapshot(rows, partition_name(self._entry(table.name)["layout"]))
+
+    def partitions_of(self, table: Table, rows: DataFrame | Snapshot) -> list[str]:
         """The partitions to which rows belong. They need only the columns that the layout uses."""
         name = partition_name(self._entry(table.name)["layout"])
-        return [found for (found,) in rows.selectExpr(name).distinct().collect()]
+        if not isinstance(rows, Snapshot):
+            return [found for (found,) in rows.selectExpr(name).distinct().collect()]
+        if name not in rows.distinct_values:
+            rows.distinct_values[name] = self.partitions_of(table, rows.frame)
+        return rows.distinct_values[name]
 
-    def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
+    def read_for(self, table: Table, keys: DataFrame | Snapshot) -> DataFrame:
         """All rows of the partitions in which these keys would lie."""
         return self.read(table, self.partitions_of(table, keys))
 
@@ -212,7 +222,7 @@ class Draft(Release):
         with self._updating.setdefault(table.name, threading.Lock()):
             if table not in self:
                 self.write(table, rows)
-            elif changed.rows and (touched := self.partitions_of(table, changed.frame)):
+            elif changed.rows and (touched := self.partitions_of(table, changed)):
                 self._rewrite(table, set(touched), changed, rows)
 
     def write_document(self, name: str, content: dict) -> None:

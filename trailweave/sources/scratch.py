@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -59,6 +59,7 @@ class Snapshot:
 
     frame: DataFrame
     measures: dict[str, Any]
+    distinct_values: dict[str, list] = field(default_factory=dict)
 
     @property
     def rows(self) -> int:
@@ -78,11 +79,16 @@ class Snapshot:
         return key_set(self.frame.selectExpr(*columns), self.size_of(columns))
 
 
-def snapshot(frame: DataFrame, **measures: str) -> Snapshot:
-    """Checkpoint a frame, taking its row count and further aggregates in the same pass."""
+def snapshot(frame: DataFrame, *listed: str, **measures: str) -> Snapshot:
+    """Checkpoint a frame, taking its row count and further aggregates in the same pass.
+
+    So are the distinct values of the ``listed`` expressions, which must be few.
+    """
     shared_folder(frame.sparkSession)
-    observed, observation = _observe(frame, measures)
-    return Snapshot(observed.checkpoint(), observation.get)
+    sets = {f"values_{number}": f"collect_set({it})" for number, it in enumerate(listed)}
+    observed, observation = _observe(frame, measures | sets)
+    stored, measured = observed.checkpoint(), observation.get
+    return Snapshot(stored, measured, {it: measured[name] for it, name in zip(listed, sets)})
 
 
 def spill(frame: DataFrame, **measures: str) -> Snapshot:
