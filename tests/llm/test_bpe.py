@@ -8,7 +8,13 @@ import tokenizers
 
 from tests.llm.corpora import documents, odd_documents, tuples, with_ids
 from trailweave.llm import queries
-from trailweave.llm.bpe import Tokenizer, UnsupportedTokenizer, decode_documents, encode_documents
+from trailweave.llm.bpe import (
+    Tokenizer,
+    UnsupportedTokenizer,
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+)
 from trailweave.llm.kernels.tokens import OffsetDecoder, TextEncoder
 
 TRICKY = [
@@ -59,6 +65,14 @@ def test_a_byte_level_tokenizer_restores_odd_rows(spark, tokenizer_dir):
     assert tuples(restored) == with_ids(odd_documents())
 
 
+def test_workers_reuse_their_tables_from_task_to_task(spark, tokenizer, library):
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    table = spark.range(tasks, numPartitions=tasks).selectExpr("id doc_id", "md5(string(id)) text")
+    texts = [text for _, text in tuples(table)]
+    found = tuples(encode_and_decode(table, tokenizer))
+    assert [row[1:] for row in found] == round_trips(library, texts)
+
+
 def test_null_and_unknown_ids_decode_to_nothing(spark, tokenizer):
     rows = [(1, None), (2, packed([2**32 - 1, 0, 60_000, 1]))]
     table = spark.createDataFrame(rows, "doc_id int, token_ids binary").coalesce(1)

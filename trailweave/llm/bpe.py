@@ -10,6 +10,7 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from trailweave.llm.corpus import identified, map_batches, texts
@@ -27,7 +28,7 @@ class UnsupportedTokenizer(ValueError):
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """The JSON definition of a byte-level BPE tokenizer. It is sent to the executors."""
+    """The JSON definition of a byte-level BPE tokenizer. Its size is that of its vocabulary."""
 
     definition: str
 
@@ -41,24 +42,30 @@ class Tokenizer:
         path = path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         return cls(Path(path).read_text(encoding="utf-8"))
 
+    def shared_with(self, rows: DataFrame) -> Broadcast:
+        """The form in which the tasks that work on some rows get the definition."""
+        return rows.sparkSession.sparkContext.broadcast({"definition": self.definition})
+
 
 def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id, token_ids`` for each row. Null and empty texts have no tokens.
 
     Special tokens that are spelt out in a text get their own ids. Invalid UTF-8 is read as U+FFFD.
     """
-    return map_batches(texts(documents), tokens.encode, tokens.ENCODED, tokenizer.definition)
+    rows = texts(documents)
+    return map_batches(rows, tokens.encode, tokens.ENCODED, tokenizer.shared_with(rows))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id, token_ids, decoded`` for each row. Null and unknown ids decode to nothing."""
     rows = identified(encoded).selectExpr("bigint(doc_id) AS doc_id", "nvl(token_ids, X'') AS ids")
-    return map_batches(rows, tokens.decode, tokens.DECODED, tokenizer.definition)
+    return map_batches(rows, tokens.decode, tokens.DECODED, tokenizer.shared_with(rows))
 
 
 def encode_and_decode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Both steps in one Python worker, to see the texts as a model will."""
-    return map_batches(texts(documents), tokens.round_trip, tokens.DECODED, tokenizer.definition)
+    rows = texts(documents)
+    return map_batches(rows, tokens.round_trip, tokens.DECODED, tokenizer.shared_with(rows))
 
 
 def _unsupported_features(definition: dict) -> list[str]:

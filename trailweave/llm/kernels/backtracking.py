@@ -11,7 +11,6 @@ Words are strings of symbols, each of which is a token by itself.
 
 from collections.abc import Callable
 from math import inf
-from weakref import WeakMethod
 
 import numpy as np
 
@@ -27,23 +26,21 @@ _FEWEST_IN_STEP = 48
 
 
 class LazyTable:
-    """A method of two numbers as a table of fixed size, filled in as arguments turn up.
+    """A function of two numbers as a table of fixed size, filled in as arguments turn up."""
 
-    The method is held weakly. A cycle would keep its owner alive far into a worker's next task.
-    """
-
-    def __init__(self, compute: Callable[[int, int], int]):
-        self._compute = WeakMethod(compute)
+    def __init__(self):
         self._entries = np.full(1 << _TABLE_BITS, _NONE)
 
-    def look_up(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def look_up(
+        self, first: np.ndarray, second: np.ndarray, compute: Callable[[int, int], int]
+    ) -> np.ndarray:
         """An entry holds both arguments and the result. A newcomer to a slot evicts the old one."""
         keys = first.astype(np.int64) << NUMBER_BITS | second
         slots = (keys.view(np.uint64) * _GOLDEN_RATIO >> 64 - _TABLE_BITS).view(np.int64)
         entries = self._entries[slots]
         if len(missing := np.flatnonzero(entries >> NUMBER_BITS != keys)):
             new, which = np.unique(keys[missing], return_inverse=True)
-            results = map(self._compute(), *(it.tolist() for it in divmod(new, 1 << NUMBER_BITS)))
+            results = map(compute, *(it.tolist() for it in divmod(new, 1 << NUMBER_BITS)))
             entries[missing] = (new << NUMBER_BITS | np.fromiter(results, np.int64))[which]
             self._entries[slots[missing]] = entries[missing]
         return entries & (1 << NUMBER_BITS) - 1
@@ -60,7 +57,7 @@ class LongestMatches:
         self._endings = ["", *{it[start:] for it in tokens for start in range(len(it))}]
         self._states = {ending: state for state, ending in enumerate(self._endings)}
         self._matches = np.full(len(self._endings), _NONE, np.int32)
-        self._transitions = LazyTable(self._step)
+        self._transitions = LazyTable()
 
     def at_every_position(self, symbols: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
         """The input is scanned as many strips at once, which overlap by the longest token."""
@@ -71,7 +68,8 @@ class LongestMatches:
         matches, state = np.empty(size, np.int32), 0
         for at in reversed(range(_STRIP_SYMBOLS + self._depth)):
             column = slice(at, at + size, _STRIP_SYMBOLS)
-            state = self._transitions.look_up(state * continues[column], symbols[column])
+            state = state * continues[column]
+            state = self._transitions.look_up(state, symbols[column], self._step)
             if at < _STRIP_SYMBOLS:
                 matches[column] = self._matches[state]
         return matches
@@ -89,7 +87,10 @@ class Compatibility:
     def __init__(self, parts: dict[int, tuple[int, int]]):
         self._parts = parts
         self._merged = {pair: token for token, pair in parts.items()}
-        self.table = LazyTable(self.is_compatible)
+        self._table = LazyTable()
+
+    def are_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._table.look_up(left, right, self.is_compatible)
 
     def is_compatible(self, left: int, right: int, before: float = inf) -> bool:
         """Undo the merges at the seam, latest first, looking for one that would have crossed it."""
@@ -137,7 +138,7 @@ class BacktrackingEncoder:
             end, previous = position + self._sizes[token], trail[position - 1]
             fits = trail[end - 1] != _DEAD_END
             inner = np.flatnonzero(fits & (position > start))
-            fits[inner] = self._pairs.table.look_up(previous[inner], token[inner])
+            fits[inner] = self._pairs.are_compatible(previous[inner], token[inner])
             trail[end[fits] - 1] = token[fits]
             position = np.where(fits, end, position)
             token = np.where(fits, longest[end], self._next_shorter[token])

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tokenizers
+from pyspark import Broadcast
 
 from trailweave.kernels.arrays import list_array, offsets_of
 from trailweave.llm.kernels.backtracking import BacktrackingEncoder
@@ -53,34 +54,31 @@ _FRAGMENT_END = "\N{LINE SEPARATOR}"
 _BEFORE_SINGLE_SPACE = re.compile(r"(?<=[!-~])(?= [!-~])")
 
 
-def encode(batches: Batches, definition: str) -> Batches:
+def encode(batches: Batches, shared: Broadcast) -> Batches:
     """``doc_id, text`` to ``ENCODED``."""
-    encoder = None
     for chunk in in_chunks(rows_of(batches), row_bytes, _TEXT_BYTES_AT_ONCE):
-        encoder = encoder or TextEncoder(json.loads(definition))
         doc_ids, texts = zip(*chunk)
-        yield pa.record_batch([doc_ids, encoder.encode(texts)], ENCODED)
+        yield pa.record_batch([doc_ids, _built(TextEncoder, shared).encode(texts)], ENCODED)
         pa.default_memory_pool().release_unused()
 
 
-def decode(batches: Batches, definition: str) -> Batches:
+def decode(batches: Batches, shared: Broadcast) -> Batches:
     """``ENCODED`` to ``DECODED``."""
-    decoder = None
     for batch in batches:
-        decoder = decoder or OffsetDecoder(json.loads(definition))
+        decoder = _built(OffsetDecoder, shared)
         rows = ((doc_id, ids, decoder.decode(ids)) for doc_id, ids in rows_of([batch]))
         yield from to_batches(rows, DECODED)
 
 
-def round_trip(batches: Batches, definition: str) -> Batches:
-    return decode(encode(batches, definition), definition)
+def round_trip(batches: Batches, shared: Broadcast) -> Batches:
+    return decode(encode(batches, shared), shared)
 
 
-def cut_into_pieces(batches: Batches, definition: str, capacity: int, end_id: int) -> Batches:
+def cut_into_pieces(batches: Batches, shared: Broadcast, capacity: int, end_id: int) -> Batches:
     """``doc_id, text`` to ``PIECES``: the ids and ``end_id``, cut after every ``capacity`` ids."""
 
     def pieces() -> Iterator[tuple]:
-        for doc_id, packed in rows_of(encode(batches, definition)):
+        for doc_id, packed in rows_of(encode(batches, shared)):
             ids = np.frombuffer(packed + _pack(end_id), ID)
             for piece, start in enumerate(range(0, len(ids), capacity)):
                 own = ids[start : start + capacity]
@@ -217,6 +215,14 @@ class OffsetDecoder:
         return self._buffer[shifts + np.arange(len(shifts))].tobytes()
 
 
+def _built[Part](kind: Callable[[dict], Part], shared: Broadcast) -> Part:
+    """A worker keeps a broadcast's value from task to task, and so the tables that it holds."""
+    held = shared.value
+    if kind.__name__ not in held:
+        held[kind.__name__] = kind(json.loads(held["definition"]))
+    return held[kind.__name__]
+
+
 def _pack(token: int) -> bytes:
     return np.array(token, ID).tobytes()
 

@@ -29,7 +29,7 @@ def cut_documents(
 
     All pieces of a document but its last are full. A null or empty text is one piece of one id.
     """
-    settings = tokenizer.definition, capacity, end_id
+    settings = tokenizer.shared_with(documents), capacity, end_id
     return map_batches(texts(documents), tokens.cut_into_pieces, tokens.PIECES, *settings)
 
 
