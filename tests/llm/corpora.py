@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +64,12 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
 
 def tuples(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()))
+
+
+def assert_matches_sql(result: DataFrame, sql: str, source: str, *tables: str) -> None:
+    with duckdb.connect() as connection:
+        for name in tables:
+            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
+        expected = connection.sql(sql)
+        assert result.columns == expected.columns
+        assert tuples(result) == sorted(expected.fetchall()) != []

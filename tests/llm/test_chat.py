@@ -1,16 +1,25 @@
-"""All chats here are made up for the tests."""
+"""Apart from the sample's, all chats here are made up for the tests."""
 
 import random
+from collections import defaultdict
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpora import documents, odd_documents, prose
-from trailweave.llm.chat import fit_transcript_model, format_transcripts
+from tests.llm.corpora import documents, odd_documents, prose, tuples, with_clashing_columns
+from trailweave.llm import queries
+from trailweave.llm.chat import (
+    fit_conversation_model,
+    fit_transcript_model,
+    format_conversations,
+    format_transcripts,
+)
 from trailweave.llm.kernels.transcripts import COUNTS_SHAPE, Model, parse_turns, render
 
 LABELLED = "text string, openings array<struct<line:int,role:string>>"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 STYLES = [
     {"system": "System: ", "user": "User: ", "assistant": "Assistant: "},
     {"system": "### Context\n", "user": "### Human\n", "assistant": "### AI\n"},
@@ -89,3 +98,46 @@ def test_empty_tables(spark):
     uniform = fit_transcript_model(empty)
     assert format_transcripts(empty, uniform).isEmpty()
     assert [text for _, text in parse_turns(b"User: hello", uniform)] == ["hello"]
+
+
+def test_the_query_renders_every_conversation_as_it_is(spark, sample):
+    expected = defaultdict(str)
+    for turn in pq.read_table(f"{sample}/conversations.parquet").sort_by("turn").to_pylist():
+        expected[turn["conv_id"]] += f"<|im_start|>{turn['role']}\n{turn['text']}<|im_end|>\n"
+    rendered = queries.formatted_chats(spark, sample).select("conv_id", "rendered")
+    assert tuples(rendered) == sorted(expected.items())
+
+
+@pytest.mark.parametrize(("one_in", "accuracy"), [(3, 0.98), (1, 0.9)])
+def test_hidden_roles_of_held_out_conversations_are_recovered(spark, data_dir, one_in, accuracy):
+    """Without any role, invented words barely tell a system prompt from a user's first turn."""
+    turns = queries.read_table(spark, str(data_dir / "sf0.1"), "conversations")
+    model = fit_conversation_model(turns.where("conv_id % 5 != 0"), fit_turns=2_000)
+    held_out = turns.where("conv_id % 5 = 0")
+    role = f"IF(xxhash64(conv_id, turn) % {one_in} = 0, NULL, role) AS role"
+    hidden = held_out.selectExpr("conv_id", "turn", role, "text")
+
+    found = [turn for row in tuples(format_conversations(hidden, model)) for turn in row[2]]
+
+    expected = tuples(held_out.select("conv_id", "turn", "role", "text"))
+    assert [turn.text for turn in found] == [text for *_, text in expected]
+    assert np.mean([turn.role == row[2] for turn, row in zip(found, expected)]) >= 0.95
+
+
+def test_odd_and_very_long_conversations_give_one_whole_row_each(cramped, model):
+    long = [(9, 2_000 * at, ("user", "assistant")[at % 2], f" {at}\r\n") for at in range(3_000)]
+    rows = [(1, 0, "Human", "Hi."), (1, 0, "Human", "Hi."), (1, 1, "bot", None)]
+    rows += [(None, 0, "user", "x"), (2, None, None, "Last."), (2, 0, "user", "Note: a\nAssistant: b?")]
+    rows += [(3, 0, "", "User: Open?\nAssistant: Yes.\nHours: all day.\nUser: Good.")]
+    table = with_clashing_columns(cramped.createDataFrame(rows + long, TURNS))
+    assert [row[:3] for row in tuples(format_conversations(table, model))] == [
+        (1, 0, [("user", "Hi."), ("assistant", "")]),
+        (2, 1, [("user", "Note: a\nAssistant: b?"), ("assistant", "Last.")]),
+        (3, 3, [("user", "Open?"), ("assistant", "Yes.\nHours: all day."), ("user", "Good.")]),
+        (9, 0, [row[2:] for row in long]),
+    ]
+
+
+def test_the_query_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], TURNS).write.parquet(f"{tmp_path}/conversations.parquet")
+    assert queries.formatted_chats(spark, str(tmp_path)).collect() == []

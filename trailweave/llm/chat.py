@@ -3,7 +3,12 @@
 Transcripts name their speakers in many ways ("User:", "### Assistant", "[10:02] Maya:"), leave
 markers out, and hold lines such as "Note: ..." that only look like one. So no single line decides.
 A hidden Markov model weighs markers, layout and the order of roles, and the Viterbi path over all
-lines gives the turns. A transcript is one document, and formatting needs no shuffle.
+lines gives the turns. A transcript is one document, and formatting it needs no shuffle.
+
+A table of turns ``conv_id, turn, role, text`` goes through the same model after one shuffle. Its
+rows say where turns begin, and their ``role`` is the speaker marker. They are taken in the order of
+``turn``, nulls last, and then of role and text. A repeated row is one turn, a null text is empty, a
+row without ``conv_id`` takes no part, and other columns are ignored.
 """
 
 import pyarrow as pa
@@ -11,8 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from trailweave.llm.corpus import add_up
-from trailweave.llm.kernels.transcripts import CHAT, COUNTS_SHAPE, Model, count_events, format_chats
+from trailweave.llm.corpus import add_up, map_batches, spread
+from trailweave.llm.kernels import transcripts as kernel
+from trailweave.llm.kernels.transcripts import CHAT, CONVERSATIONS, COUNTS_SHAPE, Model
+
+FIT_TURNS = 20_000
 
 _TEXT = "binary(coalesce(text, ''))"
 
@@ -24,7 +32,7 @@ def fit_transcript_model(labelled: DataFrame) -> Model:
     not ``system``, ``user`` or ``assistant`` are skipped. Without any, the model is uniform.
     """
     rows = labelled.selectExpr(f"{_TEXT} AS text", "openings")
-    return Model.from_counts(add_up(rows, count_events, COUNTS_SHAPE))
+    return Model.from_counts(add_up(rows, kernel.count_events, COUNTS_SHAPE))
 
 
 def format_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
@@ -38,7 +46,36 @@ def format_transcripts(transcripts: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(CHAT))
     def parse(texts: pa.Array) -> pa.Array:
-        return format_chats(texts, model)
+        return kernel.format_chats(texts, model)
 
     chat = parse(F.expr(_TEXT))
     return transcripts.withColumns({name: chat[name] for name in CHAT.names})
+
+
+def fit_conversation_model(conversations: DataFrame, fit_turns: int = FIT_TURNS) -> Model:
+    """Learn from the turns with a known role, in whole conversations of about ``fit_turns``."""
+    lot = f"abs(xxhash64(bigint(conv_id)) / {2**63}D)"
+    sample = _in_order(conversations.where(f"{lot} * {conversations.count()} <= {fit_turns}"))
+    return Model.from_counts(add_up(sample, kernel.count_conversation_events, COUNTS_SHAPE))
+
+
+def format_conversations(conversations: DataFrame, model: Model) -> DataFrame:
+    """``conv_id, n_inferred, turns, rendered, assistant_spans``, one row however long it is.
+
+    A ``role`` that is a usual name for one, such as "human" or "Bot", is certain. For the
+    ``n_inferred`` other turns the model finds the role. Texts stay as they are, except that a row
+    without a role may be parsed as a raw transcript, whose markers then go. An empty table gives no
+    rows.
+    """
+    return map_batches(_in_order(conversations), kernel.format_conversations, CONVERSATIONS, model)
+
+
+def _in_order(conversations: DataFrame) -> DataFrame:
+    turns = conversations.where("conv_id IS NOT NULL").selectExpr(
+        "bigint(conv_id) AS conv_id",
+        "bigint(turn) AS turn",
+        "trim(make_valid_utf8(coalesce(role, ''))) AS role",
+        "make_valid_utf8(coalesce(text, '')) AS text",
+    )
+    order = "conv_id", F.asc_nulls_last("turn"), "role", "text"
+    return spread(turns, "conv_id").sortWithinPartitions(*order)

@@ -1,18 +1,28 @@
 """A hidden Markov model over the lines of a chat transcript.
 
 A line's hidden state is the role that speaks, and whether the line opens a turn or continues one.
-What is seen of it is a few small numbers, which are taken as independent given the state.
+What is seen of it is a few small numbers, which are taken as independent given the state. Whatever
+is known for sure, such as where the rows of a table of turns begin, rules out the other states.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from trailweave.llm.kernels.batches import Batches, rows_of, to_structs, totals, values_of
+from trailweave.llm.kernels.batches import (
+    Batches,
+    rows_of,
+    to_batches,
+    to_structs,
+    totals,
+    values_of,
+)
 
 # The roles, and the names that transcripts commonly use for each.
 ROLE_NAMES = {
@@ -30,9 +40,11 @@ CHAT = pa.struct(
         "assistant_spans": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
     }
 )
+CONVERSATIONS = pa.schema([("conv_id", pa.int64()), ("n_inferred", pa.int64()), *CHAT])
 
 # State r opens a turn of role r, and state len(ROLES) + r continues one.
 _STATES = 2 * len(ROLES)
+_OPENS = np.arange(_STATES) < len(ROLES)
 # How many values each feature has; see ``_observe``.
 _FEATURE_SIZES = {"marker": 2 + 6 * 4, "layout": 6, "length": 8, "ending": 3}
 _FEATURE_OFFSETS = np.cumsum([0, *_FEATURE_SIZES.values()])
@@ -78,9 +90,9 @@ class Model(NamedTuple):
         with np.errstate(divide="ignore"):
             return cls(np.log(_shares(transitions)), np.log(np.hstack(emissions)))
 
-    def viterbi(self, observed: np.ndarray) -> list[int]:
-        """The likeliest states for one or more lines. Ties go to the lower state."""
-        scores = self.emissions.T[observed].sum(axis=1)
+    def viterbi(self, observed: np.ndarray, possible: np.ndarray | bool = True) -> list[int]:
+        """The likeliest of the possible states for one or more lines. Ties go to the lower one."""
+        scores = np.where(possible, self.emissions.T[observed].sum(axis=1), -np.inf)
         best, came_from = self.transitions[-1] + scores[0], np.zeros(scores.shape, np.int8)
         for line in range(1, len(scores)):
             paths = best[:, None] + self.transitions[:-1]
@@ -91,24 +103,51 @@ class Model(NamedTuple):
         return states[::-1]
 
 
+class _Line(NamedTuple):
+    """A line of a conversation: with and without its marker, and its possible states."""
+
+    seen: str
+    said: str
+    possible: np.ndarray
+
+
 def count_events(batches: Batches) -> Batches:
     """``text, openings`` to this task's ``TOTALS`` of transitions and feature values."""
     counts = np.zeros(COUNTS_SHAPE)
     for text, openings in rows_of(batches):
-        lines = _lines(text)
-        opened = {it["line"]: it["role"] for it in openings or [] if it}
-        previous, role = _STATES, None
-        for number, observed in enumerate(_observe(lines, _markers(lines))):
-            role, state = opened.get(number, role), None
-            if role in ROLES:
-                state = ROLES.index(role) + len(ROLES) * (number not in opened)
-                counts[state, _STATES + observed] += 1
-                if previous is not None:
-                    counts[previous, state] += 1
-            previous = state
+        _count(counts, _lines(text), {it["line"]: it["role"] for it in openings or [] if it})
     yield totals(counts)
 
 
+def count_conversation_events(batches: Batches) -> Batches:
+    """Like ``count_events``, from sorted ``conv_id, turn, role, text``."""
+    counts = np.zeros(COUNTS_SHAPE)
+    for _, lines in _conversations(batches):
+        opened = {
+            number: ROLES[line.possible.argmax()] if line.possible.sum() == 1 else None
+            for number, line in enumerate(lines)
+            if line.possible[_OPENS].any()
+        }
+        _count(counts, [line.seen for line in lines], opened)
+    yield totals(counts)
+
+
+def format_conversations(batches: Batches, model: Model) -> Batches:
+    """Sorted ``conv_id, turn, role, text`` to ``CONVERSATIONS``."""
+
+    def formatted(conv_id: int, lines: list[_Line]) -> tuple:
+        seen, said, possible = zip(*lines)
+        states = model.viterbi(_observe(seen, _markers(seen)), np.array(possible))
+        firsts = np.flatnonzero(_OPENS[states]).tolist()
+        turns = [
+            (ROLES[states[first]], "\n".join([said[first], *seen[first + 1 : end]]))
+            for first, end in zip(firsts, [*firsts[1:], None])
+        ]
+        return conv_id, sum(possible[first].sum() > 1 for first in firsts), turns, *render(turns)
+
+    return to_batches((formatted(*it) for it in _conversations(batches)), CONVERSATIONS)
+
+
 def format_chats(texts: pa.Array, model: Model) -> pa.Array:
     parsed = (parse_turns(text, model) for text in values_of(texts))
     return to_structs(((turns, *render(turns)) for turns in parsed), CHAT)
@@ -146,6 +185,42 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
     return "".join(parts), spans
 
 
+def _count(counts: np.ndarray, lines: list[str], opened: dict[int, str | None]) -> None:
+    previous, role = _STATES, None
+    for number, observed in enumerate(_observe(lines, _markers(lines))):
+        role, state = opened.get(number, role), None
+        if role in ROLES:
+            state = ROLES.index(role) + len(ROLES) * (number not in opened)
+            counts[state, _STATES + observed] += 1
+            if previous is not None:
+                counts[previous, state] += 1
+        previous = state
+
+
+def _conversations(batches: Batches) -> Iterator[tuple[int, list[_Line]]]:
+    distinct = (row for row, _ in groupby(rows_of(batches)))
+    for conv_id, rows in groupby(distinct, itemgetter(0)):
+        yield conv_id, [line for *_, speaker, text in rows for line in _row_lines(speaker, text)]
+
+
+def _row_lines(speaker: str, text: str) -> Iterable[_Line]:
+    """A row opens a turn, and its speaker is the marker of that line.
+
+    A row without a speaker may be a raw transcript, so any line of it that names a role can open
+    one.
+    """
+    for number, line in enumerate(text.split("\n")):
+        possible = ~_OPENS if number else _OPENS
+        if speaker and not number:
+            role = _ROLE_OF.get(speaker.lower())
+            stated = possible if role is None else np.arange(_STATES) == role
+            yield _Line(f"{speaker}: {line}", line, stated)
+        elif not speaker and (marker := _MARKER.match(line)) and _name(marker) in _ROLE_OF:
+            yield _Line(line, line[marker.end() :], possible | _OPENS)
+        else:
+            yield _Line(line, line, possible)
+
+
 def _lines(text: bytes) -> list[str]:
     return text.decode(errors="replace").replace("\r\n", "\n").split("\n")
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.llm import (
     bpe,
+    chat,
+    decontamination,
     exact_dedup,
+    negatives,
     neighbours,
     packing,
     quality,
@@ -15,6 +18,7 @@ from trailweave.llm import (
     sharding,
     simhash,
     warc,
+    whitening,
 )
 from trailweave.llm.kernels.discriminant import Discriminant
 from trailweave.sources.inputs import input_path
@@ -23,6 +27,8 @@ from trailweave.sources.scratch import new_folder
 QUERY_STRIDE = 50
 NEIGHBOURS = 5
 SHARDS = 40
+ANCHOR_STRIDE = 100
+COMPONENTS = 8
 
 _IS_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
@@ -104,6 +110,20 @@ def token_round_trip(spark: SparkSession, source: str, tokenizer: str | None = N
     )
 
 
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as ChatML, with the ranges to train on. Missing roles are recovered."""
+    conversations = read_table(spark, source, "conversations")
+    model = chat.fit_conversation_model(conversations)
+    return chat.format_conversations(conversations, model).selectExpr(
+        "conv_id",
+        "size(turns) AS n_turns",
+        "n_inferred",
+        "array_join(turns.role, ' ') AS roles",
+        "rendered",
+        "assistant_spans",
+    )
+
+
 def quality_model(spark: SparkSession, source: str) -> Discriminant:
     """The classifier fitted on the folder's labels, of which a fifth is held out for testing."""
     labels = read_table(spark, source, "labels").where(f"NOT {_IS_HELD_OUT}")
@@ -140,3 +160,92 @@ def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     return sharding.assign_shards(read_table(spark, source, "documents"), SHARDS).selectExpr(
         "* EXCEPT (shard, slot)", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+HARD_NEGATIVES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_positive,
+           list_inner_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM usable anchor JOIN usable other ON anchor.vec_id != other.vec_id
+    WHERE anchor.vec_id % 100 = 0
+),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE is_positive
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT is_positive AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""
+
+
+def hard_negatives(spark: SparkSession, source: str) -> DataFrame:
+    """Five hard negatives for each of the five positives of every hundredth embedding."""
+    return hard_negatives_of(read_table(spark, source, "embeddings"))
+
+
+def hard_negatives_of(embeddings: DataFrame) -> DataFrame:
+    anchors = embeddings.where(f"vec_id % {ANCHOR_STRIDE} = 0")
+    return negatives.mine_hard_negatives(embeddings, anchors)
+
+
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT *, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+),
+item_windows AS (
+    SELECT item_id, least(len(words), 10) AS size,
+           unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 8, 2))]) AS ngram
+    FROM texts WHERE doc_id IS NULL AND len(words) > 0
+),
+document_windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS first,
+           unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS ngram
+    FROM texts, (SELECT DISTINCT size FROM item_windows) WHERE doc_id IS NOT NULL
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+           string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM (
+        SELECT doc_id, item_id::VARCHAR AS item, unnest(range(first, first + size)) AS word
+        FROM document_windows JOIN item_windows USING (ngram)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+       sha256(coalesce(items, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of every document lie in runs of ten that a benchmark item has, and whose."""
+    tables = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(*tables).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession, source: str, components: int = COMPONENTS
+) -> DataFrame:
+    """Every embedding's first principal components, scaled to variance 1."""
+    projected, _ = whitening.whiten(read_table(spark, source, "embeddings"), components)
+    return projected
