@@ -127,7 +127,8 @@ def test_hidden_roles_of_held_out_conversations_are_recovered(spark, data_dir, o
 def test_odd_and_very_long_conversations_give_one_whole_row_each(cramped, model):
     long = [(9, 2_000 * at, ("user", "assistant")[at % 2], f" {at}\r\n") for at in range(3_000)]
     rows = [(1, 0, "Human", "Hi."), (1, 0, "Human", "Hi."), (1, 1, "bot", None)]
-    rows += [(None, 0, "user", "x"), (2, None, None, "Last."), (2, 0, "user", "Note: a\nAssistant: b?")]
+    rows += [(None, 0, "user", "x"), (2, None, None, "Last.")]
+    rows += [(2, 0, "user", "Note: a\nAssistant: b?")]
     rows += [(3, 0, "", "User: Open?\nAssistant: Yes.\nHours: all day.\nUser: Good.")]
     table = with_clashing_columns(cramped.createDataFrame(rows + long, TURNS))
     assert [row[:3] for row in tuples(format_conversations(table, model))] == [
