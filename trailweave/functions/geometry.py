@@ -86,6 +86,10 @@ def box(line: str) -> str:
     )
 
 
+def box_centre(bbox: str) -> tuple[str, str]:
+    return f"({bbox}.xmin + {bbox}.xmax) / 2", f"({bbox}.ymin + {bbox}.ymax) / 2"
+
+
 def point_box(point: str) -> str:
     return struct(xmin=f"{point}.x", ymin=f"{point}.y", xmax=f"{point}.x", ymax=f"{point}.y")
 

@@ -7,9 +7,10 @@ TILE_PIXELS = 256
 # Scale denominator of zoom 0 on a screen with 0.28 mm pixels.
 ZOOM_0_SCALE = 559082264.028
 MAX_REQUEST_ZOOM = 22
+# The Z-order curve tells apart the tiles of this zoom.
+CURVE_ZOOM = 26
 
 _HALF = literal(HALF_WORLD)
-_CURVE_ZOOM = 26
 
 Zoom = int | str
 
@@ -93,33 +94,14 @@ def tile_span(bbox: str, zoom: Zoom, buffer_pixels: int) -> str:
     )
 
 
-def region_of(bbox: str, zoom: Zoom) -> str:
-    """The number of the tile in which a box starts, or -1 if it reaches beyond the next ones."""
-    west, east, north, south = tile_bounds(bbox, zoom)
-    is_local = f"{east} <= {west} + 1 AND {south} <= {north} + 1"
-    return f"IF({is_local}, shiftleft({west}, {zoom}) + {north}, -1)"
-
-
-def region_may_meet(region: str, bbox: str, zoom: Zoom) -> str:
-    """Whether anything filed under a region can reach a box."""
-    west, east, north, south = tile_bounds(bbox, zoom)
-    return f"""({region} = -1 OR shiftright({region}, {zoom}) BETWEEN {west} - 1 AND {east}
-        AND {region} % shiftleft(1, {zoom}) BETWEEN {north} - 1 AND {south})"""
-
-
-def regions_meeting(bbox: str, zoom: Zoom) -> str:
-    """An array of the regions for which ``region_may_meet`` holds."""
-    west, east, north, south = tile_bounds(bbox, zoom)
-    columns = f"sequence(greatest({west} - 1, 0), {east})"
-    rows = f"sequence(greatest({north} - 1, 0), {south})"
-    regions = f"transform({columns}, x -> transform({rows}, y -> shiftleft(x, {zoom}) + y))"
-    return f"array_append(flatten({regions}), -1)"
-
-
 def z_order(x: str, y: str) -> str:
     """A position along the Z-order curve, on which nearby places mostly sort close together."""
+    return interleave(tile_x(x, CURVE_ZOOM), tile_y(y, CURVE_ZOOM))
+
+
+def interleave(column: str, row: str) -> str:
+    """A tile's position along the Z-order curve through the tiles of its zoom."""
     # Reading binary digits in base 4 spreads them to every second bit.
-    column, row = tile_x(x, _CURVE_ZOOM), tile_y(y, _CURVE_ZOOM)
     return f"(bigint(conv(bin({column}), 4, 10)) + 2 * bigint(conv(bin({row}), 4, 10)))"
 
 

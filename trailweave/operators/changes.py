@@ -13,6 +13,7 @@ from trailweave.functions.sql import named, one_of, struct
 from trailweave.functions.tags import MAIN_ROLES, NODE, RELATION, WAY
 from trailweave.operators.joins import drop_keys
 from trailweave.sources.schemas import MEMBER_KEY
+from trailweave.sources.scratch import KeySet
 
 OLD_IMAGE = "IF(op IN ('UPDATE', 'DELETE'), before, NULL)"
 NEW_IMAGE = "IF(op IN ('INSERT', 'UPDATE'), after, NULL)"
@@ -77,7 +78,7 @@ def new_rows(images: DataFrame, columns: Sequence[str]) -> DataFrame:
     return images.where("NOT is_old").selectExpr(*columns)
 
 
-def upsert(rows: DataFrame, keys: DataFrame, last_images: DataFrame) -> DataFrame:
+def upsert(rows: DataFrame, keys: DataFrame | KeySet, last_images: DataFrame) -> DataFrame:
     """A table after its edits: the edited keys leave, and the new images among them enter."""
     return drop_keys(rows, keys).union(new_rows(last_images, rows.columns))
 

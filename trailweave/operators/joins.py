@@ -7,19 +7,31 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from trailweave.functions.sql import named, struct
+from trailweave.operators.bloom import split_by_filter
 from trailweave.session import concurrently
 from trailweave.settings import PAIRS_PER_KEY
-from trailweave.sources.scratch import snapshot
+from trailweave.sources.scratch import KeySet, snapshot
 
 
-def drop_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key, the columns of ``keys``, is not listed."""
-    return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
+def drop_keys(rows: DataFrame, keys: DataFrame | KeySet) -> DataFrame:
+    """The rows whose key, the columns of ``keys``, is not listed.
 
-
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key, the columns of ``keys``, is listed."""
-    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+    A measured set is broadcast if it is small. Otherwise its Bloom filter is, and only the rows
+    that pass it are shuffled. The others come from a second read of ``rows``.
+    """
+    if not isinstance(keys, KeySet):
+        return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
+    if keys.is_small:
+        return drop_keys(rows, keys.join_side())
+    maybe, absent = split_by_filter(rows, keys)
+    return drop_keys(maybe, keys.join_side()).union(absent)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame | KeySet) -> DataFrame:
+    """The rows whose key is listed. As for ``drop_keys``, few others are ever shuffled."""
+    if not isinstance(keys, KeySet):
+        return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+    return keep_keys(rows if keys.is_small else split_by_filter(rows, keys)[0], keys.join_side())
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

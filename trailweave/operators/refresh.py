@@ -24,7 +24,7 @@ from trailweave.operators.importing import (
 from trailweave.operators.joins import keep_keys
 from trailweave.operators.routes import drawn_route_ways, merge_routes
 from trailweave.sources.schemas import MEMBER_KEY
-from trailweave.sources.scratch import Snapshot, key_bytes, key_set, snapshot
+from trailweave.sources.scratch import KeySet, Snapshot, snapshot
 
 # Takes some keys or boxes, and gives a part of a stored table that has all rows for them.
 Fetch = Callable[[DataFrame | Snapshot], DataFrame]
@@ -49,8 +49,8 @@ def refresh_routes(lines: Fetch, members: Fetch, edits: Snapshot) -> DataFrame:
 
     way_ids = affected.frame.selectExpr("explode(way_ids) AS osm_id")
     way_ids = way_ids.union(changed.frame.select("osm_id"))
-    current = upsert(members(way_ids), edits.keys(*MEMBER_KEY), edits.frame)
-    way_ids = key_set(way_ids, key_bytes(affected.measures["ways"] + changed.rows))
+    current = upsert(members(way_ids), edits.key_set(*MEMBER_KEY), edits.frame)
+    way_ids = KeySet(way_ids, affected.measures["ways"] + changed.rows)
     # A line may end at a junction whose other arms are not being merged again. Unless an edit
     # touched that point, it has to stay an end.
     ends = as_images(_line_ends(affected.frame.where("NOT is_ring")), touched)
@@ -64,11 +64,11 @@ def refresh_features(highways: Fetch, roads: Fetch | None, edits: Snapshot) -> D
 
     Without ``roads``, the features lie on the highways' own geometry.
     """
-    before = keep_keys(highways(edits), edits.keys("osm_id"))
+    before = keep_keys(highways(edits), edits.key_set("osm_id"))
     after = new_rows(edits.frame, before.columns)
     if roads is None:
         return drop_noop_changes(highway_features(as_images(before, after), "is_old"), ["osm_id"])
-    pieces = keep_keys(roads(edits), edits.keys("osm_id"))
+    pieces = keep_keys(roads(edits), edits.key_set("osm_id"))
     images = as_images(facility_features(before, pieces), facility_features(after, pieces))
     # The pieces of a road share their side columns, so they change all together or not at all.
     return drop_noop_changes(images, ["osm_id", "highway", "geometry"])
@@ -127,14 +127,14 @@ def edited_rows(stored: Fetch, edits: Snapshot) -> DataFrame:
 
 
 def _rows_with(stored: Fetch, keys: Snapshot, column: str) -> DataFrame:
-    return keep_keys(stored(keys.frame.selectExpr(column)), keys.keys(column))
+    return keep_keys(stored(keys.frame.selectExpr(column)), keys.key_set(column))
 
 
 def _changed_route_ways(members: DataFrame, edits: Snapshot) -> DataFrame:
     """Images of the ways whose winning routes or geometry the edits change."""
     versions = "explode(IF(is_edited, array(true), array(true, false))) AS is_old"
     stored = (
-        keep_keys(members, edits.where(f"member_type = {WAY}").keys("osm_id"))
+        keep_keys(members, edits.where(f"member_type = {WAY}").key_set("osm_id"))
         .join(edits.keys(*MEMBER_KEY, "true AS is_edited"), list(MEMBER_KEY), "left")
         .selectExpr(*members.columns, versions)
     )
@@ -153,9 +153,9 @@ def _lines_through(lines: DataFrame, places: DataFrame, place_count: int) -> Dat
     """
     digest = f"xxhash64({', '.join(_PLACE)}) AS place"
     vertices = lines.selectExpr("line_id", *ROUTE_FIELDS, "explode(geometry) AS point")
-    wanted = key_set(places.selectExpr(digest), key_bytes(place_count))
+    wanted = KeySet(places.selectExpr(digest), place_count)
     hits = keep_keys(vertices.selectExpr("line_id", digest), wanted)
-    return keep_keys(lines, snapshot(hits.select("line_id")).keys("line_id"))
+    return keep_keys(lines, snapshot(hits.select("line_id")).key_set("line_id"))
 
 
 def _with_their_nodes(
@@ -167,4 +167,4 @@ def _with_their_nodes(
     if entries:
         needed = needed.union(entries.frame.where(f"member_type = {NODE}").select("osm_id"))
         count += entries.rows
-    return chosen.frame, keep_keys(nodes(needed), key_set(needed, key_bytes(count)))
+    return chosen.frame, keep_keys(nodes(needed), KeySet(needed, count))

@@ -10,7 +10,7 @@ from trailweave.functions.geometry import is_sound, shape_digest, steps, undirec
 from trailweave.functions.sql import named
 from trailweave.operators.grid import explode_segments
 from trailweave.operators.joins import keep_keys, lookup, pair_up, spread_join
-from trailweave.sources.scratch import key_bytes, key_set, snapshot
+from trailweave.sources.scratch import KeySet, snapshot
 
 
 def shape_owners(lines: DataFrame, *columns: str) -> DataFrame:
@@ -107,7 +107,7 @@ def _shapes_inside(ways: DataFrame, lines: DataFrame) -> DataFrame:
     unsure = verdicts.where("NOT is_certain").keys("shape", "rarest", "segment_count")
     needed = snapshot(needed.join(unsure, "shape")).frame
     digest = "xxhash64(segment) AS digest"
-    wanted = key_set(needed.selectExpr(digest), key_bytes(unsure_segments))
+    wanted = KeySet(needed.selectExpr(digest), unsure_segments)
     drawn = snapshot(keep_keys(drawn.selectExpr("*", digest), wanted).distinct()).frame
     confirmed = (
         spread_join(needed, drawn.selectExpr("digest AS rarest", "line_id"), ["rarest"])

@@ -16,9 +16,6 @@ from trailweave.sources.scratch import Snapshot
 
 TILE = ("zoom", "tile_x", "tile_y")
 
-# Stored tiles are partitioned by zoom and by the square of 256 by 256 tiles that they lie in.
-TILE_REGION = "shiftleft(shiftright({x}, 8), 16) + shiftright({y}, 8)"
-
 
 class Tile(NamedTuple):
     zoom: int
@@ -26,9 +23,7 @@ class Tile(NamedTuple):
     y: int
 
     def condition(self) -> str:
-        """The filter for this tile in a stored table that is read with its regions."""
-        values = dict(zip(TILE, self), region=TILE_REGION.format(x=self.x, y=self.y))
-        return " AND ".join(f"{column} = {value}" for column, value in values.items())
+        return " AND ".join(f"{column} = {value}" for column, value in zip(TILE, self))
 
     def window(self, buffer_pixels: int = 0) -> Window:
         pixel = tiling.pixel_size(self.zoom)
@@ -81,9 +76,9 @@ def features_in(
     layer: Layer, features: DataFrame, zooms: Iterable[int], listed: Snapshot
 ) -> DataFrame:
     """The rows of ``tile_features`` for some tiles. Other columns never fan out into tiles."""
-    columns = keep_keys(_tile_columns(layer, features, zooms), listed.keys("zoom", "tile_x"))
+    columns = keep_keys(_tile_columns(layer, features, zooms), listed.key_set("zoom", "tile_x"))
     spread = columns.repartition("zoom", "tile_x", layer.feature_id)
-    return keep_keys(_tile_rows(spread), listed.keys(*TILE))
+    return keep_keys(_tile_rows(spread), listed.key_set(*TILE))
 
 
 def tile_areas(layer: Layer, listed: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from trailweave.functions.geometry import boxes_meet
 from trailweave.functions.sql import literal, literals, one_of, struct
-from trailweave.functions.tiling import region_may_meet
 from trailweave.layers import FACILITY, ROUTE, Layer
 
 # The columns that a window query returns for each layer.
@@ -29,11 +28,6 @@ class Window(NamedTuple):
         return struct(**{name: literal(float(edge)) for name, edge in self._asdict().items()})
 
 
-def region_zoom(by_zoom: bool) -> str:
-    """The grid of the regions in which features are stored; coarser for sparser, lower zooms."""
-    return "greatest(zoom - 7, 0)" if by_zoom else "6"
-
-
 def filter_bbox(features: DataFrame, window: Window) -> DataFrame:
     """The features whose box overlaps or touches the window."""
     return features.where(_in_window(features, window.as_box()))
@@ -91,8 +85,6 @@ def serve_features(layer: Layer, features: DataFrame) -> None:
 
 
 def _in_window(features: DataFrame, window: str) -> str:
-    meets = boxes_meet("bbox", window)
-    if "region" not in features.columns:
-        return meets
-    grid = region_zoom(by_zoom="zoom" in features.columns)
-    return f"{meets} AND {region_may_meet('region', window, grid)}"
+    """The ``reach`` of a stored layer's ranges, if it has several, rules out whole folders."""
+    boxes = (column for column in ("bbox", "reach") if column in features.columns)
+    return " AND ".join(boxes_meet(box, window) for box in boxes)

@@ -1,41 +1,45 @@
 """Every table that the jobs publish, with its key and layout."""
 
+from trailweave.functions.geometry import box_centre
 from trailweave.functions.sql import struct
 from trailweave.functions.tags import NODE, RELATION, WAY
-from trailweave.functions.tiling import region_of, z_order
-from trailweave.layers import FACILITY, ROUTE, Layer
+from trailweave.functions.tiling import CURVE_ZOOM, interleave, z_order
+from trailweave.layers import FACILITY, ROUTE
 from trailweave.operators.changes import Feed
-from trailweave.operators.tiles import TILE, TILE_REGION
-from trailweave.operators.windows import region_zoom
+from trailweave.operators.tiles import TILE
+from trailweave.sources.ranges import Order
 from trailweave.sources.releases import Table
 from trailweave.sources.schemas import MEMBER_KEY
 
 # Whether a release's facility features lie on the base map's roads or on the highways themselves.
 ON_ROADS = "facilities_on_roads"
 
+# Each zoom has a stretch of positions for its own curve through the map.
+_ZOOM_START = f"shiftleft(bigint(zoom), {2 * CURVE_ZOOM})"
+
 
 def _by_id(name: str, *key: str, column: str | None = None) -> Table:
     """An update finds its rows in the id ranges of its keys, by default of their first column."""
     column = column or key[0]
-    id_range = f"pmod({column} div {{ids_per_range}}, {{id_partitions}})"
-    return Table(name, key, {"id_range": id_range}, sort_by=column)
+    return Table(name, key, order=Order(column), sort_by=column)
 
 
 def _by_day(name: str, *key: str, time: str) -> Table:
     return Table(name, key, {"day": f"unix_date(date({time}))"})
 
 
-def _by_place(name: str, layer: Layer, by_zoom: bool = False) -> Table:
-    """A window skips the partitions of other regions, and then row groups by their boxes."""
-    place = z_order("(bbox.xmin + bbox.xmax) / 2", "(bbox.ymin + bbox.ymax) / 2")
-    zoom = {"zoom": "zoom"} if by_zoom else {}
-    layout = zoom | {"region": region_of("bbox", region_zoom(by_zoom))}
-    return Table(name, (*zoom, layer.feature_id), layout, sort_by=place)
+def _by_place(name: str, *key: str) -> Table:
+    """A window skips the ranges that do not reach it, and then row groups by their boxes."""
+    place = z_order(*box_centre("bbox"))
+    if "zoom" not in key:
+        return Table(name, key, order=Order(place, "0L", by_place=True), sort_by=place)
+    order = Order(f"{_ZOOM_START} + {place}", _ZOOM_START, by_place=True)
+    return Table(name, key, {"zoom": "zoom"}, order, sort_by=place)
 
 
 def _by_tile(name: str, *key: str) -> Table:
-    layout = {"zoom": "zoom", "region": TILE_REGION.format(x="tile_x", y="tile_y")}
-    return Table(name, (*key, *TILE), layout, sort_by=struct("tile_x", "tile_y"))
+    order = Order(f"{_ZOOM_START} + {interleave('tile_x', 'tile_y')}", _ZOOM_START)
+    return Table(name, (*key, *TILE), {"zoom": "zoom"}, order, sort_by=struct("tile_x", "tile_y"))
 
 
 NODES = _by_id("osm_nodes", "id")
@@ -51,12 +55,12 @@ REGIONAL_TABLES = {
 HIGHWAYS = _by_id("highways", "osm_id")
 ROADS = _by_id("roads", "osm_id")
 FACILITIES = _by_id("facilities", "osm_id")
-FACILITY_LAYER = _by_place("facility_layer", FACILITY)
+FACILITY_LAYER = _by_place("facility_layer", "osm_id", "xxhash64(highway, geometry) AS piece")
 CYCLING_EDGES = Table("cycling_edges")
 
 MEMBERS = _by_id("route_members", *MEMBER_KEY, column="osm_id")
-ROUTE_LINES = _by_place("route_lines", ROUTE)
-ROUTE_LAYER = _by_place("route_layer", ROUTE, by_zoom=True)
+ROUTE_LINES = _by_place("route_lines", "line_id")
+ROUTE_LAYER = _by_place("route_layer", "zoom", "line_id")
 
 LAYER_TABLES = {ROUTE: ROUTE_LAYER, FACILITY: FACILITY_LAYER}
 TILESET_TABLES = {ROUTE: _by_tile("route_tileset"), FACILITY: _by_tile("facility_tileset")}

@@ -5,23 +5,28 @@ a release stays consistent whichever jobs share its folder.
 """
 
 from collections.abc import Callable
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.geometry import boxes_meet
-from trailweave.functions.sql import named, struct
-from trailweave.functions.tiling import regions_meeting
 from trailweave.operators.changes import Feed, newer_than, upsert
-from trailweave.operators.windows import Window, region_zoom
+from trailweave.operators.joins import drop_keys
+from trailweave.operators.windows import Window
 from trailweave.plans import catalog
 from trailweave.session import concurrently
+from trailweave.sources import ranges
 from trailweave.sources.inputs import read_input, read_inputs
-from trailweave.sources.releases import Draft, Release, Table, partition_name, publish
+from trailweave.sources.releases import Draft, Release, Table, publish
 from trailweave.sources.scratch import Snapshot, snapshot
 
 # The old and new images of what a batch changed, for the tables on which others depend.
 Changes = dict[Table, Snapshot]
 
+# A scan is filtered by at most this many boxes a zoom. More are merged with their neighbours.
+_FILTER_BOXES = 16
+
 
 def apply_batch(
     draft: Draft, feed: Feed, events: DataFrame, merge: Callable[[Draft, Snapshot], Changes]
@@ -68,24 +73,20 @@ def current_rows(release: Release, table: Table, source: str) -> DataFrame:
 def read_near(release: Release, table: Table, places: DataFrame) -> DataFrame:
     """The stored features that may meet the ``bbox`` of a place, at its ``zoom`` if they have one.
 
-    Only the regions around the places are opened, and only their extent is read within those.
+    Places are summed up in one box for each range that they lie in. Only the ranges that reach such
+    a box are opened, and only those boxes are read within them.
     """
-    zoom = [column for column in table.layout if column == "zoom"]
-    regions = f"explode({regions_meeting('bbox', region_zoom(bool(zoom)))}) AS region"
-    extent = {edge: f"{edge[1:]}(bbox.{edge})" for edge in Window._fields}
-    names = partition_name({column: column for column in table.layout})
-    reaches = (
-        places.selectExpr("*", regions)
-        .groupBy(*zoom)
-        .agg(*named(partitions=f"collect_set({names})", extent=struct(**extent)))
-        .where("size(partitions) > 0")
-        .collect()
-    )
-    conditions = [
-        boxes_meet("bbox", Window(*it.extent).as_box()) + (f" AND zoom = {it.zoom}" if zoom else "")
-        for it in reaches
-    ]
-    partitions = [name for reach in reaches for name in reach.partitions]
+    wanted = _by_zoom(ranges.measure_boxes(places, release.partition_of(table)))
+    stored, partitions, conditions = _by_zoom(release.boxes(table)), set(), []
+    for zoom in sorted(wanted.keys() & stored.keys()):
+        names, reaches = map(np.array, zip(*stored[zoom].items()))
+        boxes = np.array(list(wanted[zoom].values()))
+        for box in boxes:
+            meets = (reaches[:, :2] <= box[2:]) & (reaches[:, 2:] >= box[:2])
+            partitions.update(names[meets.all(axis=1)].tolist())
+        for near in np.array_split(boxes, min(len(boxes), _FILTER_BOXES)):
+            around = Window(*near[:, :2].min(axis=0), *near[:, 2:].max(axis=0))
+            conditions.append(f"{boxes_meet('bbox', around.as_box())} AND {zoom or 'true'}")
     return release.read(table, partitions).where(" OR ".join(conditions) or "false")
 
 
@@ -94,13 +95,53 @@ def publish_upserted(
 ) -> DataFrame:
     """Publish an input table as its whole feed leaves it, with the events that were set aside."""
     stored, events = read_inputs(spark, source, table.name, feed.name)
-    images = feed.last_images(events)
-    updated = upsert(stored.dropDuplicates(list(feed.key)), images.select(*feed.key), images)
+
+    def upserted(edits: Snapshot) -> dict[Table, DataFrame]:
+        distinct = stored.dropDuplicates(list(feed.key))
+        return {table: upsert(distinct, edits.key_set(*feed.key), edits.frame)}
+
+    return publish_edited(source, output, feed, events, upserted).read(table)
+
+
+def publish_edited(
+    source: str,
+    output: str | None,
+    feed: Feed,
+    events: DataFrame,
+    edit: Callable[[Snapshot], dict[Table, DataFrame]],
+) -> Release:
+    """Publish the tables that ``edit`` makes of a source's, from the deciding image of each key.
+
+    If the source is itself the output of such a job, its record of applied edits is obeyed and
+    carried on. So two runs in a chain equal one, however late an event arrives.
+    """
+    spark, earlier = events.sparkSession, Release(events.sparkSession, source)
+    ledger, quarantine = catalog.applied_edits(feed), catalog.rejected_edits(feed)
+    images, rejected = feed.last_images(events), feed.rejected(events)
+    if ledger in earlier:
+        images = newer_than(images, earlier.read_for(ledger, events), feed.key)
+    edits = snapshot(images)
+    applied = edits.frame.select(*feed.key, "seq")
+    if ledger in earlier:
+        applied = applied.union(drop_keys(earlier.read(ledger), edits.key_set(*feed.key)))
+    if quarantine in earlier:
+        rejected = rejected.unionByName(earlier.read(quarantine)).dropDuplicates(["seq"])
+    tables = edit(edits) | {ledger: applied, quarantine: rejected}
     with publish(spark, output) as draft:
-        concurrently(
-            spark,
-            lambda: draft.write(table, updated),
-            lambda: draft.write(catalog.applied_edits(feed), images.select(*feed.key, "seq")),
-            lambda: draft.write(catalog.rejected_edits(feed), feed.rejected(events)),
-        )
-    return draft.read(table)
+        concurrently(spark, *(partial(draft.write, *table) for table in tables.items()))
+    return draft
+
+
+def inherit_ledger(draft: Draft, source: str, feed: Feed, table: Table) -> None:
+    """Before a draft copies an edited table from another output, take over its applied edits."""
+    ledger = catalog.applied_edits(feed)
+    if table not in draft and ledger in (earlier := Release(draft.spark, source)):
+        draft.write(ledger, earlier.read(ledger))
+
+
+def _by_zoom(boxes: dict[str, list[float]]) -> dict[str, dict[str, list[float]]]:
+    """The boxes of ranges in their order, grouped by the folder above, such as ``zoom=9``."""
+    grouped = {}
+    for name in sorted(boxes, key=ranges.start_of):
+        grouped.setdefault(name.rpartition("/")[0], {})[name] = boxes[name]
+    return grouped

@@ -15,6 +15,7 @@ from trailweave.plans.edits import (
     apply_batch,
     apply_images,
     current_rows,
+    inherit_ledger,
     publish_upserted,
 )
 from trailweave.plans.facilities.build import store_facility_layer
@@ -87,6 +88,7 @@ def ensure_facilities(draft: Draft, source: str, on_roads: bool | None) -> None:
     on_roads = drawn if on_roads is None else on_roads
     if on_roads != drawn and tile_tables(draft, FACILITY):
         raise ValueError(f"{draft.folder} has facility tiles that lie on other geometry")
+    inherit_ledger(draft, source, HIGHWAY_FEED, catalog.HIGHWAYS)
     highways = current_rows(draft, catalog.HIGHWAYS, source)
     roads = current_rows(draft, catalog.ROADS, source) if on_roads else None
 

@@ -54,7 +54,7 @@ def rebuild_candidates(spark: SparkSession, source: str) -> DataFrame:
     """List the memberships to rank again: new ones, and all that lie in a line hit by an edit."""
     members, feed = read_inputs(spark, source, "route_members", MEMBER_FEED.name)
     lines, net = _lines_and_net_changes(members, feed)
-    hit = keep_keys(lines, snapshot(shapes.lines_containing(lines, net)).keys("line_id"))
+    hit = keep_keys(lines, snapshot(shapes.lines_containing(lines, net)).key_set("line_id"))
     recovered = shapes.ways_within(members.where(f"member_type = {WAY}"), hit)
     columns = ("relation_id", "osm_id", "role", *MEMBER_CONTENT)
     return changes.new_rows(net, columns).union(recovered.select(*columns)).distinct()
@@ -65,7 +65,7 @@ def lines_without_equal(spark: SparkSession, source: str) -> DataFrame:
     images, kept = line_changes(spark, source)
     # Lines of equal shape have equal boxes, which rules out almost all untouched lines cheaply.
     box_digest = "xxhash64(bbox) AS box_digest"
-    twins = keep_keys(kept.selectExpr("geometry", box_digest), images.keys(box_digest))
+    twins = keep_keys(kept.selectExpr("geometry", box_digest), images.key_set(box_digest))
 
     def only_in(build: str, is_own: str) -> DataFrame:
         others = images.frame.where(f"NOT ({is_own})").select("geometry")
@@ -86,7 +86,7 @@ def line_changes(spark: SparkSession, source: str) -> LineChanges:
         lambda: snapshot(MEMBER_FEED.last_images(feed)),
     )
     images = snapshot(refresh_routes(lambda _: lines, lambda _: members, edits))
-    return LineChanges(images, drop_keys(lines, images.keys("line_id")))
+    return LineChanges(images, drop_keys(lines, images.key_set("line_id")))
 
 
 def _net_changes(feed: DataFrame) -> DataFrame:

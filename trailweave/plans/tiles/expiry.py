@@ -22,7 +22,7 @@ def route_tile_expiry(spark: SparkSession, source: str, output: str | None = Non
     images, kept = line_changes(spark, source)
     # An untouched line can look like a changed one at some zoom only if their ends are the same.
     ends = f"xxhash64({end_points('geometry')}) AS ends"
-    twins = keep_keys(kept.selectExpr("*", ends), images.keys(ends)).drop("ends")
+    twins = keep_keys(kept.selectExpr("*", ends), images.key_set(ends)).drop("ends")
     pyramid = build_pyramid(images.frame.unionByName(twins, allowMissingColumns=True), "is_old")
     changed = (
         pyramid.groupBy("zoom", "geometry", "bbox", *ROUTE_FIELDS)
@@ -40,7 +40,7 @@ def facility_tile_expiry(spark: SparkSession, source: str, output: str | None =
     highways, feed = read_inputs(spark, source, "highways", HIGHWAY_FEED.name)
     edits = snapshot(HIGHWAY_FEED.last_images(feed))
     rows = changes.as_images(
-        keep_keys(highways, edits.keys("osm_id")).dropDuplicates(["osm_id"]),
+        keep_keys(highways, edits.key_set("osm_id")).dropDuplicates(["osm_id"]),
         changes.new_rows(edits.frame, highways.columns),
     )
     changed = changes.drop_noop_changes(highway_features(rows, "is_old"), ["osm_id"])

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailweave.functions.sql import named
+from trailweave.functions.sql import literals, named
 from trailweave.layers import FACILITY, ROUTE, Layer
 from trailweave.operators import tiles
 from trailweave.operators.requests import (
@@ -30,7 +30,7 @@ from trailweave.plans.facilities.build import store_facility_layer
 from trailweave.plans.routes.build import store_route_layer
 from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input
-from trailweave.sources.releases import Draft, Release, amend, on_release
+from trailweave.sources.releases import Draft, Release, Table, amend, on_release
 from trailweave.sources.scratch import new_folder, snapshot
 
 DEFAULT_WINDOW = Window(-3000.0, 5_997_000.0, 13_000.0, 6_013_000.0)
@@ -143,23 +143,28 @@ def follow_releases(
 
 def fetch_tile(release: Release, layer: Layer, tile: Tile) -> DataFrame:
     """The geometry and fields of the features in one tile of a published tile set."""
-    contents = release.read(catalog.TILESET_TABLES[layer], with_layout=True).where(tile.condition())
+    contents = _rows_of_tile(release, catalog.TILESET_TABLES[layer], tile)
     return contents.select("geometry", *layer.field_names)
 
 
 def fetch_vector_tile(release: Release, tile: Tile) -> bytes | None:
     """One gzipped tile of a published vector tile archive, or None if it is empty."""
-    found = release.read(catalog.VECTOR_TILES, with_layout=True).where(tile.condition()).first()
+    found = _rows_of_tile(release, catalog.VECTOR_TILES, tile).first()
     return found and bytes(found.tile_data)
 
 
 def fetch_route_tile(release: Release, tile: Tile) -> DataFrame:
     """One tile of the index that ``route_tiles`` published, with the geometry of its lines."""
-    listed = release.read(catalog.ROUTE_TILE_INDEX, with_layout=True).where(tile.condition())
+    listed = _rows_of_tile(release, catalog.ROUTE_TILE_INDEX, tile)
     lines = tiles.features_near(ROUTE, read_layer(release, ROUTE), tile)
     return listed.join(lines.select("line_id", "geometry"), "line_id")
 
 
+def _rows_of_tile(release: Release, table: Table, tile: Tile) -> DataFrame:
+    key = release.spark.sql(f"SELECT {literals(tile)}").toDF(*TILE)
+    return release.read_for(table, key).where(tile.condition())
+
+
 def _layers_of(release: Release) -> list[Layer]:
     return [layer for layer, table in catalog.LAYER_TABLES.items() if table in release]
 

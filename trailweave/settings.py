@@ -19,16 +19,19 @@ BLOCK_ROWS = Setting("spark.trailweave.blockRows", 500_000)
 # Largest measured key set that is broadcast. Larger ones are joined through a shuffle.
 BROADCAST_BYTES = Setting("spark.trailweave.broadcastBytes", 64 * 1024 * 1024)
 
+# Largest Bloom filter that is broadcast in place of such a set, to spare most rows the shuffle.
+BLOOM_BYTES = Setting("spark.trailweave.bloomBytes", 256 * 1024 * 1024)
+
 # Candidate pairs that one key of a many-to-many join may give before the key is salted.
 PAIRS_PER_KEY = Setting("spark.trailweave.pairsPerKey", 4_000_000)
 
 # Input that a stream takes from each source in one batch.
 BATCH_BYTES = Setting("spark.trailweave.batchBytes", 64 * 1024**3)
 
-# A published table with ids keeps this many consecutive ones together. The ranges are dealt in turn
-# into this many partitions, of which an update rewrites those that it touches.
-IDS_PER_RANGE = Setting("spark.trailweave.idsPerRange", 2**22)
-ID_PARTITIONS = Setting("spark.trailweave.idPartitions", 4096)
+# Stored size at which a partition of a published table is cut; an update rewrites those that it
+# touches. A table that would need more partitions than the second limit gets larger ones.
+PARTITION_BYTES = Setting("spark.trailweave.partitionBytes", 4 * 1024 * 1024)
+MAX_PARTITIONS = Setting("spark.trailweave.maxPartitions", 100_000)
 
 # Most import rules that are compiled into one scan. Longer rule tables are joined.
 COMPILED_RULES = Setting("spark.trailweave.compiledRules", 500)

@@ -22,6 +22,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def partition_sizes(spark: SparkSession, folder: str, partition: str) -> dict[str, int]:
+    """The bytes for each value of an expression over a table's partition columns."""
+    listed = spark.read.load(folder, "binaryFile").selectExpr(f"{partition} AS name", "length")
+    return dict(listed.groupBy("name").sum("length").collect())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a small folder; none if it does not exist."""
     system, location = _resolve(spark, folder)
@@ -85,6 +91,12 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has just written under a random name, and never published."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A short digest that changes when one of the files or folders is replaced or grows."""
     facts = []

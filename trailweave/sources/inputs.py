@@ -53,6 +53,10 @@ def read_input(
     return conform(spark.read.load(input_path(source, name, file_format), file_format), name)
 
 
+def has_input(spark: SparkSession, source: str, name: str) -> bool:
+    return bool(_published(spark, source, name)) or files.exists(spark, input_path(source, name))
+
+
 def read_inputs(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     return concurrently(spark, *(partial(read_input, spark, source, name) for name in names))
 

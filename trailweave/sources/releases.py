@@ -5,7 +5,7 @@ creates one small file, ``releases/<number>.json``, that says which of them coun
 the highest number. Nothing is ever overwritten or deleted, so a failed run leaves the last release
 intact and running readers keep their files.
 
-An update writes a new version of only the partitions that it touches.
+An update writes a new version of only the partitions that it touches; ``ranges`` keeps them small.
 """
 
 import logging
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import copy
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -21,8 +22,11 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailweave.settings import ID_PARTITIONS, IDS_PER_RANGE
-from trailweave.sources import files
+from trailweave.functions.mercator import HALF_WORLD
+from trailweave.operators.joins import drop_keys
+from trailweave.session import concurrently
+from trailweave.sources import files, ranges
+from trailweave.sources.ranges import RANGE, Order
 from trailweave.sources.schemas import ddl
 from trailweave.sources.scratch import Snapshot, new_folder, snapshot
 
@@ -32,29 +36,49 @@ _log = logging.getLogger(__name__)
 # hold a very long line, so the size is checked from the first row on.
 _SORTED_OPTIONS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
 
+_WORLD = [-HALF_WORLD, -HALF_WORLD, HALF_WORLD, HALF_WORLD]
+
 _LISTENERS: WeakKeyDictionary[SparkSession, tuple[str, Callable]] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A published table: the columns that updates address it by, and its order on disk.
+    """A published table: the expressions that updates address it by, and its order on disk.
 
-    ``layout`` gives the integer expression of each partition column. It may use ``{ids_per_range}``
-    and ``{id_partitions}``, which keep the settings with which the table was first written.
+    ``layout`` gives the integer expression of each partition column. With an ``order``, those
+    partitions are divided further into ranges of bounded size.
     """
 
     name: str
     key: tuple[str, ...] = ()
     layout: dict[str, str] = field(default_factory=dict, hash=False)
+    order: Order | None = None
     sort_by: str | None = None
 
 
 def partition_name(layout: dict[str, str]) -> str:
-    """The expression for a row's partition, such as ``zoom=9/region=4``."""
+    """The expression for a row's partition, such as ``zoom=9/range_start=4``."""
     levels = (f"concat('{column}=', {value})" for column, value in layout.items())
     return f"concat_ws('/', {', '.join(levels) or 'NULL'})"
 
 
+def _layout(entry: dict) -> dict[str, str]:
+    if not entry.get("order"):
+        return entry["layout"]
+    return entry["layout"] | {RANGE: Order(*entry["order"]).range_start(entry["cuts"])}
+
+
+def _stored_partition(entry: dict) -> str:
+    return partition_name({column: column for column in _layout(entry)})
+
+
+def _only_partition(entry: dict) -> str | None:
+    """The partition of all rows, for a table that is still a single range."""
+    if entry.get("order") and not (entry["layout"] or entry["cuts"]):
+        return f"{RANGE}={Order(*entry['order']).floor.removesuffix('L')}"
+    return None
+
+
 class Release:
     """The tables that an output folder published last. Number 0 means none yet.
 
@@ -92,26 +116,49 @@ class Release:
     def read(
         self, table: Table, partitions: Iterable[str] | None = None, with_layout: bool = False
     ) -> DataFrame:
-        """A table's current rows. Filters on its layout's columns skip whole partitions."""
+        """A table's current rows.
+
+        ``with_layout`` adds its partition columns and, for a table that is ordered by place, the
+        box ``reach`` around each row's range. Filters on those skip whole partitions.
+        """
         entry = self._entry(table.name)
-        derived = {column: "bigint" for column in entry["layout"] if column not in entry["columns"]}
-        columns = entry["columns"] | (derived if with_layout else {})
-        if not (paths := self.paths(table, partitions)):
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.range(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(entry["columns"] | derived | {"version": "string"}))
-        rows = reader.option("basePath", f"{self.folder}/data/{table.name}").parquet(*paths)
-        return rows.selectExpr(*columns)
+        rows = self._scan(table.name, entry, self.paths(table, partitions))
+        if not with_layout:
+            return rows.selectExpr(*entry["columns"])
+        boxes = entry.get("boxes") and self.boxes(table)
+        return rows.selectExpr("*", f"{ranges.box_of_range(boxes)} AS reach") if boxes else rows
+
+    def partitions(self, table: Table) -> list[str]:
+        """The names of a table's partitions, in the order of its ``paths`` for them."""
+        return sorted(self._versions(table.name, self._entry(table.name)))
+
+    def boxes(self, table: Table) -> dict[str, list[float]]:
+        """A box around each partition of a table that is ordered by place."""
+        measured = self._entry(table.name).get("boxes", {})
+        return {name: measured.get(name, _WORLD) for name in self.partitions(table)}
+
+    def partition_of(self, table: Table) -> str:
+        """The expression for the partition to which a row would belong."""
+        return partition_name(_layout(self._entry(table.name)))
 
     def snapshot_for(self, table: Table, rows: DataFrame) -> Snapshot:
-        """Store rows, noting their partitions on the way, which spares ``partitions_of`` a job."""
-        if table not in self:
-            return snapshot(rows)
-        return snapshot(rows, partition_name(self._entry(table.name)["layout"]))
+        """Store rows, noting on the way their partitions in all tables that are laid out like one.
+
+        That spares ``partitions_of`` a job for each.
+        """
+        alike = (
+            entry
+            for entry in list(self._entries.values())
+            if entry.get("layout") == table.layout and tuple(entry["order"] or ()) == table.order
+        )
+        names = {partition_name(_layout(entry)) for entry in alike if not _only_partition(entry)}
+        return snapshot(rows, *names)
 
     def partitions_of(self, table: Table, rows: DataFrame | Snapshot) -> list[str]:
         """The partitions to which rows belong. They need only the columns that the layout uses."""
-        name = partition_name(self._entry(table.name)["layout"])
+        if only := _only_partition(self._entry(table.name)):
+            return [only]
+        name = self.partition_of(table)
         if not isinstance(rows, Snapshot):
             return [found for (found,) in rows.selectExpr(name).distinct().collect()]
         if name not in rows.distinct_values:
@@ -122,6 +169,12 @@ class Release:
         """All rows of the partitions in which these keys would lie."""
         return self.read(table, self.partitions_of(table, keys))
 
+    def read_between(self, table: Table, spans: DataFrame) -> DataFrame:
+        """Like ``read_for``, for all ids from ``first`` to ``last`` in a table ordered by id."""
+        inner = ranges.cuts_within(self._entry(table.name)["cuts"], "first", "last")
+        ids = spans.selectExpr(f"explode(array(first) || {inner}) AS {table.order.position}")
+        return self.read_for(table, ids)
+
     def document(self, name: str) -> dict:
         return files.read_json(self.spark, f"{self.path(name)}/{name}.json")
 
@@ -140,7 +193,7 @@ class Release:
                 if version not in current.values():
                     unused += [path] if int(version.partition("-")[0]) <= self.number else []
                 elif "partitions" in entry:
-                    written = self._written(name, version)
+                    written = self._written(name, entry, version)
                     unused += [f"{path}/{it}" for it in written if current.get(it) != version]
         return unused
 
@@ -149,12 +202,29 @@ class Release:
             raise FileNotFoundError(f"{self.folder} has not published {name}")
         return self._entries[name]
 
-    def _written(self, name: str, version: str) -> dict[str, str]:
+    def _versions(self, name: str, entry: dict) -> dict[str, str]:
+        """The current version of each partition."""
+        if "partitions" in entry:
+            return entry["partitions"]
+        return self._written(name, entry, entry["version"])
+
+    def _written(self, name: str, entry: dict, version: str) -> dict[str, str]:
         """The partitions that one write made, each with that version."""
-        depth = len(self._entry(name)["layout"])
+        depth = len(_layout(entry))
         found = files.list_partitions(self.spark, self._version_path(name, version), depth)
         return dict.fromkeys(found, version)
 
+    def _scan(self, name: str, entry: dict, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's folders, with their partition columns."""
+        derived = {column: "bigint" for column in _layout(entry) if column not in entry["columns"]}
+        columns = entry["columns"] | derived
+        if not paths:
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
+            return self.spark.range(0).selectExpr(*nulls)
+        reader = self.spark.read.schema(ddl(columns | {"version": "string"}))
+        rows = reader.option("basePath", f"{self.folder}/data/{name}").parquet(*paths)
+        return rows.selectExpr(*columns)
+
     def _version_path(self, name: str, version: str) -> str:
         return f"{self.folder}/data/{name}/version={version}"
 
@@ -195,13 +265,11 @@ class Draft(Release):
 
     def write(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Write a whole table. Pass ``clustered`` if neighbouring rows already share tasks."""
-        sizes = {
-            "ids_per_range": IDS_PER_RANGE.of(self.spark),
-            "id_partitions": ID_PARTITIONS.of(self.spark),
-        }
-        layout = {column: value.format(**sizes) for column, value in table.layout.items()}
-        version = self._save(table, layout, rows, clustered)
-        entry = {"version": version, "columns": dict(rows.dtypes), "layout": layout}
+        entry = {"columns": dict(rows.dtypes), "layout": table.layout, "order": table.order}
+        entry |= {"cuts": []}
+        entry["version"] = self._save(table, entry, rows, clustered or table.order is not None)
+        if table.order:
+            entry = self._cut_whole(table, entry)
         if self._progress:
             files.create_json(self.spark, f"{self._progress}/{table.name}", entry)
         self._entries[table.name] = entry
@@ -229,6 +297,21 @@ class Draft(Release):
         self._entries[name] = {"version": self._new_version()}
         files.create_json(self.spark, f"{self.path(name)}/{name}.json", content)
 
+    def rewritten_rows(self) -> dict[str, int]:
+        """How many of each table's rows this draft has written."""
+
+        def count(name: str, entry: dict) -> int:
+            earlier = self._published.get(name)
+            if entry == earlier:
+                return 0
+            kept = self._versions(name, earlier).items() if earlier else set()
+            new = self._versions(name, entry).items() - kept
+            return self.read(Table(name), [partition for partition, _ in new]).count()
+
+        tables = {name: entry for name, entry in self._entries.items() if "columns" in entry}
+        counts = concurrently(self.spark, *(partial(count, *it) for it in tables.items()))
+        return dict(sorted(zip(tables, counts)))
+
     def commit(self) -> None:
         written = [name for name, it in self._entries.items() if it != self._published.get(name)]
         if not written and self.facts == self._published_facts:
@@ -242,19 +325,74 @@ class Draft(Release):
 
     def _rewrite(self, table: Table, touched: set[str], changed: Snapshot, rows: DataFrame) -> None:
         entry, stored = self._entry(table.name), self.read(table, touched)
-        kept = stored.join(changed.keys(*table.key), list(table.key), "left_anti")
-        merged = rows.selectExpr(*stored.columns).unionByName(kept)
-        written = self._written(table.name, self._save(table, entry["layout"], merged))
+        keyed = stored.selectExpr("*", *(it for it in table.key if it not in stored.columns))
+        kept = drop_keys(keyed, changed.key_set(*table.key))
+        merged = rows.selectExpr(*stored.columns).union(kept.selectExpr(*stored.columns))
+        version = self._save(table, entry, merged)
+        written = self._written(table.name, entry, version)
         if strays := written.keys() - touched:
             raise ValueError(f"{table.name}: new rows lie in unlisted partitions {sorted(strays)}")
-        if (earlier := entry.get("partitions")) is None:
-            earlier = self._written(table.name, entry["version"])
+        earlier = self._versions(table.name, entry)
         untouched = {name: version for name, version in earlier.items() if name not in touched}
-        self._entries[table.name] = entry | {"partitions": untouched | written}
+        entry = entry | {"partitions": untouched | written}
+        if table.order:
+            emptied = set(map(ranges.start_of, touched - written.keys()))
+            entry["cuts"] = [cut for cut in entry["cuts"] if cut not in emptied]
+            entry = self._recut(table, entry, version) if written else entry
+            entry = self._with_boxes(table, entry, entry["partitions"].keys() - untouched)
+        self._entries[table.name] = entry
 
-    def _save(
-        self, table: Table, layout: dict[str, str], rows: DataFrame, clustered: bool = False
-    ) -> str:
+    def _cut_whole(self, table: Table, entry: dict) -> dict:
+        """Write a new table a second time, in ranges, if its first form has proved too large."""
+        path = self._version_path(table.name, entry["version"])
+        size = files.size_of(self.spark, path)
+        entry = entry | {"limit": ranges.size_limit(self.spark, size)}
+        if size <= entry["limit"] or not files.list_names(self.spark, path):
+            return entry
+        sizes = files.partition_sizes(self.spark, path, _stored_partition(entry))
+        if not (cuts := self._find_cuts(table, entry, path, sizes)):
+            return entry
+        entry["cuts"] = sorted(cuts)
+        entry["version"] = self._save(table, entry, self._scan(table.name, entry, [path]))
+        files.remove_own_folder(self.spark, path)
+        return self._with_boxes(table, entry, self._versions(table.name, entry).keys())
+
+    def _recut(self, table: Table, entry: dict, version: str) -> dict:
+        """Split and fuse those of the ranges just written that have become too large or small."""
+        path, limit = self._version_path(table.name, version), entry["limit"]
+        if not entry["cuts"] and files.size_of(self.spark, path) <= limit:
+            return entry
+        sizes = files.partition_sizes(self.spark, path, _stored_partition(entry))
+        added = self._find_cuts(table, entry, path, sizes)
+        runs = ranges.fusible(sizes, entry["cuts"], limit)
+        redone = {name for name, size in sizes.items() if added and size > limit}.union(*runs)
+        if not redone:
+            return entry
+        dropped = {ranges.start_of(name) for run in runs for name in run[1:]}
+        entry = entry | {"cuts": sorted(added.union(entry["cuts"]) - dropped)}
+        rows = self._scan(table.name, entry, [f"{path}/{name}" for name in redone])
+        written = self._written(table.name, entry, self._save(table, entry, rows))
+        others = {name: it for name, it in entry["partitions"].items() if name not in redone}
+        return entry | {"partitions": others | written}
+
+    def _find_cuts(self, table: Table, entry: dict, path: str, sizes: dict[str, int]) -> set[int]:
+        if not (overfull := {name: size for name, size in sizes.items() if size > entry["limit"]}):
+            return set()
+        rows = self._scan(table.name, entry, [f"{path}/{name}" for name in overfull])
+        return ranges.find_cuts(rows, table.order, overfull, entry["limit"])
+
+    def _with_boxes(self, table: Table, entry: dict, new: Iterable[str]) -> dict:
+        """Measure new ranges of a layer. One without cuts needs no boxes to choose between them."""
+        if not (table.order.by_place and entry["cuts"]):
+            return entry | {"boxes": {}}
+        versions = self._versions(table.name, entry)
+        paths = [f"{self._version_path(table.name, versions[name])}/{name}" for name in new]
+        rows = self._scan(table.name, entry, paths)
+        boxes = entry.get("boxes", {}) | ranges.measure_boxes(rows, _stored_partition(entry))
+        return entry | {"boxes": {name: box for name, box in boxes.items() if name in versions}}
+
+    def _save(self, table: Table, entry: dict, rows: DataFrame, clustered: bool = False) -> str:
+        layout = _layout(entry)
         rows = rows.withColumns({column: F.expr(value) for column, value in layout.items()})
         if layout and not clustered:
             rows = rows.hint("rebalance", *layout)

@@ -1,7 +1,6 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Any
@@ -36,21 +35,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def key_set(keys: DataFrame, size_bytes: int) -> DataFrame:
-    """Prepare keys for a join: broadcast if their measured size allows, else shuffled.
+@dataclass(frozen=True)
+class KeySet:
+    """Join keys, with measured upper bounds on their number and on the bytes of their text.
 
     Spark cannot tell in advance that the keys of a batch are few, and would shuffle the large
     table on the other side before finding out.
     """
-    if size_bytes <= BROADCAST_BYTES.of(keys.sparkSession):
-        return keys.hint("broadcast")
-    # Adaptive execution splits a hot partition only if no aggregate feeds the join directly.
-    return keys.distinct().hint("rebalance").hint("merge")
 
+    frame: DataFrame
+    count: int
+    text_bytes: int = 0
+
+    @property
+    def is_small(self) -> bool:
+        size = self.count * len(self.frame.columns) * _BYTES_PER_VALUE + self.text_bytes
+        return size <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
-def key_bytes(rows: int, columns: int = 1, text_bytes: int = 0) -> int:
-    """The memory that a set of join keys takes."""
-    return rows * columns * _BYTES_PER_VALUE + text_bytes
+    def join_side(self) -> DataFrame:
+        """The keys, to be broadcast if their size allows, else shuffled."""
+        if self.is_small:
+            return self.frame.hint("broadcast")
+        # Adaptive execution splits a hot partition only if no aggregate feeds the join directly.
+        return self.frame.distinct().hint("rebalance").hint("merge")
 
 
 @dataclass(frozen=True)
@@ -65,18 +72,18 @@ class Snapshot:
     def rows(self) -> int:
         return self.measures["row_count"]
 
-    def size_of(self, columns: Iterable[str]) -> int:
-        """The bytes in some of the snapshot's scalar columns."""
-        text = [self.measures.get(f"bytes_of_{column}") or 0 for column in columns]
-        return key_bytes(self.rows, len(text), sum(text))
-
     def where(self, condition: str) -> "Snapshot":
         """Some of the rows. The measures stay as they are, and are now upper bounds."""
         return Snapshot(self.frame.where(condition), self.measures)
 
     def keys(self, *columns: str) -> DataFrame:
         """Scalar columns to join on, broadcast if they are small enough."""
-        return key_set(self.frame.selectExpr(*columns), self.size_of(columns))
+        return self.key_set(*columns).join_side()
+
+    def key_set(self, *columns: str) -> KeySet:
+        """Scalar columns by which to keep or drop the rows of a larger table."""
+        text = sum(self.measures.get(f"bytes_of_{column}") or 0 for column in columns)
+        return KeySet(self.frame.selectExpr(*columns), self.rows, text)
 
 
 def snapshot(frame: DataFrame, *listed: str, **measures: str) -> Snapshot:
