@@ -45,6 +45,7 @@ def cramped(spark: SparkSession) -> SparkSession:
         settings.BLOCK_ROWS.key: 40,
         settings.BROADCAST_BYTES.key: 0,
         settings.PAIRS_PER_KEY.key: 9,
+        settings.PARTITION_BYTES.key: 20_000,
         settings.COMPILED_RULES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

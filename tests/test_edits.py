@@ -21,6 +21,7 @@ from trailweave.functions.tiling import ZOOM_0_SCALE
 from trailweave.plans.extract import diffs
 from trailweave.plans.facilities import refresh as facilities
 from trailweave.plans.routes import changes
+from trailweave.plans.routes.refresh import member_table_upsert
 from trailweave.plans.tiles.expiry import facility_tile_expiry
 from trailweave.streaming import logs
 from trailweave.streaming.requests import stale_requests_stream
@@ -258,3 +259,34 @@ def test_ways_and_relations_carry_their_edits_into_members(spark, raw_diffs):
         (2, 2, "", "DELETE", False),
         (2, 2, "forward", "INSERT", False),
     ]
+
+
+def test_the_last_image_of_a_highway_decides_whatever_was_stored(spark, tmp_path):
+    events = [
+        edit(4, highway(1), highway(1, cycleway="track", oneway=None)),
+        edit(3, highway(1), highway(1, cycleway="lane")),
+        edit(5, highway(2), None),
+        edit(6, highway(4), highway(4, oneway="yes")),
+        edit(7, highway(5), None),
+        edit(8, highway(3), None, op="INSERT"),
+    ]
+    stored = [highway(1), highway(2), highway(3), highway(3)]
+    source = write_source(tmp_path, highways=stored, highway_changes=events * 2)
+    upserted = facilities.highway_table_upsert(spark, source)
+    assert rows_of(upserted, "osm_id", "cycleway", "oneway") == [
+        (1, "track", ""),
+        (3, "", ""),
+        (4, "", "yes"),
+    ]
+
+
+def test_a_member_that_changes_its_role_leaves_its_old_row(spark, tmp_path):
+    stored = [on(osm_id) for osm_id in (2, 3, 7, 9, 9)]
+    source = write_source(tmp_path, route_members=stored, member_changes=MEMBER_EVENTS[::-1])
+    assert rows_of(member_table_upsert(spark, source), "osm_id", "relation_id", "role", "name") == [
+        (3, 1, "", ""),
+        (3, 2, "", "A"),
+        *((osm_id, 1, "", "") for osm_id in (4, 5, 6)),
+        (7, 1, "excursion", ""),
+        *((osm_id, 1, "", "") for osm_id in (8, 9)),
+    ]

@@ -16,6 +16,7 @@ STATED = sorted(JOBS.keys() & duckdb_sql.names())
 # Jobs that work differently once a size limit is exceeded.
 SIZE_DEPENDENT = [
     "distance_to_route",
+    "equal_shape_groups",
     "facility_islands",
     "facility_layer_requests",
     "facility_layer_stream",
@@ -25,6 +26,7 @@ SIZE_DEPENDENT = [
     "members_within_lines",
     "near_duplicate_routes",
     "oneway_traps",
+    "road_snapshot_update",
     "route_continuity",
     "route_layer_requests",
     "route_member_diff_import",

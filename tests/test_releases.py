@@ -2,8 +2,9 @@
 
 import pytest
 
-from trailweave.sources.releases import Release, Table, amend, publish
+from trailweave.sources.releases import Release, amend, publish
 from trailweave.sources.scratch import snapshot
+from trailweave.sources.tables import Table
 
 NUMBERS = Table("numbers", key=("id",), layout={"tens": "id div 10"})
 OTHERS = Table("others")

@@ -256,3 +256,46 @@ def test_heavy_tiles_and_the_values_of_each_field(spark, tmp_path):
         ("route", "bicycle_network", "4", 1, 11, True),
         ("route", "bicycle_ref", "", 1, 11, None),
     ]
+
+
+def test_islands_are_linked_by_any_shared_vertex_but_not_by_plain_roads(spark, tmp_path):
+    ways = [
+        highway(5, along(0, 10, 20), cycleway="lane"),
+        highway(2, line((10, 0), (10, 7)), highway="cycleway"),
+        highway(1, along(20, 30)),
+        highway(3, along(30, 34), cycleway="track"),
+        highway(4, line((5, -1), (5, 1)), highway="cycleway"),
+    ]
+    islands = analysis.facility_islands(spark, write_source(tmp_path, highways=ways * 2))
+    assert rows_of(islands) == [(2, 2, 2, 27), (3, 3, 1, 4), (4, 4, 1, 2), (5, 2, 2, 27)]
+
+
+def test_a_route_is_broken_where_only_a_side_trip_or_another_route_links_it(spark, tmp_path):
+    members = [member(1, 4, along(0, 1)), member(1, 3, along(2, 1)), member(1, 6, along(3, 4))]
+    members += [member(1, 5, along(2, 3), role="excursion"), member(2, 5, along(2, 3))]
+    pieces = quality.route_continuity(spark, write_source(tmp_path, route_members=members))
+    assert rows_of(pieces) == [(1, 3, 2, 2), (1, 6, 1, 2), (2, 5, 1, 1)]
+
+
+def test_both_layers_from_a_raw_street_of_222_metres(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        osm_nodes=[node(1, 0), node(2, 0.001), node(3, 0.002)],
+        osm_ways=[
+            way(8, [1, 2], highway="residential", cycleway="lane", oneway="yes"),
+            way(7, [3, 2], highway="cycleway"),
+            way(9, [1, 3], highway="motorway", cycleway="lane"),
+        ],
+        osm_relations=[relation(1, ways=[8, 7], network="rcn")],
+    )
+    routes = imports.extract_to_route_layer(spark, source)
+    eastings = "transform(geometry, point -> int(point.x))"
+    assert rows_of(routes, "zoom", "line_id", "bicycle_network", eastings) == [
+        *((zoom, 7, 3, [222, 0]) for zoom in (10, 11, 12)),
+        (13, 7, 3, [222, 111, 0]),
+    ]
+    features = imports.extract_to_facility_layer(spark, source).drop("geometry", "highway")
+    assert rows_of(features) == [
+        (7, "cycleway", None, None, None, None, None),
+        (8, None, None, None, 0, "lane", 1),
+    ]

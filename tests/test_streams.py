@@ -1,5 +1,7 @@
 """Streams that are stopped, fed late and repeated rows, and replayed."""
 
+import math
+import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -12,9 +14,12 @@ from trailweave.jobs import all_jobs
 from trailweave.operators.changes import HIGHWAY_FEED
 from trailweave.operators.tiles import manifest_of
 from trailweave.plans import catalog
+from trailweave.sources.inputs import read_input
 from trailweave.sources.releases import Draft, Release
 from trailweave.streaming import layers
+from trailweave.streaming.deliveries import first_deliveries
 from trailweave.streaming.feeds import each_batch, read_stream, run
+from trailweave.streaming.logs import changed_ways_stream
 from trailweave.streaming.replay import replay
 
 # Each job with the inputs that it reads as streams.
@@ -80,6 +85,36 @@ def test_unbounded_state_is_kept_on_disk(resumed):
     assert any(Path(output, "checkpoints").rglob("*.changelog"))
 
 
+def test_late_and_repeated_events_pass_once_from_a_few_rows_of_state(spark, tmp_path, output):
+    chance = random.Random(0)
+    numbers = [-(2**63), -1, *range(0, 60_000, 3), 2**63 - 1]
+    odd = highway(2**62 + 1, [{"x": math.nan, "y": None}, None, {"x": -0.0, "y": 0.1 + 0.2}])
+    events = [edit(seq, None, odd if seq < 9 else highway(seq)) for seq in numbers]
+    events += chance.sample(events, 5_000)
+    chance.shuffle(events)
+    for number in range(2):
+        delivery = tmp_path / "highway_changes.parquet" / f"{number}.parquet"
+        write_file(delivery, HIGHWAY_FEED.name, events[number::2])
+        once = first_deliveries(read_stream(spark, str(tmp_path), HIGHWAY_FEED.name))
+        writer = once.writeStream.trigger(availableNow=True)
+        query = writer.start(output, checkpointLocation=f"{tmp_path}/state")
+        query.awaitTermination()
+
+    passed, sent = spark.read.parquet(output), read_input(spark, str(tmp_path), HIGHWAY_FEED.name)
+    assert sorted(row.seq for row in passed.select("seq").collect()) == numbers
+    assert repr(passed.where("seq = -1").first()) == repr(sent.where("seq = -1").first())
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 7
+
+
+def test_a_replayed_batch_is_not_counted_twice(spark, tmp_path, output):
+    source = write_source(tmp_path, highway_changes=[edit(seq, None, highway(1)) for seq in (4, 5)])
+    changed_ways_stream(spark, source, output)
+    # Without its commit mark the batch looks as if the job had stopped just after publishing it.
+    for mark in Path(output, "checkpoints", "changed_ways", "commits").iterdir():
+        mark.unlink()
+    assert changed_ways_stream(spark, source, output).collect() == [(1, 1, 2, 5)]
+
+
 def test_a_batch_replayed_after_a_crash_is_applied_once(spark, tmp_path, output, monkeypatch):
     lane, track = highway(1, STREET, cycleway="lane"), highway(2, STREET, cycleway="track")
     source = write_source(tmp_path, highways=[lane])

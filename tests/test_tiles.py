@@ -2,12 +2,12 @@
 
 import random
 import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.rough_map import RoughMap
+from tests.scenarios import unreadable
 from tests.support import (
     assert_matches_sql,
     edit,
@@ -33,6 +33,7 @@ from trailweave.plans.facilities.build import facility_layer_build
 from trailweave.plans.facilities.refresh import facility_layer_refresh
 from trailweave.plans.routes.refresh import route_pyramid_refresh
 from trailweave.plans.tiles import serving, tileset
+from trailweave.settings import PARTITION_BYTES
 from trailweave.sources.inputs import SchemaMismatch
 from trailweave.sources.releases import Draft, Release, on_release
 from trailweave.streaming.layers import facility_layer_stream
@@ -102,8 +103,9 @@ def test_a_window_is_one_pruned_scan(spark, published, capsys):
         assert "Exchange" not in plan
 
 
-def test_regions_spare_most_files_and_lose_no_feature(spark, tmp_path, output):
-    chance = random.Random(8)
+def test_ranges_spare_most_files_and_lose_no_feature(spark, tmp_path, output):
+    spark, chance = spark.newSession(), random.Random(8)
+    spark.conf.set(PARTITION_BYTES.key, "10000")
 
     def box():
         x, y = chance.uniform(-2e6, 2e6), chance.uniform(-2e6, 2e6)
@@ -121,15 +123,13 @@ def test_regions_spare_most_files_and_lose_no_feature(spark, tmp_path, output):
         return sorted(row.osm_id for row in windows.facility_layer(features, window, 12).collect())
 
     for window in boxes[::50]:
-        assert shown(features, window) == shown(features.drop("region"), window)
+        assert shown(features, window) == shown(features.drop("reach"), window)
     corner = Window(-2e6, 1.5e6, -1.5e6, 2e6)
     expected = shown(features, corner)
-    # Ruin the files of the eastern half on purpose: a window in the west must not open them.
-    for file in Path(output, "data", "facility_layer").glob("*/region=2???/*.parquet"):
-        file.write_bytes(b"")
-    assert shown(features, corner) == expected != []
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        shown(features.drop("region"), corner)
+    with unreadable(output, facility_layer="bbox.xmin > -1e6"):
+        assert shown(features, corner) == expected != []
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            shown(features.drop("reach"), corner)
 
 
 def test_one_route_tile_is_fetched_with_its_geometry(published):

@@ -72,6 +72,14 @@ def point_segment_distance(point: str, segment: str) -> str:
         ELSE abs({_cross(a, b, point)}) / hypot({b}.x - {a}.x, {b}.y - {a}.y) END"""
 
 
+def squared_offset(point: str, a: str, b: str) -> str:
+    """The squared distance of a point from a segment, rounded as in the simplifying kernel."""
+    along, span, beside = _dot(a, point, b), _dot(a, b, b), _cross(a, point, b)
+    return f"""CASE WHEN {along} <= 0 THEN {_dot(a, point, point)}
+        WHEN {along} >= {span} THEN {_dot(b, point, point)}
+        ELSE {beside} * {beside} / {span} END"""
+
+
 def segments_cross(one: str, other: str) -> str:
     """Whether two segments share exactly one point, which is an end of neither."""
     return f"({_separates(one, other)} AND {_separates(other, one)})"

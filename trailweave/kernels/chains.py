@@ -49,6 +49,41 @@ def stitch_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
+def place_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like ``stitch_block`` for pieces that have only their two ends and a number of ``steps``.
+
+    Each piece comes back with its chain, in the same form, and with where it lies in that chain.
+    """
+    pieces = whole_block(batches)
+    if pieces is None:
+        return
+    pieces = pieces.sort_by("line_id")
+    ends, joints = Lines.from_arrow(pieces["geometry"]), pieces["joints"].flatten()
+    entries, sizes, lowest, is_ring = _walk(_pair_ends(joints, ends))
+
+    piece, chain, bounds = entries // 2, np.repeat(np.arange(len(sizes)), sizes), offsets_of(sizes)
+    travelled = offsets_of(pieces["steps"].to_numpy()[piece])
+    starts = travelled[:-1] - travelled[bounds[chain]]
+    anchors = starts[entries == 2 * lowest[chain]] + pieces["anchor"].to_numpy()[lowest]
+    outer = np.column_stack([entries[bounds[:-1]], entries[bounds[1:] - 1] ^ 1])[chain].ravel()
+    pairs = 2 * np.arange(len(entries) + 1)
+    open_joints = joints.take(pa.array(outer, mask=np.repeat(is_ring[chain], 2)))
+    yield pa.record_batch(
+        {
+            "line_id": pieces["line_id"].take(lowest[chain]),
+            "geometry": Lines(ends.x[outer], ends.y[outer], pairs).to_arrow(),
+            "joints": list_array(pairs, open_joints),
+            "steps": np.diff(travelled[bounds])[chain],
+            "anchor": anchors[chain],
+            "is_ring": is_ring[chain],
+            "piece_id": pieces["line_id"].take(piece),
+            "piece_steps": np.diff(travelled),
+            "start": starts,
+            "is_reversed": entries % 2 == 1,
+        }
+    )
+
+
 def _pair_ends(joints: pa.Array, lines: Lines) -> np.ndarray:
     """For every end the other end with the same joint and point, or -1."""
     ends = np.flatnonzero(joints.is_valid().to_numpy(zero_copy_only=False))

@@ -37,6 +37,13 @@ def cascade(
         yield from (result for result in results if result.num_rows)
 
 
+def simplify_all(batches: Iterable[pa.RecordBatch], tolerance: float) -> Iterator[pa.RecordBatch]:
+    """Simplify the ``geometry`` of every row, however little is left of it."""
+    for batch in batches:
+        lines = _simplify(Lines.from_arrow(batch["geometry"]), tolerance)
+        yield batch.set_column(batch.column_names.index("geometry"), "geometry", lines.to_arrow())
+
+
 def _result(batch: pa.RecordBatch, rows: np.ndarray, lines: Lines, stage: int) -> pa.RecordBatch:
     new = {"geometry": lines.to_arrow(), "stage": np.full(len(rows), stage, np.int32)}
     return pa.record_batch(

@@ -130,11 +130,16 @@ def capture_member_changes(feed: DataFrame) -> DataFrame:
     return images.selectExpr("seq", "is_old", *_MEMBERSHIP_IN_BATCH, *MEMBER_CONTENT)
 
 
-def capture_changed_ways(feed: DataFrame) -> DataFrame:
-    """The ways that each batch of highway edits touches, from a batch or a stream."""
-    edits = feed.where(f"{HIGHWAY_FEED.rejection} IS NULL").select("seq", "batch_id", "osm_id")
-    per_way = edits.dropDuplicates(["seq"]).groupBy("batch_id", "osm_id")
-    return per_way.agg(*named(edit_count="count(1)", last_seq="max(seq)"))
+def highway_edits(feed: DataFrame) -> DataFrame:
+    """``seq, batch_id, osm_id`` of the highway events that have an image, batch or stream."""
+    return feed.where(f"{HIGHWAY_FEED.rejection} IS NULL").select("seq", "batch_id", "osm_id")
+
+
+def capture_changed_ways(edits: DataFrame, logged: DataFrame | None = None) -> DataFrame:
+    """The ways that each batch touches: distinct ``highway_edits``, added to those ``logged``."""
+    entries = edits.selectExpr("batch_id", "osm_id", "1L AS edit_count", "seq AS last_seq")
+    per_way = (entries if logged is None else entries.union(logged)).groupBy("batch_id", "osm_id")
+    return per_way.agg(*named(edit_count="sum(edit_count)", last_seq="max(last_seq)"))
 
 
 def compact_member_changes(log: DataFrame) -> DataFrame:

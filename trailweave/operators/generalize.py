@@ -19,6 +19,10 @@ class ZoomRule(NamedTuple):
     min_length: float
     max_level: int
 
+    @property
+    def tolerance(self) -> float:
+        return PIXEL_TOLERANCE * pixel_size(self.zoom)
+
 
 # What a route line needs in order to reach each zoom: a length, measured at the zoom above, and a
 # network level.
@@ -54,21 +58,21 @@ def simplify_lines(lines: DataFrame, tolerance: float, min_length: float = 0) ->
     return _cascade(sound, [Stage(min_length, tolerance)], "1").drop("stage")
 
 
-def build_pyramid(lines: DataFrame, *carried: str) -> DataFrame:
+def build_pyramid(lines: DataFrame, *carried: str, from_zoom: int = ROUTE.detail_zoom) -> DataFrame:
     """The stored route layer: merged lines at the detail zoom, and what is left at each zoom below.
 
-    Each zoom is made from the one above it, all of them in a single pass over the lines.
+    Each zoom is made from the one above it, all of them in a single pass over the lines. Lines that
+    are already generalised go on from their own zoom.
     """
     full = lines.select("line_id", "geometry", *ROUTE_FIELDS, *carried)
-    stages = [
-        Stage(rule.min_length, PIXEL_TOLERANCE * pixel_size(rule.zoom)) for rule in ZOOM_RULES
-    ]
+    rules = [rule for rule in ZOOM_RULES if rule.zoom < from_zoom]
+    stages = [Stage(rule.min_length, rule.tolerance) for rule in rules]
     stages_by_level = {
-        level: sum(level <= rule.max_level for rule in ZOOM_RULES)
+        level: sum(level <= rule.max_level for rule in rules)
         for level in NETWORK_LEVELS.values()
     }
     return _cascade(full, stages, translate(LINE_LEVEL, stages_by_level), True).selectExpr(
-        f"{ROUTE.detail_zoom} - stage AS zoom", *full.columns, f"{box('geometry')} AS bbox"
+        f"{from_zoom} - stage AS zoom", *full.columns, f"{box('geometry')} AS bbox"
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from trailweave.functions import mercator
 from trailweave.functions.sql import named, one_of, struct
 from trailweave.functions.tags import DENIALS, MODES, NETWORK_LEVELS, NODE, RELATION, WAY
-from trailweave.operators.joins import lookup
+from trailweave.operators.joins import join_in_place, lookup
 from trailweave.operators.mapping import ANY_VALUE, TagFilter, map_tags
 from trailweave.sources.schemas import HIGHWAY_TAGS, SCHEMAS
 
@@ -107,10 +107,15 @@ def extract_highways(ways: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def route_entries(relations: DataFrame) -> DataFrame:
     """One member row, still without geometry, per usable entry of a wanted relation."""
+    return numbered_entries(relations).drop("position")
+
+
+def numbered_entries(relations: DataFrame) -> DataFrame:
+    """The ``route_entries``, each with its ``position`` in the relation's list."""
     tags = ("route", "ref", "network", "name")
     return (
         map_tags(relations, ROUTE_FILTER, dict(zip(tags, tags)))
-        .selectExpr("id AS relation_id", "explode(members) AS entry", *tags)
+        .selectExpr("id AS relation_id", "posexplode(members) AS (position, entry)", *tags)
         .where(f"entry.ref IS NOT NULL AND {one_of('entry.member_type', (NODE, WAY, RELATION))}")
         .selectExpr(
             "relation_id",
@@ -118,14 +123,15 @@ def route_entries(relations: DataFrame) -> DataFrame:
             "coalesce(entry.role, '') AS role",
             "entry.member_type",
             *tags,
+            "position",
         )
     )
 
 
-def locate_members(entries: DataFrame, traced: DataFrame) -> DataFrame:
+def locate_members(entries: DataFrame, traced: DataFrame, *carried: str) -> DataFrame:
     """Give member rows the geometry of their element, if it has one."""
     located = lookup(entries, traced, ["member_type", "osm_id"], "left")
-    return located.select(*SCHEMAS["route_members"])
+    return located.select(*SCHEMAS["route_members"], *carried)
 
 
 def extract_route_members(relations: DataFrame, ways: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -174,9 +180,9 @@ def _trace_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:
     reason = f"""CASE WHEN member_type = {WAY} AND count(position) < 2 THEN 'too_short'
         WHEN count(is_known) < count(1) THEN 'missing_node'
         WHEN count(point) < count(1) THEN 'bad_node' END"""
+    uses = paths.selectExpr("* EXCEPT (node_ids)", "posexplode_outer(node_ids) (position, node_id)")
     traced = (
-        paths.selectExpr("*", "posexplode_outer(node_ids) AS (position, node_id)")
-        .join(located, "node_id", "left")
+        join_in_place(uses, located, "node_id")
         .groupBy("member_type", "osm_id")
         .agg(*named(vertices="sort_array(collect_list(struct(position, point)))", reason=reason))
     )

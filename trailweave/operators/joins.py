@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame
 from trailweave.functions.sql import named, struct
 from trailweave.operators.bloom import split_by_filter
 from trailweave.session import concurrently
-from trailweave.settings import PAIRS_PER_KEY
+from trailweave.settings import BLOCK_ROWS, PAIRS_PER_KEY
 from trailweave.sources.scratch import KeySet, snapshot
 
+# The metadata of a column by which its table is stored in buckets.
+BUCKETS = "buckets"
+# A key counts as hot if a sample has it this often.
+_HOT_DRAWS = 100
+
 
 def drop_keys(rows: DataFrame, keys: DataFrame | KeySet) -> DataFrame:
     """The rows whose key, the columns of ``keys``, is not listed.
@@ -46,6 +51,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.selectExpr("*", *packed).join(values, on, how).drop(*on)
 
 
+def join_in_place(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to a large table with one row per key, which may be stored in buckets by it.
+
+    Buckets spare the table its shuffle, but adaptive execution can then not split a hot partition.
+    So keys with more rows than a task should hold are found in a sample, and joined on their own.
+    """
+    if BUCKETS not in table.schema[key].metadata:
+        return rows.join(table, key, "left")
+    most = BLOCK_ROWS.of(rows.sparkSession)
+    drawn = rows.select(key).sample(min(1.0, _HOT_DRAWS / most), seed=0).groupBy(key).count()
+    hot = snapshot(drawn.where(f"count > {min(most, _HOT_DRAWS)}"))
+    if not hot.rows:
+        return rows.join(table, key, "left")
+    keyed, keys = rows.where(f"{key} IS NOT NULL"), hot.key_set(key)
+    crowded = keep_keys(keyed, keys).union(rows.where(f"{key} IS NULL"))
+    apart = crowded.join(snapshot(keep_keys(table, keys)).keys(*table.columns), key, "left")
+    return drop_keys(keyed, keys).join(table, key, "left").union(apart)
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str = "true"
 ) -> DataFrame:

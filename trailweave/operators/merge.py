@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from trailweave.functions.geometry import end_points, first_vertex, last_vertex
 from trailweave.functions.sql import named, struct
 from trailweave.functions.tiling import z_order
-from trailweave.kernels.chains import stitch_block
-from trailweave.operators.blocks import count_blocks, in_weighted_blocks
-from trailweave.sources.scratch import Snapshot, snapshot
+from trailweave.kernels.chains import place_block, stitch_block
+from trailweave.operators.blocks import count_blocks, in_blocks, in_weighted_blocks
+from trailweave.sources.schemas import ddl
+from trailweave.sources.scratch import Snapshot, snapshot, spill
 
 # A piece counts as one block row, plus one for every eight vertices that it carries.
 _WEIGHT = "1 + coalesce(size(geometry), 0) div 8"
 _IS_OPEN = "coalesce(joints[0], joints[1]) IS NOT NULL"
+_PLACE = "is_ring boolean, piece_id bigint, piece_steps bigint, start bigint, is_reversed boolean"
 
 
 def snapshot_ways(ways: DataFrame) -> Snapshot:
@@ -62,6 +64,55 @@ def merge_lines(
     )
 
 
+def place_ways(ways: Snapshot, by: Sequence[str]) -> DataFrame:
+    """Where ``merge_lines`` would put each way, worked out from the ways' ends alone.
+
+    Returns ``osm_id, line_id``, the line's number of ``steps`` from vertex to vertex, the way's
+    ``start`` among them, and whether it ``is_reversed``. The ways must have no repeated vertices.
+    Each pass notes where its pieces lie in the longer ones, and those notes are then followed back
+    down.
+    """
+    pieces = ways.frame.join(_joints(ways.frame, by, False, None), "osm_id", "left").selectExpr(
+        "osm_id AS line_id",
+        f"{end_points('geometry')} AS geometry",
+        "array(head_joint, tail_joint) AS joints",
+        "size(geometry) - 1L AS steps",
+        "0L AS anchor",
+    )
+    passes, rows = [], ways.rows
+    while rows or not passes:
+        blocks = count_blocks(pieces.sparkSession, rows, use_all_cores=not passes)
+        blocked = in_blocks(pieces, blocks, *_block_order(len(passes)))
+        is_next = f"piece_id = line_id AND {_IS_OPEN}"
+        placed = spill(
+            blocked.mapInArrow(place_block, f"{ddl(dict(pieces.dtypes))}, {_PLACE}"),
+            open=f"count_if({is_next})",
+        )
+        passes.append(placed.frame)
+        pieces, rows = placed.frame.where(is_next).select(*pieces.columns), placed.measures["open"]
+    return reduce(_within, reversed(passes)).selectExpr(
+        "piece_id AS osm_id",
+        "line_id",
+        "steps",
+        "IF(is_ring, pmod(start - anchor, steps), start) AS start",
+        "is_reversed",
+    )
+
+
+def _within(chains: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The places of pieces in their lines, given the places of those chains that went on."""
+    onward = chains.selectExpr("piece_id AS line_id", "struct(*) AS chain")
+    inner_start = "IF(chain.is_reversed, steps - start - piece_steps, start)"
+    of_line = "line_id", "steps", "anchor", "is_ring"
+    return pieces.join(onward, "line_id", "left").selectExpr(
+        *(f"coalesce(chain.{column}, {column}) AS {column}" for column in of_line),
+        "piece_id",
+        "piece_steps",
+        f"coalesce(chain.start, 0) + {inner_start} AS start",
+        "is_reversed != coalesce(chain.is_reversed, false) AS is_reversed",
+    )
+
+
 def _joints(
     ways: DataFrame, by: Sequence[str], directed: bool, stops: DataFrame | None
 ) -> DataFrame:

@@ -59,18 +59,26 @@ def refresh_routes(lines: Fetch, members: Fetch, edits: Snapshot) -> DataFrame:
     return drop_noop_changes(as_images(affected.frame, merged), ["line_id"])
 
 
-def refresh_features(highways: Fetch, roads: Fetch | None, edits: Snapshot) -> DataFrame:
-    """Images of the facility features that highway images change. Both tables go by ``osm_id``.
+def refresh_features(
+    highways: Fetch, roads: Fetch | None, edits: Snapshot, road_edits: Snapshot | None = None
+) -> DataFrame:
+    """Images of the facility features that images of highways, of roads or of both change.
 
-    Without ``roads``, the features lie on the highways' own geometry.
+    The features are a join of the two tables on ``osm_id``, so it is redone, before and after, for
+    just the ways that either side touches. Without ``roads``, they lie on the highways themselves.
     """
-    before = keep_keys(highways(edits), edits.key_set("osm_id"))
+    touched = edits
+    if road_edits:
+        touched = snapshot(edits.frame.select("osm_id").union(road_edits.frame.select("osm_id")))
+    before = keep_keys(highways(touched), touched.key_set("osm_id"))
     after = new_rows(edits.frame, before.columns)
     if roads is None:
         return drop_noop_changes(highway_features(as_images(before, after), "is_old"), ["osm_id"])
-    pieces = keep_keys(roads(edits), edits.key_set("osm_id"))
-    images = as_images(facility_features(before, pieces), facility_features(after, pieces))
-    # The pieces of a road share their side columns, so they change all together or not at all.
+    pieces = new_pieces = keep_keys(roads(touched), touched.key_set("osm_id"))
+    if road_edits:
+        after = upsert(before, edits.key_set("osm_id"), edits.frame)
+        new_pieces = upsert(pieces, road_edits.key_set("osm_id"), road_edits.frame)
+    images = as_images(facility_features(before, pieces), facility_features(after, new_pieces))
     return drop_noop_changes(images, ["osm_id", "highway", "geometry"])
 
 

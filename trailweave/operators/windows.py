@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.geometry import boxes_meet
+from trailweave.functions.mercator import HALF_WORLD
 from trailweave.functions.sql import literal, literals, one_of, struct
 from trailweave.layers import FACILITY, ROUTE, Layer
 
@@ -28,6 +29,9 @@ class Window(NamedTuple):
         return struct(**{name: literal(float(edge)) for name, edge in self._asdict().items()})
 
 
+WORLD = Window(-HALF_WORLD, -HALF_WORLD, HALF_WORLD, HALF_WORLD)
+
+
 def filter_bbox(features: DataFrame, window: Window) -> DataFrame:
     """The features whose box overlaps or touches the window."""
     return features.where(_in_window(features, window.as_box()))
@@ -66,22 +70,32 @@ def facility_layer(features: DataFrame, window: Window, zoom: int) -> DataFrame:
 
 def register_layer_function(layer: Layer, features: DataFrame) -> None:
     """Offer a stored layer to SQL as ``<layer name>_layer(xmin, ymin, xmax, ymax, zoom)``."""
-    conditions = [_in_window(features, struct(*Window._fields)), f"map_zoom >= {layer.min_zoom}"]
+    serve_features(layer, features)
+    create_layer_function(features.sparkSession, layer, f"{layer.name}_layer_features")
+
+
+def create_layer_function(
+    spark: SparkSession, layer: Layer, view: str, schema: str | None = None
+) -> None:
+    """Define a layer's SQL function on a view: for good in a schema, or else for this session."""
+    function = f"FUNCTION {schema}." if schema else "TEMPORARY FUNCTION "
+    conditions = [_in_window(spark.table(view), struct(*Window._fields))]
+    conditions.append(f"map_zoom >= {layer.min_zoom}")
     if layer.detail_zoom is not None:
         conditions.append(f"zoom = least(map_zoom, {layer.detail_zoom})")
-    serve_features(layer, features)
-    features.sparkSession.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {layer.name}_layer(
+    spark.sql(
+        f"""CREATE OR REPLACE {function}{layer.name}_layer(
             xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE, map_zoom INT)
         RETURNS TABLE
-        RETURN SELECT {", ".join(_SERVED[layer.name])} FROM {layer.name}_layer_features
+        RETURN SELECT {", ".join(_SERVED[layer.name])} FROM {view}
         WHERE {" AND ".join(conditions)}"""
     )
 
 
 def serve_features(layer: Layer, features: DataFrame) -> None:
-    """Have all later calls of a layer's SQL function read these features."""
-    features.createOrReplaceTempView(f"{layer.name}_layer_features")
+    """Have all later calls of a layer's temporary SQL function read these features."""
+    reach = [] if "reach" in features.columns else [f"{WORLD.as_box()} AS reach"]
+    features.selectExpr("*", *reach).createOrReplaceTempView(f"{layer.name}_layer_features")
 
 
 def _in_window(features: DataFrame, window: str) -> str:

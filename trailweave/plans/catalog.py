@@ -6,10 +6,11 @@ from trailweave.functions.tags import NODE, RELATION, WAY
 from trailweave.functions.tiling import CURVE_ZOOM, interleave, z_order
 from trailweave.layers import FACILITY, ROUTE
 from trailweave.operators.changes import Feed
+from trailweave.operators.quadtree import CELL
 from trailweave.operators.tiles import TILE
 from trailweave.sources.ranges import Order
-from trailweave.sources.releases import Table
 from trailweave.sources.schemas import MEMBER_KEY
+from trailweave.sources.tables import Table
 
 # Whether a release's facility features lie on the base map's roads or on the highways themselves.
 ON_ROADS = "facilities_on_roads"
@@ -42,6 +43,12 @@ def _by_tile(name: str, *key: str) -> Table:
     return Table(name, (*key, *TILE), {"zoom": "zoom"}, order, sort_by=struct("tile_x", "tile_y"))
 
 
+def _by_cell(name: str) -> Table:
+    """A cell of a quadtree lies where the curve enters it."""
+    corner = (f"shiftleft(tile_{axis}, {CURVE_ZOOM} - region_zoom)" for axis in "xy")
+    return Table(name, CELL, order=Order(f"{_ZOOM_START} + {interleave(*corner)}"))
+
+
 NODES = _by_id("osm_nodes", "id")
 WAYS = _by_id("osm_ways", "id")
 RELATIONS = _by_id("osm_relations", "id")
@@ -54,6 +61,7 @@ REGIONAL_TABLES = {
 
 HIGHWAYS = _by_id("highways", "osm_id")
 ROADS = _by_id("roads", "osm_id")
+ROAD_DIGESTS = _by_id("road_digests", "block")
 FACILITIES = _by_id("facilities", "osm_id")
 FACILITY_LAYER = _by_place("facility_layer", "osm_id", "xxhash64(highway, geometry) AS piece")
 CYCLING_EDGES = Table("cycling_edges")
@@ -61,14 +69,19 @@ CYCLING_EDGES = Table("cycling_edges")
 MEMBERS = _by_id("route_members", *MEMBER_KEY, column="osm_id")
 ROUTE_LINES = _by_place("route_lines", "line_id")
 ROUTE_LAYER = _by_place("route_layer", "zoom", "line_id")
+ROUTE_CHUNKS = _by_place("route_chunks", "zoom", "line_id", "chunk_no")
+ROUTE_TRACKS = _by_id("route_tracks", "relation_id", "track_no")
 
 LAYER_TABLES = {ROUTE: ROUTE_LAYER, FACILITY: FACILITY_LAYER}
+REGION_TABLES = {ROUTE: _by_cell("route_regions"), FACILITY: _by_cell("facility_regions")}
+REWRITTEN_ROWS = "rewritten_rows"
 TILESET_TABLES = {ROUTE: _by_tile("route_tileset"), FACILITY: _by_tile("facility_tileset")}
 TILESET_DOCUMENT = "tileset"
 ROUTE_TILE_INDEX = _by_tile("route_tile_index")
 VECTOR_TILES = _by_tile("vector_tiles")
 MANIFEST = _by_tile("manifest", "layer")
 EXPIRED_TILES = Table("expired_tiles")
+REDRAWN_TILES = Table("redrawn_tiles", ("release_no",), {"release_no": "release_no"})
 FEATURE_CHANGES = Table("feature_changes", ("release_no",), {"release_no": "release_no"})
 
 # Rows that a job set aside, each with its reason.

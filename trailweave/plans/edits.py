@@ -18,8 +18,9 @@ from trailweave.plans import catalog
 from trailweave.session import concurrently
 from trailweave.sources import ranges
 from trailweave.sources.inputs import read_input, read_inputs
-from trailweave.sources.releases import Draft, Release, Table, publish
+from trailweave.sources.releases import Draft, Release, publish
 from trailweave.sources.scratch import Snapshot, snapshot
+from trailweave.sources.tables import Table
 
 # The old and new images of what a batch changed, for the tables on which others depend.
 Changes = dict[Table, Snapshot]

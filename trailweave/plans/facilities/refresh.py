@@ -19,7 +19,7 @@ from trailweave.plans.edits import (
     publish_upserted,
 )
 from trailweave.plans.facilities.build import store_facility_layer
-from trailweave.plans.tiles.redraw import redraw_tiles, tile_tables
+from trailweave.plans.tiles.redraw import change_layer, tile_tables
 from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input, read_inputs
 from trailweave.sources.releases import Draft, amend
@@ -86,8 +86,9 @@ def ensure_facilities(draft: Draft, source: str, on_roads: bool | None) -> None:
     """
     drawn = draft.facts.get(catalog.ON_ROADS)
     on_roads = drawn if on_roads is None else on_roads
-    if on_roads != drawn and tile_tables(draft, FACILITY):
-        raise ValueError(f"{draft.folder} has facility tiles that lie on other geometry")
+    has_dependents = tile_tables(draft, FACILITY) or catalog.REGION_TABLES[FACILITY] in draft
+    if on_roads != drawn and has_dependents:
+        raise ValueError(f"{draft.folder} has facility tiles or regions that lie on other geometry")
     inherit_ledger(draft, source, HIGHWAY_FEED, catalog.HIGHWAYS)
     highways = current_rows(draft, catalog.HIGHWAYS, source)
     roads = current_rows(draft, catalog.ROADS, source) if on_roads else None
@@ -116,8 +117,10 @@ def apply_highway_edits(draft: Draft, events: DataFrame) -> Changes:
     return apply_batch(draft, HIGHWAY_FEED, events, refresh_facilities)
 
 
-def refresh_facilities(draft: Draft, edits: Snapshot) -> Changes:
-    """Merge highway images into a draft: its highways, facility rows, features and tiles."""
+def refresh_facilities(
+    draft: Draft, edits: Snapshot, road_edits: Snapshot | None = None
+) -> Changes:
+    """Merge images of highways, and of roads, into those tables and all that is made of them."""
     before = draft.so_far()
 
     def refresh_table() -> None:
@@ -130,16 +133,13 @@ def refresh_facilities(draft: Draft, edits: Snapshot) -> Changes:
             return {}
         highways = partial(before.read_for, catalog.HIGHWAYS)
         roads = partial(before.read_for, catalog.ROADS) if draft.facts[catalog.ON_ROADS] else None
-        images = refresh_features(highways, roads, edits)
-        features = draft.snapshot_for(catalog.FACILITY_LAYER, images)
-        apply_images(draft, catalog.FACILITY_LAYER, features)
-        redraw_tiles(draft, FACILITY, features)
-        return {catalog.FACILITY_LAYER: features}
+        return change_layer(draft, FACILITY, refresh_features(highways, roads, edits, road_edits))
 
     changes, *_ = concurrently(
         draft.spark,
         refresh_layer,
         refresh_table,
         lambda: apply_images(draft, catalog.HIGHWAYS, edits),
+        lambda: road_edits and apply_images(draft, catalog.ROADS, road_edits),
     )
     return {catalog.HIGHWAYS: edits} | changes

@@ -9,6 +9,7 @@ from trailweave.functions.mercator import lon_lat
 from trailweave.functions.sql import struct
 from trailweave.layers import ROUTE_FIELDS
 from trailweave.operators import routes
+from trailweave.operators.chunks import build_chunked_pyramid
 from trailweave.operators.generalize import build_pyramid, filter_min_length, filter_network_level
 from trailweave.operators.merge import snapshot_ways
 from trailweave.plans import catalog
@@ -51,6 +52,21 @@ def route_pyramid_build(spark: SparkSession, source: str, output: str | None = N
     return draft.read(catalog.ROUTE_LAYER).drop("bbox")
 
 
+def chunked_route_pyramid(
+    spark: SparkSession, source: str, output: str | None = None, chunk_steps: int = 256
+) -> DataFrame:
+    """Publish the route layer in chunks of so many segments, for lines too long to be one row.
+
+    No task ever holds a whole long line. Laid end to end by ``chunk_no``, each sharing a vertex
+    with the next, the chunks are the lines of ``route_pyramid_build``. They are stored by their own
+    boxes, so a window reads only the nearby part of a line.
+    """
+    ways = routes.drawn_route_ways(read_input(spark, source, "route_members"))
+    with publish(spark, output) as draft:
+        draft.write(catalog.ROUTE_CHUNKS, build_chunked_pyramid(ways, chunk_steps))
+    return draft.read(catalog.ROUTE_CHUNKS).drop("bbox")
+
+
 def long_distance_lines(
     spark: SparkSession, source: str, max_level: int = 2, min_length: float = 2000.0
 ) -> DataFrame:

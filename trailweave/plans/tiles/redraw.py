@@ -1,15 +1,19 @@
-"""Keeping stored tiles in step with their layer."""
+"""Changing a stored layer, and keeping its tiles and regions in step with it."""
 
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from trailweave.functions.sql import literal
 from trailweave.layers import FACILITY, ROUTE, TILE_ZOOMS, Layer
 from trailweave.operators import tiles
 from trailweave.plans import catalog
-from trailweave.plans.edits import read_near
+from trailweave.plans.edits import Changes, apply_images, read_near
+from trailweave.plans.tiles.regions import rebalance_regions
 from trailweave.session import concurrently
-from trailweave.sources.releases import Draft, Release, Table
+from trailweave.sources.releases import Draft, Release
 from trailweave.sources.scratch import Snapshot, snapshot
+from trailweave.sources.tables import Table
 
 _TILE_TABLES = {
     ROUTE: (catalog.TILESET_TABLES[ROUTE], catalog.ROUTE_TILE_INDEX),
@@ -21,6 +25,26 @@ def tile_tables(release: Release, layer: Layer) -> list[Table]:
     return [table for table in _TILE_TABLES[layer] if table in release]
 
 
+def tile_zooms(release: Release) -> range:
+    if catalog.MANIFEST not in release:
+        return TILE_ZOOMS
+    document = release.document(catalog.TILESET_DOCUMENT)
+    return range(document["min_zoom"], document["max_zoom"] + 1)
+
+
+def change_layer(draft: Draft, layer: Layer, images: DataFrame) -> Changes:
+    """Put images of features into a draft's layer, and into its tiles and regions if it has any."""
+    table = catalog.LAYER_TABLES[layer]
+    features = draft.snapshot_for(table, images)
+    apply_images(draft, table, features)
+    regions, _ = concurrently(
+        draft.spark,
+        lambda: rebalance_regions(draft, layer, features),
+        lambda: redraw_tiles(draft, layer, features),
+    )
+    return {table: features} | regions
+
+
 def redraw_tiles(draft: Draft, layer: Layer, changed: Snapshot) -> None:
     """Cut again the tiles of some old and new features, from the already updated layer.
 
@@ -28,10 +52,7 @@ def redraw_tiles(draft: Draft, layer: Layer, changed: Snapshot) -> None:
     """
     if not (changed.rows and (tables := tile_tables(draft, layer))):
         return
-    zooms = TILE_ZOOMS
-    if catalog.MANIFEST in draft:
-        document = draft.document(catalog.TILESET_DOCUMENT)
-        zooms = range(document["min_zoom"], document["max_zoom"] + 1)
+    zooms = tile_zooms(draft)
     listed = tiles.tiles_of(layer, changed.frame, zooms).select(*tiles.TILE).distinct()
     expired = snapshot(listed.selectExpr("*", f"{literal(layer.name)} AS layer"))
     nearby = read_near(draft, catalog.LAYER_TABLES[layer], tiles.tile_areas(layer, expired.frame))

@@ -30,8 +30,9 @@ from trailweave.plans.facilities.build import store_facility_layer
 from trailweave.plans.routes.build import store_route_layer
 from trailweave.session import concurrently
 from trailweave.sources.inputs import read_input
-from trailweave.sources.releases import Draft, Release, Table, amend, on_release
+from trailweave.sources.releases import Draft, Release, amend, on_release
 from trailweave.sources.scratch import new_folder, snapshot
+from trailweave.sources.tables import Table
 
 DEFAULT_WINDOW = Window(-3000.0, 5_997_000.0, 13_000.0, 6_013_000.0)
 

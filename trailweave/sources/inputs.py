@@ -1,8 +1,8 @@
 """Reading input tables from a source folder.
 
 It holds each table as ``<name>.parquet``, a file or a folder, or it is the output of a job that has
-published the table. Such a source may go on with a partition, as in ``out/tile_x=3/tile_y=5``, to
-read that partition alone.
+published the table, plainly or in buckets. Such a source may go on with a partition, as in
+``out/tile_x=3/tile_y=5``, to read that partition alone.
 """
 
 import re
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.session import concurrently
 from trailweave.sources import files
-from trailweave.sources.releases import Release, Table
+from trailweave.sources.buckets import bucketed, read_buckets
+from trailweave.sources.releases import Release
 from trailweave.sources.schemas import SCHEMAS
+from trailweave.sources.tables import Table
 
 _OUTPUT_AND_PARTITION = re.compile(r"(.*?)((?:/tile_[xy]=\d+)*)")
 
@@ -49,6 +51,8 @@ def read_input(
     """
     if published := _published(spark, source, name):
         release, partitions = published
+        if Table(name) not in release:
+            return conform(read_buckets(release, name), name)
         return conform(release.read(Table(name), partitions), name)
     return conform(spark.read.load(input_path(source, name, file_format), file_format), name)
 
@@ -63,20 +67,26 @@ def read_inputs(spark: SparkSession, source: str, *names: str) -> list[DataFrame
 
 def fingerprint(spark: SparkSession, source: str, *names: str) -> str:
     """A short digest that changes when one of the input tables does."""
-    paths = []
-    for name in names:
-        if published := _published(spark, source, name):
-            release, partitions = published
-            paths += release.paths(Table(name), partitions)
-        else:
-            paths.append(input_path(source, name))
+    paths = (path for name in names for path in _paths(spark, source, name))
     return files.fingerprint(spark, *paths)
 
 
+def input_bytes(spark: SparkSession, source: str, name: str) -> int:
+    return sum(files.size_of(spark, path) for path in _paths(spark, source, name))
+
+
+def _paths(spark: SparkSession, source: str, name: str) -> list[str]:
+    if not (published := _published(spark, source, name)):
+        return [input_path(source, name)]
+    release, partitions = published
+    return release.paths(Table(name) if Table(name) in release else bucketed(name), partitions)
+
+
 def _published(
     spark: SparkSession, source: str, name: str
 ) -> tuple[Release, list[str] | None] | None:
     """The release that has a table, if any, and the partitions that the source selects."""
     output, partition = _OUTPUT_AND_PARTITION.fullmatch(source).groups()
     release = Release(spark, output)
-    return (release, [partition[1:]] if partition else None) if Table(name) in release else None
+    is_there = Table(name) in release or bucketed(name) in release
+    return (release, [partition[1:]] if partition else None) if is_there else None

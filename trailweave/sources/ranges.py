@@ -9,7 +9,7 @@ between them. So the rows that one edit rewrites do not grow with the table.
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -89,18 +89,13 @@ def quantile_cuts(positions: np.ndarray, weights: np.ndarray, pieces: int) -> se
     Each is the roundest binary number near its quantile. On a Z-order curve that is the border of
     the largest quadtree cell there. A position too heavy to share a piece gets one of its own.
     """
-    last, running = len(positions) - 1, np.cumsum(weights)
-    if pieces > last:
-        gaps = pairwise(range(len(positions)))
-    else:
-        shares = (np.arange(1, pieces)[:, None] + [-_LEEWAY, _LEEWAY]) / pieces
-        gaps = (
-            gap
-            for low, high in running.searchsorted(shares * running[-1])
-            for gap in ([(low, high)] if low < high else [(low - 1, low), (low, low + 1)])
-        )
-    inner = (gap for gap in gaps if gap[0] >= 0 and gap[1] <= last)
-    return {_roundest(int(positions[low]), int(positions[high])) for low, high in inner}
+    if pieces >= len(positions):
+        return set(starmap(_roundest, pairwise(positions.tolist())))
+    running, cuts = np.cumsum(weights), set()
+    shares = (np.arange(1, pieces)[:, None] + [-_LEEWAY, _LEEWAY]) / pieces
+    for low, high in positions[running.searchsorted(shares * running[-1])].tolist():
+        cuts |= {_roundest(low, high)} if low < high else {low, low + 1}
+    return {cut for cut in cuts if positions[0] < cut <= positions[-1]}
 
 
 def fusible(sizes: Mapping[str, int], cuts: Sequence[int], limit: int) -> list[list[str]]:

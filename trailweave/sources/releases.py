@@ -13,7 +13,6 @@ import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import copy
-from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 from uuid import uuid4
@@ -25,10 +24,11 @@ from pyspark.sql import functions as F
 from trailweave.functions.mercator import HALF_WORLD
 from trailweave.operators.joins import drop_keys
 from trailweave.session import concurrently
-from trailweave.sources import files, ranges
+from trailweave.sources import files, ranges, views
 from trailweave.sources.ranges import RANGE, Order
 from trailweave.sources.schemas import ddl
 from trailweave.sources.scratch import Snapshot, new_folder, snapshot
+from trailweave.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
@@ -41,21 +41,6 @@ _WORLD = [-HALF_WORLD, -HALF_WORLD, HALF_WORLD, HALF_WORLD]
 _LISTENERS: WeakKeyDictionary[SparkSession, tuple[str, Callable]] = WeakKeyDictionary()
 
 
-@dataclass(frozen=True)
-class Table:
-    """A published table: the expressions that updates address it by, and its order on disk.
-
-    ``layout`` gives the integer expression of each partition column. With an ``order``, those
-    partitions are divided further into ranges of bounded size.
-    """
-
-    name: str
-    key: tuple[str, ...] = ()
-    layout: dict[str, str] = field(default_factory=dict, hash=False)
-    order: Order | None = None
-    sort_by: str | None = None
-
-
 def partition_name(layout: dict[str, str]) -> str:
     """The expression for a row's partition, such as ``zoom=9/range_start=4``."""
     levels = (f"concat('{column}=', {value})" for column, value in layout.items())
@@ -319,14 +304,14 @@ class Draft(Release):
         listing = {"build": self.build, "facts": self.facts, "entries": self._entries}
         files.create_json(self.spark, self._listing_path(self.number), listing)
         _log.info("release %d of %s has new %s", self.number, self.folder, ", ".join(written))
+        views.update_views(self)
         for session, (folder, listener) in list(_LISTENERS.items()):
             if folder == files.qualified(self.spark, self.folder):
                 listener(Release(session, self.folder))
 
     def _rewrite(self, table: Table, touched: set[str], changed: Snapshot, rows: DataFrame) -> None:
         entry, stored = self._entry(table.name), self.read(table, touched)
-        keyed = stored.selectExpr("*", *(it for it in table.key if it not in stored.columns))
-        kept = drop_keys(keyed, changed.key_set(*table.key))
+        kept = drop_keys(table.with_key(stored), changed.key_set(*table.key))
         merged = rows.selectExpr(*stored.columns).union(kept.selectExpr(*stored.columns))
         version = self._save(table, entry, merged)
         written = self._written(table.name, entry, version)

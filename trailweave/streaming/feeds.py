@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from trailweave.settings import BATCH_BYTES
 from trailweave.sources import files
 from trailweave.sources.inputs import input_path, read_input
-from trailweave.sources.releases import Draft, Release, Table, amend
+from trailweave.sources.releases import Draft, Release, amend
 from trailweave.sources.schemas import SCHEMAS, ddl
-from trailweave.sources.scratch import snapshot
+from trailweave.sources.scratch import Snapshot, snapshot
+from trailweave.sources.tables import Table
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_DEFAULTS = {
@@ -51,8 +52,24 @@ def each_batch(
         with amend(stream.sparkSession, output) as draft:
             apply(draft, batch)
 
-    writer = stream.writeStream.foreachBatch(publish_batch)
-    return writer.option("checkpointLocation", f"{output}/checkpoints/{checkpoint}")
+    return _batch_sink(stream, output, checkpoint, publish_batch)
+
+
+def each_batch_once(
+    stream: DataFrame, output: str, checkpoint: str, apply: Callable[[Draft, Snapshot], object]
+) -> DataStreamWriter:
+    """Like ``each_batch``, but a release records its batch, and a replayed one is not applied."""
+    fact = f"{checkpoint}_batch"
+
+    def publish_batch(batch: DataFrame, number: int) -> None:
+        # Even a batch that is skipped has to be computed, for the stream to save its state.
+        rows = snapshot(batch)
+        with amend(stream.sparkSession, output) as draft:
+            if rows.rows and number > draft.facts.get(fact, -1):
+                apply(draft, rows)
+                draft.facts[fact] = number
+
+    return _batch_sink(stream, output, checkpoint, publish_batch)
 
 
 def upserts_into(stream: DataFrame, output: str, table: Table) -> DataStreamWriter:
@@ -92,6 +109,13 @@ def run(spark: SparkSession, *writers: DataStreamWriter, interval: str | None =
             query.stop()
 
 
+def _batch_sink(
+    stream: DataFrame, output: str, checkpoint: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    writer = stream.writeStream.foreachBatch(handle)
+    return writer.option("checkpointLocation", f"{output}/checkpoints/{checkpoint}")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset properties for a moment. A query keeps those that it was started with."""

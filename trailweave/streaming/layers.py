@@ -11,19 +11,15 @@ from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailweave.functions.mercator import HALF_WORLD
 from trailweave.functions.sql import literals
 from trailweave.layers import FACILITY_FIELDS, LAYERS, ROUTE_FIELDS
 from trailweave.operators.changes import HIGHWAY_FEED, MEMBER_FEED, Feed
-from trailweave.operators.windows import Window
+from trailweave.operators.windows import WORLD
 from trailweave.plans import catalog
-from trailweave.plans.facilities.refresh import (
-    apply_highway_edits,
-    ensure_facilities,
-    seed_facilities,
-)
-from trailweave.plans.routes.refresh import apply_member_edits, ensure_routes, seed_routes
+from trailweave.plans.facilities.refresh import apply_highway_edits, seed_facilities
+from trailweave.plans.routes.refresh import apply_member_edits, seed_routes
 from trailweave.plans.tiles.serving import register_layer_functions
+from trailweave.plans.whole_map import ensure_map
 from trailweave.session import concurrently
 from trailweave.sources import files
 from trailweave.sources.inputs import input_path
@@ -31,8 +27,6 @@ from trailweave.sources.releases import Draft, Release, amend
 from trailweave.streaming.feeds import each_batch, read_stream, run
 from trailweave.streaming.replay import DEFAULT_BATCHES, replay
 
-WORLD = Window(-HALF_WORLD, -HALF_WORLD, HALF_WORLD, HALF_WORLD)
-
 _union = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
@@ -99,11 +93,7 @@ def maintain_layers(
     show each batch as soon as it is published.
     """
     with amend(spark, output) as draft:
-        concurrently(
-            spark,
-            lambda: ensure_routes(draft, source),
-            lambda: ensure_facilities(draft, source, on_roads=True),
-        )
+        ensure_map(draft, source)
     register_layer_functions(spark, draft.folder)
     feeds = {MEMBER_FEED: apply_member_edits, HIGHWAY_FEED: apply_highway_edits}
     return follow(spark, source, draft.folder, feeds, batches, interval)

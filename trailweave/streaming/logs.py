@@ -9,10 +9,14 @@ from trailweave.operators.changes import (
     MEMBER_FEED,
     capture_changed_ways,
     capture_member_changes,
+    highway_edits,
 )
+from trailweave.operators.joins import keep_keys
 from trailweave.plans import catalog
-from trailweave.sources.scratch import new_folder
-from trailweave.streaming.feeds import read_stream, rows_so_far, run, upserts_into
+from trailweave.sources.releases import Draft
+from trailweave.sources.scratch import Snapshot, new_folder
+from trailweave.streaming.deliveries import first_deliveries
+from trailweave.streaming.feeds import each_batch_once, read_stream, rows_so_far, run, upserts_into
 
 # An event that takes longer than this to arrive counts as late.
 LATE_AFTER = "INTERVAL 1 HOUR"
@@ -24,8 +28,8 @@ def member_change_capture_stream(
     """Append the old and new images of way members to a change log, each exactly once."""
     output = output or new_folder(spark, "output")
     log, checkpoint = f"{output}/member_change_log", f"{output}/checkpoints/member_change_log"
-    events = read_stream(spark, source, MEMBER_FEED.name).dropDuplicates(["seq"])
-    images = capture_member_changes(events)
+    events = read_stream(spark, source, MEMBER_FEED.name).where(f"member_type = {WAY}")
+    images = capture_member_changes(first_deliveries(events))
     sink = images.writeStream.format("parquet").options(path=log, checkpointLocation=checkpoint)
     run(spark, sink, interval=interval)
     return spark.read.schema(images.schema).parquet(log)
@@ -36,9 +40,17 @@ def changed_ways_stream(
 ) -> DataFrame:
     """Log which ways each batch of highway edits touches, and so which must be recomputed."""
     output = output or new_folder(spark, "output")
-    changed = capture_changed_ways(read_stream(spark, source, HIGHWAY_FEED.name))
-    run(spark, upserts_into(changed, output, catalog.CHANGED_WAYS), interval=interval)
-    return rows_so_far(spark, output, catalog.CHANGED_WAYS, changed.schema)
+    table = catalog.CHANGED_WAYS
+
+    def add_to_log(draft: Draft, edits: Snapshot) -> None:
+        logged = None
+        if table in draft:
+            logged = keep_keys(draft.read_for(table, edits), edits.key_set(*table.key))
+        draft.replace(table, edits, capture_changed_ways(edits.frame, logged))
+
+    edits = first_deliveries(highway_edits(read_stream(spark, source, HIGHWAY_FEED.name)))
+    run(spark, each_batch_once(edits, output, table.name, add_to_log), interval=interval)
+    return rows_so_far(spark, output, table, capture_changed_ways(edits).schema)
 
 
 def edit_activity_stream(
