@@ -53,8 +53,13 @@ def test_a_long_run_of_one_byte_is_parsed_into_few_rows():
     assert sum(row["width"] for row in rows) == 600_000 - 199
 
 
-@pytest.mark.parametrize(("size", "block"), [(2, 1), (13, 2), (40, 1_000)])
-def test_spliced_texts_match_brute_force(cramped, size, block):
+@pytest.mark.parametrize(
+    ("size", "block", "digest_mask"), [(2, 1, -1), (13, 2, -1), (40, 1_000, -1), (21, 30, 1)]
+)
+def test_spliced_texts_match_brute_force(cramped, monkeypatch, size, block, digest_mask):
+    """With a mask of 1, every digest is a single bit."""
+    digests = prefix_free._digests
+    monkeypatch.setattr(prefix_free, "_digests", lambda *place: digests(*place) & digest_mask)
     draw = random.Random(size)
     texts = ["".join(draw.choices("abcdé", k=300)) for _ in range(4)]
     for _ in range(60):

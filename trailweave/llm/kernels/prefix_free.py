@@ -10,9 +10,10 @@ A trigger's *excerpt* is the text that holds the suffixes, cut to the depth, who
 is. Equal suffixes lie in excerpts of equal triggers.
 """
 
+from collections import Counter, namedtuple
 from collections.abc import Sequence
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain, groupby, starmap
+from operator import attrgetter, itemgetter, ne
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ from trailweave.llm.kernels.batches import (
 _SUFFIXES = {"doc_id": pa.int64(), "start": pa.int32(), "width": pa.int32(), "trigger": pa.int64()}
 PARSE = pa.schema(
     _SUFFIXES
-    | {"digest": pa.int64(), "place": pa.int32()}
+    | {"place": pa.int32()}
     | {"is_shared": pa.bool_(), "is_repeated": pa.bool_(), "is_copy": pa.bool_()}
 )
 VERDICTS = pa.schema(_SUFFIXES | {"digest": pa.int64(), "is_repeated": pa.bool_()})
@@ -59,6 +60,8 @@ CUT = pa.struct(
     }
 )
 
+_Excerpt = namedtuple("_Excerpt", EXCERPTS.names)
+
 _HASH_BASE = np.uint32(0x9E3779B1)
 _SLAB_BYTES = 1 << 16
 _PHRASES_AT_ONCE = 1 << 18
@@ -92,12 +95,13 @@ def trigger_bytes(depth: int) -> int:
 
 
 def parse_texts(batches: Batches, depth: int) -> Batches:
-    """``doc_id, text`` to ``PARSE``: the digests of each trigger and of its excerpt.
+    """``doc_id, text`` to ``PARSE``: the place and the digest of each trigger.
 
     What a chunk of the partition shows by itself is settled here. ``is_shared`` and ``is_repeated``
-    say that the trigger or the excerpt recurs in it, and ``is_copy`` marks an excerpt's later
-    occurrences, of which neighbours are merged. ``place`` numbers a trigger's rows in the chunk, so
-    that a frequent one sends a single row per chunk to be compared with the other chunks.
+    say that the trigger or, byte for byte, the excerpt recurs in it, and ``is_copy`` marks an
+    excerpt's later occurrences, of which neighbours are merged. ``place`` numbers a trigger's rows
+    in the chunk, so that a frequent one sends a single row per chunk to be compared with the other
+    chunks.
     """
     slabs = (
         (doc_id, base, text[base : base + _SLAB_BYTES + depth - 1])
@@ -105,8 +109,11 @@ def parse_texts(batches: Batches, depth: int) -> Batches:
         for base in range(0, len(text) - depth + 1, _SLAB_BYTES)
     )
     parsed = (_parse(some, depth) for some in in_chunks(slabs, lambda it: len(it[2]), _SLAB_BYTES))
-    for chunk in in_chunks(parsed, lambda columns: columns.shape[1], _PHRASES_AT_ONCE):
-        yield _settle_chunk(*np.hstack(chunk))
+    for chunk in in_chunks(parsed, lambda it: it[1].shape[1], _PHRASES_AT_ONCE):
+        texts, columns = zip(*chunk)
+        for own, base in zip(columns, offsets_of(list(map(len, texts)))):
+            own[0] += base
+        yield _settle_chunk(b"".join(texts), depth, *np.hstack(columns))
 
 
 def cut_excerpts(batches: Batches, depth: int) -> Batches:
@@ -124,13 +131,19 @@ def cut_excerpts(batches: Batches, depth: int) -> Batches:
 def find_equal_suffixes(batches: Batches, depth: int) -> Batches:
     """``EXCERPTS``, sorted by trigger and block, to ``VERDICTS``.
 
-    Suffixes that equal a neighbour in the suffix array come out as repeated, without a digest. A
-    block that has only some excerpts of its trigger also gives the digest of each distinct suffix,
-    to be held against those of the other blocks.
+    Equal excerpts, and suffixes that equal a neighbour in the suffix array, come out as repeated,
+    without a digest. A block that has only some excerpts of its trigger also gives the digest of
+    each distinct suffix, to be held against those of the other blocks.
     """
-    blocks = (list(rows) for _, rows in groupby(rows_of(batches), itemgetter(0, 1)))
+    fetched = starmap(_Excerpt, rows_of(batches))
+    blocks = (list(rows) for _, rows in groupby(fetched, attrgetter("trigger", "block")))
     for chunk in in_chunks(blocks, lambda rows: len(rows) * depth, _EXCERPT_BYTES_AT_ONCE):
-        *columns, excerpts = zip(*chain.from_iterable(chunk))
+        copies, unsettled = (list(chain(*rows)) for rows in zip(*map(_set_copies_apart, chunk)))
+        whole = ((it.doc_id, it.start, len(it.excerpt) - depth + 1, it.trigger) for it in copies)
+        yield from to_batches(((*it, None, True) for it in whole), VERDICTS)
+        if not unsettled:
+            continue
+        *columns, excerpts = zip(*unsettled)
         triggers, _, is_split, starts, was_repeated, doc_ids = map(np.array, columns)
         excerpt, skip, differs = sort_suffixes(excerpts, depth)
         is_repeated = shares_run(differs) | was_repeated[excerpt]
@@ -204,20 +217,35 @@ def cut_out(texts: pa.Array, marks: pa.Array, depth: int, whole_characters: bool
     return to_structs(map(cut, values_of(texts), marks), CUT)
 
 
+def _set_copies_apart(block: list[_Excerpt]) -> tuple[list[_Excerpt], list[_Excerpt]]:
+    """The excerpts that turn out to have a copy, and the distinct ones if they need sorting."""
+    counts = Counter(row.excerpt for row in block)
+    copies = [row for row in block if counts[row.excerpt] > 1 and not row.is_repeated]
+    distinct = {row.excerpt: row for row in block}
+    distinct |= {row.excerpt: row._replace(is_repeated=True) for row in copies}
+    is_settled = not block[0].is_split and all(row.is_repeated for row in distinct.values())
+    return copies, [] if is_settled else list(distinct.values())
+
+
 def _gram_bytes(depth: int) -> int:
     return min(8, max(1, depth // 4))
 
 
-def _parse(slabs: list[tuple[int, int, bytes]], depth: int) -> np.ndarray:
-    """Document, start, width, trigger digest and excerpt digest of each trigger, as five rows."""
+def _parse(slabs: list[tuple[int, int, bytes]], depth: int) -> tuple[bytes, np.ndarray]:
+    """The slabs end to end, and a column for each trigger.
+
+    It has the excerpt's position in them, its document, start and width, and the digests of the
+    trigger and of the excerpt.
+    """
     doc_ids, bases, texts = zip(*slabs)
     data, offsets = b"".join(texts), offsets_of(list(map(len, texts)))
     owners, triggers = find_triggers(data, offsets, depth)
     first = np.where(run_starts(owners), offsets[owners], np.roll(triggers, 1) + 1)
     last = np.minimum(triggers, offsets[owners + 1] - depth)
     owners, triggers, first, last = np.array([owners, triggers, first, last])[:, first <= last]
-    return np.array(
+    return data, np.array(
         [
+            first,
             np.array(doc_ids)[owners],
             np.array(bases)[owners] + first - offsets[owners],
             last - first + 1,
@@ -228,6 +256,9 @@ def _parse(slabs: list[tuple[int, int, bytes]], depth: int) -> np.ndarray:
 
 
 def _settle_chunk(
+    data: bytes,
+    depth: int,
+    positions: np.ndarray,
     doc_ids: np.ndarray,
     starts: np.ndarray,
     widths: np.ndarray,
@@ -237,6 +268,13 @@ def _settle_chunk(
     order = np.lexsort((digests, triggers))
     new_trigger = run_starts(triggers[order])
     new_excerpt = new_trigger | run_starts(digests[order])
+    alike = np.flatnonzero(~new_excerpt)
+    for some in np.array_split(alike, len(alike) * depth // _EXCERPT_BYTES_AT_ONCE + 1):
+        one, other = (
+            _slices(data, positions[rows], positions[rows] + widths[rows] + depth - 1)
+            for rows in (order[some], order[some - 1])
+        )
+        new_excerpt[some] = list(map(ne, one, other))
     facts = [place_in_run(new_trigger), shares_run(new_trigger), shares_run(new_excerpt)]
     in_text_order = np.argsort(order)
     *facts, is_copy = (column[in_text_order] for column in (*facts, ~new_excerpt))
@@ -244,7 +282,7 @@ def _settle_chunk(
     adjoins = ~run_starts(doc_ids, starts - offsets_of(widths)[:-1])
     rows = np.flatnonzero(~(adjoins & is_copy & np.roll(is_copy, 1)))
     suffixes = [doc_ids[rows], starts[rows], np.add.reduceat(widths, rows)]
-    findings = [column[rows] for column in (triggers, digests, *facts, is_copy)]
+    findings = [column[rows] for column in (triggers, *facts, is_copy)]
     return pa.record_batch(suffixes + findings, PARSE)
 
 

@@ -5,13 +5,13 @@ suffix array. Such suffixes have the same first trigger (see ``kernels.prefix_fr
 falls into one independent bucket per trigger, and the parse shows which buckets need sorting:
 
 1. A trigger that occurs once has a bucket without equal suffixes.
-2. Equal excerpts repeat in full, and count as one from here on. This is where repetitive text
-   shrinks, however many copies it has.
+2. Equal excerpts within a task's chunk of text repeat in full, and count as one from here on. This
+   is where repetitive text shrinks, however many copies it has.
 3. The remaining buckets fetch their excerpts, and combine the suffix arrays of their dictionary and
    parse. A large bucket is sorted in blocks, whose distinct suffixes are then compared.
 
-The first two steps move only digests: about 35 bytes for every 50 of text. Excerpts, and suffixes
-in different blocks, count as equal if both their 64-bit digest and that of their trigger agree.
+Digests only bring together what may be equal. No text is removed before its bytes have been
+compared with those of another occurrence.
 """
 
 import pyarrow as pa
@@ -78,49 +78,49 @@ def _repeated_suffixes(corpus: DataFrame, depth: int, block_excerpts: int) -> Da
     if depth < 2:
         raise ValueError("a passage has at least two bytes")
     parse = spill(_shared_phrases(corpus, depth)).frame
-    wanted = _unsettled_excerpts(parse.where("is_first"), block_excerpts)
+    wanted = _unsettled_excerpts(parse.where("NOT is_copy"), block_excerpts)
     fetched = corpus.join(wanted, "doc_id")
     excerpts = map_batches(fetched, cut_excerpts, EXCERPTS, depth)
     buckets = spread(excerpts, "trigger", "block").sortWithinPartitions("trigger", "block")
     verdicts = map_batches(buckets, find_equal_suffixes, VERDICTS, depth)
-    same_suffix = "PARTITION BY coalesce(digest, xxhash64(doc_id, start)), trigger"
-    across_blocks = verdicts.selectExpr("*", f"count(digest) OVER ({same_suffix}) AS blocks")
-
-    suffixes = "doc_id", "start", "width"
     return (
-        across_blocks.where("is_repeated OR blocks > 1")
-        .select(*suffixes)
-        .union(parse.where("is_repeated").select(*suffixes))
+        _across_blocks(verdicts, corpus, depth)
+        .union(parse.where("is_repeated").select("doc_id", "start", "width"))
         .groupBy("doc_id")
         .agg(*named(marks="collect_set(struct(start, width))"))
     )
 
 
-def _shared_phrases(corpus: DataFrame, depth: int) -> DataFrame:
-    """The parse rows whose trigger recurs, with one row per distinct excerpt marked ``is_first``.
+def _across_blocks(verdicts: DataFrame, corpus: DataFrame, depth: int) -> DataFrame:
+    """``doc_id, start, width`` of the suffixes that repeat in their own block or in another.
 
-    Neither window gets more than one row of a key from each chunk of the input.
+    Those whose digest recurs fetch their bytes, and are counted again by them. The others pass by
+    on keys of their own, so that the sorting runs only once.
     """
-    parse = map_batches(corpus, parse_texts, PARSE, depth)
-    same_excerpt = "PARTITION BY digest, trigger, place ORDER BY doc_id, start"
-    return (
-        parse.selectExpr("*", "count(1) OVER (PARTITION BY trigger, place) AS chunks")
-        .where("is_shared OR chunks > 1")
-        .withColumn("place", F.expr("IF(is_copy, place, 0)"))
-        .selectExpr(
-            "*",
-            f"lag(start) OVER ({same_excerpt}) IS NOT NULL AS has_earlier",
-            f"lead(start) OVER ({same_excerpt}) IS NOT NULL AS has_later",
-        )
-        .selectExpr(
-            "doc_id",
-            "start",
-            "width",
-            "trigger",
-            "is_repeated OR has_earlier OR has_later AS is_repeated",
-            "NOT (is_copy OR has_earlier) AS is_first",
-        )
+    own_key = "xxhash64(doc_id, start)"
+    same_digest = f"OVER (PARTITION BY coalesce(digest, {own_key}), trigger)"
+    in_doubt = f"count(digest) {same_digest} > 1 AND NOT bool_and(is_repeated) {same_digest}"
+    claims = (
+        verdicts.selectExpr("*", f"{in_doubt} AS in_doubt")
+        .where("in_doubt OR digest IS NULL")
+        .groupBy("doc_id")
+        .agg(*named(claims="collect_set(struct(start, width, in_doubt))"))
     )
+    suffix = f"IF(it.in_doubt, substring(text, it.start + 1, {depth}), NULL) AS suffix"
+    fetch = f"struct(it.start AS start, it.width AS width, {suffix})"
+    fetched = corpus.join(claims, "doc_id").selectExpr(
+        "doc_id", f"inline(transform(claims, it -> {fetch}))"
+    )
+    same_bytes = f"OVER (PARTITION BY IF(suffix IS NULL, {own_key}, xxhash64(suffix)), suffix)"
+    counted = fetched.selectExpr("*", f"count(suffix) {same_bytes} AS occurrences")
+    return counted.where("occurrences != 1").drop("suffix", "occurrences")
+
+
+def _shared_phrases(corpus: DataFrame, depth: int) -> DataFrame:
+    """The parse rows whose trigger recurs. A key has at most one row from each chunk of input."""
+    parse = map_batches(corpus, parse_texts, PARSE, depth)
+    counted = parse.selectExpr("*", "count(1) OVER (PARTITION BY trigger, place) AS chunks")
+    return counted.where("is_shared OR chunks > 1").drop("place", "is_shared", "chunks")
 
 
 def _unsettled_excerpts(distinct: DataFrame, block_excerpts: int) -> DataFrame:
