@@ -3,6 +3,7 @@
 import base64
 import gzip
 import random
+from collections import Counter
 from datetime import UTC, datetime
 from hashlib import sha1, sha256
 from itertools import accumulate
@@ -10,9 +11,10 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyarrow.fs import FileSystem
 
 from tests.llm.corpora import prose, tuples, with_clashing_columns
-from trailweave.llm import queries
+from trailweave.llm import queries, warc
 from trailweave.llm.kernels.warc_records import compose_record, salvage
 from trailweave.llm.warc import index_pages, quarantined_gaps, read_archives, write_archives
 
@@ -78,6 +80,36 @@ def test_a_record_inside_a_payload_is_not_a_record():
     assert outline(compose_record(9, None, RECORDS[0] + MEMBERS[1], None, DATE)) == [9]
 
 
+def test_a_record_quoted_in_a_damaged_one_is_flagged():
+    damaged = compose_record(9, None, RECORDS[1], None, DATE)[3:]
+    entries = salvage(RECORDS[0] + damaged + RECORDS[2] + RECORDS[3])
+    flags = {entry.page_id: entry.follows_gap for entry in entries if not entry.problem}
+    assert flags == {0: False, 1: True, 2: True, 3: False}
+
+
+@pytest.mark.parametrize("range_bytes", [700, 9_000])
+def test_tasks_that_share_a_damaged_archive_read_what_one_would(spark, tmp_path, range_bytes):
+    draw = random.Random(range_bytes)
+    quoting = compose_record(9, None, b"".join(RECORDS[:2] + MEMBERS[:2]), None, DATE)
+    units = [*RECORDS, *MEMBERS, quoting, quoting, gzip.compress(b"x" + b"".join(RECORDS))]
+    units += [draw.randbytes(1_500), quoting[9:], RECORDS[0][:-30], MEMBERS[0][:-30]]
+    archive = b"".join(draw.choices(units, k=150))
+    (tmp_path / "100% damaged #1.warc.gz").write_bytes(archive)
+
+    entries = read_archives(spark, str(tmp_path), range_bytes)
+
+    read = entries.drop("path").selectExpr("*", "spark_partition_id()").collect()
+    assert Counter(row[:-1] for row in read) == Counter(salvage(archive))
+    assert len({row[-1] for row in read}) > 3
+
+
+def test_a_file_system_that_only_hadoop_knows_is_used_whole(spark, output, monkeypatch):
+    monkeypatch.setattr(warc.warc_files, "locate", lambda _: FileSystem.from_uri("made-up://a/b"))
+    write_archives(pages(spark, [(1, "u", "x")]), output)
+    [entry] = read_archives(spark, output, range_bytes=9).collect()
+    assert entry.path.endswith(".warc.gz") and entry.payload == b"x"
+
+
 def test_an_older_record_with_folded_fields_and_a_base_32_digest():
     digest = base64.b32encode(sha1(b"hello").digest())
     record = (

@@ -3,9 +3,10 @@
 import base64
 import gzip
 import hashlib
+import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
@@ -32,6 +33,7 @@ ENTRIES = pa.schema(
         "url": pa.string(),
         "date": pa.string(),
         "payload": pa.binary(),
+        "follows_gap": pa.bool_(),
     }
 )
 
@@ -46,6 +48,8 @@ _NOT_IN_URL = re.compile(r"[\x00-\x20\x7f<>]")
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
+# No header is longer than this.
+_HEADER_BYTES = 1 << 22
 
 
 class Damage(ValueError):
@@ -65,6 +69,21 @@ class Entry(NamedTuple):
     url: str | None = None
     date: str | None = None
     payload: bytes | None = None
+    follows_gap: bool = False
+
+
+class Archive(bytearray):
+    """The bytes of an archive, of which more are read only when the parser reaches for them."""
+
+    def __init__(self, held: bytes = b"", size: int = 0, read: Callable | None = None):
+        super().__init__(held)
+        self.size, self._read = max(size, len(held)), read
+
+    def reach(self, end: int) -> bool:
+        """Hold the bytes up to a position, or all that there are, and say if there are so many."""
+        if (missing := min(end, self.size) - len(self)) > 0:
+            self.extend(self._read(max(missing, _HEADER_BYTES)))
+        return end <= len(self)
 
 
 def compose_members(batches: Batches, date: str) -> Batches:
@@ -96,40 +115,46 @@ def compose_record(
     return _header("WARC/1.1", fields) + block + _BLANK_LINE
 
 
-def read_files(batches: Batches) -> Batches:
-    """``path, content`` to ``ENTRIES``."""
-    rows = ((path, *entry) for path, content in rows_of(batches) for entry in salvage(content))
-    return to_batches(rows, ENTRIES)
-
-
-def salvage(archive: bytes) -> Iterator[Entry]:
+def salvage(archive: bytes | Archive, follows_gap: bool = False) -> Iterator[Entry]:
     """All records that pass their checks, and the gaps between them, in order.
 
     After a failed check, reading resumes at the next gzip member or version line at which a valid
-    record starts. A member may hold several records, which then share its range.
+    record starts. That one is flagged, since it may only be quoted in the damaged record's payload.
+    A member may hold several records, which then share its range.
     """
-    return _merge_gaps(_attempts(archive, may_inflate=True))
+    data = archive if isinstance(archive, Archive) else Archive(archive)
+    for entry in _merge_gaps(_attempts(data, may_inflate=True)):
+        yield entry._replace(follows_gap=True) if follows_gap else entry
+        follows_gap = entry.problem is not None
 
 
-def _attempts(data: bytes, may_inflate: bool) -> Iterator[Entry]:
+def _attempts(data: Archive, may_inflate: bool) -> Iterator[Entry]:
     at = 0
-    while at < len(data):
+    while data.reach(at + 1):
+        data.reach(at + _HEADER_BYTES)
         try:
             if may_inflate and data.startswith(_GZIP_MAGIC, at):
                 content, end = _inflate(data, at)
-                inner = _merge_gaps(_attempts(content, may_inflate=False))
+                inner = _merge_gaps(_attempts(Archive(content), may_inflate=False))
                 yield from (_in_member(entry, at, end) for entry in inner)
             else:
                 record = _parse_record(data, at)
                 end = at + record.length
                 yield record
         except Damage as damage:
-            restart = _RESTART.search(data, at + 1)
-            end = restart.start() if restart else len(data)
+            end = _next_restart(data, at + 1)
             yield Entry(at, end - at, str(damage))
         at = end
 
 
+def _next_restart(data: Archive, at: int) -> int:
+    while not (restart := _RESTART.search(data, at)):
+        at = max(at, len(data) - len(_VERSION_LINE))
+        if not data.reach(len(data) + 1):
+            return len(data)
+    return restart.start()
+
+
 def _merge_gaps(entries: Iterable[Entry]) -> Iterator[Entry]:
     gap = None
     for entry in entries:
@@ -150,10 +175,11 @@ def _in_member(entry: Entry, start: int, end: int) -> Entry:
     return entry._replace(offset=start, length=end - start, problem=problem)
 
 
-def _inflate(data: bytes, at: int) -> tuple[bytes, int]:
+def _inflate(data: Archive, at: int) -> tuple[bytes, int]:
     """The content of the gzip member at a position, and the member's end."""
     inflater, parts = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), []
     while not inflater.eof:
+        data.reach(at + _READ_BYTES)
         if not (piece := data[at : at + _READ_BYTES]):
             raise Damage("truncated gzip member")
         try:
@@ -164,8 +190,8 @@ def _inflate(data: bytes, at: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, at: int) -> Entry:
-    if not (header := _HEADER.match(data, at)):
+def _parse_record(data: Archive, at: int) -> Entry:
+    if not (header := _HEADER.match(data, at, at + _HEADER_BYTES)):
         raise Damage("no valid header")
     # A header that breaks off in mid-line would otherwise absorb that of the next record.
     if _RESTART.search(data, at + 1, header.end()) and header[0].lower().count(b"\nwarc-type:") > 1:
@@ -177,10 +203,11 @@ def _parse_record(data: bytes, at: int) -> Entry:
     if missing := [name for name in _REQUIRED_FIELDS if name not in fields]:
         raise Damage(f"no {missing[0]}")
     size = _integer(fields["content-length"])
-    if size is None or size < 0 or not data.startswith(_BLANK_LINE, header.end() + size):
+    end = math.inf if size is None or size < 0 else header.end() + size + len(_BLANK_LINE)
+    if not (end <= data.size and data.reach(end) and data.endswith(_BLANK_LINE, 0, end)):
         raise Damage("wrong content length")
 
-    block = payload = data[header.end() : header.end() + size]
+    block = payload = bytes(data[header.end() : header.end() + size])
     if fields.get("content-type", "").startswith("application/http"):
         payload = block.partition(_BLANK_LINE)[2]
     is_revisit = fields["warc-type"] == "revisit"
@@ -191,7 +218,7 @@ def _parse_record(data: bytes, at: int) -> Entry:
         raise Damage("wrong payload digest")
     return Entry(
         offset=at,
-        length=len(header[0]) + size + len(_BLANK_LINE),
+        length=end - at,
         record_type=fields["warc-type"],
         record_id=fields["warc-record-id"],
         refers_to=fields.get("warc-refers-to"),

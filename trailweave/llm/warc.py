@@ -3,18 +3,16 @@
 import logging
 import math
 from datetime import UTC, datetime
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trailweave.functions.sql import named
-from trailweave.llm.corpus import map_batches
-from trailweave.llm.kernels.warc_records import (
-    ENTRIES,
-    LAST_BYTE,
-    MEMBERS,
-    compose_members,
-    read_files,
-)
+from trailweave.llm.corpus import map_batches, spread
+from trailweave.llm.kernels import warc_files
+from trailweave.llm.kernels.warc_files import RANGES
+from trailweave.llm.kernels.warc_records import ENTRIES, LAST_BYTE, MEMBERS, compose_members
 from trailweave.llm.skew import salted_lookup
 from trailweave.sources import files
 from trailweave.sources.scratch import spill
@@ -23,6 +21,7 @@ _log = logging.getLogger(__name__)
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 32 * 1024 * 1024
+RANGE_BYTES = 64 * 1024 * 1024
 
 
 def write_archives(
@@ -62,21 +61,32 @@ def write_archives(
     # tasks. Its line separator supplies the byte that ends every member.
     per_file = math.ceil(archive_bytes / digests.measures["mean_size"])
     members.write.option("maxRecordsPerFile", per_file).text(folder, "none", lineSep=LAST_BYTE)
+    if _tasks_can_open(written := spark.read.load(folder, "binaryFile")):
+        written.select("path").mapInArrow(warc_files.name_archives, "path string").count()
+        return
     for name in files.list_names(spark, folder):
-        files.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        files.rename(spark, f"{folder}/{name}", f"{folder}/{warc_files.archive_name(name)}")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every sound record of the plain or gzipped WARC files at a path, and every damaged range.
 
     All rows have a ``path``, ``offset`` and ``length``. Records add ``record_type, record_id,
     refers_to, page_id, url, date, payload``; a revisit's payload is null. Gaps add the ``problem``
     instead: a failed check of gzip stream, header, length or digest, after which the reader
-    searched for the next valid member or version line. A file is read by one task and must fit its
-    memory.
+    searched for the next valid member or version line. What it found there ``follows_gap``.
+
+    A large file is shared among tasks in ranges of ``range_bytes``, which never changes the result.
+    On a file system that only Hadoop can open, each file is read by one task and must fit in it.
     """
-    archives = spark.read.load(path, "binaryFile").select("path", "content")
-    return map_batches(archives, read_files, ENTRIES)
+    archives = spark.read.load(path, "binaryFile")
+    if not _tasks_can_open(archives):
+        return map_batches(archives.select("path", "content"), warc_files.read_files, ENTRIES)
+    sized = archives.selectExpr("path", "length AS size")
+    ranges = sized.selectExpr("*", "0L AS start", "size AS end", "false AS follows_gap")
+    if not (large := sized.where(f"size > {range_bytes}")).isEmpty():
+        ranges = ranges.where(f"size <= {range_bytes}").union(_cut_at_borders(large, range_bytes))
+    return map_batches(ranges, warc_files.read_ranges, ENTRIES)
 
 
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
@@ -120,6 +130,46 @@ def index_pages(entries: DataFrame) -> DataFrame:
     )
 
 
+def _tasks_can_open(listed: DataFrame) -> bool:
+    """Whether Arrow reaches the files too. Spark's readers cannot split or rename gzip files."""
+    if not (example := listed.select("path").first()):
+        return False
+    try:
+        system, path = warc_files.locate(example.path)
+        return system.get_file_info(path).is_file
+    except (pa.ArrowException, OSError) as error:
+        _log.warning("archives are handled whole, through Hadoop: %s", error)
+        return False
+
+
+def _cut_at_borders(archives: DataFrame, range_bytes: int) -> DataFrame:
+    """Ranges of which each starts where the one before ends. Wrong guesses take another pass."""
+    ranges = archives.selectExpr("*", f"explode(sequence(0, size - 1, {range_bytes})) AS start")
+    ranges = ranges.selectExpr(
+        "*", f"start + {range_bytes} AS stop", "bigint(NULL) AS end", "false AS ends_in_gap"
+    )
+    in_order = "PARTITION BY path ORDER BY stop"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    for number in count():
+        shared_out = spread(ranges, "path", "stop")
+        found = map_batches(shared_out, warc_files.find_borders, RANGES, number == 0)
+        checked = spill(
+            found.selectExpr(
+                "*",
+                f"lag(end, 1, 0) OVER ({in_order}) AS border",
+                f"last(IF(start < end, ends_in_gap, NULL), true) OVER ({earlier}) AS follows_gap",
+            ),
+            wrong="count_if(start != border)",
+        )
+        if not checked.measures["wrong"]:
+            break
+        ranges = checked.frame.selectExpr(
+            "path", "size", "border", "stop", "IF(start = border, end, NULL)", "ends_in_gap"
+        )
+    filled = spread(checked.frame.where("start < end"), "path", "stop")
+    return filled.selectExpr("path", "size", "start", "end", "coalesce(follows_gap, false)")
+
+
 def _find_revisits(digests: DataFrame) -> DataFrame:
     """``page_id, digest, original``, with at most one row per id."""
     originals = (
