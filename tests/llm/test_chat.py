@@ -121,7 +121,7 @@ def test_hidden_roles_of_held_out_conversations_are_recovered(spark, data_dir, o
 
     expected = tuples(held_out.select("conv_id", "turn", "role", "text"))
     assert [turn.text for turn in found] == [text for *_, text in expected]
-    assert np.mean([turn.role == row[2] for turn, row in zip(found, expected)]) >= 0.95
+    assert np.mean([turn.role == row[2] for turn, row in zip(found, expected)]) >= accuracy
 
 
 def test_odd_and_very_long_conversations_give_one_whole_row_each(cramped, model):

@@ -1,6 +1,7 @@
+import heapq
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -72,3 +73,17 @@ def test_the_query_fills_forty_shards_evenly(spark, sample, sample_rows):
         ("bytes", shard, None) for shard in range(40)
     }
     assert loads[-1] - loads[0] < 0.001 * loads[0]
+
+
+def test_the_query_has_the_loads_of_plain_differencing(spark, sample, sample_rows):
+    copies = Counter(text for _, text in sample_rows)
+    sizes, alone = sorted((len(text.encode()) + 16) * count for text, count in copies.items()), []
+    while sizes[-1] * (40 - len(alone)) >= sum(sizes):
+        alone.append(sizes.pop())
+    heap = sorted((-size, age, [0] * (39 - len(alone)) + [size]) for age, size in enumerate(sizes))
+    for age in range(len(sizes), 2 * len(sizes) - 1):
+        one, other = heapq.heappop(heap)[2], heapq.heappop(heap)[2]
+        loads = sorted(map(sum, zip(one, reversed(other))))
+        heapq.heappush(heap, (loads[0] - loads[-1], age, loads))
+    manifest = queries.shard_manifest(spark, sample).collect()
+    assert checked_loads(manifest, sample_rows) == sorted(heap[0][2] + alone)
