@@ -12,7 +12,7 @@ import pytest
 from tests.graph_models import distances_to, least_of_strong_component
 from trailweave.operators import paths
 from trailweave.operators.components import condense, connected_components
-from trailweave.operators.paths import reachable_pairs, shortest_distances
+from trailweave.operators.paths import inherited_labels, reachable_pairs, shortest_distances
 from trailweave.settings import BLOCK_ROWS
 
 POINT = "struct<x:double,y:double>"
@@ -125,3 +125,11 @@ def test_reachable_pairs_have_their_least_depth(spark):
                 depth = 1 + remaining[step]
                 expected[source, target] = min(depth, expected.get((source, target), depth))
     assert sorted(pairs.collect()) == sorted((*pair, depth) for pair, depth in expected.items())
+
+
+def test_labels_rise_through_a_cycle_and_a_chain_too_deep_for_all_its_pairs(spark):
+    chain = spark.range(20_000).selectExpr("id AS source", "id + 1 AS target")
+    links = chain.union(spark.sql("SELECT 19999L, 19990L"))
+    labelled = spark.sql("VALUES (20000L, 1L), (19995L, 2L), (3L, 3L) AS labelled(id, label)")
+    found = inherited_labels(links, labelled).groupBy("label").count()
+    assert sorted(found.collect()) == [(1, 20_001), (2, 20_000), (3, 4)]

@@ -18,10 +18,12 @@ from trailweave.operators.joins import keep_keys, lookup
 from trailweave.operators.paths import blocks_by_source, shortest_distances
 from trailweave.session import concurrently
 from trailweave.settings import BLOCK_ROWS
-from trailweave.sources.scratch import snapshot, spill
+from trailweave.sources.scratch import Snapshot, snapshot, spill
 
 # A pass that leaves more than this share of the open edges has stalled.
 _STALLED_SHARE = 0.9
+# An edge is open while it may still lie on a cycle.
+_OPEN_EDGES = {"open_edges": "count_if(is_open)"}
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,19 +64,23 @@ def condense(edges: DataFrame) -> DataFrame:
     """
     with_loops = "stack(3, source, target, source, source, target, target) AS (source, target)"
     counted = ("*", "bigint(source = target) AS points", "source != target AS is_open")
-    graph, size = _spill_graph(edges.selectExpr(with_loops).distinct().selectExpr(*counted))
+    graph = spill(edges.selectExpr(with_loops).distinct().selectExpr(*counted), **_OPEN_EDGES)
     block_rows = BLOCK_ROWS.of(edges.sparkSession)
+
+    def contracted(labels: DataFrame) -> Snapshot:
+        return graph.succeeded_by(_contract(graph.frame, labels), **_OPEN_EDGES)
+
     for number in count():
-        size_before = size
-        blocks = count_blocks(edges.sparkSession, size, use_all_cores=number == 0)
-        contracted = _contract(graph, _cycles_within_blocks(graph, blocks))
+        size_before = graph.measures["open_edges"]
+        blocks = count_blocks(edges.sparkSession, size_before, use_all_cores=number == 0)
+        cycles = _cycles_within_blocks(graph.frame, blocks)
         if blocks == 1:
-            return contracted.drop("is_open")
-        graph, size = _spill_graph(contracted)
-        if size > block_rows:
-            graph, size = _spill_graph(_contract(graph, _dead_ends(graph)))
-        if size > max(block_rows, _STALLED_SHARE * size_before):
-            graph, size = _spill_graph(_contract(graph, _split_at_pivots(graph, number)))
+            return _contract(graph.frame, cycles).drop("is_open")
+        graph = contracted(cycles)
+        if graph.measures["open_edges"] > block_rows:
+            graph = contracted(_dead_ends(graph.frame))
+        if graph.measures["open_edges"] > max(block_rows, _STALLED_SHARE * size_before):
+            graph = contracted(_split_at_pivots(graph.frame, number))
 
 
 def _edges_between_labels(gathered: DataFrame, seed: int) -> DataFrame:
@@ -93,12 +99,6 @@ def _edges_between_labels(gathered: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _spill_graph(graph: DataFrame) -> tuple[DataFrame, int]:
-    """The stored graph and its number of open edges: those that may still lie on a cycle."""
-    stored = spill(graph, open_edges="count_if(is_open)")
-    return stored.frame, stored.measures["open_edges"]
-
-
 def _contract(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """Apply ``node, label, zone``: merge nodes of one label, and close edges between zones."""
     for end in ("source", "target"):

@@ -6,11 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailweave.functions.sql import INFINITY, literal, named, one_of
+from trailweave.functions.sql import INFINITY, literal, named, one_of, struct
 from trailweave.functions.tiling import z_order
 from trailweave.kernels.graphs import bypass_inner_nodes, relax, spread_labels
 from trailweave.operators.blocks import count_blocks, in_blocks
-from trailweave.operators.joins import drop_keys, lookup, spread_join
+from trailweave.operators.joins import drop_keys, keep_keys, lookup, spread_join
 from trailweave.sources.scratch import Snapshot, spill
 
 _ENDS = ("source", "target")
@@ -33,17 +33,38 @@ def shortest_distances(edges: DataFrame, goals: DataFrame) -> DataFrame:
     return _least([goals, *_improvements(_with_goals(edges, goals, INFINITY))])
 
 
-def distances_within(edges: DataFrame, goals: DataFrame, limit: float) -> DataFrame:
+def distances_within(
+    edges: DataFrame, goals: DataFrame, limit: float, use_all_cores: bool = True
+) -> DataFrame:
     """``node, label, distance`` for each point and each ``label`` of goals within the limit.
 
     ``goals`` has one row per ``node``. No edge may leave a goal, and goals are not listed.
     """
     goals = spill(goals.selectExpr("node", "label", "0D AS distance")).frame
     start = _with_goals(edges, goals.drop("label"), literal(math.nextafter(limit, math.inf)))
-    blocks = _FixedBlocks(start, count_blocks(edges.sparkSession, start.rows, use_all_cores=True))
+    blocks = _FixedBlocks(start, count_blocks(edges.sparkSession, start.rows, use_all_cores))
     return blocks.fill_in(blocks.exchange(goals))
 
 
+def inherited_labels(links: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``id, label`` for each label of an id that links lead to, without listing pairs of ids.
+
+    A label becomes a goal that its ids lead to, so one search spreads it through cycles and chains
+    of any depth. Ids lie nowhere on the map, so the graph gets as few blocks as possible.
+    """
+
+    def node(value: str, is_label: int = 0) -> str:
+        return struct(x="0D", y="0D", is_label=str(is_label), id=value)
+
+    reached = keep_keys(labelled, links.selectExpr("target AS id"))
+    edges = links.selectExpr(*(f"{node(end)} AS {end}" for end in _ENDS)).union(
+        reached.selectExpr(node("id"), node("label", 1))
+    )
+    goals = reached.selectExpr(f"{node('label', 1)} AS node", "label").distinct()
+    found = distances_within(edges.distinct().selectExpr("*", "0D AS cost"), goals, 0, False)
+    return found.select("node.id", "label")
+
+
 def reachable_pairs(links: DataFrame) -> DataFrame:
     """``source, target, depth`` for every pair joined by links; depth is the fewest needed.
 
@@ -61,7 +82,7 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
         )
         depth *= 2
         new = drop_keys(extended, known.frame.select("source", "target"))
-        known = spill(known.frame.union(new), deepest=f"count_if(depth = {depth})")
+        known = known.succeeded_by(known.frame.union(new), deepest=f"count_if(depth = {depth})")
     return known.frame
 
 
@@ -95,14 +116,14 @@ class _FixedBlocks:
 
     def exchange(self, goals: DataFrame) -> DataFrame:
         """The distances of the kept nodes. A pass reruns only the blocks that have news."""
-        known = spill(goals.selectExpr(*_FIND, "-1 AS finder")).frame
-        while active := self._blocks_with_news(known):
-            found = self._search(known, one_of("block", active), only_kept=True)
+        known = spill(goals.selectExpr(*_FIND, "-1 AS finder"))
+        while active := self._blocks_with_news(known.frame):
+            found = self._search(known.frame, one_of("block", active), only_kept=True)
             # Null sorts first, so a distance that is only found again stays without a finder.
-            offers = known.selectExpr(*_FIND, "NULL AS finder").union(found)
+            offers = known.frame.selectExpr(*_FIND, "NULL AS finder").union(found)
             best = offers.groupBy("node", "label").agg(*named(best="min(struct(distance, finder))"))
-            known = spill(best.select("node", "label", "best.*")).frame
-        return known.drop("finder")
+            known = known.succeeded_by(best.select("node", "label", "best.*"))
+        return known.frame.drop("finder")
 
     def fill_in(self, known: DataFrame) -> DataFrame:
         """The distances of all nodes, from those of the kept ones."""

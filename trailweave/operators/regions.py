@@ -6,9 +6,7 @@ from trailweave.functions import tiling
 from trailweave.functions.sql import named, struct
 from trailweave.functions.tags import NODE, RELATION, WAY
 from trailweave.operators.importing import project_mercator
-from trailweave.operators.joins import spread_join
-from trailweave.operators.paths import reachable_pairs
-from trailweave.session import concurrently
+from trailweave.operators.paths import inherited_labels
 from trailweave.sources.scratch import snapshot
 
 REGION = ("tile_x", "tile_y")
@@ -57,15 +55,15 @@ def _relation_homes(relations: DataFrame, node_homes: DataFrame, way_homes: Data
     located = node_homes.selectExpr(f"{NODE} AS member_type", "id AS ref", *REGION).union(
         way_homes.selectExpr(str(WAY), "id", *REGION)
     )
-    direct = entries.join(located, ["member_type", "ref"]).selectExpr("id AS target", *REGION)
+    direct = entries.join(located, ["member_type", "ref"]).select("id", *REGION)
+    direct = snapshot(direct.distinct()).frame
     links = entries.where(f"member_type = {RELATION} AND ref IS NOT NULL")
-    direct, beneath = concurrently(
-        relations.sparkSession,
-        lambda: snapshot(direct.distinct()).frame,
-        lambda: reachable_pairs(links.selectExpr("id AS source", "ref AS target")),
+    inherited = inherited_labels(
+        links.selectExpr("id AS source", "ref AS target"),
+        direct.selectExpr("id", f"tile_x * {2**32} + tile_y AS label"),
     )
-    inherited = spread_join(beneath, direct, ["target"]).selectExpr("source AS id", *REGION)
-    return inherited.union(direct).distinct()
+    regions = inherited.selectExpr("id", f"int(label div {2**32})", f"int(label % {2**32})")
+    return direct.union(regions).distinct()
 
 
 def _inside(homes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -67,6 +67,7 @@ class Snapshot:
     frame: DataFrame
     measures: dict[str, Any]
     distinct_values: dict[str, list] = field(default_factory=dict)
+    own_folder: str | None = None
 
     @property
     def rows(self) -> int:
@@ -85,6 +86,13 @@ class Snapshot:
         text = sum(self.measures.get(f"bytes_of_{column}") or 0 for column in columns)
         return KeySet(self.frame.selectExpr(*columns), self.rows, text)
 
+    def succeeded_by(self, frame: DataFrame, **measures: str) -> "Snapshot":
+        """``spill`` the next pass of a loop, and delete these rows, which it replaces."""
+        following = spill(frame, **measures)
+        if self.own_folder:
+            files.remove_own_folder(frame.sparkSession, self.own_folder)
+        return following
+
 
 def snapshot(frame: DataFrame, *listed: str, **measures: str) -> Snapshot:
     """Checkpoint a frame, taking its row count and further aggregates in the same pass.
@@ -105,7 +113,7 @@ def spill(frame: DataFrame, **measures: str) -> Snapshot:
     without bound from pass to pass, while a table reports its true size.
     """
     folder = files.create_temporary_folder(frame.sparkSession, shared_folder(frame.sparkSession))
-    return write_measured(frame, f"{folder}/rows", **measures)
+    return replace(write_measured(frame, f"{folder}/rows", **measures), own_folder=folder)
 
 
 def write_measured(frame: DataFrame, path: str, **measures: str) -> Snapshot:
