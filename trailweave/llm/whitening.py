@@ -33,10 +33,11 @@ from trailweave.llm.kernels import matrix_blocks
 from trailweave.llm.vectors import finite_vectors
 from trailweave.sources.scratch import spill
 
-BLOCK_VALUES = 1 << 18
-TASK_BLOCKS = 16
+# Every entry is boxed on its way into the JVM, and larger blocks keep its collector busy.
+BLOCK_VALUES = 1 << 15
+TASK_BLOCKS = 64
 # A multiplication lists its blocks on the driver, so larger matrices are taken in panels.
-PANEL_BLOCKS = 1 << 16
+PANEL_BLOCKS = 1 << 18
 
 _VECTOR = ArrayType(DoubleType())
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
