@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpora import tuples, with_clashing_columns
 from trailweave.llm import queries
 from trailweave.llm.kernels.dimension_scan import Layout, surviving_pairs
-from trailweave.llm.neighbours import build_index, measure_recall, search
+from trailweave.llm.neighbours import build_index, find_neighbours, measure_recall, search
 
 
 def embeddings(spark, rows):
@@ -37,10 +37,30 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1.0, 0.0]), (5, [0.0, 2.0]), (3, [0.0, 1e300]), (4, [-1e-300, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     table = embeddings(spark, [*usable, usable[0], (None, [1.0, 1.0]), *enumerate(unusable, 10)])
-    found = search(build_index(table, k=5), table.where("vec_id = 1 OR vec_id >= 10"), k=5)
+    found = find_neighbours(table, table.where("vec_id = 1 OR vec_id >= 10"), k=5)
     assert tuples(found) == [(1, 1, 3, 0.0), (1, 2, 5, 0.0), (1, 3, 4, -1.0)]
 
 
+def test_each_length_of_vector_is_searched_by_itself(spark):
+    table = embeddings(spark, [(1, [1.0]), (2, [-2.0]), *((at, [0.0, 1.0]) for at in (3, 4, 5))])
+    found = find_neighbours(table, table.where("vec_id IN (1, 5)"), k=1)
+    assert tuples(found) == [(1, 1, 2, -1.0), (5, 1, 3, 1.0)]
+    with pytest.raises(ValueError, match="1 to 2 entries"):
+        build_index(table, k=1)
+
+
+def test_a_query_meets_a_smaller_share_of_a_larger_table(spark, caplog):
+    caplog.set_level("INFO", "trailweave.llm.neighbours")
+    draw, shares = np.random.default_rng(0), []
+    for size in (1_000, 10_000):
+        vectors = draw.normal(size=(size, 8)) @ draw.normal(size=(8, 32))
+        table = embeddings(spark, list(enumerate(vectors.tolist())))
+        index, asked = build_index(table, k=5), table.where("vec_id < 100")
+        assert measure_recall(index, asked, search(index, asked, k=5), k=5) >= 0.9
+        shares.append(sum(record.args["pairs"] for record in caplog.records[-2:]) / 100 / size)
+    assert shares[1] < 0.7 * shares[0] and shares[1] < 0.1
+
+
 def test_a_crowd_of_equal_vectors_is_split_and_still_ranked(spark):
     vectors = np.random.default_rng(0).normal(size=(450, 20))
     vectors[::3] = vectors[0]

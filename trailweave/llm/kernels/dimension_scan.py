@@ -6,20 +6,22 @@ that a candidate lies within r is rejected once the estimate exceeds r (1 + epsi
 which for a true neighbour has a probability that falls as exp(-c epsilon²).
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from trailweave.kernels.arrays import list_array, offsets_of
-from trailweave.llm.kernels.batches import Batches, place_in_run, run_starts
+from trailweave.kernels.arrays import expand, list_array
+from trailweave.llm.kernels.batches import Batches, place_in_run, rows_of, run_starts
 
 BLOCK_DIMENSIONS = 16
 
 _VECTOR = {"vec_id": pa.int64(), "vector": pa.list_(pa.float64())}
+_LISTS = pa.list_(pa.int64())
 ASSIGNED = pa.schema(_VECTOR | {"list_id": pa.int32()})
-ROUTED = pa.schema(_VECTOR | {"near": pa.list_(pa.int32()), "far": pa.list_(pa.int32())})
+ROUTED = pa.schema(_VECTOR | {"floor": pa.float64(), "shelf": pa.int64(), "lists": _LISTS})
 SEGMENTS = pa.schema(
     {
         "list_id": pa.int32(),
@@ -34,8 +36,6 @@ MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.f
 _LLOYD_PASSES = 10
 _ROWS_AT_ONCE = 512
 _STRIP_ROWS = 128
-# This share of a query's lists is scanned first, for a radius with which to test the others.
-_NEAR_SHARE = 1 / 16
 # Covers the rounding of single-precision distances, so that no tie is abandoned.
 _SLACK = 1e-5
 
@@ -60,12 +60,24 @@ class Layout(NamedTuple):
         rotation = np.linalg.qr(random.standard_normal((sample.shape[1],) * 2)).Q
         return cls(rotation, centroids.astype(np.float64))
 
+    @property
+    def near_lists(self) -> int:
+        """How many lists a query scans for its first radius."""
+        return math.isqrt(len(self.centroids))
+
     def column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
         rotated = (_unit(vectors) @ self.rotation).astype(np.float32)
         borders = range(BLOCK_DIMENSIONS, len(self.rotation), BLOCK_DIMENSIONS)
         return [np.ascontiguousarray(block) for block in np.hsplit(rotated, borders)]
 
 
+class Shelving(NamedTuple):
+    """The lists lie end to end, and are cut into shelves of equal rows, each for one task."""
+
+    list_sizes: np.ndarray
+    shelf_rows: int
+
+
 class Matches(NamedTuple):
     """Scored candidates. ``query`` is a row number."""
 
@@ -97,45 +109,85 @@ def assign_lists(batches: Batches, layout: Layout) -> Batches:
 
 
 def pack_segment(rows: pa.Table, layout: Layout) -> pa.Table:
-    """Some rows of one list to one row of ``SEGMENTS``."""
-    rows = rows.sort_by("vec_id")
-    vectors = matrix(rows)
-    blocks = [block.tobytes() for block in layout.column_blocks(vectors)]
-    contents = [rows["vec_id"].to_numpy().tobytes()], [blocks], [vectors.tobytes()]
-    return pa.table([rows["list_id"][:1], rows["segment"][:1], *contents], SEGMENTS)
+    """The rows of one segment to ``SEGMENTS``, with a row for each list that it has a part of."""
+    rows, parts = rows.sort_by([("list_id", "ascending"), ("vec_id", "ascending")]), []
+    for first, size in zip(*np.unique(rows["list_id"], return_index=True, return_counts=True)[1:]):
+        own = rows.slice(first, size)
+        vectors = matrix(own)
+        blocks = [block.tobytes() for block in layout.column_blocks(vectors)]
+        contents = [own["vec_id"].to_numpy().tobytes()], [blocks], [vectors.tobytes()]
+        parts.append(pa.table([own["list_id"][:1], own["segment"][:1], *contents], SEGMENTS))
+    return pa.concat_tables(parts).combine_chunks()
 
 
 def route_queries(
-    batches: Batches, layout: Layout, list_sizes: np.ndarray, probes: int, k: int
+    batches: Batches, layout: Layout, shelving: Shelving, reach: float | None, k: int
 ) -> Batches:
-    """``vec_id, vector`` to ``ROUTED``. The near lists hold more than k rows, if any lists do."""
+    """``vec_id, vector, floor`` to ``ROUTED``: once for each shelf, with the lists to scan there.
+
+    Without a ``reach`` these are the few near lists, which hold more than k rows if any lists do.
+    With one, they are the other lists whose gap is at most that multiple of the query's own radius.
+    """
+    ends = shelving.list_sizes.cumsum()
+    first_shelf = (ends - shelving.list_sizes) // shelving.shelf_rows
+    shelves = ((ends - 1) // shelving.shelf_rows - first_shelf + 1) * (shelving.list_sizes > 0)
     for batch in _small_batches(batches):
-        ranked = rank_lists(matrix(batch), layout)
-        enough = (list_sizes[ranked].cumsum(axis=1) <= k).sum(axis=1, keepdims=True) + 1
-        place = np.arange(len(list_sizes))
-        is_near = place < np.maximum(enough, probes * _NEAR_SHARE)
-        lists = (
-            list_array(offsets_of(chosen.sum(axis=1)), pa.array(ranked[chosen], pa.int32()))
-            for chosen in (is_near, ~is_near & (place < probes))
-        )
-        yield pa.record_batch([*batch.columns, *lists], ROUTED)
+        gaps = list_gaps(matrix(batch), layout)
+        ranked = np.argsort(gaps, axis=1, stable=True)
+        enough = (shelving.list_sizes[ranked].cumsum(axis=1) <= k).sum(axis=1, keepdims=True) + 1
+        chosen = ranked.argsort(axis=1) < np.maximum(enough, layout.near_lists)
+        if reach is not None:
+            chosen = ~chosen & (gaps <= reach * radii_of(batch["floor"].to_numpy())[:, None])
+        query, lists = np.nonzero(chosen)
+        shelf = expand(first_shelf[lists], shelves[lists])
+        query, lists = np.repeat([query, lists], shelves[lists], axis=1)
+        firsts = np.flatnonzero(run_starts(query, shelf))
+        probed = list_array(np.append(firsts, len(lists)), pa.array(lists))
+        yield pa.record_batch([*batch.take(query[firsts]).columns, shelf[firsts], probed], ROUTED)
 
 
-def rank_lists(vectors: np.ndarray, layout: Layout) -> np.ndarray:
-    """For each vector, all lists from the nearest to the farthest."""
-    return np.argsort(-_unit(vectors) @ layout.centroids.T, axis=1, stable=True)
+def list_gaps(vectors: np.ndarray, layout: Layout) -> np.ndarray:
+    """How much farther, squared, each centroid is from each vector than its last near list's.
 
+    The very nearest would be a poor yardstick, since the vector may have helped to place it.
+    """
+    cosines = _unit(vectors) @ layout.centroids.T
+    return 2 * (np.partition(cosines, -layout.near_lists)[:, [-layout.near_lists]] - cosines)
 
-def scan_segment(
+
+def radii_of(cosines: np.ndarray) -> np.ndarray:
+    """Squared distances, which are never quite zero."""
+    return 2 - 2 * cosines + _SLACK
+
+
+def scan_shelf(
     queries: pa.Table, segments: pa.Table, layout: Layout, k: int, epsilon: float
 ) -> pa.Table:
-    """The ``MATCHES`` of ``vec_id, vector, floor``: up to k each, none far below its floor."""
-    found = [
-        _scan(batch, segment, layout, k, epsilon).to_batch(batch["vec_id"].to_numpy())
-        for segment in segments.to_pylist()
-        for batch in _small_batches(queries.combine_chunks().to_batches())
-    ]
-    return pa.Table.from_batches(found, MATCHES)
+    """The ``MATCHES`` of ``ROUTED`` queries: up to k each, none far below its floor.
+
+    Lists are scanned in strips, and each strip narrows a query's radius to its k-th match so far.
+    """
+    if not queries.num_rows:
+        return MATCHES.empty_table()
+    query_ids, vectors = queries["vec_id"].to_numpy(), matrix(queries)
+    query_blocks, floors = layout.column_blocks(vectors), queries["floor"].to_numpy().copy()
+    lists, best = queries["lists"].combine_chunks(), Matches()
+    probed, askers = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    order = np.argsort(probed, stable=True)
+    borders = probed[order].searchsorted(np.arange(len(layout.centroids) + 1))
+    for list_id, ids, blocks, originals in _strips(segments):
+        asking = askers[order[borders[list_id] : borders[list_id + 1]]]
+        for some in np.split(asking, range(_ROWS_AT_ONCE, len(asking), _ROWS_AT_ONCE)):
+            own = [block[some] for block in query_blocks]
+            query, candidate = surviving_pairs(own, blocks, 2 - 2 * floors[some], epsilon)
+            is_other = query_ids[some[query]] != ids[candidate]
+            query, candidate = some[query[is_other]], candidate[is_other]
+            if len(query):
+                scores = _cosines(vectors, originals, query, candidate)
+                best = best.with_best_of(Matches(query, ids[candidate], scores), k)
+                is_kth = place_in_run(run_starts(best.query)) == k - 1
+                np.maximum.at(floors, best.query[is_kth], best.score[is_kth])
+    return pa.table(best.to_batch(query_ids))
 
 
 def surviving_pairs(
@@ -170,24 +222,15 @@ def compare_with_all(
     yield best.to_batch(query_ids)
 
 
-def _scan(batch: pa.RecordBatch, segment: dict, layout: Layout, k: int, epsilon: float) -> Matches:
-    """Go through a segment in strips, narrowing each query's radius to its k-th match so far."""
-    ids = np.frombuffer(segment["vec_ids"], np.int64)
-    originals = np.frombuffer(segment["originals"]).reshape(len(ids), -1)
-    blocks = [np.frombuffer(it, np.float32).reshape(len(ids), -1) for it in segment["blocks"]]
-    query_ids, queries = batch["vec_id"].to_numpy(), matrix(batch)
-    query_blocks, floors = layout.column_blocks(queries), batch["floor"].to_numpy().copy()
-    best = Matches()
-    for start in range(0, len(ids), _STRIP_ROWS):
-        strip = [block[start : start + _STRIP_ROWS] for block in blocks]
-        query, candidate = surviving_pairs(query_blocks, strip, 2 - 2 * floors, epsilon)
-        is_other = query_ids[query] != ids[start + candidate]
-        query, candidate = query[is_other], start + candidate[is_other]
-        scores = _cosines(queries, originals, query, candidate)
-        best = best.with_best_of(Matches(query, ids[candidate], scores), k)
-        is_kth = place_in_run(run_starts(best.query)) == k - 1
-        np.maximum.at(floors, best.query[is_kth], best.score[is_kth])
-    return best
+def _strips(segments: pa.Table) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """The list, ids, column blocks and originals of a few stored rows at a time."""
+    for list_id, _, ids, blocks, originals in rows_of(segments.select(SEGMENTS.names).to_batches()):
+        ids = np.frombuffer(ids, np.int64)
+        originals = np.frombuffer(originals).reshape(len(ids), -1)
+        blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in blocks]
+        for start in range(0, len(ids), _STRIP_ROWS):
+            rows = slice(start, start + _STRIP_ROWS)
+            yield list_id, ids[rows], [block[rows] for block in blocks], originals[rows]
 
 
 def _small_batches(batches: Batches) -> Iterator[pa.RecordBatch]:

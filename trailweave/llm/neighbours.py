@@ -1,17 +1,19 @@
 """Approximate nearest neighbours by cosine: inverted lists with an adaptive dimension scan.
 
-Every vector is filed under its nearest centroid. A list is stored in segments of bounded size, as
-column blocks of rotated vectors beside the originals. A query scans its nearest lists for a first
-radius, and then its other probed lists, where tests on the first blocks abandon candidates early.
-Survivors are scored on the original vectors in double precision.
+Every vector is filed under its nearest centroid. The lists are stored as column blocks of rotated
+vectors beside the originals, on *shelves* of bounded size, and a query goes to a shelf once however
+many of its lists it probes. It scans its nearest lists for a first radius. That radius decides
+which other lists it probes, and there tests on the first blocks abandon candidates early. Survivors
+are scored on the original vectors in double precision.
 
 Tables have ``vec_id`` and ``embedding``; other columns are ignored. A row takes no part if its id
-or vector is null, or if the vector is zero, holds a null or non-finite component, or has another
-length than most. A repeated row is indexed once and asked once.
+or vector is null, or if the vector is zero or holds a null or non-finite component. A repeated row
+is indexed once and asked once. Vectors are compared only with those of their own length.
 """
 
 import logging
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,67 +21,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from trailweave.functions.sql import INFINITY, literals, named
+from trailweave.functions.sql import literals, named
 from trailweave.llm.corpus import map_batches, map_groups, spread
 from trailweave.llm.kernels import dimension_scan as scan
-from trailweave.sources.scratch import Snapshot, spill
+from trailweave.llm.vectors import finite_vectors
+from trailweave.sources.scratch import spill
 
 _log = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.98
 EPSILON = 2.1
-MAX_LISTS = 4096
 SAMPLE_BYTES = 32 * 1024 * 1024
 TUNING_QUERIES = 256
 SEGMENT_BYTES = 512 * 1024
-QUERY_BLOCK = 2048
+SHELF_SEGMENTS = 32
+QUERY_BLOCK = 16_384
+
+_LISTS_PER_ROOT = 4
+_POINTS_PER_LIST = 8
 
 
 class VectorIndex(NamedTuple):
-    """``vectors`` has every row with its ``list_id``; ``probes`` lists reach the target recall."""
+    """``vectors`` has every row with its ``list_id``. ``reach`` gives the target recall."""
 
     layout: scan.Layout
-    list_sizes: np.ndarray
+    shelving: scan.Shelving
     vectors: DataFrame
     segments: DataFrame
-    probes: int
+    reach: float
+
+
+def find_neighbours(embeddings: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``search`` with an index for each length of vector that the queries have."""
+    lengths = _usable(queries).selectExpr("size(vector)").distinct().collect() or [(0,)]
+    found = (
+        search(build_index(embeddings.where(alike), k), queries.where(alike), k)
+        for alike in (f"size(embedding) = {length}" for (length,) in lengths)
+    )
+    return reduce(DataFrame.union, found)
 
 
 def build_index(
     embeddings: DataFrame,
     k: int,
     target_recall: float = TARGET_RECALL,
-    max_lists: int = MAX_LISTS,
     sample_bytes: int = SAMPLE_BYTES,
     segment_bytes: int = SEGMENT_BYTES,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every row, in as many lists as the root of their number, up to ``max_lists``.
+    """Index every row. The vectors must have one length; an empty table finds nothing.
 
-    Centroids are fitted on at most ``sample_bytes`` of the vectors. The number of probes comes from
-    the true ``k`` neighbours of ``TUNING_QUERIES`` rows, found by brute force. An empty table gives
-    an index that finds nothing.
+    Centroids are fitted on at most ``sample_bytes`` of the vectors, and their number grows with the
+    root of the rows as far as that sample supports. How far a query must reach comes from the true
+    ``k`` neighbours of ``TUNING_QUERIES`` rows, found by brute force.
     """
-    usable = _usable(embeddings)
-    lengths = usable.groupBy(*named(length="size(vector)")).count()
-    commonest = lengths.orderBy(["count", "length"], ascending=False).first()
-    dimensions, rows = commonest or (1, 0)
-    usable = usable.where(f"size(vector) = {dimensions}")
+    usable = spill(_usable(embeddings), shortest="min(size(vector))", longest="max(size(vector))")
+    if usable.measures["shortest"] != usable.measures["longest"]:
+        raise ValueError("vectors have {shortest} to {longest} entries".format(**usable.measures))
+    dimensions, rows = usable.measures["longest"] or 1, usable.rows
 
-    sample = _sample(usable, rows, max(1, sample_bytes // (8 * dimensions)), seed)
+    sample = _sample(usable.frame, rows, max(1, sample_bytes // (8 * dimensions)), seed)
     points = scan.matrix(sample) if rows else np.ones((1, dimensions))
-    layout = scan.Layout.fit(points, min(math.isqrt(rows) or 1, max_lists), seed)
-    assigned = spill(map_batches(usable, scan.assign_lists, scan.ASSIGNED, layout))
-    list_sizes = _count_by_list(assigned.frame, layout)
-
-    # Segments are numbered across all lists. A list with a crowd of equal vectors just has more.
-    counts = np.ceil(list_sizes * 8 * dimensions / segment_bytes).astype(int)
-    segment = f"{_of_list(counts.cumsum() - counts)} + pmod(xxhash64(vec_id), {_of_list(counts)})"
-    dealt = assigned.frame.selectExpr("*", f"{segment} AS segment")
-    segments = spill(map_groups(dealt, "segment", scan.pack_segment, scan.SEGMENTS, layout)).frame
-    probes = _tune_probes(assigned, layout, k, target_recall, seed) if rows > 1 else 1
-    _log.info("indexed %d vectors in %d lists, of which %d are probed", rows, len(counts), probes)
-    return VectorIndex(layout, list_sizes, assigned.frame, segments, probes)
+    lists = min(_LISTS_PER_ROOT * math.isqrt(rows), len(points) // _POINTS_PER_LIST) or 1
+    layout = scan.Layout.fit(points, lists, seed)
+    assigned = spill(map_batches(usable.frame, scan.assign_lists, scan.ASSIGNED, layout)).frame
+    counts = dict(assigned.groupBy("list_id").count().collect())
+    sizes = np.array([counts.get(list_id, 0) for list_id in range(len(layout.centroids))])
+
+    # A list with a crowd of equal vectors just runs on over more segments and shelves.
+    segment_rows = max(1, segment_bytes // (8 * dimensions))
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    per_shelf = min(SHELF_SEGMENTS, rows // segment_rows // cores + 1)
+    place = f"{_of_list(sizes.cumsum() - sizes)} + pmod(xxhash64(vec_id), {_of_list(sizes)})"
+    dealt = assigned.selectExpr("*", f"({place}) div {segment_rows} AS segment")
+    packed = spill(map_groups(dealt, "segment", scan.pack_segment, scan.SEGMENTS, layout)).frame
+    segments = packed.selectExpr("*", f"segment div {per_shelf} AS shelf")
+    tuning = _sample(assigned, rows, TUNING_QUERIES, seed + 1)
+    reach = _tune_reach(assigned, tuning, layout, k, target_recall) if rows > 1 else math.inf
+    shelving = scan.Shelving(sizes, per_shelf * segment_rows)
+    return VectorIndex(layout, shelving, assigned, segments, reach)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, epsilon: float = EPSILON) -> DataFrame:
@@ -88,15 +108,12 @@ def search(index: VectorIndex, queries: DataFrame, k: int, epsilon: float = EPSI
     A query is never its own neighbour, and equal scores go to the smaller id. A larger ``epsilon``
     abandons candidates later and so loses fewer.
     """
-    asked, settings = _fitting(queries, index), (index.layout, index.list_sizes, index.probes, k)
-    routed = spill(map_batches(asked, scan.route_queries, scan.ROUTED, *settings))
-    unbounded = routed.frame.selectExpr("vec_id", "vector", "-1D AS floor", "near AS lists")
-    first = spill(_best(_scan_lists(index, unbounded, k, epsilon), k)).frame
+    asked = spill(_fitting(queries, index)).frame
+    near = _scan_lists(index, asked.selectExpr("*", "-1D AS floor"), None, k, epsilon)
+    first = spill(_best(near, k)).frame
     floors = first.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS floor")
-    bounded = routed.frame.join(floors, "vec_id", "left").selectExpr(
-        "vec_id", "vector", "coalesce(floor, -1D) AS floor", "far AS lists"
-    )
-    return _best(first.drop("rank").union(_scan_lists(index, bounded, k, epsilon)), k)
+    bounded = asked.join(floors, "vec_id", "left").fillna(-1.0, "floor")
+    return _best(first.drop("rank").union(_scan_lists(index, bounded, index.reach, k, epsilon)), k)
 
 
 def measure_recall(
@@ -113,12 +130,8 @@ def measure_recall(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"
-    )
-    is_finite = f"forall(vector, x -> coalesce(abs(x) < {INFINITY}, false))"
-    is_usable = f"vec_id IS NOT NULL AND {is_finite} AND exists(vector, x -> x != 0)"
-    return rows.where(is_usable).groupBy("vec_id").agg(*named(vector="min(vector)"))
+    rows = finite_vectors(embeddings).where("exists(embedding, x -> x != 0)")
+    return rows.groupBy("vec_id").agg(*named(vector="min(embedding)"))
 
 
 def _fitting(queries: DataFrame, index: VectorIndex) -> DataFrame:
@@ -132,17 +145,17 @@ def _sample(vectors: DataFrame, rows: int, most: int, seed: int) -> pa.Table:
     return likely.orderBy("lot", "vec_id").limit(most).toArrow()
 
 
-def _tune_probes(
-    assigned: Snapshot, layout: scan.Layout, k: int, target_recall: float, seed: int
-) -> int:
-    sample = _sample(assigned.frame, assigned.rows, TUNING_QUERIES, seed + 1)
+def _tune_reach(
+    assigned: DataFrame, sample: pa.Table, layout: scan.Layout, k: int, target_recall: float
+) -> float:
+    """The multiple of a query's radius within which the lists of enough true neighbours lie."""
     # At most k rows for each of the tuning queries.
-    truth = _brute_force(assigned.frame, sample, k).select("query_id", "vec_id").hint("broadcast")
-    homes = assigned.frame.join(truth, "vec_id").select("query_id", "list_id").collect()
-    places = scan.rank_lists(scan.matrix(sample), layout).argsort(axis=1)
-    places_of = dict(zip(sample["vec_id"].to_pylist(), places))
-    needed = [places_of[query_id][list_id] + 1 for query_id, list_id in homes]
-    return int(np.quantile(needed, target_recall, method="higher"))
+    floor = "min(score) OVER (PARTITION BY query_id) AS floor"
+    truth = _brute_force(assigned, sample, k).selectExpr("query_id", "vec_id", floor)
+    homes = assigned.join(truth.hint("broadcast"), "vec_id").select("query_id", "list_id", "floor")
+    gaps = dict(zip(sample["vec_id"].to_pylist(), scan.list_gaps(scan.matrix(sample), layout)))
+    needed = [gaps[it.query_id][it.list_id] / scan.radii_of(it.floor) for it in homes.collect()]
+    return float(np.quantile(needed, target_recall, method="higher"))
 
 
 def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -151,25 +164,24 @@ def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
     return _best(map_batches(rows, scan.compare_with_all, scan.MATCHES, *asked), k)
 
 
-def _scan_lists(index: VectorIndex, queries: DataFrame, k: int, epsilon: float) -> DataFrame:
-    """Bring each segment together with each block of the queries that probe its list."""
-    probes = queries.selectExpr("vec_id", "vector", "floor", "explode(lists) AS list_id")
-    blocks = _of_list(np.ceil(_count_by_list(probes, index.layout) / QUERY_BLOCK).astype(int))
-    # One row per list, of which there are at most ``max_lists``.
-    numbers = index.segments.groupBy("list_id").agg(*named(low="min(segment)", high="max(segment)"))
-    asking = probes.join(numbers.hint("broadcast"), "list_id").selectExpr(
-        "explode(sequence(low, high)) AS segment",
-        f"int(pmod(xxhash64(vec_id), {blocks})) AS block",
-        "vec_id",
-        "vector",
-        "floor",
-    )
-    asked = index.segments.where(f"{blocks} > 0").selectExpr(
-        "*", f"explode(sequence(0, {blocks} - 1)) AS block"
+def _scan_lists(
+    index: VectorIndex, queries: DataFrame, reach: float | None, k: int, epsilon: float
+) -> DataFrame:
+    """Bring each shelf together with each block of the queries that probe a list on it."""
+    layout, shelving = index.layout, index.shelving
+    rows = f"aggregate(lists, 0L, (rows, list_id) -> rows + {_of_list(shelving.list_sizes)})"
+    routed = spill(
+        map_batches(queries, scan.route_queries, scan.ROUTED, layout, shelving, reach, k),
+        pairs=f"coalesce(sum({rows}), 0)",
     )
-    keys = "segment", "block"
-    left, right = (spread(side, *keys).groupBy(*keys) for side in (asking, asked))
-    kernel, layout = scan.scan_segment, index.layout
+    _log.info("%(row_count)d copies of queries will meet about %(pairs)d rows", routed.measures)
+    counted = routed.frame.groupBy("shelf").agg(*named(turns=f"ceil(count(1) / {QUERY_BLOCK})"))
+    turns = spill(counted).keys("shelf", "turns")
+    asking, asked = (side.join(turns, "shelf") for side in (routed.frame, index.segments))
+    asking = asking.selectExpr("*", "pmod(xxhash64(vec_id), turns) AS block")
+    asked = asked.selectExpr("*", "explode(sequence(0, turns - 1)) AS block")
+    keys, kernel = ("shelf", "block"), scan.scan_shelf
+    left, right = (spread(side.drop("turns"), *keys).groupBy(*keys) for side in (asking, asked))
     return left.cogroup(right).applyInArrow(
         lambda own, segments: kernel(own, segments, layout, k, epsilon),
         from_arrow_schema(scan.MATCHES),
@@ -181,11 +193,6 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
-def _count_by_list(rows: DataFrame, layout: scan.Layout) -> np.ndarray:
-    counts = dict(rows.groupBy("list_id").count().collect())
-    return np.array([counts.get(list_id, 0) for list_id in range(len(layout.centroids))])
-
-
 def _of_list(values: np.ndarray) -> str:
     """The entry for a row's list."""
-    return f"array({literals(values.tolist())})[list_id]"
+    return f"array({literals(values.tolist())})[int(list_id)]"

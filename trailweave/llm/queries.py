@@ -67,8 +67,8 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest embeddings of each one whose id is divisible by 50."""
     embeddings = read_table(spark, source, "embeddings")
-    index = neighbours.build_index(embeddings, NEIGHBOURS)
-    return neighbours.search(index, embeddings.where(f"vec_id % {QUERY_STRIDE} = 0"), NEIGHBOURS)
+    asked = embeddings.where(f"vec_id % {QUERY_STRIDE} = 0")
+    return neighbours.find_neighbours(embeddings, asked, NEIGHBOURS)
 
 
 def packed_sequences(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
