@@ -70,6 +70,13 @@ def test_spliced_texts_match_brute_force(cramped, monkeypatch, size, block, dige
     assert tuples(find_repeats(documents(cramped, rows), size, block)) == models.repeats(rows, size)
 
 
+def test_texts_that_only_share_their_digests_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(prefix_free, "_digests", lambda _, starts, __: np.zeros_like(starts))
+    rows = [(1, "abcdefgh"), (2, "ijklmnop"), (3, "abcdefgh")]
+    one_to_a_task = documents(spark, rows).repartitionByRange(3, "doc_id")
+    assert tuples(find_repeats(one_to_a_task, 8)) == models.repeats(rows, 8)
+
+
 def test_odd_rows_and_a_passage_in_many_contexts_match_brute_force(spark):
     passage = prose(0, 100).encode()[:196].decode(errors="ignore")
     crowd = [(100 + n, f"{prose(100 + n, 30)}{n}{passage}{n}{prose(-n, 30)}") for n in range(90)]

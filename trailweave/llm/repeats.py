@@ -5,8 +5,8 @@ suffix array. Such suffixes have the same first trigger (see ``kernels.prefix_fr
 falls into one independent bucket per trigger, and the parse shows which buckets need sorting:
 
 1. A trigger that occurs once has a bucket without equal suffixes.
-2. Equal excerpts within a task's chunk of text repeat in full, and count as one from here on. This
-   is where repetitive text shrinks, however many copies it has.
+2. Equal excerpts repeat in full, and count as one from here on. This is where repetitive text
+   shrinks, however many copies it has.
 3. The remaining buckets fetch their excerpts, and combine the suffix arrays of their dictionary and
    parse. A large bucket is sorted in blocks, whose distinct suffixes are then compared.
 
@@ -78,6 +78,13 @@ def _repeated_suffixes(corpus: DataFrame, depth: int, block_excerpts: int) -> Da
     if depth < 2:
         raise ValueError("a passage has at least two bytes")
     parse = spill(_shared_phrases(corpus, depth)).frame
+    # Should a digest have misled, the copies stay apart, and the sorting tells them by their bytes.
+    if _witnesses_agree(parse, corpus, depth):
+        parse = parse.selectExpr(
+            "* EXCEPT (is_repeated, is_copy)",
+            "is_repeated OR is_witness OR witness IS NOT NULL AS is_repeated",
+            "is_copy OR witness IS NOT NULL AS is_copy",
+        )
     wanted = _unsettled_excerpts(parse.where("NOT is_copy"), block_excerpts)
     fetched = corpus.join(wanted, "doc_id")
     excerpts = map_batches(fetched, cut_excerpts, EXCERPTS, depth)
@@ -117,10 +124,48 @@ def _across_blocks(verdicts: DataFrame, corpus: DataFrame, depth: int) -> DataFr
 
 
 def _shared_phrases(corpus: DataFrame, depth: int) -> DataFrame:
-    """The parse rows whose trigger recurs. A key has at most one row from each chunk of input."""
+    """The parse rows whose trigger recurs. A ``witness`` is the last excerpt with equal digests.
+
+    Neither window gets more than one row of a key from each chunk of the input.
+    """
     parse = map_batches(corpus, parse_texts, PARSE, depth)
-    counted = parse.selectExpr("*", "count(1) OVER (PARTITION BY trigger, place) AS chunks")
-    return counted.where("is_shared OR chunks > 1").drop("place", "is_shared", "chunks")
+    alike = "OVER (PARTITION BY digest, trigger, width, place ORDER BY doc_id, start)"
+    return (
+        parse.selectExpr("*", "count(1) OVER (PARTITION BY trigger, place) AS chunks")
+        .where("is_shared OR chunks > 1")
+        .withColumn("place", F.expr("IF(is_copy, place, 0)"))
+        .selectExpr(
+            "* EXCEPT (digest, place, is_shared, chunks)",
+            f"IF(is_copy, NULL, lag(struct(doc_id, start)) {alike}) AS witness",
+            f"lead(start) {alike} IS NOT NULL AS is_witness",
+        )
+    )
+
+
+def _witnesses_agree(parse: DataFrame, corpus: DataFrame, depth: int) -> bool:
+    """Whether every excerpt has the bytes of its witness.
+
+    Excerpts overlap several times over. Neighbours whose witnesses are neighbours too are therefore
+    compared as one run, so that a copied passage is shuffled about once with each of its
+    occurrences.
+    """
+    claims = parse.where("witness IS NOT NULL").selectExpr(
+        "doc_id", "witness.doc_id AS other_id", "witness.start - start AS shift", "start", "width"
+    )
+    covered = "sum(width) OVER (PARTITION BY doc_id, other_id, shift ORDER BY start)"
+    runs = (
+        claims.selectExpr("*", f"start + width - {covered} AS skipped")
+        .groupBy("doc_id", "other_id", "shift", "skipped")
+        .agg(*named(first="min(start)", length=f"max(start + width) - min(start) + {depth - 1}"))
+    )
+    run = "doc_id AS own_id", "first", "length"
+    sides = spill(runs.selectExpr(*run, "stack(2, doc_id, 0, other_id, shift) AS (id, offset)"))
+    places = sides.keys("id AS doc_id", "own_id", "first", "length", "offset")
+    passages = corpus.join(places, "doc_id").selectExpr(
+        "own_id", "first", "substring(text, first + offset + 1, length) AS passage"
+    )
+    other = "lag(passage) OVER (PARTITION BY own_id, first ORDER BY first)"
+    return not passages.selectExpr(f"passage != {other} AS differs").where("differs").count()
 
 
 def _unsettled_excerpts(distinct: DataFrame, block_excerpts: int) -> DataFrame:
