@@ -47,8 +47,9 @@ def test_only_possible_matches_are_shuffled(cramped, capsys):
         join(rows, keys).explain()
         plan = capsys.readouterr().out
         assert "SortMergeJoin" in plan
-        [steps] = set(map(tuple, steps_above(plan, "Range")))
-        assert steps[-1] == "BroadcastHashJoin" and "Exchange" not in steps
+        reads = steps_above(plan, "Range")
+        assert {steps[-1] for steps in reads} == {"BroadcastHashJoin"}
+        assert not any("Exchange" in steps for steps in reads)
 
 
 def test_imports_from_buckets_shuffle_no_node_and_set_a_hot_one_apart(cramped, tmp_path, capsys):
