@@ -7,7 +7,13 @@ import pytest
 from tests.llm.corpora import documents, odd_documents, prose, tuples, with_ids
 from trailweave.llm import queries
 from trailweave.llm.kernels.discriminant import Discriminant, Shrinkage
-from trailweave.llm.quality import drop_low_quality, fit_quality_model, score_documents
+from trailweave.llm.kernels.text_statistics import TextMeter
+from trailweave.llm.quality import (
+    drop_low_quality,
+    fit_quality_model,
+    measure_documents,
+    score_documents,
+)
 
 
 def junk(seed: int) -> str:
@@ -20,21 +26,42 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, quality int")
 
 
+def posterior(classes: list[np.ndarray], shrinkage: Shrinkage, points: np.ndarray) -> np.ndarray:
+    pooled = sum(np.cov(rows.T, bias=True) * len(rows) for rows in classes) / sum(map(len, classes))
+    diagonal, logs = np.diag(pooled.diagonal() + 1e-4), []
+    for rows in classes:
+        own = (1 - shrinkage.pooled) * np.cov(rows.T, bias=True) + shrinkage.pooled * pooled
+        own = (1 - shrinkage.diagonal) * own + shrinkage.diagonal * diagonal
+        offsets = points - rows.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(own) * offsets).sum(axis=1)
+        logs.append(np.log(len(rows) + 1) - (distances + np.linalg.slogdet(own).logabsdet) / 2)
+    return np.exp(logs[1] - np.logaddexp(*logs))
+
+
 def test_scores_are_the_posterior_of_two_shrunk_gaussians():
     draw = np.random.default_rng(0)
     classes = [draw.normal(size=(size, 3)) @ draw.normal(size=(3, 3)) + 1 for size in (30, 90)]
     led = [np.insert(rows, 0, 1, axis=1) for rows in classes]
     model = Discriminant.fit(np.array([rows.T @ rows for rows in led]), Shrinkage(0.25, 0.1))
+    points = draw.normal(size=(20, 3))
+    assert model.score(points) == pytest.approx(posterior(classes, model.shrinkage, points))
 
-    pooled = sum(np.cov(rows.T, bias=True) * len(rows) for rows in classes) / 120
-    points, weights = draw.normal(size=(20, 3)), []
-    for rows in classes:
-        covariance = 0.9 * (0.75 * np.cov(rows.T, bias=True) + 0.25 * pooled)
-        covariance += 0.1 * np.diag(pooled.diagonal() + 1e-4)
-        offsets = points - rows.mean(axis=0)
-        distances = (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
-        weights.append((len(rows) + 1) * np.exp(-distances / 2) / np.linalg.det(covariance) ** 0.5)
-    assert model.score(points) == pytest.approx(weights[1] / sum(weights))
+
+def test_the_query_equals_a_model_fitted_locally(spark, sample, sample_rows):
+    meter, classes = TextMeter(), [[], []]
+    statistics = {doc_id: meter.measure(text.encode()) for doc_id, text in sorted(sample_rows)}
+    for mark in pq.read_table(f"{sample}/labels.parquet").to_pylist():
+        if zlib.crc32(str(mark["doc_id"]).encode()) % 5:
+            classes[mark["quality"]].append(statistics[mark["doc_id"]])
+    shrinkage = queries.quality_model(spark, sample)[1].shrinkage
+    expected = posterior([*map(np.array, classes)], shrinkage, np.array([*statistics.values()]))
+    scores = [row[2] for row in tuples(queries.quality_scores(spark, sample))]
+    assert scores == pytest.approx(expected, abs=1e-6)
+
+
+def test_an_empty_table_gives_a_model_and_no_scores(spark):
+    empty = measure_documents(documents(spark, []))
+    assert score_documents(empty, fit_quality_model(empty, labels(spark, [(1, 1)]))).isEmpty()
 
 
 def test_unseen_junk_goes_and_odd_rows_get_scores(spark):

@@ -6,6 +6,7 @@ Scoring needs no shuffle. A score depends on the text alone.
 
 from collections.abc import Sequence
 from itertools import product, starmap
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +27,20 @@ FOLDS = 4
 SHRINKAGES = tuple(starmap(Shrinkage, product((0.6, 0.3, 0.1, 0.03, 0.01), (0.003, 0.03, 0.1))))
 
 
+class Measured(NamedTuple):
+    """Documents with their stored ``doc_id, statistics``. Every function here takes these too."""
+
+    documents: DataFrame
+    statistics: DataFrame
+
+
+def measure_documents(documents: DataFrame) -> Measured:
+    """Measure the texts once, for a caller that will both fit on them and score them."""
+    return Measured(documents, spill(_measured(documents).statistics).frame)
+
+
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, shrinkages: Sequence[Shrinkage] = SHRINKAGES
+    documents: DataFrame | Measured, labels: DataFrame, shrinkages: Sequence[Shrinkage] = SHRINKAGES
 ) -> Discriminant:
     """Learn from ``labels``, whose ``quality`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
@@ -37,7 +50,7 @@ def fit_quality_model(
     """
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
     # Measuring unlabelled texts in vain costs less than shuffling all texts to find the others.
-    measured = map_batches(texts(documents), measure_texts, STATISTICS)
+    measured = _measured(documents).statistics
     examples = spill(
         measured.join(known.distinct(), "doc_id").selectExpr(
             f"pmod(xxhash64(statistics), {FOLDS}) AS fold", "label", "statistics"
@@ -51,14 +64,21 @@ def fit_quality_model(
     return Discriminant.fit(moments, shrinkages[errors.round(9).argmin()])
 
 
-def score_documents(documents: DataFrame, model: Discriminant) -> DataFrame:
+def score_documents(documents: DataFrame | Measured, model: Discriminant) -> DataFrame:
     """``doc_id, score`` for each row: the probability that it is good, also for an empty text."""
-    return map_batches(texts(documents), lambda it: score_rows(measure_texts(it), model), SCORES)
+    return map_batches(_measured(documents).statistics, score_rows, SCORES, model)
 
 
 def drop_low_quality(
-    documents: DataFrame, model: Discriminant, threshold: float = THRESHOLD
+    documents: DataFrame | Measured, model: Discriminant, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents that score at least ``threshold``."""
     scores = score_documents(documents, model)
-    return without_ids(documents, spill(scores.where(scores["score"] < threshold).select("doc_id")))
+    rejected = spill(scores.where(scores["score"] < threshold).select("doc_id"))
+    return without_ids(_measured(documents).documents, rejected)
+
+
+def _measured(documents: DataFrame | Measured) -> Measured:
+    if isinstance(documents, Measured):
+        return documents
+    return Measured(documents, map_batches(texts(documents), measure_texts, STATISTICS))

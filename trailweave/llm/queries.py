@@ -124,16 +124,23 @@ def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, source: str) -> Discriminant:
-    """The classifier fitted on the folder's labels, of which a fifth is held out for testing."""
+def quality_model(spark: SparkSession, source: str) -> tuple[quality.Measured, Discriminant]:
+    """The folder's documents, and the classifier fitted on four fifths of their labels."""
+    measured = quality.measure_documents(read_table(spark, source, "documents"))
     labels = read_table(spark, source, "labels").where(f"NOT {_IS_HELD_OUT}")
-    return quality.fit_quality_model(read_table(spark, source, "documents"), labels)
+    return measured, quality.fit_quality_model(measured, labels)
+
+
+def good_documents(documents: DataFrame, source: str) -> DataFrame:
+    """The documents that a folder's classifier keeps. Its own are not measured a second time."""
+    measured, model = quality_model(documents.sparkSession, source)
+    are_its_own = documents.sameSemantics(measured.documents)
+    return quality.drop_low_quality(measured if are_its_own else documents, model)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's probability of being good, and whether that is enough to keep it."""
-    documents = read_table(spark, source, "documents")
-    return quality.score_documents(documents, quality_model(spark, source)).selectExpr(
+    return quality.score_documents(*quality_model(spark, source)).selectExpr(
         "doc_id",
         f"{_IS_HELD_OUT} AS held_out",
         "score",
