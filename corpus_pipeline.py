@@ -7,14 +7,14 @@ treat nulls, repeated rows, further columns and empty tables.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailweave.llm import exact_dedup, packing, quality, queries, repeats, simhash
+from trailweave.llm import exact_dedup, packing, queries, repeats, simhash
 from trailweave.llm.bpe import Tokenizer
 from trailweave.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the labelled documents in ``sf_dir``."""
-    return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir))
+    return queries.good_documents(docs, sf_dir)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
