@@ -103,7 +103,8 @@ def the_rows_that_edits_rewrite_do_not_grow_with_the_map(spark, folder, output):
     [small] = rewritten(2_000, range(777, 778))
     large, scattered = rewritten(16_000, range(777, 778), range(5, 16_000, 4_000))
     assert small["roads"] == large["roads"] == 0
-    for table in ("highways", "facility_layer", "route_members", "route_lines", "route_layer"):
+    routes = "route_members", "route_lines", "route_layer"
+    for table in ("highways", "facilities", "facility_layer", *routes):
         assert 0 < large[table] <= 2 * small[table]
         assert 2 * large[table] < scattered[table] <= 8 * small[table]
 

@@ -19,10 +19,10 @@ ON_ROADS = "facilities_on_roads"
 _ZOOM_START = f"shiftleft(bigint(zoom), {2 * CURVE_ZOOM})"
 
 
-def _by_id(name: str, *key: str, column: str | None = None) -> Table:
+def _by_id(name: str, *key: str, column: str | None = None, share: float = 1) -> Table:
     """An update finds its rows in the id ranges of its keys, by default of their first column."""
     column = column or key[0]
-    return Table(name, key, order=Order(column), sort_by=column)
+    return Table(name, key, order=Order(column), sort_by=column, share=share)
 
 
 def _by_day(name: str, *key: str, time: str) -> Table:
@@ -53,7 +53,7 @@ NODES = _by_id("osm_nodes", "id")
 WAYS = _by_id("osm_ways", "id")
 RELATIONS = _by_id("osm_relations", "id")
 ELEMENT_TABLES = {NODE: NODES, WAY: WAYS, RELATION: RELATIONS}
-NODE_USES = _by_id("node_uses", "node_id", "way_id")
+NODE_USES = _by_id("node_uses", "node_id", "way_id", share=1 / 8)
 REGIONAL_TABLES = {
     element_type: Table(table.name, layout={"tile_x": "tile_x", "tile_y": "tile_y"})
     for element_type, table in ELEMENT_TABLES.items()
@@ -62,7 +62,7 @@ REGIONAL_TABLES = {
 HIGHWAYS = _by_id("highways", "osm_id")
 ROADS = _by_id("roads", "osm_id")
 ROAD_DIGESTS = _by_id("road_digests", "block")
-FACILITIES = _by_id("facilities", "osm_id")
+FACILITIES = _by_id("facilities", "osm_id", share=1 / 32)
 FACILITY_LAYER = _by_place("facility_layer", "osm_id", "xxhash64(highway, geometry) AS piece")
 CYCLING_EDGES = Table("cycling_edges")
 

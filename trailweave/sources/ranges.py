@@ -52,10 +52,10 @@ def start_of(partition: str) -> int:
     return int(partition.rpartition("=")[2])
 
 
-def size_limit(spark: SparkSession, table_bytes: int) -> int:
+def size_limit(spark: SparkSession, table_bytes: int, share: float) -> int:
     """The bytes at which a range is cut. They are raised only to keep the ranges countable."""
     least = table_bytes / _FILL / MAX_PARTITIONS.of(spark)
-    return max(PARTITION_BYTES.of(spark), math.ceil(least))
+    return math.ceil(max(PARTITION_BYTES.of(spark) * share, least))
 
 
 def cuts_within(cuts: Sequence[int], first: str, last: str) -> str:

@@ -331,7 +331,7 @@ class Draft(Release):
         """Write a new table a second time, in ranges, if its first form has proved too large."""
         path = self._version_path(table.name, entry["version"])
         size = files.size_of(self.spark, path)
-        entry = entry | {"limit": ranges.size_limit(self.spark, size)}
+        entry = entry | {"limit": ranges.size_limit(self.spark, size, table.share)}
         if size <= entry["limit"] or not files.list_names(self.spark, path):
             return entry
         sizes = files.partition_sizes(self.spark, path, _stored_partition(entry))

@@ -12,7 +12,8 @@ class Table:
     """A published table: the expressions that updates address it by, and its order on disk.
 
     ``layout`` gives the integer expression of each partition column. With an ``order``, those
-    partitions are divided further into ranges of bounded size.
+    partitions are divided further into ranges of bounded size. Rows that compress to a few bytes
+    cost more to rewrite than their size suggests, so such a table takes a ``share`` of that bound.
     """
 
     name: str
@@ -20,6 +21,7 @@ class Table:
     layout: dict[str, str] = field(default_factory=dict, hash=False)
     order: Order | None = None
     sort_by: str | None = None
+    share: float = 1
 
     def with_key(self, rows: DataFrame) -> DataFrame:
         """Add those parts of the key that are computed from the stored columns."""
