@@ -98,6 +98,26 @@ def test_distances_within_a_limit_are_found_for_every_label(cramped):
     )
 
 
+def test_a_hub_that_many_labels_reach_is_salted_and_loses_no_distance(cramped, monkeypatch):
+    hub, plans, spread_join = (0.0, 0.0), [], paths.spread_join
+    starts, ends = ([(100.0 * at, y) for at in range(n)] for y, n in ((500.0, 60), (-500.0, 8)))
+    edges = [(start, hub, 1.0) for start in starts]
+    edges += [(hub, end, 1.0 + label) for label, end in enumerate(ends)]
+    goals = cramped.createDataFrame(zip(ends, range(8)), f"node {POINT}, label bigint")
+
+    def recorded(*arguments):
+        pairs = spread_join(*arguments)
+        plans.append(pairs._jdf.queryExecution().analyzed().toString())
+        return pairs
+
+    monkeypatch.setattr(paths, "spread_join", recorded)
+    found = paths.distances_within(edge_frame(cramped, edges), goals, limit=8.0)
+    expected = [(hub, label, 1.0 + label) for label in range(8)]
+    expected += [(start, label, 2.0 + label) for start in starts for label in range(7)]
+    assert sorted(found.collect()) == sorted(expected)
+    assert any("left_salt" in plan for plan in plans)
+
+
 def test_a_cycle_that_no_block_contains_is_still_one_area(cramped):
     ring = [(100.0 * i, 0.0) for i in range(70)]
     tail = [(100.0 * i, 5000.0) for i in range(30)]

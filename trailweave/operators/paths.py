@@ -42,7 +42,8 @@ def distances_within(
     """
     goals = spill(goals.selectExpr("node", "label", "0D AS distance")).frame
     start = _with_goals(edges, goals.drop("label"), literal(math.nextafter(limit, math.inf)))
-    blocks = _FixedBlocks(start, count_blocks(edges.sparkSession, start.rows, use_all_cores))
+    count = count_blocks(edges.sparkSession, start.rows, use_all_cores)
+    blocks = _FixedBlocks(start, count, has_many_labels=True)
     return blocks.fill_in(blocks.exchange(goals))
 
 
@@ -98,14 +99,14 @@ class _FixedBlocks:
     A node is *kept* if several blocks have it or if a search starts there.
     """
 
-    def __init__(self, edges: Snapshot, count: int):
+    def __init__(self, edges: Snapshot, count: int, has_many_labels: bool = False):
         numbered = blocks_by_source(edges.frame, count).withColumn("block", F.spark_partition_id())
         marked = spill(numbered.drop("place")).frame
         nodes = marked.selectExpr("*", "explode(array(source, target)) AS node").groupBy("node")
         kept = nodes.agg(*named(is_kept=f"min(block) < max(block) OR bool_or({_IS_BETTER})"))
         for end in _ENDS:
             marked = lookup(marked, kept.toDF(end, f"{end}_is_kept"), [end])
-        self._schema = edges.frame.schema
+        self._schema, self._has_many_labels = edges.frame.schema, has_many_labels
         self._edges = spill(in_blocks(marked, count, "block").sortWithinPartitions("block")).frame
         entries = self._edges.where("target_is_kept").withColumnRenamed("target", "node")
         self._entries = spill(entries.select("node", "block", "source", "cost")).frame
@@ -130,9 +131,16 @@ class _FixedBlocks:
         found = self._search(known, "true", only_kept=False)
         return found.groupBy("node", "label").agg(*named(distance="min(distance)"))
 
+    def _with_labels(self, entries: DataFrame, known: DataFrame) -> DataFrame:
+        """A hub pairs each of its edges with each label that reaches it, so hubs are salted."""
+        if self._has_many_labels:
+            return spread_join(entries, known, ["node"])
+        return entries.join(known, "node")
+
     def _blocks_with_news(self, known: DataFrame) -> list[int]:
         """The blocks with an edge that gains from what another block has just found."""
-        offers = self._entries.join(known, "node").where("finder != block")
+        offers = self._with_labels(self._entries, known.where("finder IS NOT NULL"))
+        offers = offers.where("finder != block")
         at_source = known.selectExpr("node AS source", "label", "distance AS to_beat")
         compared = lookup(offers, at_source, ["source", "label"], "left")
         gains = compared.where("to_beat IS NULL OR distance + cost < to_beat")
@@ -140,7 +148,7 @@ class _FixedBlocks:
 
     def _search(self, known: DataFrame, is_active: str, only_kept: bool) -> DataFrame:
         entries = self._entries.where(is_active).select("node", "block").distinct()
-        starts = entries.join(known.select(*_FIND), "node")
+        starts = self._with_labels(entries, known.select(*_FIND))
         tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         edges, starts = (
             rows.repartition(tasks, "block").groupBy("block")
