@@ -77,6 +77,14 @@ def test_applying_the_same_edits_again_changes_nothing(spark, edited):
     assert_matches_sql(layer, "route_pyramid_refresh", source)
 
 
+def test_chunks_follow_the_same_edits_and_ignore_a_replay(spark, edited, output):
+    layer = refresh.chunked_route_refresh(spark, edited[0], output)
+    assert_matches_sql(layer, "chunked_route_refresh", edited[0])
+    published = Release(spark, output).number
+    refresh.chunked_route_refresh(spark, edited[0], output, chunk_steps=2)
+    assert Release(spark, output).number == published
+
+
 def test_random_batches_on_a_dense_network_end_where_a_rebuild_does(spark, tmp_path, output):
     chance = random.Random(3)
     streets = [

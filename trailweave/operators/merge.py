@@ -64,15 +64,15 @@ def merge_lines(
     )
 
 
-def place_ways(ways: Snapshot, by: Sequence[str]) -> DataFrame:
+def place_ways(ways: Snapshot, by: Sequence[str], stops: DataFrame | None = None) -> DataFrame:
     """Where ``merge_lines`` would put each way, worked out from the ways' ends alone.
 
     Returns ``osm_id, line_id``, the line's number of ``steps`` from vertex to vertex, the way's
-    ``start`` among them, and whether it ``is_reversed``. The ways must have no repeated vertices.
-    Each pass notes where its pieces lie in the longer ones, and those notes are then followed back
-    down.
+    ``start`` among them, whether it ``is_reversed`` and whether the line ``is_ring``. The ways must
+    have no repeated vertices. Each pass notes where its pieces lie in the longer ones, and those
+    notes are then followed back down.
     """
-    pieces = ways.frame.join(_joints(ways.frame, by, False, None), "osm_id", "left").selectExpr(
+    pieces = ways.frame.join(_joints(ways.frame, by, False, stops), "osm_id", "left").selectExpr(
         "osm_id AS line_id",
         f"{end_points('geometry')} AS geometry",
         "array(head_joint, tail_joint) AS joints",
@@ -96,6 +96,7 @@ def place_ways(ways: Snapshot, by: Sequence[str]) -> DataFrame:
         "steps",
         "IF(is_ring, pmod(start - anchor, steps), start) AS start",
         "is_reversed",
+        "is_ring",
     )
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from trailweave.functions.geometry import end_points, point_box
 from trailweave.functions.sql import named
 from trailweave.functions.tags import NODE, RELATION, WAY
-from trailweave.layers import ROUTE_FIELDS
+from trailweave.layers import ROUTE, ROUTE_FIELDS
 from trailweave.operators.changes import as_images, drop_noop_changes, new_rows, upsert
+from trailweave.operators.chunks import lay_out_ways, line_ways, pyramid_of_pieces
 from trailweave.operators.facilities import facility_features, highway_features
 from trailweave.operators.importing import (
     extract_highways,
@@ -43,22 +44,45 @@ def refresh_routes(lines: Fetch, members: Fetch, edits: Snapshot) -> DataFrame:
     nearby = lines(touched.selectExpr(f"{point_box('point')} AS bbox"))
     if not changed.rows:
         return as_images(nearby, nearby).limit(0)
-    affected = snapshot(
-        _lines_through(nearby, touched, 2 * changed.rows), ways="coalesce(sum(size(way_ids)), 0)"
-    )
+    hit = _lines_through(nearby, touched, 2 * changed.rows).key_set("line_id")
+    affected = snapshot(keep_keys(nearby, hit), ways="coalesce(sum(size(way_ids)), 0)")
 
     way_ids = affected.frame.selectExpr("explode(way_ids) AS osm_id")
-    way_ids = way_ids.union(changed.frame.select("osm_id"))
-    current = upsert(members(way_ids), edits.key_set(*MEMBER_KEY), edits.frame)
-    way_ids = KeySet(way_ids, affected.measures["ways"] + changed.rows)
-    # A line may end at a junction whose other arms are not being merged again. Unless an edit
-    # touched that point, it has to stay an end.
-    ends = as_images(_line_ends(affected.frame.where("NOT is_ring")), touched)
-    stops = ends.groupBy(*_PLACE).agg(*named(is_untouched="bool_and(is_old)")).where("is_untouched")
-    merged = merge_routes(drawn_route_ways(keep_keys(current, way_ids)), stops)
+    ways = _ways_to_merge(members, edits, changed, KeySet(way_ids, affected.measures["ways"]))
+    merged = merge_routes(ways, _stops(_line_ends(affected.frame.where("NOT is_ring")), touched))
     return drop_noop_changes(as_images(affected.frame, merged), ["line_id"])
 
 
+def refresh_chunked_routes(
+    chunks: Fetch, ways_of_lines: Fetch, members: Fetch, edits: Snapshot, chunk_steps: int
+) -> tuple[DataFrame, DataFrame] | None:
+    """``refresh_routes`` for lines in chunks: images of the chunks and of their ``line_ways``.
+
+    ``chunks`` are fetched by ``zoom`` and ``bbox``, and ``ways_of_lines`` by ``line_id``. A line
+    that an edit reaches is laid out and generalised again without ever being one row, and only its
+    chunks that differ are listed. The result is None if the edits change no drawn way.
+    """
+    changed = snapshot(_changed_route_ways(members(edits), edits))
+    if not changed.rows:
+        return None
+    touched, detail = _line_ends(changed.frame), ROUTE.detail_zoom
+    nearby = chunks(touched.selectExpr(f"{point_box('point')} AS bbox", f"{detail} AS zoom"))
+    hit = _lines_through(nearby, touched, 2 * changed.rows)
+    affected = snapshot(_rows_with(ways_of_lines, hit, "line_id"))
+
+    ways = _ways_to_merge(members, edits, changed, affected.key_set("osm_id"))
+    ends = affected.frame.selectExpr(*ROUTE_FIELDS, "explode(line_ends) AS point")
+    pieces = snapshot(lay_out_ways(ways, _stops(ends, touched))).frame
+    # Generalising only drops vertices, so a chunk of any zoom meets the box of one of its ways.
+    zooms = f"explode(sequence({ROUTE.min_zoom}, {detail})) AS zoom"
+    old = keep_keys(chunks(affected.frame.selectExpr("bbox", zooms)), hit.key_set("line_id"))
+    new = pyramid_of_pieces(pieces, chunk_steps)
+    return (
+        drop_noop_changes(as_images(old, new), ["zoom", "line_id", "chunk_no"]),
+        drop_noop_changes(as_images(affected.frame, line_ways(pieces)), ["line_id", "osm_id"]),
+    )
+
+
 def refresh_features(
     highways: Fetch, roads: Fetch | None, edits: Snapshot, road_edits: Snapshot | None = None
 ) -> DataFrame:
@@ -154,8 +178,24 @@ def _line_ends(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*ROUTE_FIELDS, f"explode({end_points('geometry')}) AS point")
 
 
-def _lines_through(lines: DataFrame, places: DataFrame, place_count: int) -> DataFrame:
-    """The lines with a vertex at a place that has their fields, which may join or split there.
+def _ways_to_merge(members: Fetch, edits: Snapshot, changed: Snapshot, others: KeySet) -> DataFrame:
+    """The changed ways and the others in their lines, as they are drawn after the edits."""
+    way_ids = others.frame.union(changed.frame.select("osm_id"))
+    current = upsert(members(way_ids), edits.key_set(*MEMBER_KEY), edits.frame)
+    return drawn_route_ways(keep_keys(current, KeySet(way_ids, others.count + changed.rows)))
+
+
+def _stops(line_ends: DataFrame, touched: DataFrame) -> DataFrame:
+    """The line ends that no edit touched.
+
+    They have to stay ends, since the other arms of a junction there are not being merged again.
+    """
+    places = as_images(line_ends, touched).groupBy(*_PLACE)
+    return places.agg(*named(is_untouched="bool_and(is_old)")).where("is_untouched")
+
+
+def _lines_through(lines: DataFrame, places: DataFrame, place_count: int) -> Snapshot:
+    """``line_id`` of the lines with a vertex at a place of their fields; they may join or split.
 
     Places are compared by hash. A collision only has a line merged again to the same result.
     """
@@ -163,7 +203,7 @@ def _lines_through(lines: DataFrame, places: DataFrame, place_count: int) -> Dat
     vertices = lines.selectExpr("line_id", *ROUTE_FIELDS, "explode(geometry) AS point")
     wanted = KeySet(places.selectExpr(digest), place_count)
     hits = keep_keys(vertices.selectExpr("line_id", digest), wanted)
-    return keep_keys(lines, snapshot(hits.select("line_id")).key_set("line_id"))
+    return snapshot(hits.select("line_id"))
 
 
 def _with_their_nodes(

@@ -14,6 +14,8 @@ from trailweave.sources.tables import Table
 
 # Whether a release's facility features lie on the base map's roads or on the highways themselves.
 ON_ROADS = "facilities_on_roads"
+# The segments in each chunk of a release's chunked route layer.
+CHUNK_STEPS = "chunk_steps"
 
 # Each zoom has a stretch of positions for its own curve through the map.
 _ZOOM_START = f"shiftleft(bigint(zoom), {2 * CURVE_ZOOM})"
@@ -70,6 +72,7 @@ MEMBERS = _by_id("route_members", *MEMBER_KEY, column="osm_id")
 ROUTE_LINES = _by_place("route_lines", "line_id")
 ROUTE_LAYER = _by_place("route_layer", "zoom", "line_id")
 ROUTE_CHUNKS = _by_place("route_chunks", "zoom", "line_id", "chunk_no")
+ROUTE_LINE_WAYS = _by_id("route_line_ways", "line_id", "osm_id")
 ROUTE_TRACKS = _by_id("route_tracks", "relation_id", "track_no")
 
 LAYER_TABLES = {ROUTE: ROUTE_LAYER, FACILITY: FACILITY_LAYER}

@@ -9,7 +9,7 @@ from trailweave.functions.mercator import lon_lat
 from trailweave.functions.sql import struct
 from trailweave.layers import ROUTE_FIELDS
 from trailweave.operators import routes
-from trailweave.operators.chunks import build_chunked_pyramid
+from trailweave.operators.chunks import lay_out_ways, line_ways, pyramid_of_pieces
 from trailweave.operators.generalize import build_pyramid, filter_min_length, filter_network_level
 from trailweave.operators.merge import snapshot_ways
 from trailweave.plans import catalog
@@ -17,7 +17,7 @@ from trailweave.session import concurrently
 from trailweave.sources import files
 from trailweave.sources.inputs import read_input
 from trailweave.sources.releases import Draft, publish
-from trailweave.sources.scratch import new_folder
+from trailweave.sources.scratch import new_folder, snapshot
 
 LINE_COLUMNS = ("line_id", "way_ids", "geometry", *ROUTE_FIELDS)
 
@@ -61,9 +61,8 @@ def chunked_route_pyramid(
     with the next, the chunks are the lines of ``route_pyramid_build``. They are stored by their own
     boxes, so a window reads only the nearby part of a line.
     """
-    ways = routes.drawn_route_ways(read_input(spark, source, "route_members"))
     with publish(spark, output) as draft:
-        draft.write(catalog.ROUTE_CHUNKS, build_chunked_pyramid(ways, chunk_steps))
+        store_route_chunks(draft, read_input(spark, source, "route_members"), chunk_steps)
     return draft.read(catalog.ROUTE_CHUNKS).drop("bbox")
 
 
@@ -118,6 +117,21 @@ def store_route_layer(draft: Draft, members: DataFrame) -> None:
     )
 
 
+def store_route_chunks(draft: Draft, members: DataFrame, chunk_steps: int) -> None:
+    """Add the chunked layer, and the ways of each of its lines, to a draft that lacks them."""
+    if chunk_steps < 1:
+        raise ValueError("a chunk has at least one segment")
+    if catalog.ROUTE_LINE_WAYS in draft:
+        return
+    pieces = snapshot(lay_out_ways(routes.drawn_route_ways(members))).frame
+    draft.facts[catalog.CHUNK_STEPS] = chunk_steps
+    concurrently(
+        draft.spark,
+        lambda: draft.write(catalog.ROUTE_CHUNKS, pyramid_of_pieces(pieces, chunk_steps)),
+        lambda: draft.write(catalog.ROUTE_LINE_WAYS, line_ways(pieces)),
+    )
+
+
 def _merge(draft: Draft, members: DataFrame) -> DataFrame:
     """The merged lines. Ways that cannot be drawn are reported in the draft."""
     overlay = routes.overlay_modes(members).selectExpr("*", f"{is_sound('geometry')} AS is_sound")
