@@ -26,7 +26,11 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, quality int")
 
 
-def posterior(classes: list[np.ndarray], shrinkage: Shrinkage, points: np.ndarray) -> np.ndarray:
+def logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
+def log_odds(classes: list[np.ndarray], shrinkage: Shrinkage, points: np.ndarray) -> np.ndarray:
     pooled = sum(np.cov(rows.T, bias=True) * len(rows) for rows in classes) / sum(map(len, classes))
     diagonal, logs = np.diag(pooled.diagonal() + 1e-4), []
     for rows in classes:
@@ -35,7 +39,7 @@ def posterior(classes: list[np.ndarray], shrinkage: Shrinkage, points: np.ndarra
         offsets = points - rows.mean(axis=0)
         distances = (offsets @ np.linalg.inv(own) * offsets).sum(axis=1)
         logs.append(np.log(len(rows) + 1) - (distances + np.linalg.slogdet(own).logabsdet) / 2)
-    return np.exp(logs[1] - np.logaddexp(*logs))
+    return logs[1] - logs[0]
 
 
 def test_scores_are_the_posterior_of_two_shrunk_gaussians():
@@ -44,7 +48,8 @@ def test_scores_are_the_posterior_of_two_shrunk_gaussians():
     led = [np.insert(rows, 0, 1, axis=1) for rows in classes]
     model = Discriminant.fit(np.array([rows.T @ rows for rows in led]), Shrinkage(0.25, 0.1))
     points = draw.normal(size=(20, 3))
-    assert model.score(points) == pytest.approx(posterior(classes, model.shrinkage, points))
+    expected = logistic(log_odds(classes, model.shrinkage, points))
+    assert model.score(points) == pytest.approx(expected)
 
 
 def test_the_query_equals_a_model_fitted_locally(spark, sample, sample_rows):
@@ -53,12 +58,38 @@ def test_the_query_equals_a_model_fitted_locally(spark, sample, sample_rows):
     for mark in pq.read_table(f"{sample}/labels.parquet").to_pylist():
         if zlib.crc32(str(mark["doc_id"]).encode()) % 5:
             classes[mark["quality"]].append(statistics[mark["doc_id"]])
-    shrinkage = queries.quality_model(spark, sample)[1].shrinkage
-    expected = posterior([*map(np.array, classes)], shrinkage, np.array([*statistics.values()]))
+    model = queries.quality_model(spark, sample)[1]
+    odds = log_odds([*map(np.array, classes)], model.shrinkage, np.array([*statistics.values()]))
+    expected = logistic(model.slope * np.arcsinh(odds))
     scores = [row[2] for row in tuples(queries.quality_scores(spark, sample))]
     assert scores == pytest.approx(expected, abs=1e-6)
 
 
+def test_scores_admit_the_noise_in_their_labels(spark):
+    texts = [(n, junk(n) if n % 4 == 0 else prose(n, 20 + n % 300)) for n in range(1200)]
+    truth = np.array([(n % 4 > 0) != (n % 21 == 0) for n in range(1200)])
+    marks = labels(spark, [(n, int(truth[n])) for n in range(800)])
+    model = fit_quality_model(documents(spark, texts), marks)
+    meter = TextMeter()
+    unseen = np.array([meter.measure(text.encode()) for _, text in texts[800:]])
+
+    def surprise(scores: np.ndarray) -> float:
+        return -np.log(np.where(truth[800:], scores, 1 - scores).clip(1e-15)).mean()
+
+    calibrated, raw = model.score(unseen), logistic(model.log_odds(unseen))
+    assert surprise(calibrated) < surprise(raw)
+    assert ((calibrated > 0.5) == (raw > 0.5)).all()
+    assert 0.001 < calibrated.min() and calibrated.max() < 0.999
+
+
+def test_very_short_texts_are_never_certain_to_be_good(spark, sample):
+    model, meter = queries.quality_model(spark, sample)[1], TextMeter()
+    # Made-up junk. By its statistics alone, the first looks like any two words of prose.
+    texts = b"asdf qwer", b"", b"### $$$", b"AAA AAA"
+    scores = model.score(np.array([meter.measure(text) for text in texts]))
+    assert scores[0] < 0.99 and scores[1:].max() < 0.3
+
+
 def test_an_empty_table_gives_a_model_and_no_scores(spark):
     empty = measure_documents(documents(spark, []))
     assert score_documents(empty, fit_quality_model(empty, labels(spark, [(1, 1)]))).isEmpty()

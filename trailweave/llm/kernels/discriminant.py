@@ -39,9 +39,16 @@ class Gaussian(NamedTuple):
 
 
 class Discriminant(NamedTuple):
+    """Two classes and, once it has been calibrated, the ``slope`` of its scores.
+
+    Gaussian log odds grow with the square of a distance and soon claim certainty. Calibrated log
+    odds are ``slope`` times their inverse hyperbolic sine, which keeps their order and sign.
+    """
+
     negative: Gaussian
     positive: Gaussian
     shrinkage: Shrinkage
+    slope: float | None = None
 
     @classmethod
     def fit(cls, moments: np.ndarray, shrinkage: Shrinkage) -> "Discriminant":
@@ -63,9 +70,14 @@ class Discriminant(NamedTuple):
             classes.append(Gaussian(mean, np.linalg.inv(factor), log_weight))
         return cls(*classes, shrinkage)
 
+    def log_odds(self, rows: np.ndarray) -> np.ndarray:
+        return self.positive.log_density(rows) - self.negative.log_density(rows)
+
     def score(self, rows: np.ndarray) -> np.ndarray:
         """The probability of class 1."""
-        log_odds = self.positive.log_density(rows) - self.negative.log_density(rows)
+        log_odds = self.log_odds(rows)
+        if self.slope is not None:
+            log_odds = self.slope * np.arcsinh(log_odds)
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
@@ -92,6 +104,20 @@ def sum_errors(batches: Batches, candidates: Sequence[Sequence[Discriminant]]) -
     yield totals(errors)
 
 
+def sum_losses(
+    batches: Batches, models: Sequence[Discriminant], slopes: np.ndarray, targets: np.ndarray
+) -> Batches:
+    """The same rows to the ``TOTALS`` of each slope's log loss, against a target for each label."""
+    losses = np.zeros(len(slopes))
+    for batch in batches:
+        rows, folds, labels = _matrix(batch), batch["fold"].to_numpy(), batch["label"].to_numpy()
+        for fold in np.unique(folds):
+            log_odds = np.outer(slopes, np.arcsinh(models[fold].log_odds(rows[folds == fold])))
+            own = targets[labels[folds == fold]]
+            losses += (np.logaddexp(0, log_odds) - own * log_odds).sum(axis=1)
+    yield totals(losses)
+
+
 def score_rows(batches: Batches, model: Discriminant) -> Batches:
     """``doc_id, statistics`` to ``SCORES``."""
     return (pa.record_batch([it["doc_id"], model.score(_matrix(it))], SCORES) for it in batches)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from itertools import product, starmap
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from trailweave.llm.corpus import add_up, map_batches, texts, without_ids
@@ -17,6 +18,7 @@ from trailweave.llm.kernels.discriminant import (
     Shrinkage,
     score_rows,
     sum_errors,
+    sum_losses,
     sum_moments,
 )
 from trailweave.llm.kernels.text_statistics import NAMES, STATISTICS, measure_texts
@@ -25,6 +27,7 @@ from trailweave.sources.scratch import spill
 THRESHOLD = 0.3
 FOLDS = 4
 SHRINKAGES = tuple(starmap(Shrinkage, product((0.6, 0.3, 0.1, 0.03, 0.01), (0.003, 0.03, 0.1))))
+SLOPES = 2 ** np.linspace(-3, 3, 25)
 
 
 class Measured(NamedTuple):
@@ -45,8 +48,9 @@ def fit_quality_model(
     """Learn from ``labels``, whose ``quality`` is 1 for a good ``doc_id`` and 0 for a bad one.
 
     Of the ``shrinkages``, the one with the least cross-validated squared error is used, and the
-    first among equals. Other and null labels are ignored, and a repeated label counts once. Without
-    examples of both classes, all texts score the smoothed share of good labels, 0.5 for none.
+    first among equals. The same folds then calibrate its scores. Other and null labels are ignored,
+    and a repeated label counts once. Without examples of both classes, all texts score the smoothed
+    share of good labels, 0.5 for none.
     """
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
     # Measuring unlabelled texts in vain costs less than shuffling all texts to find the others.
@@ -61,7 +65,9 @@ def fit_quality_model(
     moments = by_fold.sum(axis=0)
     candidates = [[Discriminant.fit(moments - own, it) for own in by_fold] for it in shrinkages]
     errors = add_up(examples, sum_errors, (len(candidates),), candidates)
-    return Discriminant.fit(moments, shrinkages[errors.round(9).argmin()])
+    best = errors.round(9).argmin()
+    slope = _calibrate(examples, candidates[best], *moments[:, 0, 0])
+    return Discriminant.fit(moments, shrinkages[best])._replace(slope=slope)
 
 
 def score_documents(documents: DataFrame | Measured, model: Discriminant) -> DataFrame:
@@ -78,6 +84,20 @@ def drop_low_quality(
     return without_ids(_measured(documents).documents, rejected)
 
 
+def _calibrate(
+    examples: DataFrame, by_fold: Sequence[Discriminant], bad: float, good: float
+) -> float | None:
+    """The slope with the least cross-validated log loss, or None without both classes.
+
+    The targets are smoothed (Platt, 1999), so that folds without an error do not ask for certainty.
+    """
+    if not (bad and good):
+        return None
+    targets = np.array([1 / (bad + 2), (good + 1) / (good + 2)])
+    losses = add_up(examples, sum_losses, SLOPES.shape, by_fold, SLOPES, targets)
+    return float(SLOPES[losses.round(9).argmin()])
+
+
 def _measured(documents: DataFrame | Measured) -> Measured:
     if isinstance(documents, Measured):
         return documents
