@@ -52,8 +52,11 @@ def apply_batch(
         return changes
 
     def quarantine() -> None:
-        rejected = snapshot(feed.rejected(events))
-        draft.replace(catalog.rejected_edits(feed), rejected, rejected.frame)
+        table, rejected = catalog.rejected_edits(feed), snapshot(feed.rejected(events))
+        if rejected.rows and table in draft:
+            known = draft.read_for(table, rejected).select("seq")
+            rejected = snapshot(drop_keys(rejected.frame, known))
+        draft.replace(table, rejected, rejected.frame)
 
     changes, _ = concurrently(draft.spark, merge_and_record, quarantine)
     return changes
