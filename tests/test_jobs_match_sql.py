@@ -76,6 +76,7 @@ def test_only_estimates_models_and_encoded_tiles_lack_sql():
         "route_level_model",
         "tile_viewers_approx",
         "vector_tile_archive",
+        "vector_tile_refresh",
     }
 
 

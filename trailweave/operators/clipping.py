@@ -9,10 +9,11 @@ from trailweave.functions import tiling
 from trailweave.functions.geometry import distance, steps
 from trailweave.functions.sql import computed_once, literal, named, struct
 from trailweave.kernels.vector_tile import EXTENT, encode_tiles
-from trailweave.layers import Layer
+from trailweave.layers import ROUTE, Layer
 from trailweave.operators.grid import cover_segments, explode_segments
+from trailweave.operators.joins import keep_keys
 from trailweave.operators.tiles import TILE, select_zoom
-from trailweave.sources.scratch import snapshot
+from trailweave.sources.scratch import KeySet, snapshot
 
 
 def length_per_tile(lines: DataFrame, zoom: int) -> DataFrame:
@@ -23,11 +24,13 @@ def length_per_tile(lines: DataFrame, zoom: int) -> DataFrame:
     return pieces.groupBy("tile_x", "tile_y", *groups).agg(*named(total_length=f"sum({inside})"))
 
 
-def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> DataFrame:
+def clip_to_tiles(
+    layer: Layer, features: DataFrame, zooms: Iterable[int], only: KeySet | None = None
+) -> DataFrame:
     """Per tile and feature the ``strokes`` inside the buffered tile, in whole tile units.
 
     Lines are cut segment by segment, so a long line is never copied whole and reaches only the
-    tiles that it enters. ``fields`` holds the non-null fields as JSON.
+    tiles that it enters, or ``only`` some of them. ``fields`` holds the non-null fields as JSON.
     """
 
     def end_of_stroke(share: str) -> list[str]:
@@ -46,8 +49,9 @@ def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
     segments = segments.selectExpr("*", f"posexplode({steps('geometry')}) AS (position, segment)")
     ends = dict(zip(("x0", "y0", "x1", "y1"), end_of_stroke("enters") + end_of_stroke("leaves")))
     strokes = f"sort_array(collect_list({struct('position', *ends)}))"
+    covered = cover_segments(segments, "zoom", tiling.pixels(layer.buffer_pixels, "zoom"))
     return (
-        cover_segments(segments, "zoom", tiling.pixels(layer.buffer_pixels, "zoom"))
+        (keep_keys(covered, only) if only else covered)
         .selectExpr("*", computed_once(is_inside="enters < leaves", **ends))
         .where("is_inside AND (x0 != x1 OR y0 != y1)")
         .groupBy(*TILE, "feature", "piece", "fields")
@@ -55,9 +59,27 @@ def clip_to_tiles(layer: Layer, features: DataFrame, zooms: Iterable[int]) -> Da
     )
 
 
-def vector_tiles(layers: Mapping[Layer, DataFrame], zooms: Iterable[int]) -> DataFrame:
+def tiles_drawn_differently(layer: Layer, images: DataFrame, zooms: Iterable[int]) -> DataFrame:
+    """The tiles in which the old and the new images of some features differ once clipped.
+
+    A long line that changes in one place thus leaves all its other tiles alone.
+    """
+    drawn = ["feature", "fields", *(f"strokes.{end}" for end in ("x0", "y0", "x1", "y1"))]
+    # A road can have several pieces, and their order in a tile follows their whole geometry.
+    drawn += [] if layer == ROUTE else ["piece"]
+    old, new = (
+        clip_to_tiles(layer, images.where(age), zooms).selectExpr(*TILE, *drawn, f"{sign} AS sign")
+        for age, sign in (("is_old", -1), ("NOT is_old", 1))
+    )
+    balance = old.union(new).groupBy(*old.columns[:-1]).agg(*named(gained="sum(sign)"))
+    return balance.where("gained != 0").select(*TILE).distinct()
+
+
+def vector_tiles(
+    layers: Mapping[Layer, DataFrame], zooms: Iterable[int], only: KeySet | None = None
+) -> DataFrame:
     """One gzipped vector tile with all these layers per non-empty tile, neighbours together."""
-    clipped = [clip_to_tiles(layer, features, zooms) for layer, features in layers.items()]
+    clipped = [clip_to_tiles(layer, features, zooms, only) for layer, features in layers.items()]
     features = snapshot(reduce(DataFrame.union, clipped)).frame.repartitionByRange(*TILE)
     ordered = features.sortWithinPartitions(*TILE, "layer", "feature", "piece", "fields")
     schema = "zoom int, tile_x int, tile_y int, feature_count bigint, tile_data binary"

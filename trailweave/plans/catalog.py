@@ -16,6 +16,8 @@ from trailweave.sources.tables import Table
 ON_ROADS = "facilities_on_roads"
 # The segments in each chunk of a release's chunked route layer.
 CHUNK_STEPS = "chunk_steps"
+# Whether a release's vector tiles were cut from its own layers, and so follow their changes.
+LIVE_VECTOR_TILES = "live_vector_tiles"
 
 # Each zoom has a stretch of positions for its own curve through the map.
 _ZOOM_START = f"shiftleft(bigint(zoom), {2 * CURVE_ZOOM})"

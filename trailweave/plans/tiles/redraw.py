@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from trailweave.functions.sql import literal
 from trailweave.layers import FACILITY, ROUTE, TILE_ZOOMS, Layer
 from trailweave.operators import tiles
+from trailweave.operators.clipping import tiles_drawn_differently, vector_tiles
 from trailweave.plans import catalog
 from trailweave.plans.edits import Changes, apply_images, read_near
 from trailweave.plans.tiles.regions import rebalance_regions
@@ -37,10 +38,11 @@ def change_layer(draft: Draft, layer: Layer, images: DataFrame) -> Changes:
     table = catalog.LAYER_TABLES[layer]
     features = draft.snapshot_for(table, images)
     apply_images(draft, table, features)
-    regions, _ = concurrently(
+    regions, *_ = concurrently(
         draft.spark,
         lambda: rebalance_regions(draft, layer, features),
         lambda: redraw_tiles(draft, layer, features),
+        lambda: reencode_tiles(draft, layer, features),
     )
     return {table: features} | regions
 
@@ -61,3 +63,33 @@ def redraw_tiles(draft: Draft, layer: Layer, changed: Snapshot) -> None:
     if catalog.MANIFEST in draft:
         rows[catalog.MANIFEST] = tiles.manifest_of(layer, contents)
     concurrently(draft.spark, *(partial(draft.replace, it, expired, rows[it]) for it in rows))
+
+
+def store_vector_tiles(draft: Draft) -> None:
+    """Encode both layers of a draft as vector tiles, unless it already keeps those current."""
+    if not draft.facts.get(catalog.LIVE_VECTOR_TILES):
+        layers = {layer: draft.read(table) for layer, table in catalog.LAYER_TABLES.items()}
+        draft.write(catalog.VECTOR_TILES, vector_tiles(layers, TILE_ZOOMS), clustered=True)
+        draft.facts[catalog.LIVE_VECTOR_TILES] = True
+
+
+def reencode_tiles(draft: Draft, layer: Layer, changed: Snapshot) -> None:
+    """Encode again the vector tiles that some old and new features draw differently.
+
+    A tile holds both layers, which may be changing at the same time. They take turns, and the later
+    one sees the changes of both.
+    """
+    if not (changed.rows and draft.facts.get(catalog.LIVE_VECTOR_TILES)):
+        return
+    expired = snapshot(tiles_drawn_differently(layer, changed.frame, TILE_ZOOMS))
+    if not expired.rows:
+        return
+
+    def nearby(shown: Layer) -> DataFrame:
+        areas = tiles.tile_areas(shown, expired.frame.where(f"zoom >= {shown.min_zoom}"))
+        return read_near(draft.so_far(), catalog.LAYER_TABLES[shown], areas)
+
+    with draft.updating(catalog.VECTOR_TILES):
+        layers = {shown: nearby(shown) for shown in catalog.LAYER_TABLES}
+        encoded = vector_tiles(layers, TILE_ZOOMS, expired.key_set(*tiles.TILE))
+        draft.replace(catalog.VECTOR_TILES, expired, encoded)

@@ -16,6 +16,7 @@ from trailweave.plans import catalog
 from trailweave.plans.edits import Changes
 from trailweave.plans.facilities.refresh import apply_highway_edits, ensure_facilities
 from trailweave.plans.routes.refresh import apply_member_edits, ensure_routes
+from trailweave.plans.tiles.redraw import store_vector_tiles
 from trailweave.plans.tiles.regions import store_regions
 from trailweave.session import concurrently
 from trailweave.sources import files, views
@@ -54,6 +55,21 @@ def balanced_map_regions(
     return reduce(DataFrame.union, map(statuses, LAYERS))
 
 
+def vector_tile_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Apply both feeds to a stored map and its encoded vector tiles, and return the tiles.
+
+    Only the tiles that an edit draws differently are encoded again, and emptied ones go. The result
+    equals ``vector_tile_archive`` on the edited tables, byte for byte. The map and its tiles are
+    first built if ``output`` lacks them, and every later job on that folder keeps them up.
+    """
+    with amend(spark, output) as draft:
+        ensure_map(draft, source)
+        store_vector_tiles(draft)
+    with amend(spark, draft.folder) as draft:
+        apply_feeds(draft, source)
+    return draft.read(catalog.VECTOR_TILES)
+
+
 def map_catalog_publish(
     spark: SparkSession, source: str, output: str | None = None, schema: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ An update writes a new version of only the partitions that it touches; ``ranges`
 import logging
 import threading
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from copy import copy
 from functools import partial
 from typing import Any
@@ -236,7 +236,7 @@ class Draft(Release):
         if rebuild or not self.build:
             self.build, self.facts, self._entries = self.number, {}, {}
         self._published, self._published_facts = dict(self._entries), dict(self.facts)
-        self._updating: dict[str, threading.Lock] = {}
+        self._updating: dict[str, AbstractContextManager] = {}
         self._progress = resume_key and f"{folder}/progress/{self.number}-{resume_key}"
         if self._progress:
             for name in files.list_names(spark, self._progress):
@@ -272,12 +272,16 @@ class Draft(Release):
         Only the partitions of ``changed`` are read and written. Where a row can move to another
         partition, it must therefore list both the old row and the new one.
         """
-        with self._updating.setdefault(table.name, threading.Lock()):
+        with self.updating(table):
             if table not in self:
                 self.write(table, rows)
             elif changed.rows and (touched := self.partitions_of(table, changed)):
                 self._rewrite(table, set(touched), changed, rows)
 
+    def updating(self, table: Table) -> AbstractContextManager:
+        """Keeps other threads from replacing rows of a table meanwhile."""
+        return self._updating.setdefault(table.name, threading.RLock())
+
     def write_document(self, name: str, content: dict) -> None:
         self._entries[name] = {"version": self._new_version()}
         files.create_json(self.spark, f"{self.path(name)}/{name}.json", content)
