@@ -5,12 +5,25 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from trailweave.llm.kernels.batches import TOTALS, Batches
 from trailweave.sources.scratch import Snapshot
 
+BATCH_BYTES = 2 * 1024 * 1024
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session send ``BATCH_BYTES`` at a time to Python, unless it has a limit of its own.
+
+    The kernels work through about a megabyte at once, so larger batches only cost memory.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+
 
 def identified(documents: DataFrame) -> DataFrame:
     return documents.where("doc_id IS NOT NULL")
