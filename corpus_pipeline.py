@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate three ways, and pack.
 
 Each stage takes the documents that the one before it kept. ``trailweave.llm`` says how all of them
-treat nulls, repeated rows, further columns and empty tables.
+treat nulls, repeated rows, further columns and empty tables. Those that send texts to Python limit
+the session's Arrow batches, unless the caller has done so.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from trailweave.llm import exact_dedup, packing, queries, repeats, simhash
 from trailweave.llm.bpe import Tokenizer
+from trailweave.llm.corpus import use_small_batches
 from trailweave.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    use_small_batches(spark)
     return queries.good_documents(docs, sf_dir)
 
 
@@ -24,6 +27,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose SimHashes are linked by at most three bits."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -32,6 +36,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars``, if there is such a column, is counted anew.
     """
+    use_small_batches(spark)
     cleaned = repeats.remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -40,6 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise, and give each piece, with its ids, a place in a sequence of 4096 tokens."""
+    use_small_batches(spark)
     pieces = packing.with_checksum(packing.cut_documents(docs, Tokenizer.from_file()))
     return packing.pack_pieces(pieces).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids"
