@@ -1,41 +1,55 @@
 """Finding documents that are equal apart from white space, with counting quotient filters.
 
-Each part of the corpus counts its fingerprints in filters, which are merged shard by shard. A
+Each part of the corpus counts its fingerprints in filters, which are merged in a tree. A
 fingerprint that is counted once proves its text unique. Only the other texts are shuffled and
 compared byte by byte, so a collision costs time but never a document.
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from trailweave.functions.sql import named
 from trailweave.llm.corpus import map_groups, texts, without_ids
-from trailweave.llm.kernels.quotient_filter import FILTERS, REPEATED, build_filters, find_repeated
+from trailweave.llm.kernels.quotient_filter import (
+    FILTERS,
+    REPEATED,
+    build_filters,
+    find_repeated,
+    merge_filters,
+)
 from trailweave.sources.scratch import Snapshot, spill
 
 FINGERPRINT_BITS = 56
 FILTER_ROWS = 1_000_000
+FAN_IN = 256
 
 _WIDEST_FINGERPRINT = 60
 _CONTENT = r"binary(regexp_replace(string(text), r'[\x20\x09-\x0D]+', ''))"
 
 
 def find_exact_duplicates(
-    documents: DataFrame, fingerprint_bits: int = FINGERPRINT_BITS, filter_rows: int = FILTER_ROWS
+    documents: DataFrame,
+    fingerprint_bits: int = FINGERPRINT_BITS,
+    filter_rows: int = FILTER_ROWS,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for each row.
 
     Texts are compared, and digested, without their ASCII white space, so null, empty and blank
     texts form one group. Of a group, the text with the most characters stays, then the least id.
     A repeated row is counted and reported each time. A filter holds about ``filter_rows`` entries
-    at most. Neither that nor ``fingerprint_bits`` changes the result.
+    at most, and ``fan_in`` filters are merged at a time. Neither these nor ``fingerprint_bits``
+    change the result.
     """
     if not 2 <= fingerprint_bits <= _WIDEST_FINGERPRINT:
         raise ValueError(f"fingerprints have 2 to {_WIDEST_FINGERPRINT} bits")
+    if fan_in < 2 or fan_in.bit_count() != 1:
+        raise ValueError("the fan-in is a power of two, and at least 2")
     corpus = texts(documents)
     digests = spill(corpus.selectExpr("doc_id", f"sha2({_CONTENT}, 256) AS text_sha256"))
-    groups = _verify(corpus, _suspects(digests, fingerprint_bits, filter_rows))
+    groups = _verify(corpus, _suspects(digests, fingerprint_bits, filter_rows, fan_in))
     return digests.frame.join(groups, ["doc_id", "text_sha256"], "left").selectExpr(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
@@ -62,23 +76,42 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     return single.unionByName(repeated.dropDuplicates(["doc_id"]))
 
 
-def _suspects(digests: Snapshot, bits: int, filter_rows: int) -> Snapshot:
+def merge_tree(rows: DataFrame, bits: int, parts: int, fan_in: int) -> tuple[DataFrame, int]:
+    """Count ``fingerprint, part`` in at most ``fan_in`` filters a shard; also give their bits.
+
+    Cutting every part into all shards at once would make as many filters as parts squared. Instead
+    each level leaves fewer parts and as many times more shards, so a task's load stays the same. In
+    the end, a row is counted under ``part % fan_in``.
+    """
+    part_bits, step = (parts - 1).bit_length(), fan_in.bit_length() - 1
+    unmerged = reversed(range(0, max(part_bits, 1), step))
+    levels = [(1 << left, max(2, bits - part_bits + left)) for left in unmerged]
+    filters = map_groups(rows, "part", build_filters, FILTERS, levels[0][1])
+    for (branches, low_bits), (_, fewer_bits) in pairwise(levels):
+        folded = filters.withColumn("part", filters["part"] % branches)
+        nodes = folded.selectExpr("*", f"shard * {branches} + part AS node")
+        filters = map_groups(nodes, "node", merge_filters, FILTERS, low_bits, fewer_bits)
+    return filters, levels[-1][1]
+
+
+def _suspects(digests: Snapshot, bits: int, filter_rows: int, fan_in: int) -> Snapshot:
     """``doc_id, fingerprint, part`` of the documents whose fingerprint was counted more than once.
 
     Parts are dealt by id, so they also salt every later step against a text with very many copies.
     """
     cores = digests.frame.sparkSession.sparkContext.defaultParallelism
     parts = max(cores, math.ceil(digests.rows / filter_rows))
-    low_bits = max(2, bits - (parts - 1).bit_length())
     leading = f"bigint(conv(left(text_sha256, {_WIDEST_FINGERPRINT // 4}), 16, 10))"
     fingerprints = digests.frame.selectExpr(
         "doc_id",
         f"shiftright({leading}, {_WIDEST_FINGERPRINT - bits}) AS fingerprint",
         f"pmod(xxhash64(doc_id), {parts}) AS part",
     )
-    filters = map_groups(fingerprints.drop("doc_id"), "part", build_filters, FILTERS, low_bits)
+    filters, low_bits = merge_tree(fingerprints.drop("doc_id"), bits, parts, fan_in)
     repeated = map_groups(filters, "shard", find_repeated, REPEATED, low_bits)
-    suspects = fingerprints.join(repeated, ["fingerprint", "part"], "left_semi")
+    suspects = fingerprints.selectExpr("*", f"part % {fan_in} AS branch").join(
+        repeated.withColumnRenamed("part", "branch"), ["fingerprint", "branch"], "left_semi"
+    )
     return spill(suspects.groupBy("doc_id", "part").agg(*named(fingerprint="min(fingerprint)")))
 
 

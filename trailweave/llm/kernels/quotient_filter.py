@@ -94,20 +94,19 @@ class QuotientFilter(NamedTuple):
 def build_filters(part: pa.Table, low_bits: int) -> pa.Table:
     """Count one part's fingerprints. Their bits above ``low_bits`` choose the shard's filter."""
     fingerprints, counts = np.unique(part["fingerprint"].to_numpy(), return_counts=True)
-    shards, lows = np.divmod(fingerprints, 1 << low_bits)
-    firsts = np.flatnonzero(run_starts(shards))
-    rows = [
-        (shard, part["part"][0].as_py(), *QuotientFilter.build(own, own_counts, low_bits))
-        for shard, own, own_counts in zip(
-            shards[firsts], np.split(lows, firsts[1:]), np.split(counts, firsts[1:])
-        )
-    ]
-    return pa.table(list(zip(*rows)), FILTERS)
+    return _by_shard(fingerprints, counts, part["part"][0].as_py(), low_bits)
+
+
+def merge_filters(node: pa.Table, low_bits: int, fewer_bits: int) -> pa.Table:
+    """Merge the filters that share a shard and a part, and cut the result into narrower shards."""
+    fingerprints, counts = QuotientFilter.merge(_filters_in(node)).entries()
+    high_bits = node["shard"][0].as_py() << low_bits
+    return _by_shard(fingerprints | high_bits, counts, node["part"][0].as_py(), fewer_bits)
 
 
 def find_repeated(shard: pa.Table, low_bits: int) -> pa.Table:
     """Merge one shard's filters, and tell each part which of its fingerprints count above one."""
-    filters = [QuotientFilter(**row) for row in shard.select(QuotientFilter._fields).to_pylist()]
+    filters = _filters_in(shard)
     fingerprints, counts = QuotientFilter.merge(filters).entries()
     held = (it.entries()[0] for it in filters)
     repeated = [own[counts[np.searchsorted(fingerprints, own)] > 1] for own in held]
@@ -116,6 +115,22 @@ def find_repeated(shard: pa.Table, low_bits: int) -> pa.Table:
     return pa.table([np.concatenate(repeated) | high_bits, parts], REPEATED)
 
 
+def _by_shard(fingerprints: np.ndarray, counts: np.ndarray, part: int, low_bits: int) -> pa.Table:
+    shards, lows = np.divmod(fingerprints, 1 << low_bits)
+    firsts = np.flatnonzero(run_starts(shards))
+    rows = [
+        (shard, part, *QuotientFilter.build(own, own_counts, low_bits))
+        for shard, own, own_counts in zip(
+            shards[firsts], np.split(lows, firsts[1:]), np.split(counts, firsts[1:])
+        )
+    ]
+    return pa.table(list(zip(*rows)), FILTERS)
+
+
+def _filters_in(rows: pa.Table) -> list[QuotientFilter]:
+    return [QuotientFilter(**row) for row in rows.select(QuotientFilter._fields).to_pylist()]
+
+
 def _bytes_for(bits: int) -> int:
     return -(-bits // 8)
 
