@@ -32,6 +32,7 @@ SIZE_DEPENDENT = [
     "route_member_diff_import",
     "route_pyramid_refresh",
     "route_road_crossings",
+    "route_tracks_refresh",
     "sidepath_matching",
     "tag_mapping",
 ]

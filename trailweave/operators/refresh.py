@@ -23,7 +23,8 @@ from trailweave.operators.importing import (
     trace_members,
 )
 from trailweave.operators.joins import keep_keys
-from trailweave.operators.routes import drawn_route_ways, merge_routes
+from trailweave.operators.routes import drawn_route_ways, eligible_members, merge_routes
+from trailweave.operators.tracks import main_entries, tracks_of_members
 from trailweave.sources.schemas import MEMBER_KEY
 from trailweave.sources.scratch import KeySet, Snapshot, snapshot
 
@@ -152,6 +153,24 @@ def reimport_members(
     return drop_noop_changes(as_images(before.select(*stored.columns), after), MEMBER_KEY)
 
 
+def rerouted_relations(relation_images: DataFrame, member_images: DataFrame) -> Snapshot:
+    """``relation_id`` of the routes whose tracks may differ.
+
+    Members are a set, so a route whose list was only put in another order shows in no member image.
+    """
+    lists = drop_noop_changes(relation_images.select("id", "members", "is_old"), ["id"])
+    ids = eligible_members(member_images).select("relation_id").union(lists.select("id"))
+    return snapshot(ids.distinct())
+
+
+def refresh_tracks(tracks: Fetch, relations: Fetch, members: Fetch, routes: Snapshot) -> DataFrame:
+    """Images of the stored tracks of some routes that differ from those of the edited tables."""
+    entries = snapshot(main_entries(_rows_with(relations, routes, "relation_id AS id")))
+    own = keep_keys(members(entries), routes.key_set("relation_id"))
+    before, after = _rows_with(tracks, routes, "relation_id"), tracks_of_members(entries.frame, own)
+    return drop_noop_changes(as_images(before, after), ["relation_id", "track_no"])
+
+
 def edited_rows(stored: Fetch, edits: Snapshot) -> DataFrame:
     """The stored rows of edited ids as old images, and the rows that replace them as new ones."""
     before = _rows_with(stored, edits, "id")

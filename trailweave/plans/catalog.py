@@ -18,6 +18,8 @@ ON_ROADS = "facilities_on_roads"
 CHUNK_STEPS = "chunk_steps"
 # Whether a release's vector tiles were cut from its own layers, and so follow their changes.
 LIVE_VECTOR_TILES = "live_vector_tiles"
+# Whether a release's tracks were made from its own relations and members, and so follow the diffs.
+LIVE_TRACKS = "live_tracks"
 
 # Each zoom has a stretch of positions for its own curve through the map.
 _ZOOM_START = f"shiftleft(bigint(zoom), {2 * CURVE_ZOOM})"
