@@ -16,7 +16,7 @@ from trailweave.plans import catalog
 from trailweave.plans.edits import Changes
 from trailweave.plans.facilities.refresh import apply_highway_edits, ensure_facilities
 from trailweave.plans.routes.refresh import apply_member_edits, ensure_routes
-from trailweave.plans.tiles.redraw import store_vector_tiles
+from trailweave.plans.tiles.redraw import encoding_once, store_vector_tiles
 from trailweave.plans.tiles.regions import store_regions
 from trailweave.session import concurrently
 from trailweave.sources import files, views
@@ -115,11 +115,12 @@ def ensure_map(draft: Draft, source: str) -> None:
 
 def apply_feeds(draft: Draft, source: str) -> Changes:
     """Apply what a draft has not seen yet of a source's member and highway feeds."""
-    routes, facilities = concurrently(
-        draft.spark,
-        lambda: apply_member_edits(draft, read_input(draft.spark, source, MEMBER_FEED.name)),
-        lambda: apply_highway_edits(draft, read_input(draft.spark, source, HIGHWAY_FEED.name)),
-    )
+    with encoding_once(draft):
+        routes, facilities = concurrently(
+            draft.spark,
+            lambda: apply_member_edits(draft, read_input(draft.spark, source, MEMBER_FEED.name)),
+            lambda: apply_highway_edits(draft, read_input(draft.spark, source, HIGHWAY_FEED.name)),
+        )
     return routes | facilities
 
 
