@@ -1,9 +1,10 @@
 """Graph searches within one block of edges. Nodes are structs of numbers."""
 
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -80,24 +81,20 @@ def spread_labels(block: pa.Table, starts: pa.Table, only_kept: bool) -> pa.Tabl
     """Search against the edges from ``node, label, distance``, for each label by itself.
 
     Gives those columns and this block's number for the nodes, or the kept ones, that end up closer
-    than their ``source_distance``.
+    than their ``source_distance``. Only the search under way is held in Python objects.
     """
-    edges = whole_block(block.to_batches())
-    nodes, source, target = _number_nodes(edges)
+    nodes, source, target, entry = _number(block["source"], block["target"], starts["node"])
     bound, is_wanted = np.zeros(len(nodes)), np.zeros(len(nodes), bool)
-    bound[source] = edges["source_distance"].to_numpy()
-    is_wanted[source] = edges["source_is_kept"].to_numpy(zero_copy_only=False) | (not only_kept)
-    first_edge, upstream, costs = _adjacency(target, len(nodes), source, edges["cost"].to_numpy())
-    bound, is_wanted = bound.tolist(), is_wanted.tolist()
-
-    entries = np.unique(target[edges["target_is_kept"].to_numpy(zero_copy_only=False)])
-    number_of = dict(zip(_as_tuples(nodes.take(entries)), entries.tolist()))
-    searches = defaultdict(dict)
-    for node, start in zip(_as_tuples(starts["node"]), starts.drop(["node"]).to_pylist()):
-        searches[start["label"]][number_of[node]] = start["distance"]
-
-    found, labels, distances = [], [], []
-    for label, distance in searches.items():
+    bound[source] = block["source_distance"].to_numpy()
+    is_wanted[source] = block["source_is_kept"].to_numpy() | (not only_kept)
+    first_edge, upstream, costs = _adjacency(target, len(nodes), source, block["cost"].to_numpy())
+    bound, is_wanted = memoryview(bound), memoryview(is_wanted)
+
+    names, search = np.unique(starts["label"].to_numpy(), return_inverse=True)
+    spans, entries, offsets = _adjacency(search, len(names), entry, starts["distance"].to_numpy())
+    found, labels, distances = array("q"), array("q"), array("d")
+    for label, (first, end) in zip(memoryview(names), pairwise(spans)):
+        distance = dict(zip(entries[first:end], offsets[first:end]))
         queue = sorted((reached, node) for node, reached in distance.items())
         while queue:
             reached, node = heapq.heappop(queue)
@@ -114,10 +111,10 @@ def spread_labels(block: pa.Table, starts: pa.Table, only_kept: bool) -> pa.Tabl
                     heapq.heappush(queue, (further, before))
     return pa.table(
         {
-            "node": nodes.take(np.array(found, np.int64)),
-            "label": np.array(labels, np.int64),
-            "distance": np.array(distances),
-            "finder": pa.repeat(edges["block"][0], len(found)),
+            "node": nodes.take(np.asarray(found)),
+            "label": np.asarray(labels),
+            "distance": np.asarray(distances),
+            "finder": pa.repeat(block["block"][0], len(found)),
         }
     )
 
@@ -157,31 +154,39 @@ def bypass_inner_nodes(block: pa.Table) -> pa.Table:
 
 def _number_nodes(edges: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
     """The distinct nodes in ascending order, and each edge's ends as indexes into them."""
-    ends = pa.concat_arrays([edges["source"], edges["target"].cast(edges["source"].type)])
-    keys = [field.to_numpy() for field in ends.flatten()]
+    return _number(edges["source"], edges["target"])
+
+
+def _number(*columns: pa.Array | pa.ChunkedArray) -> tuple:
+    """The distinct nodes of some columns in ascending order, and each column as their indexes."""
+    fields = zip(*(column.flatten() for column in columns))
+    keys = [np.concatenate([part.to_numpy() for part in field]) for field in fields]
     order = np.lexsort(keys[::-1])
-    is_new = np.logical_or.reduce([key[order] != np.roll(key[order], 1) for key in keys])
+    is_new = np.zeros(len(order), bool)
     is_new[0] = True
-    index = np.empty(len(order), np.int64)
-    index[order] = np.cumsum(is_new) - 1
-    return ends.take(order[is_new]), index[: edges.num_rows], index[edges.num_rows :]
-
+    for key in keys:
+        key[:] = key[order]
+        is_new[1:] |= key[1:] != key[:-1]
+    index = np.empty(len(order), np.int32)
+    index[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    nodes = pa.StructArray.from_arrays([key[is_new] for key in keys], fields=list(columns[0].type))
+    return nodes, *np.split(index, np.cumsum([len(column) for column in columns[:-1]]))
 
-def _as_tuples(nodes: pa.Array | pa.ChunkedArray) -> list[tuple]:
-    return [tuple(node.values()) for node in nodes.to_pylist()]
 
+def _adjacency(origin: np.ndarray, node_count: int, *values: np.ndarray) -> list[memoryview]:
+    """Where each node's edges start, followed by the edges' values ordered by origin.
 
-def _adjacency(origin: np.ndarray, node_count: int, *values: np.ndarray) -> list[list]:
-    """Where each node's edges start, followed by the edges' values ordered by origin."""
+    Memory views give plain numbers as lists do, without keeping an object for each.
+    """
     order = np.argsort(origin, kind="stable")
     starts = offsets_of(np.bincount(origin, minlength=node_count))
-    return [starts.tolist(), *(column[order].tolist() for column in values)]
+    return [memoryview(starts), *(memoryview(column[order]) for column in values)]
 
 
 def _search(source: np.ndarray, target: np.ndarray, roots: range | list[int]) -> Iterator[list]:
     """Depth-first search from each unvisited root, giving each tree's nodes in finishing order."""
     starts, neighbours = _adjacency(source, len(roots), target)
-    cursor, seen = starts[:-1], [False] * len(roots)
+    cursor, seen = starts[:-1].tolist(), [False] * len(roots)
     for root in roots:
         if seen[root]:
             continue
