@@ -1,8 +1,12 @@
 """An exact name for the infinite straight line that carries a segment."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+from trailweave.kernels.arrays import Lines, bounded_runs, list_array, offsets_of
+
 _MANTISSA_BITS = 53
 
 
@@ -12,7 +16,7 @@ def carrier_names(ax: pa.Array, ay: pa.Array, bx: pa.Array, by: pa.Array) -> pa.
     Every double is an integer times a power of two, so with long integers nothing is rounded. Two
     segments get the same name exactly if they are collinear.
     """
-    fractions, exponents = np.frexp([axis.to_numpy() for axis in (ax, ay, bx, by)])
+    fractions, exponents = np.frexp([np.asarray(axis) for axis in (ax, ay, bx, by)])
     least = exponents.min(axis=0, initial=0)
     mantissas = np.ldexp(fractions, _MANTISSA_BITS).astype(np.int64)
     x1, y1, x2, y2 = mantissas.astype(object) << (exponents - least).astype(object)
@@ -20,3 +24,37 @@ def carrier_names(ax: pa.Array, ay: pa.Array, bx: pa.Array, by: pa.Array) -> pa.
     equations = np.array([y2 - y1 << scale, x1 - x2 << scale, x1 * y2 - x2 * y1])
     equations //= np.gcd.reduce(equations)
     return pa.array(map("{:x} {:x} {:x}".format, *equations), pa.string(), size=len(ax))
+
+
+def are_collinear(*ends: pa.Array) -> pa.Array:
+    """Whether two segments, each given as for ``carrier_names``, have the same carrier."""
+    one, other = np.array([np.asarray(axis) for axis in ends]).reshape(2, 4, len(ends[0]))
+    same = (one == other).all(axis=0)
+    names = (np.asarray(carrier_names(*segment[:, ~same])) for segment in (one, other))
+    same[~same] = np.equal(*names)
+    return pa.array(same)
+
+
+def unite_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each ``geometry`` by the ``carrier, a, b`` of its ``stretches``."""
+    for batch in batches:
+        for run in bounded_runs(batch["geometry"].value_lengths().to_numpy()):
+            stretches = _stretches(Lines.from_arrow(batch["geometry"][run]).without_repeats())
+            yield batch[run].drop_columns("geometry").append_column("stretches", stretches)
+
+
+def _stretches(lines: Lines) -> pa.ListArray:
+    """Sweep along each carrier of each line. A stretch lasts while a segment is open."""
+    # Adding zero turns -0.0 into 0.0.
+    x, y, (row, start) = lines.x + 0.0, lines.y + 0.0, lines.segments()
+    falls = np.where(x[start] == x[start + 1], y[start] > y[start + 1], x[start] > x[start + 1])
+    a, b = start + falls, start + ~falls
+    names = carrier_names(x[a], y[a], x[b], y[b])
+    carrier, vertex = names.dictionary_encode().indices.to_numpy(), np.append(a, b)
+    # The sort is stable, so at one point segments open before any closes.
+    order = np.lexsort([y[vertex], x[vertex], np.tile(carrier, 2), np.tile(row, 2)])
+    closes = np.cumsum(np.where(order < len(a), 1, -1)) == 0
+    first, last = order[np.roll(closes, 1)], order[closes]
+    ends = (pa.StructArray.from_arrays([x[at], y[at]], ["x", "y"]) for at in vertex[[first, last]])
+    values = pa.StructArray.from_arrays([names.take(first), *ends], ["carrier", "a", "b"])
+    return list_array(offsets_of(np.bincount(row[first], minlength=len(lines.sizes))), values)

@@ -17,15 +17,19 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailweave.functions.geometry import box, distance, is_sound
+from trailweave.functions.geometry import distance, is_sound
 from trailweave.functions.sql import literal, named, struct
-from trailweave.kernels.carriers import carrier_names
+from trailweave.kernels.carriers import are_collinear, carrier_names, unite_segments
 from trailweave.operators.grid import explode_segments, join_boxes
-from trailweave.operators.joins import drop_keys, keep_keys, lookup
+from trailweave.operators.joins import drop_keys, keep_keys, lookup, split_repeated, spread_join
 from trailweave.session import concurrently
+from trailweave.sources.schemas import ddl
 from trailweave.sources.scratch import snapshot, spill
 
 _SIDES = ("left", "right")
+_POINT = "struct<x:double,y:double>"
+# Stretches up to this long meet in sections of their carrier that have the same length.
+_SECTION = 2048
 
 
 def snap_to_grid(lines: DataFrame, grid: float) -> DataFrame:
@@ -43,11 +47,32 @@ def snap_to_grid(lines: DataFrame, grid: float) -> DataFrame:
 
 def dissolve(lines: DataFrame, key: Sequence[str], grid: float | None = None) -> DataFrame:
     """The key, ``carrier`` and ends ``a, b`` of each stretch in the sound lines of each key."""
-    sound = lines.where(is_sound("geometry")).select(*key, "geometry")
+    single, pooled = _dissolve_apart(lines, key, grid)
+    return single.selectExpr(*key, "inline(stretches)").union(pooled)
+
+
+def _dissolve_apart(
+    lines: DataFrame, key: Sequence[str], grid: float | None
+) -> tuple[DataFrame, DataFrame]:
+    """The array of ``stretches`` of each key with one line, and a row per stretch of the others.
+
+    Most keys have one line, which is dissolved where it is read, without a shuffle.
+    """
+    sound = (it.where(is_sound("geometry")) for it in split_repeated(lines, key))
+    single, pooled = (
+        (snap_to_grid(it, grid) if grid else it).select(*key, "geometry") for it in sound
+    )
+    stretches = f"stretches array<struct<carrier:string,a:{_POINT},b:{_POINT}>>"
+    united = single.mapInArrow(unite_segments, f"{ddl(dict(single.dtypes[:-1]))}, {stretches}")
+    return united, _dissolve_pooled(pooled, key)
+
+
+def _dissolve_pooled(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A key may have any number of lines, so only its segments on one carrier are gathered."""
     ends = "segment.a.x", "segment.a.y", "segment.b.x", "segment.b.y"
     # Adding zero turns -0.0 into 0.0. Copies of a segment meet before its carrier is worked out.
     flat = (f"{end} + 0D AS {name}" for end, name in zip(ends, ("ax", "ay", "bx", "by")))
-    segments = explode_segments(snap_to_grid(sound, grid) if grid else sound)
+    segments = explode_segments(lines)
     carried = (
         segments.selectExpr(*key, *flat)
         .distinct()
@@ -72,23 +97,25 @@ def overlaps(
 
     A pair has a row if it shares a piece of positive length; crossing or touching is not enough.
     Lines with one id are pooled, and a piece counts once however often it is drawn. Stretches meet
-    by their carrier and grid cell, so a long straight street does not pair all that lies on it.
+    by a hash of their carrier and by place, so a long straight street does not pair all that lies
+    on it. Those that meet are then tested exactly.
     """
 
-    def stretches(lines: DataFrame, own_id: str, side: str) -> DataFrame:
+    def stretches(lines: DataFrame, own_id: str) -> DataFrame:
         own = dissolve(lines.selectExpr(f"{own_id} AS id", "geometry"), ["id"], grid)
-        return snapshot(own.toDF(f"{side}_id", "carrier", f"{side}_a", f"{side}_b")).frame
+        return spill(own.selectExpr("id", f"{_carrier_hash()} AS carrier", *_flat("a", "b"))).frame
 
     left, right = concurrently(
-        left.sparkSession,
-        partial(stretches, left, left_id, "left"),
-        partial(stretches, right, right_id, "right"),
+        left.sparkSession, partial(stretches, left, left_id), partial(stretches, right, right_id)
+    )
+    ends = [f"{side}_{end}" for side in _SIDES for end in "ab"]
+    points = (f"{struct(x=f'{end}x', y=f'{end}y')} AS {end}" for end in ends)
+    shared = (
+        _neighbours(left, right)
+        .selectExpr("*", *points)
+        .selectExpr("*", "greatest(left_a, right_a) AS a", "least(left_b, right_b) AS b")
+        .where(F.arrow_udf(are_collinear, "boolean")(*(end + it for end in ends for it in "xy")))
     )
-    shared = join_boxes(
-        left.selectExpr("*", f"{box('array(left_a, left_b)')} AS area"),
-        right.selectExpr("*", f"{box('array(right_a, right_b)')} AS bbox"),
-        on=["carrier"],
-    ).selectExpr("*", "greatest(left_a, right_a) AS a", "least(left_b, right_b) AS b")
     covered = {f"{side}_covered": f"count_if(a = {side}_a AND b = {side}_b)" for side in _SIDES}
     pairs = (
         shared.where("a < b")
@@ -96,7 +123,7 @@ def overlaps(
         .agg(*named(shared_length=f"sum({distance('a', 'b')})", **covered))
     )
     for side, own in zip(_SIDES, (left, right)):
-        counts = own.groupBy(f"{side}_id").agg(*named(**{f"{side}_count": "count(1)"}))
+        counts = own.groupBy("id").count().toDF(f"{side}_id", f"{side}_count")
         pairs = lookup(pairs, counts, [f"{side}_id"])
     return pairs.selectExpr(
         "left_id",
@@ -147,5 +174,56 @@ def group_equal_shapes(tables: Mapping[str, DataFrame], grid: float | None = Non
     )
 
 
+def _neighbours(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Ids and ends of the pairs of stretches that agree in ``carrier`` and may overlap, each once.
+
+    A short stretch lies in at most two sections of its carrier. Only the carriers that have a long
+    one need the grids of several sizes, into all of which their stretches are copied.
+    """
+    both = left.drop("id").union(right.drop("id"))
+    too_long = both.where(f"greatest(bx - ax, abs(by - ay)) > {_SECTION}")
+    carriers = snapshot(too_long.select("carrier").distinct()).key_set("carrier")
+    own = [column for column in left.columns if column != "carrier"]
+    paired = [f"{side}_{column}" for side in _SIDES for column in own]
+
+    def renamed(side: str) -> list[str]:
+        return ["carrier", *(f"{column} AS {side}_{column}" for column in own)]
+
+    def in_sections(rows: DataFrame, side: str) -> DataFrame:
+        first, last = (f"floor({it} / {_SECTION})" for it in _span(side))
+        short = (drop_keys(rows, carriers) if carriers.count else rows).selectExpr(*renamed(side))
+        return short.selectExpr("*", f"explode(sequence({first}, {last})) AS section")
+
+    def with_box(rows: DataFrame, side: str, name: str) -> DataFrame:
+        bbox = struct(xmin="ax", ymin="least(ay, by)", xmax="bx", ymax="greatest(ay, by)")
+        return keep_keys(rows, carriers).selectExpr(*renamed(side), f"{bbox} AS {name}")
+
+    lows, highs = map(", ".join, zip(*map(_span, _SIDES)))
+    pairs = spread_join(
+        in_sections(left, "left"),
+        in_sections(right, "right"),
+        ["carrier", "section"],
+        f"greatest({lows}) < least({highs}) AND section = floor(greatest({lows}) / {_SECTION})",
+    ).select(*paired)
+    if not carriers.count:
+        return pairs
+    boxed = with_box(left, "left", "area"), with_box(right, "right", "bbox")
+    return pairs.union(join_boxes(*boxed, on=["carrier"]).select(*paired))
+
+
+def _span(side: str) -> tuple[str, str]:
+    """Where a stretch starts and ends along its carrier: eastings, unless those are equal."""
+    return tuple(f"IF({side}_ax < {side}_bx, {side}_{end}x, {side}_{end}y)" for end in "ab")
+
+
+def _flat(*points: str) -> list[str]:
+    """Points as plain columns, which take half the room in a shuffle."""
+    return [f"{point}.{axis} AS {point}{axis}" for point in points for axis in "xy"]
+
+
+def _carrier_hash() -> str:
+    return "hash(carrier)"
+
+
 def _stretch_digest(seed: int) -> str:
     return f"xxhash64({seed}, a, b)"
