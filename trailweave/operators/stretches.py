@@ -30,6 +30,8 @@ _SIDES = ("left", "right")
 _POINT = "struct<x:double,y:double>"
 # Stretches up to this long meet in sections of their carrier that have the same length.
 _SECTION = 2048
+# What equal drawings are sure to share.
+_CLASS = ("stretch_count", "digest")
 
 
 def snap_to_grid(lines: DataFrame, grid: float) -> DataFrame:
@@ -137,24 +139,35 @@ def overlaps(
 def shape_classes(lines: DataFrame, key: Sequence[str], grid: float | None = None) -> DataFrame:
     """The key, ``stretch_count`` and ``first``, the least key with an equal shape, of each drawing.
 
-    A digest of the stretches proposes the classes, and each drawing is then compared with its first
-    stretch by stretch. Any that differ after all are classed again, with another digest.
+    A digest of the stretches proposes the classes. The drawings of one are equal exactly if they
+    have no more distinct stretches together than each has alone, which one shuffle tells. Classes
+    that fail are divided by another digest.
     """
+
+    def with_digests(stretches: DataFrame, seed: int) -> DataFrame:
+        digest = f"xxhash64(min(digest), bit_xor({_stretch_digest(seed)}))"
+        digests = stretches.groupBy("drawing").agg(*named(stretch_count="count(1)", digest=digest))
+        return lookup(stretches.select("drawing", "a", "b"), digests, ["drawing"])
+
     drawn = lines.selectExpr(f"{struct(*key)} AS drawing", "geometry")
-    stretches, confirmed = spill(dissolve(drawn, ["drawing"], grid).drop("carrier")).frame, []
-    for seed in count():
-        digests = stretches.groupBy("drawing").agg(
-            *named(stretch_count="count(1)", digest=f"bit_xor({_stretch_digest(seed)})")
-        )
-        firsts = digests.groupBy("stretch_count", "digest").agg(*named(first="min(drawing)"))
-        proposed = snapshot(lookup(digests, firsts, ["stretch_count", "digest"])).frame
-        claims = stretches.join(proposed.where("drawing != first"), "drawing")
-        unmet = drop_keys(claims, stretches.withColumnRenamed("drawing", "first"))
-        refuted = snapshot(unmet.select("drawing"))
-        confirmed.append(drop_keys(proposed, refuted.key_set("drawing")))
-        if not refuted.rows:
+    single, pooled = _dissolve_apart(drawn, ["drawing"], grid)
+    each = f"zip_with(stretches.a, stretches.b, (a, b) -> {_stretch_digest(0)})"
+    single = single.selectExpr(
+        "*",
+        "bigint(size(stretches)) AS stretch_count",
+        f"xxhash64(0L, aggregate({each}, 0L, (so_far, next) -> so_far ^ next)) AS digest",
+    ).selectExpr("drawing", *_CLASS, "inline(stretches)")
+    pooled = with_digests(pooled.selectExpr("*", "0L AS digest"), 0)
+    stretches, confirmed = spill(pooled.unionByName(single.drop("carrier"))), []
+    for seed in count(1):
+        united = stretches.frame.selectExpr(*_CLASS, *_flat("a", "b")).distinct().groupBy(*_CLASS)
+        mixed = snapshot(united.count().where("count > stretch_count")).key_set(*_CLASS)
+        drawings = drop_keys(stretches.frame, mixed).select("drawing", *_CLASS).distinct()
+        firsts = drawings.groupBy(*_CLASS).agg(*named(first="min(drawing)"))
+        confirmed.append(spill(lookup(drawings, firsts, _CLASS).drop("digest")).frame)
+        if not mixed.count:
             return reduce(DataFrame.union, confirmed).select("drawing.*", "stretch_count", "first")
-        stretches = spill(keep_keys(stretches, refuted.key_set("drawing"))).frame
+        stretches = stretches.succeeded_by(with_digests(keep_keys(stretches.frame, mixed), seed))
 
 
 def group_equal_shapes(tables: Mapping[str, DataFrame], grid: float | None = None) -> DataFrame:
