@@ -1,7 +1,7 @@
-"""Measuring what a piece of work costs in shuffled bytes and in memory."""
+"""Measuring what a piece of work costs in shuffled and written bytes, and in memory."""
 
 import tracemalloc
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
@@ -31,6 +31,23 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(sizes.values()) - before
 
 
+def written_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The size of the tables and checkpoints that a local session writes while some work runs."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics
+
+    def so_far() -> int:
+        return sum(counter.getBytesWritten() for counter in counters())
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
+def stored_bytes(folders: Iterable[str]) -> int:
+    """The size of the Parquet files in some local folders."""
+    return sum(file.stat().st_size for it in folders for file in Path(it).rglob("*.parquet"))
+
+
 def peak_bytes(work: Callable[[], object]) -> int:
     """The most memory that some work holds in Python objects and NumPy arrays."""
     tracemalloc.start()

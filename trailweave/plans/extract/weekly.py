@@ -55,20 +55,31 @@ def publish_map_release(
         images = _update(draft, source, cutoff) if number else _build(draft, source)
         routes, facilities = (_operations(layer, images[layer]) for layer in (ROUTE, FACILITY))
         listed = routes.unionByName(facilities, allowMissingColumns=True)
-        changes = snapshot(listed.selectExpr(f"{number} AS release_no", "*"))
-        draft.replace(catalog.FEATURE_CHANGES, changes, changes.frame)
+        _store_changes(draft, listed.selectExpr(f"{number} AS release_no", "*"))
         draft.facts[_NUMBER] = number
 
 
+def _store_changes(draft: Draft, listed: DataFrame) -> None:
+    """The first list holds the whole map, so it is written from the tasks that make it."""
+    if catalog.FEATURE_CHANGES in draft:
+        changes = snapshot(listed, draft.partition_of(catalog.FEATURE_CHANGES))
+        draft.replace(catalog.FEATURE_CHANGES, changes, changes.frame)
+    else:
+        draft.write(catalog.FEATURE_CHANGES, listed, clustered=True)
+
+
 def _build(draft: Draft, source: str) -> dict[Layer, DataFrame]:
     extract = read_inputs(draft.spark, source, *imports.EXTRACT)
-    imports.store_imports(draft, *extract)
-    concurrently(
-        draft.spark,
-        lambda: store_extract(draft, extract),
-        lambda: imports.store_member_routes(draft),
-        lambda: store_highway_facilities(draft),
-    )
+
+    def store_map() -> None:
+        imports.store_imports(draft, *extract)
+        concurrently(
+            draft.spark,
+            lambda: imports.store_member_routes(draft),
+            lambda: store_highway_facilities(draft),
+        )
+
+    concurrently(draft.spark, store_map, lambda: store_extract(draft, extract))
     tables = catalog.LAYER_TABLES.items()
     return {layer: draft.read(table).selectExpr("*", "false AS is_old") for layer, table in tables}
 
