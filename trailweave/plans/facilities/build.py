@@ -73,7 +73,9 @@ def store_facility_layer(draft: Draft, highways: DataFrame, roads: DataFrame) ->
     )
     concurrently(
         draft.spark,
-        lambda: draft.write(catalog.FACILITY_LAYER, facilities.drawn_features(candidates)),
+        lambda: draft.write_derived(
+            catalog.FACILITY_LAYER, candidates, facilities.drawn_features, origin=roads
+        ),
         lambda: draft.write(catalog.UNDRAWN_FACILITIES, undrawn),
     )
 

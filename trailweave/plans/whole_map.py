@@ -82,9 +82,13 @@ def map_catalog_publish(
     with publish(spark, output) as draft:
         ensure_map(draft, source)
     schema = publish_to_catalog(spark, draft.folder, schema)
-    built = _answers_seen(spark, schema, release_no=0)
     with amend(spark, draft.folder) as draft:
-        apply_feeds(draft, source)
+        # The names show the first release until this one is published, so its reader need not wait.
+        built, _ = concurrently(
+            spark,
+            lambda: _answers_seen(spark, schema, release_no=0),
+            lambda: apply_feeds(draft, source),
+        )
     return built.union(_answers_seen(spark, schema, release_no=1))
 
 
