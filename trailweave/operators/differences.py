@@ -2,7 +2,8 @@
 
 The ids are cut into blocks, and each block's rows are summed up in a digest. A new copy is read
 once for its digests, which takes no shuffle of its rows. Only the blocks whose digest differs from
-the stored one are then compared row by row.
+the stored one are then compared by the digests of their rows, and only the ids that differ there
+have their rows shuffled.
 """
 
 from collections.abc import Callable
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from trailweave.functions.sql import named
 from trailweave.operators.changes import as_images, drop_noop_changes
 from trailweave.operators.joins import keep_keys
+from trailweave.sources.schemas import LINE
 from trailweave.sources.scratch import Snapshot, snapshot
 
 _BLOCK_BITS = 8
@@ -27,14 +29,7 @@ class Differences(NamedTuple):
 
 def block_digests(rows: DataFrame, key: str) -> DataFrame:
     """``block, high, low``: 128 bits for the rows of each block of ids, in whatever order."""
-    # A hash skips nulls and ignores where an array ends, so both are stated beside each value.
-    content = ", ".join(
-        f"{f'array_size({name})' if kind.startswith('array') else f'{name} IS NULL'}, {name}"
-        for name, kind in rows.dtypes
-    )
-    halves = {
-        half: f"sum(CAST(xxhash64('{half}', {content}) AS decimal(20)))" for half in ("high", "low")
-    }
+    halves = {half: f"sum(CAST({it} AS decimal(20)))" for half, it in _row_digest(rows).items()}
     return rows.groupBy(*named(block=_block(key))).agg(*named(**halves))
 
 
@@ -51,14 +46,36 @@ def find_differences(
     spans = changed.frame.selectExpr(f"{first} AS first", f"{first} + {2**_BLOCK_BITS - 1} AS last")
     both = as_images(stored(spans), fresh)
     suspects = keep_keys(both.selectExpr("*", f"{_block(key)} AS block"), changed.key_set("block"))
-    rows = snapshot(
+    ids = snapshot(
         (suspects if changed.rows else suspects.limit(0))
-        .groupBy(*fresh.columns)
-        .agg(*named(is_stored="bool_or(is_old)", is_fresh="bool_or(NOT is_old)"))
+        .groupBy(key, *named(**_row_digest(fresh), **_gaps(fresh)))
+        .agg(*named(is_one_sided="min(is_old) = max(is_old)"))
+        .where("is_one_sided")
+        .select(key)
+    )
+    differing = keep_keys(both, ids.key_set(key)) if ids.rows else both.limit(0)
+    return Differences(changed, snapshot(differing.distinct()))
+
+
+def _row_digest(rows: DataFrame) -> dict[str, str]:
+    # A hash skips nulls and ignores where an array ends, so both are stated beside each value.
+    content = ", ".join(
+        f"{f'array_size({name})' if kind.startswith('array') else f'{name} IS NULL'}, {name}"
+        for name, kind in rows.dtypes
     )
-    differing = keep_keys(rows.frame, rows.where("is_stored != is_fresh").key_set(key))
-    old, new = (differing.where(side).select(*fresh.columns) for side in ("is_stored", "is_fresh"))
-    return Differences(changed, snapshot(as_images(old, new)))
+    return {half: f"xxhash64('{half}', {content})" for half in ("high", "low")}
+
+
+def _gaps(rows: DataFrame) -> dict[str, str]:
+    """The lines that lack a coordinate, as text, since their digest does not tell which one."""
+
+    def spelt_out(line: str) -> str:
+        # A search that finds nothing gives null if the array holds a null.
+        x, y = (f"array_contains({line}.{axis}, double('NaN'))" for axis in "xy")
+        return f"IF(({x} OR {y}) IS FALSE, NULL, string({line}))"
+
+    lines = (name for name, kind in rows.dtypes if kind == LINE)
+    return {f"gaps_in_{line}": spelt_out(line) for line in lines}
 
 
 def _block(key: str) -> str:

@@ -37,8 +37,9 @@ def seed_facility_tiles(spark: SparkSession, source: str, output: str | None = N
     with amend(spark, output) as draft:
         _require_stored_roads(draft)
         ensure_facilities(draft, source, on_roads=draft.facts.get(catalog.ON_ROADS, False))
-        features = draft.read(catalog.FACILITY_LAYER)
-        draft.ensure(table, lambda: tiles.tile_contents(FACILITY, features, TILE_ZOOMS))
+        if table not in draft:
+            cut = partial(tiles.tile_contents, FACILITY, zooms=TILE_ZOOMS)
+            draft.write_derived(table, draft.read(catalog.FACILITY_LAYER), cut)
     return draft.folder
 
 
@@ -75,7 +76,7 @@ def _ensure_digests(draft: Draft) -> None:
     _require_stored_roads(draft)
     is_first = not draft.facts.get(catalog.ON_ROADS)
     if is_first:
-        draft.write(catalog.ROADS, conform(draft.read(catalog.HIGHWAYS), catalog.ROADS.name))
+        draft.write_copy(catalog.ROADS, conform(draft.read(catalog.HIGHWAYS), catalog.ROADS.name))
         draft.facts[catalog.ON_ROADS] = True
     if is_first or catalog.ROAD_DIGESTS not in draft:
         draft.write(catalog.ROAD_DIGESTS, block_digests(draft.read(catalog.ROADS), "osm_id"))
